@@ -6,7 +6,7 @@ from operator import and_, or_
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -77,17 +77,10 @@ class Measured(NamedTuple):
 
 
 def measure(df: DataFrame) -> Measured:
-    """Materialize ``df`` and learn its real size in the same pass."""
+    """Materialize ``df`` and find its real size, which Spark can only guess beforehand."""
     widths = [str(BYTES_PER_FIELD * len(df.columns))] + [
         f"coalesce(octet_length(cast({quoted(name)} AS string)), 0)"
         for name in columns_of_type(df, VARIABLE_WIDTH_TYPES)
     ]
-    size = Observation()
-    frame = materialize(
-        df.observe(
-            size,
-            F.expr("count(*) AS rows"),
-            F.expr(f"coalesce(sum({' + '.join(widths)}), 0) AS size_bytes"),
-        )
-    )
-    return Measured(frame, **size.get)
+    frame = materialize(df)
+    return Measured(frame, *frame.selectExpr("count(*)", f"nvl(sum({' + '.join(widths)}), 0)").first())

@@ -32,6 +32,20 @@ def report_unmapped(unmapped: DataFrame, folder: str) -> None:
     write_report(unmapped.sparkSession, folder, "unmapped_countries", figures)
 
 
+def country_code_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest the country behind each unmapped code, and show how many rows a repair would save."""
+    return audits.country_code_repairs(
+        read_indicators(spark, data_dir), read_country_regions(spark, data_dir)
+    )
+
+
+def reporting_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many of a region's countries stand behind each indicator in each year."""
+    return audits.reporting_coverage(
+        read_indicators(spark, data_dir), read_country_regions(spark, data_dir)
+    )
+
+
 def mapping_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per indicator how many rows are lost to the regional means, and through which codes."""
     return audits.mapping_coverage(

@@ -1,20 +1,24 @@
 """Jobs around downloads from the indicator service."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wellatlas import schemas
 from wellatlas.frames import materialize
 from wellatlas.plans import downloads
 from wellatlas.plans.indicators import typed_indicators
-from wellatlas.sinks.files import write_csv, write_parquet, write_report
+from wellatlas.session import run_together
+from wellatlas.sinks.files import write_csv, write_parquet
 from wellatlas.sinks.parquet_store import ParquetStore
-from wellatlas.sources.envelopes import FAILED, UNREADABLE, USABLE, parse_responses
+from wellatlas.sources.envelopes import parse_responses
 from wellatlas.sources.service import Fetch, fetch_pages, page_url
 from wellatlas.sources.tables import read_indicators, read_responses, table_path
 from wellatlas.storage import output_folder
 
+logger = logging.getLogger(__name__)
+
 
 def extract_indicators(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -29,15 +33,19 @@ def extract_indicators(
 
 def save_extract(responses: DataFrame, folder: str) -> DataFrame:
     """Parse a response log once, save its records and its failures, and return the records."""
-    tally = Observation()
-    outcomes = (F.expr(f"count_if(outcome = '{o}') AS {o}") for o in (USABLE, UNREADABLE, FAILED))
-    parsed = materialize(parse_responses(downloads.wanted(responses)).observe(tally, *outcomes))
-    write_csv(downloads.unusable_responses(parsed), f"{folder}/reports/unusable_responses")
-    write_report(responses.sparkSession, folder, "extract_indicators", tally.get)
-
+    parsed = materialize(parse_responses(downloads.wanted(responses)))
     records = downloads.indicator_records(parsed)
-    if not records.isEmpty():
-        write_csv(records, f"{folder}/extract_indicators")
+
+    def save_records() -> None:
+        if records.isEmpty():
+            logger.warning("The download brought no rows; any earlier extract stays in place.")
+        else:
+            write_csv(records, f"{folder}/extract_indicators")
+
+    def save_failures() -> None:
+        write_csv(downloads.unusable_responses(parsed), f"{folder}/reports/unusable_responses")
+
+    run_together(responses.sparkSession, [save_records, save_failures])
     return records
 
 

@@ -13,6 +13,13 @@ def regional_indicator_means(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def country_balanced_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far a country with many reporting sites pulls its region's pooled means."""
+    return indicators.country_balanced_means(
+        read_indicators(spark, data_dir), read_country_regions(spark, data_dir)
+    )
+
+
 def workforce_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report psychologists, psychiatrists and nurses per 100,000 people in each region."""
     return indicators.workforce_by_region(

@@ -86,6 +86,19 @@ def publish_tables(
     return constant_frame(spark, counts, schema)
 
 
+def load_blockers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell before a load which required columns would keep how many of a region's rows out.
+
+    One missing regional mean is enough to drop a whole region without any error.
+    """
+    enriched = regional.enriched_survey(
+        read_survey(spark, data_dir),
+        read_indicators(spark, data_dir),
+        read_country_regions(spark, data_dir),
+    )
+    return regional.load_blockers(enriched, targets.RESPONDENTS.required)
+
+
 def load_enriched_survey(
     spark: SparkSession,
     data_dir: str,

@@ -46,6 +46,12 @@ def recoded_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return survey.recoded_categories(read_survey(spark, data_dir))
 
 
+def stray_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find answers that split a category in the reports through case or spaces alone."""
+    categories = read_survey(spark, data_dir).drop("remarks")
+    return profiling.stray_spellings(categories, columns_of_type(categories, StringType))
+
+
 def stratified_survey_sample(
     spark: SparkSession,
     data_dir: str,

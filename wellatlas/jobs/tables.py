@@ -1,11 +1,13 @@
 """Jobs that build the reporting tables and save them as files."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from functools import partial
 
-from wellatlas.operators.profiling import funnel_counts
+from pyspark.sql import DataFrame, SparkSession
+
+from wellatlas.operators.profiling import row_funnel, table_shape
 from wellatlas.plans import indicators, regional, wellbeing
 from wellatlas.plans.indicators import COUNTRY_YEAR
+from wellatlas.session import run_together
 from wellatlas.sinks.files import write_csv, write_parquet, write_report, write_sorted_csv
 from wellatlas.sources.tables import read_country_regions, read_indicators, read_survey
 from wellatlas.storage import output_folder
@@ -92,18 +94,19 @@ def save_sorted(table: DataFrame, folder: str, name: str) -> DataFrame:
 
 
 def save_enriched_survey(enriched: DataFrame, folder: str) -> DataFrame:
-    """Save the enriched survey as CSV, and report its size as counted during the write."""
-    size = Observation()
-    write_csv(enriched.observe(size, F.count("*").alias("rows")), f"{folder}/enriched_survey")
-    figures = size.get | {"columns": len(enriched.columns)}
-    write_report(enriched.sparkSession, folder, "enriched_survey", figures)
+    """Save the enriched survey as CSV, report its size, and return it."""
+    spark, name = enriched.sparkSession, "enriched_survey"
+    saving = partial(write_csv, enriched, f"{folder}/{name}")
+    _, shape = run_together(spark, [saving, table_shape(enriched).first])
+    write_report(spark, folder, name, shape.asDict())
     return enriched
 
 
 def save_life_expectancy(rows: DataFrame, lookup: DataFrame, folder: str) -> DataFrame:
-    """Save life expectancy as CSV, and report the rows left by each filter during the write."""
-    steps, rows_left = indicators.life_expectancy_steps(), Observation()
-    watched = rows.where(steps["code"]).observe(rows_left, *funnel_counts(steps))
-    write_csv(indicators.life_expectancy_at_60(watched, lookup), f"{folder}/life_expectancy_at_60")
-    write_report(rows.sparkSession, folder, "life_expectancy_at_60", rows_left.get)
-    return indicators.life_expectancy_at_60(rows, lookup)
+    """Save life expectancy as CSV, report the rows left after each filter, and return the table."""
+    spark, name = rows.sparkSession, "life_expectancy_at_60"
+    figures = indicators.life_expectancy_at_60(rows, lookup)
+    funnel = row_funnel(rows, indicators.life_expectancy_steps())
+    _, steps = run_together(spark, [partial(write_csv, figures, f"{folder}/{name}"), funnel.collect])
+    write_report(spark, folder, name, {step.step_name: step.rows_left for step in steps})
+    return figures

@@ -1,15 +1,19 @@
 """Data-quality profiles of any table, each from a single scan."""
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType, StructField, TimestampType
 
-from wellatlas.frames import all_of, column, constant_frame, quoted
+from wellatlas.frames import column, constant_frame, materialize, quoted
 from wellatlas.functions.parsing import INTEGER, NUMBER
+from wellatlas.functions.text import normalize_text
 from wellatlas.operators.aggregates import value_counts
 from wellatlas.operators.cleaning import drop_missing, nans_to_null, select_numeric, union_all
+from wellatlas.operators.joins import lookup_join
 from wellatlas.operators.ranking import quantile, running_totals
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -153,6 +157,25 @@ def describe_categorical(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def stray_spellings(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The values that differ only in case or outer white space from a more frequent one."""
+    values = drop_missing(_melt(df, columns, "string"), ["value"])
+    family = ["column_name", "normal_form"]
+    counts = materialize(
+        value_counts(values, values.columns).withColumn("normal_form", normalize_text(F.col("value")))
+    )
+    usual = (
+        counts.groupBy(*family)
+        .agg(
+            F.expr("min(struct(-row_count AS rarity, value)).value AS usual_spelling"),
+            F.expr("count(*) AS spellings"),
+        )
+        .where("spellings > 1")
+    )
+    strays = lookup_join(counts, usual, family).where("value != usual_spelling")
+    return strays.selectExpr("column_name", "value AS spelling", "row_count", "usual_spelling")
+
+
 def infer_types(fields: DataFrame) -> DataFrame:
     """Each text column's narrowest type over the whole table, with the counts that decide it."""
     value = F.col("value")
@@ -211,18 +234,10 @@ def approx_distinct_counts(df: DataFrame, by: str) -> DataFrame:
     )
 
 
-def funnel_counts(stages: Mapping[str, Column]) -> list[Column]:
-    """Aggregates, named by stage, that count the rows passing it and all stages before it."""
-    conditions = list(stages.values())
-    return [
-        F.count(F.when(all_of(conditions[:number]), 1)).alias(name)
-        for number, name in enumerate(stages, start=1)
-    ]
-
-
 def row_funnel(df: DataFrame, stages: Mapping[str, Column]) -> DataFrame:
     """One row per successive filter, with the rows it left and the rows it dropped."""
-    counts = df.agg(F.count("*").alias("_all"), *funnel_counts(stages))
+    passed = zip(stages, accumulate(stages.values(), and_))
+    counts = df.agg(F.count("*").alias("_all"), *(F.count_if(ok).alias(name) for name, ok in passed))
     steps = [
         F.struct(
             F.lit(number).alias("step_no"),

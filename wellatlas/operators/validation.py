@@ -20,17 +20,12 @@ class Rule(NamedTuple):
     broken_when: str
 
 
-def breaks_any(rules: Sequence[Rule]) -> Column:
-    """Whether the row breaks at least one rule; never null."""
-    return any_of(F.expr(rule.broken_when) for rule in rules).eqNullSafe(True)
-
-
 def split_rejects(df: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, DataFrame]:
     """Part a table into accepted and rejected rows; every row is in exactly one of them.
 
     Rejected rows stay whole and gain ``reasons``, the array of broken rules in their given order.
     """
-    broken = breaks_any(rules)
+    broken = any_of(F.expr(rule.broken_when) for rule in rules).eqNullSafe(True)
     reasons = F.array(*(F.when(F.expr(rule.broken_when), rule.reason) for rule in rules))
     return (
         df.where(~broken),
@@ -38,24 +33,31 @@ def split_rejects(df: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, Data
     )
 
 
-def prepare_for_load(
-    df: DataFrame,
-    required: Sequence[str],
-    decimals: int | None = None,
-    drop_infinite: bool = True,
+def as_loadable_numbers(
+    df: DataFrame, columns: Sequence[str], decimals: int | None, drop_infinite: bool
 ) -> DataFrame:
-    """Keep the rows in which every ``required`` column holds a number.
+    """Make ``columns`` doubles, rounded if ``decimals`` is given.
 
-    Those columns become doubles, rounded if ``decimals`` is given. NaN turns into null in all
-    columns, and with ``drop_infinite`` so do infinities.
+    NaN turns into null in all columns of the table, and with ``drop_infinite`` so do infinities.
     """
     texts = columns_of_type(df, StringType)
     numbers = {}
-    for name in required:
+    for name in columns:
         number = coerce_number(column(name)) if name in texts else column(name).cast("double")
         numbers[name] = number if decimals is None else round_half_even(number, decimals)
     typed = df.withColumns(numbers)
-
     blank = finite_or_null if drop_infinite else nan_to_null
-    floating = columns_of_type(typed, FLOATING_TYPES)
-    return drop_missing(typed.withColumns({n: blank(column(n)) for n in floating}), required)
+    return typed.withColumns({n: blank(column(n)) for n in columns_of_type(typed, FLOATING_TYPES)})
+
+
+def prepare_for_load(
+    df: DataFrame,
+    required: Sequence[str],
+    decimals: int | None = None,
+    drop_infinite: bool = True,
+) -> DataFrame:
+    """Keep the rows that have a number in every ``required`` column.
+
+    Values are as :func:`as_loadable_numbers` leaves them.
+    """
+    return drop_missing(as_loadable_numbers(df, required, decimals, drop_infinite), required)

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from wellatlas.frames import materialize
 from wellatlas.functions.parsing import LEADING_NUMBER, coerce_number, finite_number, yes_no_flag
+from wellatlas.functions.text import normalize_text
 from wellatlas.operators.aggregates import top_per_group, value_counts
 from wellatlas.operators.cleaning import drop_missing, filter_codes
-from wellatlas.operators.joins import attach_region, join_left_chain, lookup_join
+from wellatlas.operators.joins import attach_region, enrich_left, join_left_chain, lookup_join
 from wellatlas.operators.ranking import exact_quantiles
+from wellatlas.plans.indicators import best_reading
 from wellatlas.vocabulary import CAPACITY_CODES, OBSERVATION
 
 # A value must pass a fence by more than this, so that float noise never flags one lying on it.
@@ -21,6 +23,43 @@ def resolve_country_regions(indicators: DataFrame, lookup: DataFrame) -> DataFra
     return counts.join(lookup, "country", "left").select("country", "alpha2", "region", "row_count")
 
 
+def country_code_repairs(indicators: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Every code without a region, and the listed country that it most likely means, if any.
+
+    ``repair`` is ``spelling`` if only case or outer white space differs, and ``district`` if the
+    code is a country's followed by a hyphen and more.
+    """
+    unmapped = resolve_country_regions(indicators, lookup).where("region IS NULL")
+    stem = normalize_text(F.substring_index("country", "-", 1)).alias("stem")
+    candidates = (
+        drop_missing(lookup, ["region"])
+        .groupBy(normalize_text(F.col("country")).alias("stem"))
+        .agg(
+            F.min("country").alias("suggested_country"),
+            F.min_by("region", "country").alias("suggested_region"),
+        )
+    )
+    repair = "nvl2(suggested_country, if(contains(country, '-'), 'district', 'spelling'), NULL)"
+    matched = enrich_left(unmapped.select("country", "row_count", stem), candidates, ["stem"])
+    return matched.withColumn("repair", F.expr(repair)).drop("stem")
+
+
+def reporting_coverage(indicators: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Per region, indicator and year with any row, the share of its countries with a usable value."""
+    keys = ["region", "codigo", "year"]
+    reporting = (
+        drop_missing(attach_region(indicators, lookup), keys)
+        .groupBy(*keys)
+        .agg(F.count_distinct(F.when(best_reading().isNotNull(), F.col("country"))).alias("seen"))
+    )
+    return reporting.join(value_counts(lookup, ["region"]), "region").selectExpr(
+        *keys,
+        "seen AS reporting_countries",
+        "row_count AS listed_countries",
+        "seen / row_count AS coverage",
+    )
+
+
 def mapping_coverage(indicators: DataFrame, lookup: DataFrame, examples: int = 10) -> DataFrame:
     """Per indicator: the rows and codes without a region, some of those, and the regions reached."""
     countries = materialize(attach_region(value_counts(indicators, ["codigo", "country"]), lookup))

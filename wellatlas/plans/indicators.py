@@ -103,6 +103,26 @@ def regional_indicator_means(indicators: DataFrame, lookup: DataFrame) -> DataFr
     return pivot_mean(placed, ["region"], "codigo", REGIONAL_MEAN_COLUMNS, number)
 
 
+def country_balanced_means(indicators: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Each indicator's regional mean with rows pooled, and with every country weighing the same.
+
+    Values are taken by :func:`best_reading`, so yes/no indicators give the share of yes.
+    """
+    countries = (
+        drop_missing(attach_region(indicators, lookup), ["region"])
+        .withColumn("reading", best_reading())
+        .groupBy("region", "codigo", "country")
+        .agg(F.sum("reading").alias("total"), F.count("reading").alias("n"))
+        .where("n > 0")
+    )
+    return countries.groupBy("region", "codigo").agg(
+        F.expr("count(*) AS countries"),
+        F.expr("sum(total) / sum(n) AS pooled_mean"),
+        F.expr("avg(total / n) AS balanced_mean"),
+        F.expr("max(n) / sum(n) AS largest_country_share"),
+    )
+
+
 def workforce_by_region(
     indicators: DataFrame, lookup: DataFrame, skip_infinite: bool = False
 ) -> DataFrame:

@@ -64,6 +64,24 @@ def rake_survey_weights(survey: DataFrame) -> DataFrame:
     return rake(survey, {"region": REGIONS, "work_location": WORK_LOCATIONS}, "industry")
 
 
+def weighted_wellness_by_industry(survey: DataFrame, weights: DataFrame) -> DataFrame:
+    """Each industry's mean index without and with ``weights``, and Kish's effective sample size."""
+    cell = ["region", "work_location", "industry"]
+    cells = scored(survey, *cell).groupBy(*cell).agg(
+        F.count("*").alias("n"), F.sum(INDEX).alias("total")
+    )
+    return (
+        cells.join(weights, cell)
+        .groupBy("industry")
+        .agg(
+            F.expr("sum(n) AS n"),
+            F.expr("sum(total) / sum(n) AS mean_index"),
+            F.expr("sum(weight * total) / sum(weight * n) AS weighted_index"),
+            F.expr("pow(sum(weight * n), 2) / sum(weight * weight * n) AS effective_n"),
+        )
+    )
+
+
 def segment_wellness_intervals(survey: DataFrame, seed: int, min_rows: int = 10) -> DataFrame:
     """The mean index of each industry and region, with a 95% bootstrap interval."""
     segment = ["industry", "region"]

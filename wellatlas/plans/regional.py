@@ -1,10 +1,13 @@
 """Where the survey meets the indicators. Both are reduced to regions before any join."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellatlas.frames import constant_frame
 from wellatlas.functions.dates import utc_date
+from wellatlas.functions.numeric import finite_or_null
 from wellatlas.functions.parsing import finite_number
 from wellatlas.operators.aggregates import grouped_mean
 from wellatlas.operators.cleaning import drop_missing, filter_codes, nans_to_null, union_all
@@ -28,6 +31,14 @@ def enriched_survey(survey: DataFrame, indicators: DataFrame, lookup: DataFrame)
     return enrich_left(respondents, regional_indicator_means(indicators, lookup), ["region"])
 
 
+def load_blockers(enriched: DataFrame, required: Sequence[str]) -> DataFrame:
+    """Per region, null included, each required column that is not finite in some of its rows."""
+    gaps = (F.count_if(finite_or_null(F.col(name)).isNull()).alias(name) for name in required)
+    counts = enriched.groupBy("region").agg(F.count("*").alias("region_rows"), *gaps)
+    long = counts.unpivot(["region", "region_rows"], None, "column_name", "blocked_rows")
+    return long.where("blocked_rows > 0")
+
+
 def regional_scorecard(survey: DataFrame, indicators: DataFrame, lookup: DataFrame) -> DataFrame:
     """Mean scaled ratings and index of each survey region, beside its mental-health staffing."""
     scores = scaled_ratings() | {INDEX: wellness_index()}

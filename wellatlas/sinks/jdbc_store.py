@@ -6,7 +6,6 @@ copies them all into their targets and records the load.
 """
 
 import uuid
-from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 
@@ -121,10 +120,9 @@ class JdbcTransaction:
         self._store = store
         self._staging_tables: list[str] = []
         self._copies: list[str] = []
-        self._staged: Counter[str] = Counter()
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        """Stage rows for an existing table, matching columns by position."""
+    def append(self, table: str, rows: DataFrame) -> DataFrame:
+        """Stage rows for an existing table, matching columns by position; returns them as staged."""
         store = self._store
         rows, expected, _ = measure(by_position(rows, store.read(table).schema))
         for _ in range(STAGING_ATTEMPTS):
@@ -135,14 +133,9 @@ class JdbcTransaction:
             # A retry can only add rows, so the right count proves that each arrived once.
             if store.count(staging) == expected:
                 self._copies.append(f"INSERT INTO {table} SELECT * FROM {staging}")
-                self._staged[table] += expected
-                return
+                return rows
         raise RuntimeError(f"Retried tasks kept doubling the rows staged for {table}.")
 
-    def staged_rows(self, table: str) -> int:
-        """The number of rows counted in this transaction's staging tables for the table."""
-        return self._staged[table]
-
     def commit(self, load_id: str) -> None:
         """Copy all staged rows into their targets and log the load, in one transaction."""
         with self._store.connection() as connection:

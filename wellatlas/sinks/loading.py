@@ -8,14 +8,19 @@ from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wellatlas import storage
-from wellatlas.frames import quoted
-from wellatlas.operators.cleaning import markers_to_null
-from wellatlas.operators.validation import Rule, breaks_any, prepare_for_load, split_rejects
+from wellatlas.frames import all_of, quoted
+from wellatlas.operators.cleaning import markers_to_null, presence
+from wellatlas.operators.validation import (
+    Rule,
+    as_loadable_numbers,
+    prepare_for_load,
+    split_rejects,
+)
 from wellatlas.session import run_together
 from wellatlas.sinks.files import write_parquet
 
@@ -25,11 +30,8 @@ logger = logging.getLogger(__name__)
 class Transaction(Protocol):
     """Appends that stay invisible until their store commits them."""
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        """Stage rows for a table, matching columns by position and computing them just once."""
-
-    def staged_rows(self, table: str) -> int:
-        """The number of rows found in storage after this transaction's appends to the table."""
+    def append(self, table: str, rows: DataFrame) -> DataFrame:
+        """Stage rows for a table, matching columns by position, and return them as staged."""
 
 
 class TableStore(Protocol):
@@ -73,6 +75,12 @@ class Target:
             result = markers_to_null(result, self.missing_markers)
         return prepare_for_load(result, self.required, self.decimals, self.drop_infinite)
 
+    def count_filtered(self, result: DataFrame) -> tuple[int, int]:
+        """The number of the result's rows, and of those that the filter drops."""
+        numbers = as_loadable_numbers(result, self.required, self.decimals, self.drop_infinite)
+        incomplete = ~all_of(presence(numbers, self.required))
+        return tuple(numbers.agg(F.count("*"), F.count_if(incomplete)).first())
+
 
 class LoadCounts(NamedTuple):
     """What became of one result's rows. The first count is the sum of the other three."""
@@ -121,23 +129,22 @@ def publish(
 
     def stage(change: Transaction, target: Target, result: DataFrame) -> LoadCounts:
         rules = [*target.rules, *store.constraints(target.table, result.columns)]
-        offered, passed = Observation(), Observation()
-        row_count = F.count("*").alias("rows")
-        watched = target.prepare(result.observe(offered, row_count)).observe(
-            passed, row_count, F.count(F.when(breaks_any(rules), 1)).alias("refused")
-        )
-        change.append(target.table, split_rejects(watched, rules)[0])
-        rows, kept, refused = offered.get["rows"], passed.get["rows"], passed.get["refused"]
-        written = change.staged_rows(target.table)
-        if written != kept - refused:
-            raise RuntimeError(f"{target.table} got {written} rows instead of {kept - refused}.")
-
-        # The result is read a second time only if the first pass met a refused row.
-        _, rejects = split_rejects(target.prepare(result if refused else result.limit(0)), rules)
+        accepted, rejected = split_rejects(target.prepare(result), rules)
         labels = {"target_table": F.lit(target.table), "reject_reason": F.expr("reasons[0]")}
+        refused = rejected.withColumns(labels).drop("reasons")
         path = quarantine_path(quarantine_dir, target.table, load_id)
-        write_parquet(rejects.withColumns(labels).drop("reasons"), path)
-        return LoadCounts(target.table, rows, rows - kept, refused, written)
+        written_rows, rejected_rows, (input_rows, filtered_rows) = run_together(
+            store.spark,
+            [
+                lambda: change.append(target.table, accepted).count(),
+                lambda: write_parquet(refused, path).count(),
+                lambda: target.count_filtered(result),
+            ],
+        )
+        counts = LoadCounts(target.table, input_rows, filtered_rows, rejected_rows, written_rows)
+        if input_rows != filtered_rows + rejected_rows + written_rows:
+            raise RuntimeError(f"The rows do not add up, so nothing is committed: {counts}")
+        return counts
 
     with store.transaction(load_id) as change:
         counts = run_together(store.spark, (partial(stage, change, *each) for each in results))

@@ -8,7 +8,6 @@ writer at a time; one that finds its manifest number taken fails and changes not
 
 import json
 import uuid
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -28,29 +27,23 @@ class ParquetTransaction:
     def __init__(self, root: str, tables: dict[str, dict]):
         self._root = root
         self._tables = tables
-        self._staged: dict[str, list[DataFrame]] = defaultdict(list)
 
     def create(self, table: str, schema: StructType, adopt: Sequence[str] = ()) -> None:
         """Add a table, starting it from the Parquet at ``adopt``, which is never changed."""
         self._tables[table] = {"schema": schema.toNullable().jsonValue(), "folders": list(adopt)}
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        """Add rows to an existing table, matching columns by position."""
-        self._tables[table]["folders"].append(self._write(table, rows))
-
-    def replace(self, table: str, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of an existing table, matching columns by position."""
-        self._tables[table]["folders"] = [self._write(table, rows)]
-
-    def staged_rows(self, table: str) -> int:
-        """The number of rows in the files that this transaction wrote for the table."""
-        return sum(files.count() for files in self._staged[table])
-
-    def _write(self, table: str, rows: DataFrame) -> str:
+    def append(self, table: str, rows: DataFrame) -> DataFrame:
+        """Add rows to an existing table, matching columns by position; returns them as written."""
+        entry = self._tables[table]
         folder = f"{self._root}/{table}/{uuid.uuid4().hex}"
-        schema = StructType.fromJson(self._tables[table]["schema"])
-        self._staged[table].append(write_parquet(by_position(rows, schema), folder))
-        return folder
+        written = write_parquet(by_position(rows, StructType.fromJson(entry["schema"])), folder)
+        entry["folders"].append(folder)
+        return written
+
+    def replace(self, table: str, rows: DataFrame) -> DataFrame:
+        """Like :meth:`append`, but the rows become the table's whole content."""
+        self._tables[table]["folders"] = []
+        return self.append(table, rows)
 
 
 class ParquetStore:
