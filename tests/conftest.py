@@ -1,12 +1,13 @@
 """The Spark session and the sets of input tables that the tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tests import made_up_tables
+from wellatlas.frames import constant_frame
 from wellatlas.session import BROADCAST_BYTES, ROWS_PER_TASK, build_session
 
 
@@ -29,6 +30,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def table(spark: SparkSession) -> Callable[..., DataFrame]:
+    """Builds a small table from a schema and its rows."""
+    return lambda schema, *rows: constant_frame(spark, rows, schema)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest set of sample tables."""

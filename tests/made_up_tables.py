@@ -27,10 +27,10 @@ CONTINENTS = [
 UNKNOWN_COUNTRIES = [None, "", "NA", "aaa", " BBB", "LOS", "WORLD", "AAA-000001", "A,\"B\n"]
 ODD_VALUES = [
     *(None, "", "No data", "NaN", "1d", "0x1p3", "12,5", "1 234.5", "<0.1", "１２.５", "[1-2]"),
-    *(".5", "15.", "-3", "+4.2", "1.2e1", " 7 ", "\t7.5\n", " 8.5", "900", "1.005"),
+    *(".5", "15.", "-3", "+4.2", "1.2e1", " 7 ", "\t7.5\n", "\xa08.5", "900", "1.005"),
     *("17.2 [16.5-17.9]", "17 [16-18] ", 'say "no", \\ then\r\nstop', "Yes", "1"),
 ]
-YES_OR_NO = ["Yes", "yES\n", " Yes", *["No", " NO ", "no "] * 4, "Y", "1", "0", None]
+YES_OR_NO = ["Yes", "yES\n", "\xa0Yes", *["No", " NO ", "no\xa0"] * 4, "Y", "1", "0", None]
 REMARKS = [
     *(None, None, "", "NA", " padded ", 'a "quoted", word', "back\\slash\\", "two\nlines"),
     *("cr\r\nlf", "#hash", "nul\0byte", "🙂" * 1000, "x" * 1001),

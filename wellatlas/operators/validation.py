@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from wellatlas.frames import FLOATING_TYPES, any_of, column, columns_of_type
+from wellatlas.frames import FLOATING_TYPES, all_of, any_of, column, columns_of_type
 from wellatlas.functions.numeric import finite_or_null, nan_to_null, round_half_even
 from wellatlas.functions.parsing import coerce_number
 from wellatlas.operators.cleaning import drop_missing
@@ -25,11 +25,14 @@ def split_rejects(df: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, Data
 
     Rejected rows stay whole and gain ``reasons``, the array of broken rules in their given order.
     """
-    broken = any_of(F.expr(rule.broken_when) for rule in rules).eqNullSafe(True)
-    reasons = F.array(*(F.when(F.expr(rule.broken_when), rule.reason) for rule in rules))
+    # Each rule stays a predicate of its own. Catalyst copies a predicate for every subset of its
+    # columns that is later renamed, so a single one over all columns takes minutes to plan.
+    broken = [F.expr(rule.broken_when).eqNullSafe(True) for rule in rules]
+    reasons = F.array(*(F.when(breaks, rule.reason) for rule, breaks in zip(rules, broken)))
+    rejected = df.where(any_of(broken))
     return (
-        df.where(~broken),
-        df.where(broken).withColumn("reasons", F.array_compact(reasons.cast("array<string>"))),
+        df.where(all_of(~breaks for breaks in broken)),
+        rejected.withColumn("reasons", F.array_compact(reasons.cast("array<string>"))),
     )
 
 
