@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from tests.made_up_tables import INF, NAN
 from tests.support import assert_rows
 from wellatlas.operators import aggregates
+from wellatlas.operators.cleaning import distinct_values
 from wellatlas.operators.ranking import exact_quantiles
 
 
 def test_means_skip_missing_keys_and_measures(table):
     rows = [("a", 1.0), ("a", NAN), ("a", 2.0), ("b", None), (None, 9.0), ("c", INF), ("c", -INF)]
-    means = aggregates.grouped_mean(table("k string, x double", *rows, ("d", INF)), ["k"], {"m": "x"})
+    df = table("k string, x double", *rows, ("d", INF))
+    means = aggregates.grouped_mean(df, ["k"], {"m": "x"})
     assert_rows(means, [("a", 1.5), ("b", None), ("c", None), ("d", INF)])
 
 
@@ -34,8 +36,8 @@ def test_pivot_has_a_column_for_a_code_that_never_occurs(table):
 def test_any_and_distinct(table):
     df = table("k int, flag int", (1, 0), (1, 1), (2, 0), (3, None), (None, 1))
     assert_rows(aggregates.grouped_any(df, ["k"], "flag"), [(1, 1), (2, 0)])
-    assert_rows(aggregates.distinct_values(df, "flag"), [(0,), (1,), (None,)])
-    assert_rows(aggregates.distinct_values(df, "flag", drop_null=True), [(0,), (1,)])
+    assert_rows(distinct_values(df, "flag"), [(0,), (1,), (None,)])
+    assert_rows(distinct_values(df, "flag", drop_null=True), [(0,), (1,)])
 
 
 @pytest.mark.usefixtures("either_path")
@@ -64,4 +66,5 @@ def test_quantiles_equal_numpy(table):
     rows = [(key, x) for key, values in groups.items() for x in (*values, None, NAN)]
     fractions = {"low": 0.0, "q1": 0.25, "odd": 0.37, "median": 0.5, "high": 1.0}
     expected = [(k, *np.quantile(v, list(fractions.values())).tolist()) for k, v in groups.items()]
-    assert_rows(exact_quantiles(table("k string, x double", *rows), ["k"], "x", fractions), expected)
+    df = table("k string, x double", *rows)
+    assert_rows(exact_quantiles(df, ["k"], "x", fractions), expected)

@@ -26,7 +26,8 @@ def awkward_rows(count: int) -> list[tuple]:
 @pytest.fixture
 def foreign_csv(tmp_path):
     path = tmp_path / "survey.csv"
-    lines = ["id,answer,hours", "1,None,NA", '2,"x ""q"", y",4.5', "id,answer,hours", "3", "4,a,1,b"]
+    header = "id,answer,hours"
+    lines = [header, "1,None,NA", '2,"x ""q"", y",4.5', header, "3", "4,a,1,b"]
     path.write_bytes("\r\n".join(lines).encode("utf-8-sig"))
     return str(path)
 
@@ -67,7 +68,8 @@ def test_records_split_as_the_standard_library_joined_them(table):
         csv.writer(line, quoting=csv.QUOTE_ALL if number % 3 else csv.QUOTE_MINIMAL).writerow(row)
         records.append((number, line.getvalue().removesuffix("\r\n")))
     schema = StructType.fromDDL("first string, second string, third string")
-    sound = csv_records.well_formed_records(table("record_no int, csv_text string", *records), schema)
+    export = table("record_no int, csv_text string", *records)
+    sound = csv_records.well_formed_records(export, schema)
     assert_rows(csv_records.split_fields(sound, schema), [(n, *row) for n, row in enumerate(rows)])
 
 
@@ -99,6 +101,13 @@ def test_an_empty_table_is_written_with_its_header(table, tmp_path):
     assert csv_lines(tmp_path / "out") == [["a", "b"]]
 
 
+def test_a_folder_of_other_files_is_never_replaced(table, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        write_csv(table("a int", (1,)), str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_extracts_combine_despite_missing_files_and_columns(spark, table, tmp_path, caplog):
     write_csv(table("a string, b int", (" x\n", 1), (" x\n", 1)), f"{tmp_path}/whole")
     write_csv(table("other string, b int", ("ignored", 2)), f"{tmp_path}/narrow")

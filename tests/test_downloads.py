@@ -24,9 +24,9 @@ def test_only_a_complete_object_with_an_array_is_usable(table):
     usable = ['{"value": []}', ' {"a": {"value": 1},\n"value": [1, null, "x"]}\n', '{"value":[{}]}']
     unreadable = [
         *(None, "", "null", "<html>", "{}", '{"Value": []}', '[{"value": []}]', '{"value": null}'),
-        *('{"value": {"Value": 1}}', '{"value": "[]"}', '{"value": [{"Value": 1}]', "{'value': []}"),
+        *('{"value": {"Value": 1}}', '{"value": "[]"}', '{"value": [{"Value": 1}]', "{'value':[]}"),
         *('{"value": []} x', '{"value": []}{}', '{"value": []},{"value": []}', '{"value": []}]}'),
-        *('{"value": [{"Value": NaN}]}', '{"value": [{"Value": 01}]}', '{"value": [{"Value": 1.}]}'),
+        *(f'{{"value": [{{"Value": {number}}}]}}' for number in ("NaN", "01", "1.")),
         *('{"value": [{},]}', '{"value": [], "other": tru}', '{"value": [{"Dim1": "a\nb"}]}'),
     ]
     responses = answers(table, *usable, *unreadable)
@@ -37,7 +37,7 @@ def test_only_a_complete_object_with_an_array_is_usable(table):
 
 def test_json_numbers_stay_as_written(table):
     numbers = ["1.50", "1e2", "-0", "12345678.90", "0.00001", "1E+400", "123456789012345678901234"]
-    bodies = [f'{{"value": [{{"Value" :\n{n}, "Dim3":{n}, "DataSourceDim":{n}}}]}}' for n in numbers]
+    bodies = [f'{{"value":[{{"Value" :\n{n}, "Dim3":{n}, "DataSourceDim":{n}}}]}}' for n in numbers]
     mixed = [body.replace("[", "[0, ") for body in bodies]
     records = flatten_envelope(parse_responses(answers(table, *bodies, *mixed)))
     assert_rows(records.select("value", "dim3", "source"), [(n, n, n) for n in numbers] * 2)

@@ -49,8 +49,9 @@ UNAVAILABLE = LiveInputs("no such file", "no such service")
 def output(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("flow")
     (folder / "survey.csv").write_text(SURVEY_CSV)
+    keys = ("SpatialDim", "TimeDim", "Value")
     bodies = {
-        code: json.dumps({"value": [dict(zip(("SpatialDim", "TimeDim", "Value"), r)) for r in rows]})
+        code: json.dumps({"value": [dict(zip(keys, row)) for row in rows]})
         for code, rows in REPORTS.items()
     }
 

@@ -59,7 +59,8 @@ def test_timestamp_must_be_valid_and_is_utc(check):
 
 
 def test_leading_number(check):
-    found = {"15.9 [15.3-16.8]": 15.9, "\xa0 20": 20, "15.": 15, "1,5": 1, "1.2e1": 1.2, "1.2.3": 1.2}
+    found = {"15.9 [15.3-16.8]": 15.9, "\xa0 20": 20, "15.": 15}
+    found |= {"1,5": 1, "1.2e1": 1.2, "1.2.3": 1.2}
     check(parsing.leading_number, found | dict.fromkeys(["-3", "+4", ".5", "No data", "", "１２"]))
 
 
@@ -108,7 +109,8 @@ def test_scores_do_not_overflow(check):
 
 
 def test_recoding_replaces_whole_values_once(check):
-    check(lambda x: text.recode(x, {"a": "b", "b": "c"}), {"a": "b", "b": "c", "A": "A", "a ": "a "})
+    mapping = {"a": "b", "b": "c"}
+    check(lambda x: text.recode(x, mapping), mapping | {"A": "A", "a ": "a "})
 
 
 def test_fill_and_normalize(check):

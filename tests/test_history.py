@@ -19,7 +19,8 @@ def test_versions_equal_a_walk_through_time(table):
     random = Random(0)
     rows, expected = [], []
     for key, seconds, values in [("busy", 900, "aaab"), (None, 10**6, "ab"), ("steady", 900, "a")]:
-        times = [NEW_YEAR + timedelta(seconds=s) for s in sorted(random.sample(range(seconds), 120))]
+        offsets = sorted(random.sample(range(seconds), 120))
+        times = [NEW_YEAR + timedelta(seconds=offset) for offset in offsets]
         seen = [(time, {"b": None}.get(v := random.choice(values), v)) for time in times]
         rows += [(key, *sighting) for sighting in seen]
         starts = [next(run) for _, run in groupby(seen, key=lambda sighting: sighting[1])]
@@ -33,7 +34,8 @@ def test_versions_equal_a_walk_through_time(table):
 
 @pytest.mark.usefixtures("either_path")
 def test_upsert_replaces_all_copies_and_keeps_the_others(table):
-    stored = table("k string, v int", *[("hot", 1), ("kept", 2), (None, 3)] * 30, ("a", 4), ("b", 5))
+    copies = [("hot", 1), ("kept", 2), (None, 3)] * 30
+    stored = table("k string, v int", *copies, ("a", 4), ("a", 5), ("b", 5))
     incoming = table("k string, v int", ("hot", None), (None, 7), ("a", 8), ("new", 9))
     expected = [("hot", None, "updated"), (None, 7, "updated"), ("a", 8, "updated")]
     expected += [("new", 9, "inserted"), ("b", 5, "kept"), *[("kept", 2, "kept")] * 30]

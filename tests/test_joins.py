@@ -49,7 +49,7 @@ def test_base_of_a_chain_decides_the_keys(table):
 @pytest.mark.usefixtures("either_path")
 def test_as_of_join_never_looks_ahead(table):
     series = table("k string, year int, v int", ("a", 2000, 1), ("a", 2005, None), ("a", 2009, 3))
-    expected = [("a", 1999, None), ("a", 2000, 1), ("a", 2004, 1), ("a", 2004, 1), ("a", 2006, None)]
+    expected = [("a", 1999, None), ("a", 2000, 1), *[("a", 2004, 1)] * 2, ("a", 2006, None)]
     expected += [("a", 2030, 3), ("a", None, None), ("b", 2004, None), (None, 2004, None)]
     facts = table("k string, year int", *(row[:2] for row in expected))
     assert_rows(joins.as_of_join(facts, series, ["k"], "year"), expected)

@@ -45,12 +45,6 @@ def results(table):
     ]
 
 
-def execute(database, *statements):
-    with database.connection() as connection:
-        for statement in statements:
-            connection.createStatement().execute(statement)
-
-
 def test_load_fills_by_position_and_accounts_for_every_row(spark, store, results, tmp_path):
     counts = publish(results, store, "first", str(tmp_path))
     assert counts == [("staff", 5, 1, 1, 3), ("laws", 1, 0, 0, 1)]
@@ -95,21 +89,28 @@ def test_a_second_writer_cannot_overwrite_a_commit(spark, table, tmp_path):
     assert len(slow.live_folders("t")) == 1
 
 
+def test_two_runs_of_one_load_cannot_both_commit(store, table):
+    row = table("iso string, figure double", ("AAA", 1.0))
+    with pytest.raises((FileExistsError, Py4JJavaError)), store.transaction("same") as late:
+        late.append("laws", row)
+        with store.transaction("same") as early:
+            early.append("laws", row)
+    assert store.count("laws") == 1
+
+
 def test_rows_that_the_database_would_refuse_are_set_aside(spark, database, table, tmp_path):
-    execute(database, "CREATE TABLE laws (iso VARCHAR(3) NOT NULL, note VARCHAR(9), figure DOUBLE)")
+    database.execute("CREATE TABLE laws (iso VARCHAR(3) NOT NULL, note VARCHAR(9), figure DOUBLE)")
     rows = [("AAA", None, 1.0), ("WORLD", "", 1.0), (None, "", 1.0), ("BBB", "", -INF)]
     publish([(LAWS, table("c string, n string, x double", *rows))], database, "a", str(tmp_path))
     assert_rows(database.read("laws"), rows[:1])
-    reasons = spark.read.parquet(quarantine_path(str(tmp_path), "laws", "a")).select("reject_reason")
+    refused = spark.read.parquet(quarantine_path(str(tmp_path), "laws", "a"))
+    reasons = refused.select("reject_reason")
     assert_rows(reasons, [("c_too_long",), ("c_missing",), ("x_infinite",)])
 
 
 def test_a_failing_commit_rolls_back_and_leaves_no_staging_table(database, results, tmp_path):
-    execute(
-        database,
-        "CREATE TABLE staff (iso VARCHAR(3), figure DOUBLE CHECK (figure < 2))",
-        "CREATE TABLE laws (iso VARCHAR(3), figure DOUBLE)",
-    )
+    database.execute("CREATE TABLE staff (iso VARCHAR(3), figure DOUBLE CHECK (figure < 2))")
+    database.execute("CREATE TABLE laws (iso VARCHAR(3), figure DOUBLE)")
     with pytest.raises(Py4JJavaError):
         publish(results, database, "first", str(tmp_path))
     assert (database.count("staff"), database.count("laws")) == (0, 0)
@@ -118,7 +119,7 @@ def test_a_failing_commit_rolls_back_and_leaves_no_staging_table(database, resul
     assert_rows(names, [("STAFF",), ("LAWS",), ("WELLATLAS_LOADS",)])
 
 
-def test_rows_that_a_retried_task_sent_twice_are_loaded_once(database, results, tmp_path, monkeypatch):
+def test_rows_that_a_retried_task_sent_twice_load_once(database, results, tmp_path, monkeypatch):
     write_once, retries = jdbc_store.write_jdbc, [1]
 
     def write_with_one_retry(rows, *arguments):
@@ -135,8 +136,9 @@ def test_rows_that_a_retried_task_sent_twice_are_loaded_once(database, results,
 def test_all_six_tables_load_into_a_database(spark, database, sample_dir, tmp_path):
     on_disk = loads.publish_tables(spark, sample_dir, str(tmp_path)).collect()
     files = ParquetStore(spark, f"{tmp_path}/warehouse")
-    database.create_tables({row.target_table: files.read(row.target_table).schema for row in on_disk})
-    for before, row in zip(on_disk, loads.publish_tables(spark, sample_dir, store=database).collect()):
+    database.create_tables({name: files.read(name).schema for name, *_ in on_disk})
+    in_database = loads.publish_tables(spark, sample_dir, store=database).collect()
+    for before, row in zip(on_disk, in_database, strict=True):
         finite = [r for r in files.read(row.target_table).collect() if not {INF, -INF} & set(r)]
         assert database.count(row.target_table) == row.written_rows == len(finite)
         assert row[:3] == before[:3]
@@ -146,7 +148,8 @@ def test_required_columns_are_a_choice(spark, odd_dir):
     loaded = loads.load_enriched_survey(spark, odd_dir, required=["mental_wellness_index"])
     fitting = "mental_wellness_index IS NOT NULL AND coalesce(length(remarks), 0) <= 1000"
     with connect(odd_dir) as duck:
-        assert loaded.count() == len(duck.sql(expand("FROM {{scored_submissions}}")).filter(fitting))
+        submissions = duck.sql(expand("FROM {{scored_submissions}}"))
+        assert loaded.count() == len(submissions.filter(fitting))
 
 
 @pytest.mark.parametrize("tables", ["odd_dir", "empty_dir"])

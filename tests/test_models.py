@@ -65,7 +65,8 @@ def test_regression_equals_numpy(spark, data_dir):
     rows = query(
         data_dir,
         "SELECT region, 1, work_location = 'Remote', work_location = 'Hybrid', weekly_hours, age,"
-        " mental_wellness_index FROM {{scored_submissions}} WHERE isfinite(weekly_hours) AND " + LISTED,
+        " mental_wellness_index FROM {{scored_submissions}}"
+        f" WHERE isfinite(weekly_hours) AND {LISTED}",
     ).dropna()
     expected = []
     for region, group in rows.groupby("region"):
@@ -81,8 +82,9 @@ def test_a_fit_that_is_not_unique_is_null(table):
     rows += [("constant x", x, 0.1, float(x)) for x in range(9)]
     rows += [("constant y", x, float(x * x), 0.7) for x in range(9)] + [("single", 1, 2.0, 3.0)]
     df = table("k string, a int, b double, y double", *rows).repartition(3)
-    expected = [(k, n, *[None] * 4) for k, n in [("collinear", 9), ("constant x", 9), ("single", 1)]]
-    assert_rows(least_squares(df, ["k"], "y", "ab"), [*expected, ("constant y", 9, 0.7, 0, 0, None)])
+    undefined = [("collinear", 9), ("constant x", 9), ("single", 1)]
+    expected = [(*group, *[None] * 4) for group in undefined] + [("constant y", 9, 0.7, 0, 0, None)]
+    assert_rows(least_squares(df, ["k"], "y", ["a", "b"]), expected)
 
 
 def test_raking_equals_rescaling_row_by_row(spark, data_dir):
@@ -124,7 +126,8 @@ def test_adjusted_trend_equals_alternating_means(spark, data_dir):
 
 @pytest.mark.parametrize("max_matrix_rows", [0, 200])
 def test_both_ways_of_sweeping_agree_far_from_convergence(table, max_matrix_rows):
-    chain = [(g, f"c{n}", n + step, float(n * n + step)) for g in "ab" for n in range(6) for step in (0, 1)]
+    links = [(f"c{n}", n + step, float(n * n + step)) for n in range(6) for step in (0, 1)]
+    chain = [(code, *link) for code in "ab" for link in links]
     rows = [*chain[:-3], ("b", "alone", 99, 5.0)]
     df = table("codigo string, country string, year int, mean double", *rows)
     trend = adjusted_period_means(df, *df.columns, sweeps=3, max_matrix_rows=max_matrix_rows)
@@ -168,7 +171,8 @@ def best_of_ten_runs(points: np.ndarray, k: int) -> float:
 
 def test_clusters_are_settled_and_nearly_the_best(spark, data_dir, tmp_path):
     features = list(plans.PROFILE_FEATURES)
-    complete = query(data_dir, "FROM survey_responses WHERE isfinite(weekly_hours)")[features].dropna()
+    survey = query(data_dir, "FROM survey_responses WHERE isfinite(weekly_hours)")
+    complete = survey[features].dropna()
     rows = models.cluster_respondents(spark, data_dir, str(tmp_path)).toArrow().to_pandas()
     assert len(rows) == len(complete) and set(rows.cluster_no) == set(range(5))
     assert rows.groupby(features).cluster_no.nunique().max() == 1
@@ -237,7 +241,8 @@ def test_estimated_quartiles_are_close_in_rank(spark, data_dir):
         assert (row.n, row.min_value, row.max_value) == (len(values), values.min(), values.max())
         for fraction, estimate in [(0.25, row.p25), (0.5, row.p50), (0.75, row.p75)]:
             assert (values == estimate).any()
-            assert (values < estimate).mean() - 0.01 <= fraction <= (values <= estimate).mean() + 0.01
+            assert (values < estimate).mean() <= fraction + 0.01
+            assert (values <= estimate).mean() >= fraction - 0.01
 
 
 def test_estimated_cardinalities_are_close(spark, data_dir):
@@ -272,5 +277,6 @@ def test_sample_is_complete_and_repeatable(spark, odd_dir, tmp_path):
 
 def test_members_with_many_rows_are_drawn_no_more_often(spark):
     df = spark.range(60_000).selectExpr("id DIV 30 AS stratum", "least(id % 30, 9) AS member")
-    draws = stratified_sample(df, "stratum", "member", 2, seed=3).groupBy("member").count().collect()
+    sample = stratified_sample(df, "stratum", "member", 2, seed=3)
+    draws = sample.groupBy("member").count().collect()
     assert len(draws) == 10 and all(330 < count < 470 for _, count in draws)

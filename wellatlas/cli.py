@@ -14,7 +14,6 @@ from wellatlas.jobs.etl import STAGES, LiveInputs, run_etl
 from wellatlas.plans.targets import RESPONDENTS
 from wellatlas.session import build_session
 from wellatlas.sinks.jdbc_store import JdbcStore
-from wellatlas.sinks.files import write_parquet
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -44,7 +43,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--output-dir", help="where the job keeps its files and tables")
-    shared.add_argument("--save-result", metavar="PATH", help="also save the returned rows")
+    shared.add_argument("--save-result", metavar="NEW_DIR", help="save the returned rows too")
     shared.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
     shared.add_argument("--start-at", choices=STAGES, help="reuse the files of earlier stages")
     shared.add_argument("--load-id", help="name the load, so that it can be restarted safely")
@@ -85,6 +84,7 @@ def _job_options(spark: SparkSession, arguments: argparse.Namespace) -> dict[str
 
 def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
     if arguments.save_result:
-        result = write_parquet(result, arguments.save_result)
+        result.write.parquet(arguments.save_result)
+        result = result.sparkSession.read.parquet(arguments.save_result)
     if arguments.show:
         result.show(arguments.show, truncate=40)

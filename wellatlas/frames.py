@@ -83,4 +83,5 @@ def measure(df: DataFrame) -> Measured:
         for name in columns_of_type(df, VARIABLE_WIDTH_TYPES)
     ]
     frame = materialize(df)
-    return Measured(frame, *frame.selectExpr("count(*)", f"nvl(sum({' + '.join(widths)}), 0)").first())
+    rows, size_bytes = frame.selectExpr("count(*)", f"nvl(sum({' + '.join(widths)}), 0)").first()
+    return Measured(frame, rows, size_bytes)

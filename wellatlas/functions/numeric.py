@@ -15,7 +15,7 @@ def round_half_even(value: Column, decimals: int, *, binary: bool = False) -> Co
 
     The last bits of a distributed mean depend on the order of summation, so the value is first
     snapped to a few guard digits: a true tie is then a tie under any partitioning. With
-    ``binary=True`` the scaled double decides alone, as in NumPy, where 1.015 rounds down.
+    ``binary=True`` the scaled double decides alone, as in NumPy, where 1.015 becomes 1.01.
     """
     if binary:
         scale = 10.0**decimals

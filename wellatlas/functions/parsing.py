@@ -75,12 +75,14 @@ def leading_number(text: Column) -> Column:
 
 def interval_bounds(text: Column) -> tuple[Column, Column]:
     """The low and the high end of an estimate written exactly as ``17.2 [16.5-17.9]``."""
-    return _extract_number(text, _INTERVAL, 1), _extract_number(text, _INTERVAL, 2)
+    bracketed = F.when(text.endswith("]"), text)
+    return _extract_number(bracketed, _INTERVAL, 1), _extract_number(bracketed, _INTERVAL, 2)
 
 
 def yes_no_flag(text: Column) -> Column:
     """1 for yes and 0 for no, ignoring case and any outer Unicode white space."""
-    return F.when(text.rlike(_YES), 1).when(text.rlike(_NO), 0)
+    # Most texts start with a digit, which a comparison finds far faster than a pattern does.
+    return F.when(text.between("0", ":"), None).when(text.rlike(_YES), 1).when(text.rlike(_NO), 0)
 
 
 def _extract_number(text: Column, pattern: str, group: int) -> Column:

@@ -28,7 +28,8 @@ def extract_indicators(
     Failed and unreadable responses are listed beside it. A download that brought no row leaves the
     earlier extract in place, so an outage does not wipe out good data.
     """
-    return save_extract(read_responses(spark, data_dir), output_folder(spark, output_dir))
+    responses = read_responses(spark, data_dir, spread=True)
+    return save_extract(responses, output_folder(spark, output_dir))
 
 
 def save_extract(responses: DataFrame, folder: str) -> DataFrame:
@@ -92,7 +93,8 @@ def stage_typed_indicators(
     Later queries can then skip whole indicators and need not parse text again.
     """
     path = f"{output_folder(spark, output_dir)}/typed_indicators"
-    staged = write_parquet(typed_indicators(read_indicators(spark, data_dir)), path, ["codigo"])
+    typed = typed_indicators(read_indicators(spark, data_dir, spread=True))
+    staged = write_parquet(typed, path, partition_by=["codigo"])
     # A folder name cannot tell empty text from null, and the code is never null.
     return staged.fillna("", ["codigo"])
 
@@ -108,9 +110,9 @@ def upsert_indicators(
     store = ParquetStore(spark, f"{output_folder(spark, output_dir)}/merged_indicators")
     schema = StructType(list(schemas.INDICATORS)).add("outcome", "string")
     store.adopt(table, schema, table_path(data_dir, table))
+    responses = read_responses(spark, data_dir, spread=True)
     with store.transaction() as change:
-        merged = downloads.upsert_indicators(store.read(table), read_responses(spark, data_dir))
-        change.replace(table, merged)
+        change.replace(table, downloads.upsert_indicators(store.read(table), responses))
     return store.read(table)
 
 
@@ -118,5 +120,5 @@ def indicator_revision_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Save every version of each observation's value, to tell what was known at a given time."""
-    history = downloads.indicator_revision_history(read_responses(spark, data_dir))
+    history = downloads.indicator_revision_history(read_responses(spark, data_dir, spread=True))
     return write_parquet(history, f"{output_folder(spark, output_dir)}/indicator_revision_history")

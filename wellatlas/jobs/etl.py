@@ -64,11 +64,11 @@ class LandedInputs:
     data_dir: str
 
     def survey(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
-        records = read_export_records(spark, self.data_dir)
+        records = read_export_records(spark, self.data_dir, spread=True)
         return parse_export_verbatim(records), malformed_records(records, schemas.SURVEY)
 
     def responses(self, spark: SparkSession, folder: str) -> DataFrame:
-        return read_responses(spark, self.data_dir)
+        return read_responses(spark, self.data_dir, spread=True)
 
     def lookup(self, spark: SparkSession) -> DataFrame:
         return read_country_regions(spark, self.data_dir)

@@ -94,5 +94,5 @@ def life_expectancy_sex_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def life_expectancy_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Project life expectancy at 60 five years ahead for each country and sex, on a linear trend."""
+    """Project life expectancy at 60 five years ahead per country and sex, on a linear trend."""
     return trends.life_expectancy_forecast(read_indicators(spark, data_dir))

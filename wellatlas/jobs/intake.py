@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from wellatlas import schemas
 from wellatlas.frames import materialize
 from wellatlas.operators.cleaning import markers_to_null, preview, union_all
-from wellatlas.operators.profiling import infer_types, table_shape
+from wellatlas.operators.profiling import infer_types
 from wellatlas.plans import survey
 from wellatlas.session import run_together
 from wellatlas.sinks.files import write_csv, write_parquet
@@ -27,23 +27,21 @@ def inspect_survey_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Take a first look at a raw export: its size, and its first 20 rows saved as CSV."""
-    records = read_export_records(spark, data_dir)
-    first_records = preview(well_formed_records(records, schemas.SURVEY), SAMPLE_ROWS, ["record_no"])
-    sample = materialize(survey.parse_export(first_records))
+    records = well_formed_records(read_export_records(spark, data_dir), schemas.SURVEY)
+    first_records, total_rows = run_together(
+        spark, [lambda: materialize(preview(records, SAMPLE_ROWS, ["record_no"])), records.count]
+    )
+    sample = survey.parse_export(first_records)
     write_csv(sample.drop("record_no"), f"{output_folder(spark, output_dir)}/survey_sample")
-    shape = table_shape(survey.export_fields(records).drop("record_no")).first()
     return sample.withColumns(
-        {
-            "total_rows": F.lit(shape.total_rows).cast("bigint"),
-            "total_columns": F.lit(shape.total_columns),
-        }
+        {"total_rows": F.lit(total_rows).cast("long"), "total_columns": F.lit(len(schemas.SURVEY))}
     )
 
 
 def infer_export_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each export column's type from all its fields, and count those that are no numbers."""
-    fields = survey.export_fields(read_export_records(spark, data_dir)).drop("record_no")
-    return infer_types(markers_to_null(fields, MISSING_MARKERS))
+    fields = survey.export_fields(read_export_records(spark, data_dir, spread=True))
+    return infer_types(markers_to_null(fields.drop("record_no"), MISSING_MARKERS))
 
 
 def read_survey_export(
@@ -56,7 +54,7 @@ def read_survey_export(
 
     Records with broken quoting or too many fields are kept in a quarantine table.
     """
-    records = read_export_records(spark, data_dir)
+    records = read_export_records(spark, data_dir, spread=True)
     quarantine_records(malformed_records(records, schemas.SURVEY), output_folder(spark, output_dir))
     return survey.parse_export(records, missing_markers)
 
@@ -67,7 +65,7 @@ def clean_survey(spark: SparkSession, data_dir: str, output_dir: str | None = No
     Verbatim reading matters because "None" is a real answer that CSV tools take for missing.
     """
     folder = output_folder(spark, output_dir)
-    records = read_export_records(spark, data_dir)
+    records = read_export_records(spark, data_dir, spread=True)
     clean = materialize(survey.clean_survey(survey.parse_export_verbatim(records)))
     run_together(
         spark,
@@ -110,7 +108,7 @@ def merge_survey_export(
     schema = StructType(list(schemas.SURVEY)).add("origin", "string")
     store.adopt(table, schema, table_path(data_dir, table))
 
-    records = read_export_records(spark, data_dir)
+    records = read_export_records(spark, data_dir, spread=True)
     export = materialize(survey.parse_export(records.withColumn("raw_text", F.col("csv_text"))))
     anonymous = export.where("respondent_id IS NULL").selectExpr(
         "record_no", "raw_text AS csv_text", "'no_respondent_id' AS reason"
@@ -130,5 +128,5 @@ def survey_csv_round_trip(
 ) -> DataFrame:
     """Hand the survey on as CSV files and read it back, with free text and numbers intact."""
     path = f"{output_folder(spark, output_dir)}/survey_csv"
-    write_csv(read_survey(spark, data_dir), path)
+    write_csv(read_survey(spark, data_dir, spread=True), path)
     return read_csv_output(spark, path, schemas.SURVEY)

@@ -71,15 +71,21 @@ def publish_tables(
     """Load all six reporting tables in one commit, and account for every row of each."""
     survey, rows = read_survey(spark, data_dir), read_indicators(spark, data_dir)
     lookup = read_country_regions(spark, data_dir)
-    plans = {
-        targets.RESPONDENTS: lambda: regional.enriched_survey(survey, rows, lookup),
-        targets.SEGMENTS: lambda: wellbeing.industry_segments(survey),
-        targets.SCORECARD: lambda: regional.regional_scorecard(survey, rows, lookup),
-        targets.WORKFORCE: lambda: materialize(indicators.workforce_by_country_year(rows)),
-        targets.LEGISLATION: lambda: materialize(indicators.legislation_by_country_year(rows)),
-        targets.LIFE_EXPECTANCY: lambda: indicators.life_expectancy_at_60(rows, lookup),
-    }
-    results = list(zip(plans, run_together(spark, plans.values())))
+    enriched, computed = run_together(
+        spark,
+        [
+            lambda: regional.enriched_survey(survey, rows, lookup),
+            lambda: _computed(
+                spark,
+                (targets.SEGMENTS, wellbeing.industry_segments(survey)),
+                (targets.SCORECARD, regional.regional_scorecard(survey, rows, lookup)),
+                (targets.WORKFORCE, indicators.workforce_by_country_year(rows)),
+                (targets.LEGISLATION, indicators.legislation_by_country_year(rows)),
+                (targets.LIFE_EXPECTANCY, indicators.life_expectancy_at_60(rows, lookup)),
+            ),
+        ],
+    )
+    results = [(targets.RESPONDENTS, enriched), *computed]
     counts = Load(spark, results, output_dir, store, load_id).run()
     table, *figures = LoadCounts._fields
     schema = ", ".join([f"{table} string", *(f"{figure} bigint" for figure in figures)])
@@ -146,7 +152,7 @@ def load_life_expectancy(
         read_indicators(spark, data_dir), read_country_regions(spark, data_dir)
     )
     target = targets.LIFE_EXPECTANCY
-    load = Load(spark, [(target, figures)], output_dir, store)
+    load = Load(spark, [(target, materialize(figures))], output_dir, store)
     load.run()
     loaded = load.store.read(target.table).toDF(*figures.columns)
     return union_all([loaded, load.refused_rows(target).drop("target_table")])
@@ -167,11 +173,11 @@ def reload_after_stop(
     It returns the rows visible after each run: none, then each accepted row once, then twice.
     """
     rows, lookup = read_indicators(spark, data_dir), read_country_regions(spark, data_dir)
-    plans = {
-        targets.LEGISLATION: lambda: materialize(indicators.legislation_by_country_year(rows)),
-        targets.LIFE_EXPECTANCY: lambda: materialize(indicators.life_expectancy_at_60(rows, lookup)),
-    }
-    results = list(zip(plans, run_together(spark, plans.values())))
+    results = _computed(
+        spark,
+        (targets.LEGISLATION, indicators.legislation_by_country_year(rows)),
+        (targets.LIFE_EXPECTANCY, indicators.life_expectancy_at_60(rows, lookup)),
+    )
     folder = output_folder(spark, output_dir)
     load = Load(spark, results, folder, store)
 
@@ -189,3 +195,9 @@ def reload_after_stop(
         run()
         seen += [(run_no, table, count) for table, count in load.visible_rows().items()]
     return constant_frame(spark, seen, "run_no int, target_table string, visible_rows bigint")
+
+
+def _computed(spark: SparkSession, *results: tuple[Target, DataFrame]) -> Results:
+    """Materialize costly results side by side, since a load reads each up to three times."""
+    tables = run_together(spark, (partial(materialize, result) for _, result in results))
+    return [(target, table) for (target, _), table in zip(results, tables)]

@@ -25,13 +25,13 @@ def rake_survey_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weighted_wellness_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each industry's wellness under the survey weights, and the precision that they cost."""
+    """Report each industry's wellness under the survey weights, and the precision they cost."""
     survey = read_survey(spark, data_dir)
     return models.weighted_wellness_by_industry(survey, models.rake_survey_weights(survey))
 
 
 def segment_wellness_intervals(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """Put bootstrap intervals on each industry's and region's mean index, to tell gaps from noise."""
+    """Put bootstrap intervals on the index per industry and region, to tell gaps from noise."""
     return models.segment_wellness_intervals(read_survey(spark, data_dir), seed)
 
 

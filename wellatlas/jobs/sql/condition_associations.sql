@@ -1,6 +1,8 @@
 WITH answers AS (
     SELECT factor, level, mental_health_condition AS outcome
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM survey_responses WHERE mental_health_condition IS NOT NULL)
+    FROM (SELECT COLUMNS(*)::VARCHAR
+          FROM survey_responses
+          WHERE mental_health_condition IS NOT NULL)
     UNPIVOT (level FOR factor IN (region, industry, work_location, physical_activity,
         work_life_balance_rating, social_isolation_rating, company_support_for_remote_work))
 ), statistics AS (

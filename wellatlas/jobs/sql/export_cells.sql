@@ -2,7 +2,8 @@
 SELECT record_no, column_name,
        CASE WHEN starts_with(raw, '"') THEN replace(raw[2:-2], '""', '"')
             ELSE coalesce(raw, '') END AS text,
-       CASE WHEN regexp_full_match(text, '(?i)\s*[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf(inity)?)\s*')
+       CASE WHEN regexp_full_match(
+                text, '(?i)\s*[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf(inity)?)\s*')
             THEN try_cast(trim(text) AS DOUBLE) END AS number,
        CASE WHEN number = floor(number) THEN try_cast(trim(text) AS BIGINT) END AS whole,
        CASE WHEN regexp_full_match(text, '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d')

@@ -4,6 +4,7 @@ SELECT codigo, count(response_id) AS responses,
        responses - failed - usable AS unreadable,
        coalesce(sum(len([x FOR x IN r.records IF json_type(x) = 'OBJECT'])), 0)::BIGINT AS records,
        (SELECT count(*) FROM {{response_records}} k WHERE k.codigo = codes.codigo) AS kept_records
-FROM unnest(['WHOSIS_000015', 'MH_1', 'MH_3', 'MH_6', 'MH_7', 'MH_9', 'MH_16', 'MH_19']) codes(codigo)
+FROM unnest(['WHOSIS_000015', 'MH_1', 'MH_3', 'MH_6', 'MH_7', 'MH_9', 'MH_16', 'MH_19'])
+    AS codes(codigo)
 LEFT JOIN {{response_outcomes}} r USING (codigo)
 GROUP BY codigo

@@ -8,7 +8,8 @@ WITH sightings AS (
     WINDOW seen AS (PARTITION BY codigo, country, year, sex, dim2, dim3 ORDER BY fetched_at)
     QUALIFY row_number() OVER seen = 1 OR value IS DISTINCT FROM lag(value) OVER seen
 )
-SELECT codigo, country, year, sex, dim2, dim3, (row_number() OVER versions)::INT AS version_no, value,
+SELECT codigo, country, year, sex, dim2, dim3,
+       (row_number() OVER versions)::INT AS version_no, value,
        fetched_at AS valid_from, lead(fetched_at) OVER versions AS valid_to
 FROM changes
 WINDOW versions AS (PARTITION BY codigo, country, year, sex, dim2, dim3 ORDER BY fetched_at)

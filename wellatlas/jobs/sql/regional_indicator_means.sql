@@ -6,7 +6,8 @@ SELECT region,
        nullif(avg(number) FILTER (codigo = 'MH_6'), 'nan') AS mh_6_avg,
        nullif(avg(number) FILTER (codigo = 'MH_7'), 'nan') AS mh_7_avg,
        nullif(avg(number) FILTER (codigo = 'MH_9'), 'nan') AS mh_9_avg,
-       nullif(avg(number) FILTER (codigo = 'WHOSIS_000015'), 'nan') AS life_expectancy_at_age_60_years
+       nullif(avg(number) FILTER (codigo = 'WHOSIS_000015'), 'nan')
+           AS life_expectancy_at_age_60_years
 FROM {{indicator_readings}}
 WHERE region IS NOT NULL
 GROUP BY region

@@ -3,7 +3,8 @@ WITH winners AS (
            to_json([codigo, country, year::VARCHAR, sex, dim2, dim3]) AS observation
     FROM {{response_records}}
     QUALIFY row_number() OVER (
-        PARTITION BY observation ORDER BY fetched_at DESC, response_id DESC, record_position DESC) = 1
+        PARTITION BY observation
+        ORDER BY fetched_at DESC, response_id DESC, record_position DESC) = 1
 ), stored AS (
     SELECT *, to_json([codigo, country, year::VARCHAR, sex, dim2, dim3]) AS observation
     FROM indicator_rows

@@ -24,7 +24,7 @@ SORT_KEYS = {
 def enriched_survey(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give every respondent the wellness index and their region's means of all eight indicators."""
     enriched = regional.enriched_survey(
-        read_survey(spark, data_dir),
+        read_survey(spark, data_dir, spread=True),
         read_indicators(spark, data_dir),
         read_country_regions(spark, data_dir),
     )
@@ -107,6 +107,7 @@ def save_life_expectancy(rows: DataFrame, lookup: DataFrame, folder: str) -> Dat
     spark, name = rows.sparkSession, "life_expectancy_at_60"
     figures = indicators.life_expectancy_at_60(rows, lookup)
     funnel = row_funnel(rows, indicators.life_expectancy_steps())
-    _, steps = run_together(spark, [partial(write_csv, figures, f"{folder}/{name}"), funnel.collect])
+    saving = partial(write_csv, figures, f"{folder}/{name}")
+    _, steps = run_together(spark, [saving, funnel.collect])
     write_report(spark, folder, name, {step.step_name: step.rows_left for step in steps})
     return figures

@@ -37,7 +37,7 @@ def wellness_rank_in_industry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lowest_wellness_industries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the five industries with the lowest wellbeing in each region, where help is due first."""
+    """Name each region's five industries with the lowest wellbeing, where help is due first."""
     return wellbeing.lowest_wellness_industries(read_survey(spark, data_dir))
 
 
@@ -47,7 +47,7 @@ def wellness_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def survey_staffing_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each submission its region's psychiatrist density as of its own year, not a later one."""
+    """Give each submission its region's psychiatrist density as of its own year, never later."""
     return regional.survey_staffing_as_of(
         read_survey(spark, data_dir),
         read_indicators(spark, data_dir),

@@ -63,11 +63,6 @@ def value_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.groupBy(*map(quoted, keys)).agg(F.count("*").alias("row_count"))
 
 
-def distinct_values(df: DataFrame, name: str, drop_null: bool = False) -> DataFrame:
-    """The different values of one column."""
-    return (drop_missing(df, [name]) if drop_null else df).select(quoted(name)).distinct()
-
-
 def value_shares(df: DataFrame, name: str) -> DataFrame:
     """Each non-null value's ``row_count``, ``percentage`` to one place, and ``rank_no``.
 
@@ -91,7 +86,8 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     """
     rest = [name for name in df.columns if name not in (*keys, *order)]
     winner = F.max(F.struct(*map(quoted, (*order, *rest)))).alias("_winner")
-    winners = df.groupBy(*keys).agg(winner).select(*keys, "_winner.*")
+    # Spark sorts for this aggregate, and sorts fastest on a leading number.
+    winners = df.groupBy(F.xxhash64(*keys), *keys).agg(winner).select(*keys, "_winner.*")
     return winners.select(*map(quoted, df.columns))
 
 

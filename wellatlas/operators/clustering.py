@@ -130,7 +130,7 @@ def _best_start(
 def _refine(
     points: DataFrame, axes: Sequence[str], centres: np.ndarray, k: int, allowed_moves: float
 ) -> tuple[np.ndarray, list[int], np.ndarray]:
-    """Lloyd passes over all rows. Returns the final centres, and their clusters' sizes and means."""
+    """Lloyd passes over all rows. Returns the final centres and their clusters' sizes and means."""
     candidate = None
     for _ in range(MAX_PASSES):
         before = _nearest(axes, candidate[0]) if candidate else "-1"

@@ -35,7 +35,8 @@ def adjusted_period_means(
     """
     if sweeps < 1:
         raise ValueError("At least one sweep is needed.")
-    cells = materialize(df.select(group, unit, period, value).toDF("grp", "unit", "period", "value"))
+    panel = df.select(group, unit, period, value).toDF("grp", "unit", "period", "value")
+    cells = materialize(panel)
     pairs = cells.select("grp", "period").distinct().take(max_matrix_rows + 1)
     if 0 < len(pairs) <= max_matrix_rows:
         fitted = _sweep_by_matrix(cells, sorted({pair.period for pair in pairs}), sweeps)
@@ -50,7 +51,8 @@ def _sweep_by_joins(cells: DataFrame, sweeps: int) -> DataFrame:
     period_effect = F.expr("avg(value - unit_effect) AS effect")
     for _ in range(sweeps - 1):
         effects = fitted.groupBy("grp", "period").agg(period_effect)
-        fitted = lookup_join(cells, effects, ["grp", "period"]).withColumn("unit_effect", unit_effect)
+        with_effects = lookup_join(cells, effects, ["grp", "period"])
+        fitted = with_effects.withColumn("unit_effect", unit_effect)
 
     units = fitted.groupBy("grp", "unit").agg(F.expr("max(unit_effect) AS unit_effect"))
     levels = units.groupBy("grp").agg(F.expr("avg(unit_effect) AS level"))

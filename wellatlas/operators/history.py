@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wellatlas.frames import column, materialize, quoted
-from wellatlas.operators.joins import join_on_keys, lookup_join
+from wellatlas.frames import column, materialize, measure, quoted
+from wellatlas.operators.joins import join_on_keys
+from wellatlas.operators.skew import hot_key_test, key_hash
+from wellatlas.session import broadcast_limit, task_row_limit
 
 SLICE_SECONDS = 60
 
@@ -14,77 +16,112 @@ SLICE_SECONDS = 60
 def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Replace all stored rows of each incoming key by its one incoming row, and add new keys.
 
-    ``outcome`` tells whether a row was ``kept``, ``updated`` or ``inserted``.
+    ``outcome`` tells whether a row was ``kept``, ``updated`` or ``inserted``. Incoming rows that
+    are measured to be small are broadcast, and the stored ones never move. Otherwise that is done
+    for the stored table's hot keys alone, and the other rows meet in a single shuffle.
     """
-    incoming = materialize(incoming)
-    incoming_keys = incoming.select(*keys, F.lit(True).alias("_matched"))
-    marked = lookup_join(stored, incoming_keys, keys, "left", nulls_match=True)
-    kept = marked.where(F.isnull("_matched")).withColumn("outcome", F.lit("kept"))
-
-    replaced = marked.where("_matched").select(*keys, "_matched").distinct()
-    changed = join_on_keys(incoming, replaced, keys, "left", nulls_match=True).withColumn(
-        "outcome", F.expr("if(_matched, 'updated', 'inserted')")
+    incoming, _, size_bytes = measure(incoming)
+    if size_bytes <= broadcast_limit(stored.sparkSession):
+        return _upsert_by_broadcast(stored, incoming, keys)
+    is_hot = hot_key_test(stored, keys)
+    if is_hot is None:
+        return _upsert_by_shuffle(stored, incoming, keys)
+    hot = _upsert_by_broadcast(stored.where(is_hot), incoming.where(is_hot), keys)
+    return hot.unionByName(_upsert_by_shuffle(stored.where(~is_hot), incoming.where(~is_hot), keys))
+
+
+def _upsert_by_broadcast(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    incoming_keys = F.broadcast(incoming.select(*keys))
+    kept = join_on_keys(stored, incoming_keys, keys, "left_anti", nulls_match=True)
+    matches = join_on_keys(stored.select(*keys), incoming_keys, keys, "left_semi", nulls_match=True)
+    replaced = matches.distinct().withColumn("outcome", F.lit("updated"))
+    changed = join_on_keys(incoming, replaced, keys, "left", nulls_match=True)
+    changed = changed.fillna("inserted", ["outcome"])
+    return kept.withColumn("outcome", F.lit("kept")).unionByName(changed)
+
+
+def _upsert_by_shuffle(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    old, new = stored.withColumn("_new", F.lit(False)), incoming.withColumn("_new", F.lit(True))
+    both = old.unionByName(new)
+    # Leading with the hash lets the sort settle nearly every comparison on one number.
+    new_first = Window.partitionBy("_hash", *keys).orderBy(F.desc("_new"))
+    is_new = F.col("_new")
+    outcome = (
+        F.when(is_new & F.lead("_new").over(new_first).isNotNull(), "updated")
+        .when(is_new, "inserted")
+        .when(~F.first("_new").over(new_first), "kept")
     )
-    return kept.unionByName(changed).drop("_matched")
+    judged = both.withColumn("_hash", key_hash(both, keys)).withColumn("outcome", outcome)
+    return judged.where(F.isnotnull("outcome")).drop("_new", "_hash")
 
 
 def value_versions(df: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
     """One row per stretch in which a key's value stood: ``version_no``, ``valid_from`` and ``_to``.
 
-    ``df`` has one row per key and instant. No window spans all rows of a key: changes are found
-    within one-minute slices, and only a summary of each slice meets the key's other slices.
+    ``df`` has one row per key and instant. A key with too many rows for one task is cut into
+    one-minute slices, and only a summary of each slice meets the key's other slices.
     """
-    slice_key = ["key", "slice"]
-    in_slice = Window.partitionBy(*slice_key).orderBy("valid_from")
-    sightings = df.select(
-        F.struct(*map(quoted, keys)).alias("key"),
-        F.floor(F.unix_seconds(column(time)) / SLICE_SECONDS).alias("slice"),
-        column(time).alias("valid_from"),
-        column(value).alias("value"),
-    )
-    is_first = F.row_number().over(in_slice) == 1
-    differs = ~F.col("value").eqNullSafe(F.lag("value").over(in_slice))
-    candidates = (
-        sightings.withColumn("candidate", is_first | differs)
-        .where("candidate")
-        .withColumns(
-            {
-                "place": F.row_number().over(in_slice),
-                "next_in_slice": F.lead("valid_from").over(in_slice),
-            }
+    sightings, rows, _ = measure(
+        df.select(
+            F.struct(*map(quoted, keys)).alias("key"),
+            key_hash(df, keys).alias("hash"),
+            column(time).alias("valid_from"),
+            column(value).alias("value"),
         )
     )
+    is_hot = hot_key_test(sightings, ["hash"]) if rows > task_row_limit(df.sparkSession) else None
+    if is_hot is None:
+        versions = _versions_within(sightings, ["hash", "key"])
+    else:
+        ordinary = _versions_within(sightings.where(~is_hot), ["hash", "key"])
+        versions = ordinary.unionByName(_versions_by_slice(sightings.where(is_hot)))
+    return versions.selectExpr(
+        "key.*", "version_no", f"value AS {quoted(value)}", "valid_from", "valid_to"
+    )
+
+
+def _versions_within(sightings: DataFrame, group: Sequence[str]) -> DataFrame:
+    in_time = Window.partitionBy(*group).orderBy("valid_from")
+    is_first = F.row_number().over(in_time) == 1
+    differs = ~F.col("value").eqNullSafe(F.lag("value").over(in_time))
+    starts = sightings.withColumn("starts", is_first | differs).where("starts").drop("starts")
+    return starts.withColumns(
+        {"version_no": F.row_number().over(in_time), "valid_to": F.lead("valid_from").over(in_time)}
+    )
+
+
+def _versions_by_slice(sightings: DataFrame) -> DataFrame:
+    sliced = sightings.withColumn("slice", F.floor(F.unix_seconds("valid_from") / SLICE_SECONDS))
+    local = materialize(_versions_within(sliced, ["slice", "key"]))
     return (
-        candidates.join(_linked_slices(candidates), slice_key)
-        .where("place > carried_over")
+        local.join(_linked_slices(local), ["slice", "key"])
+        .where("version_no > carried_over")
         .selectExpr(
-            "key.*",
-            "int(versions_before + place - carried_over) AS version_no",
-            f"value AS {quoted(value)}",
-            "valid_from",
-            "nvl(next_in_slice, next_start) AS valid_to",
+            *sightings.columns,
+            "int(versions_before + version_no - carried_over) AS version_no",
+            "nvl(valid_to, next_start) AS valid_to",
         )
     )
 
 
-def _linked_slices(candidates: DataFrame) -> DataFrame:
+def _linked_slices(local_versions: DataFrame) -> DataFrame:
     """What each slice must know of the key's other slices.
 
-    ``carried_over`` is 1 if its first candidate merely repeats the value that the previous slice
-    ended on. ``next_start`` is when the first version of any later slice starts.
+    ``carried_over`` is 1 if its first version merely repeats the value that the previous slice
+    ended on. ``next_start`` is when the first real version of any later slice starts.
     """
-    slices = candidates.groupBy("key", "slice").agg(
-        F.expr("count(*) AS candidates"),
-        F.expr("min_by(value, place) AS first_value"),
-        F.expr("max_by(value, place) AS last_value"),
+    slices = local_versions.groupBy("key", "slice").agg(
+        F.expr("count(*) AS local_versions"),
+        F.expr("min_by(value, version_no) AS first_value"),
+        F.expr("max_by(value, version_no) AS last_value"),
         F.expr("min(valid_from) AS first_time"),
-        F.expr("min(next_in_slice) AS second_time"),
+        F.expr("min(valid_to) AS second_time"),
     )
     forward = Window.partitionBy("key").orderBy("slice")
     backward = Window.partitionBy("key").orderBy(F.desc("slice"))
     repeats = F.col("first_value").eqNullSafe(F.lag("last_value").over(forward))
     carried_over = ((F.row_number().over(forward) > 1) & repeats).cast("int")
-    versions = F.sum(F.expr("candidates - carried_over"))
+    versions = F.sum(F.expr("local_versions - carried_over"))
     first_start = F.min(F.expr("if(carried_over = 1, second_time, first_time)"))
     others = (Window.unboundedPreceding, -1)
     return slices.withColumn("carried_over", carried_over).select(

@@ -3,14 +3,13 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wellatlas.frames import all_of, column, measure, quoted
-from wellatlas.operators.cleaning import drop_missing, rename_columns, union_all
-from wellatlas.session import broadcast_limit, task_row_limit
-
-MAX_HOT_KEYS = 1000
+from wellatlas.frames import all_of, measure, quoted
+from wellatlas.operators.cleaning import distinct_values, drop_missing, rename_columns, union_all
+from wellatlas.operators.skew import hot_key_test
+from wellatlas.session import broadcast_limit
 
 
 def join_on_keys(
@@ -33,28 +32,20 @@ def lookup_join(
     """Join ``facts`` with a computed table of unknown size that has one row per key.
 
     The lookup is materialized and measured. If it is small, it is broadcast and the facts never
-    move. Otherwise only its rows for the facts' hottest keys are broadcast, at most
-    ``MAX_HOT_KEYS`` of them, and the remaining facts, which spread evenly, are shuffled.
+    move. Otherwise only its rows for the facts' few hot keys are broadcast, and the remaining
+    facts, which spread evenly, are shuffled.
     """
-    spark = facts.sparkSession
     lookup, _, size_bytes = measure(lookup)
-    if size_bytes <= broadcast_limit(spark):
+    if size_bytes <= broadcast_limit(facts.sparkSession):
         return join_on_keys(facts, F.broadcast(lookup), on, how, nulls_match)
 
-    key_hash = F.xxhash64(*(column(key).cast("string") for key in on))
-    hot_hashes = [] if facts.isStreaming else _hot_values(facts, key_hash, task_row_limit(spark))
-    if not hot_hashes:
+    is_hot = None if facts.isStreaming else hot_key_test(facts, on)
+    if is_hot is None:
         return join_on_keys(facts, lookup, on, how, nulls_match)
-    is_hot = key_hash.isin(hot_hashes)
     hot = join_on_keys(facts.where(is_hot), F.broadcast(lookup.where(is_hot)), on, how, nulls_match)
     return hot.union(join_on_keys(facts.where(~is_hot), lookup, on, how, nulls_match))
 
 
-def _hot_values(df: DataFrame, value: Column, min_rows: int) -> list[int]:
-    counts = df.groupBy(value.alias("value")).count().where(F.col("count") > min_rows)
-    return [row.value for row in counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
-
-
 def enrich_left(facts: DataFrame, aggregate: DataFrame, on: Sequence[str]) -> DataFrame:
     """Give every fact the columns of its key's row in ``aggregate``, or nulls without one."""
     return lookup_join(facts, aggregate, on, "left")
@@ -76,7 +67,7 @@ def attach_region(df: DataFrame, lookup: DataFrame, on: str = "country") -> Data
 
 def unmapped_keys(df: DataFrame, lookup: DataFrame, on: str = "country") -> DataFrame:
     """The different non-null countries of ``df`` that reach no region."""
-    countries = drop_missing(df, [on]).select(on).distinct()
+    countries = distinct_values(df, on, drop_null=True)
     return attach_region(countries, lookup, on).where(F.isnull("region")).select(on)
 
 

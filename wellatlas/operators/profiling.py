@@ -160,9 +160,9 @@ def describe_categorical(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def stray_spellings(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The values that differ only in case or outer white space from a more frequent one."""
     values = drop_missing(_melt(df, columns, "string"), ["value"])
-    family = ["column_name", "normal_form"]
+    family = ["column_name", "normal"]
     counts = materialize(
-        value_counts(values, values.columns).withColumn("normal_form", normalize_text(F.col("value")))
+        value_counts(values, values.columns).withColumn("normal", normalize_text(F.col("value")))
     )
     usual = (
         counts.groupBy(*family)
@@ -237,7 +237,8 @@ def approx_distinct_counts(df: DataFrame, by: str) -> DataFrame:
 def row_funnel(df: DataFrame, stages: Mapping[str, Column]) -> DataFrame:
     """One row per successive filter, with the rows it left and the rows it dropped."""
     passed = zip(stages, accumulate(stages.values(), and_))
-    counts = df.agg(F.count("*").alias("_all"), *(F.count_if(ok).alias(name) for name, ok in passed))
+    rows_left = (F.count_if(condition).alias(name) for name, condition in passed)
+    counts = df.agg(F.count("*").alias("_all"), *rows_left)
     steps = [
         F.struct(
             F.lit(number).alias("step_no"),

@@ -45,7 +45,7 @@ def country_code_repairs(indicators: DataFrame, lookup: DataFrame) -> DataFrame:
 
 
 def reporting_coverage(indicators: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Per region, indicator and year with any row, the share of its countries with a usable value."""
+    """Per region, indicator and reported year, the share of countries that gave a usable value."""
     keys = ["region", "codigo", "year"]
     reporting = (
         drop_missing(attach_region(indicators, lookup), keys)
@@ -61,7 +61,7 @@ def reporting_coverage(indicators: DataFrame, lookup: DataFrame) -> DataFrame:
 
 
 def mapping_coverage(indicators: DataFrame, lookup: DataFrame, examples: int = 10) -> DataFrame:
-    """Per indicator: the rows and codes without a region, some of those, and the regions reached."""
+    """Per indicator: the rows and codes without a region, examples, and the regions reached."""
     countries = materialize(attach_region(value_counts(indicators, ["codigo", "country"]), lookup))
     is_unmapped_code = "region IS NULL AND country IS NOT NULL"
     totals = countries.groupBy("codigo").agg(
@@ -96,7 +96,7 @@ def indicator_value_audit(indicators: DataFrame) -> DataFrame:
         "digit_led_texts": value.rlike(LEADING_NUMBER),
         "other_texts": F.lit(True),
     }
-    first_fit = F.coalesce(*(F.when(fits, position) for position, fits in enumerate(kinds.values())))
+    first_fit = F.coalesce(*(F.when(fits, place) for place, fits in enumerate(kinds.values())))
     classified = (
         indicators.withColumn("number", coerce_number(value))
         .withColumn("kind", first_fit)
@@ -118,9 +118,14 @@ def indicator_value_audit(indicators: DataFrame) -> DataFrame:
 
 
 def indicator_conflicts(indicators: DataFrame) -> DataFrame:
-    """The observations that were reported with at least two different value texts."""
+    """The observations that were reported with at least two different value texts.
+
+    Most are reported only once. A count by hash rules those out before any text is compared.
+    """
+    hashed = indicators.withColumn("hash", F.xxhash64(*OBSERVATION))
+    repeated = hashed.groupBy("hash").agg(F.count("value").alias("n")).where("n > 1").drop("n")
     return (
-        value_counts(indicators, [*OBSERVATION, "value"])
+        value_counts(lookup_join(hashed, repeated, ["hash"], "left_semi"), [*OBSERVATION, "value"])
         .groupBy(*OBSERVATION)
         .agg(
             F.sum("row_count").alias("row_count"),
@@ -138,6 +143,12 @@ def indicator_outliers(indicators: DataFrame, reach: float = 3.0) -> DataFrame:
     reports = drop_missing(filter_codes(indicators, "codigo", CAPACITY_CODES), series).select(
         *series, "year", "dim3", finite_number(F.col("value")).alias("reported_number")
     )
-    quartiles = exact_quantiles(reports, series, "reported_number", {"q1": 0.25, "q3": 0.75})
-    excess = F.expr(f"greatest(q1 - reported_number, reported_number - q3) - {reach}D * (q3 - q1)")
-    return lookup_join(reports, quartiles, series).where(excess > FENCE_MARGIN)
+    fractions = {"lowest": 0.0, "q1": 0.25, "q3": 0.75, "highest": 1.0}
+    outside = f"greatest(q1 - {{}}, {{}} - q3) - {reach}D * (q3 - q1) > {FENCE_MARGIN}"
+    affected = (
+        exact_quantiles(reports, series, "reported_number", fractions)
+        .where(outside.format("lowest", "highest"))
+        .select(*series, "q1", "q3")
+    )
+    candidates = lookup_join(reports, affected, series)
+    return candidates.where(outside.format("reported_number", "reported_number"))

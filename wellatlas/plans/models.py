@@ -6,7 +6,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wellatlas.operators.cleaning import drop_missing, filter_codes, rename_columns
+from wellatlas.operators.cleaning import drop_missing, filter_codes
 from wellatlas.operators.clustering import Clustering, k_means
 from wellatlas.operators.raking import rake
 from wellatlas.operators.sampling import bootstrap_means
@@ -60,7 +60,7 @@ def wellness_regression(survey: DataFrame) -> DataFrame:
 
 
 def rake_survey_weights(survey: DataFrame) -> DataFrame:
-    """Weights under which regions and work locations count equally and industries keep their size."""
+    """Weights that even out regions and work locations, while industries keep their size."""
     return rake(survey, {"region": REGIONS, "work_location": WORK_LOCATIONS}, "industry")
 
 

@@ -111,7 +111,7 @@ def life_expectancy_sex_gap(indicators: DataFrame) -> DataFrame:
 def life_expectancy_forecast(
     indicators: DataFrame, horizon: int = 5, min_points: int = 3
 ) -> DataFrame:
-    """A straight line through each country's and sex's yearly means, carried ``horizon`` years on."""
+    """A straight line through the yearly means per country and sex, ``horizon`` years on."""
     plausible = F.col("year").between(FIRST_PLAUSIBLE_YEAR, LAST_PLAUSIBLE_YEAR)
     rows = filter_codes(indicators, "codigo", [LIFE_EXPECTANCY]).where(plausible)
     means = grouped_mean(rows, ["country", "sex", "year"], {"y": leading_number(F.col("value"))})

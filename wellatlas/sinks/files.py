@@ -1,4 +1,7 @@
-"""Result files. Each table is a folder of parts that the executors write in parallel."""
+"""Result files. Each table is a folder of parts that the executors write in parallel.
+
+Writing a table again replaces its earlier output. A path that holds anything else is refused.
+"""
 
 import json
 import logging
@@ -19,6 +22,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 
     Null and NaN become empty fields, and empty text an empty pair of quotes.
     """
+    storage.check_replaceable(df.sparkSession, path)
     nans_to_null(df).write.options(**WRITE_OPTIONS).csv(path, mode="overwrite")
 
 
@@ -34,6 +38,7 @@ def write_sorted_csv(df: DataFrame, path: str, keys: Sequence[str]) -> DataFrame
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table in place of its earlier output, and return it as read from there."""
+    storage.check_replaceable(df.sparkSession, path)
     writer = df.write.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
     writer.parquet(path, mode="overwrite")
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*map(quoted, df.columns))

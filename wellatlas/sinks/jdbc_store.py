@@ -10,6 +10,8 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import CharType, StringType, StructType, VarcharType
 
@@ -53,9 +55,11 @@ class JdbcStore:
         self.properties = dict(properties or {})
         self.connections = connections
         self.accepts_infinity = accepts_infinity
-        log = constant_frame(spark, [], "load_id string").write
-        log.option("createTableColumnTypes", "load_id VARCHAR(200)")
-        log.jdbc(url, LOAD_LOG, "ignore", self.properties)
+        try:
+            self.read(LOAD_LOG)
+        except (Py4JJavaError, PySparkException):
+            # The key makes the database refuse a second commit of one load, even a concurrent one.
+            self.execute(f"CREATE TABLE {LOAD_LOG} (load_id VARCHAR(200) NOT NULL PRIMARY KEY)")
 
     def create_tables(self, schemas: dict[str, StructType]) -> None:
         """Create, empty and with Spark's default column types, the tables that do not exist yet."""
@@ -104,6 +108,11 @@ class JdbcStore:
         finally:
             change.drop_staging_tables()
 
+    def execute(self, statement: str) -> None:
+        """Run one statement in the database."""
+        with self.connection() as connection:
+            connection.createStatement().execute(statement)
+
     def connection(self) -> closing[JavaObject]:
         """A JDBC connection for the few statements that Spark's writer cannot issue."""
         settings = getattr(self.spark._jvm, "java.util.Properties")()
@@ -122,7 +131,7 @@ class JdbcTransaction:
         self._copies: list[str] = []
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Stage rows for an existing table, matching columns by position; returns them as staged."""
+        """Stage rows for an existing table, matching columns by position, and return them."""
         store = self._store
         rows, expected, _ = measure(by_position(rows, store.read(table).schema))
         for _ in range(STAGING_ATTEMPTS):
@@ -153,6 +162,5 @@ class JdbcTransaction:
 
     def drop_staging_tables(self) -> None:
         """Drop the staging tables that this transaction created, and no others."""
-        with self._store.connection() as connection:
-            for staging in self._staging_tables:
-                connection.createStatement().execute(f"DROP TABLE {staging}")
+        for staging in self._staging_tables:
+            self._store.execute(f"DROP TABLE {staging}")

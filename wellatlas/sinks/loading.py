@@ -1,4 +1,4 @@
-"""Loading results into existing tables: all together or not at all, with every row accounted for."""
+"""Loading results into existing tables: all or none of them, with every row accounted for."""
 
 import json
 import logging

@@ -28,21 +28,22 @@ class ParquetTransaction:
         self._root = root
         self._tables = tables
 
-    def create(self, table: str, schema: StructType, adopt: Sequence[str] = ()) -> None:
-        """Add a table, starting it from the Parquet at ``adopt``, which is never changed."""
-        self._tables[table] = {"schema": schema.toNullable().jsonValue(), "folders": list(adopt)}
+    def create(self, table: str, schema: StructType, adopted: Sequence[str] = ()) -> None:
+        """Add a table, starting it from the Parquet at ``adopted``, which is never changed."""
+        layout = schema.toNullable().jsonValue()
+        self._tables[table] = {"schema": layout, "adopted": list(adopted), "folders": []}
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to an existing table, matching columns by position; returns them as written."""
-        entry = self._tables[table]
-        folder = f"{self._root}/{table}/{uuid.uuid4().hex}"
-        written = write_parquet(by_position(rows, StructType.fromJson(entry["schema"])), folder)
+        entry, folder = self._tables[table], f"{table}/{uuid.uuid4().hex}"
+        fitted = by_position(rows, StructType.fromJson(entry["schema"]))
+        written = write_parquet(fitted, f"{self._root}/{folder}")
         entry["folders"].append(folder)
         return written
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Like :meth:`append`, but the rows become the table's whole content."""
-        self._tables[table]["folders"] = []
+        self._tables[table].update(adopted=[], folders=[])
         return self.append(table, rows)
 
 
@@ -52,7 +53,6 @@ class ParquetStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self._version = 0
 
     def create_tables(self, schemas: dict[str, StructType]) -> None:
         """Create, empty, those of the tables that do not exist yet."""
@@ -69,15 +69,15 @@ class ParquetStore:
         """
         if table not in self._manifest()["tables"]:
             with self.transaction() as change:
-                change.create(table, schema, [path])
+                change.create(table, schema, [storage.absolute(self.spark, path)])
 
     def read(self, table: str) -> DataFrame:
         """The table as last committed. Later commits do not change the returned frame."""
         entry = self._manifest()["tables"][table]
-        schema = StructType.fromJson(entry["schema"])
-        if not entry["folders"]:
+        schema, paths = StructType.fromJson(entry["schema"]), self._paths(entry)
+        if not paths:
             return constant_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*entry["folders"])
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def count(self, table: str) -> int:
         """The number of rows that a reader finds in the table."""
@@ -85,7 +85,7 @@ class ParquetStore:
 
     def live_folders(self, table: str) -> list[str]:
         """The folders that hold the table now. Its other folders are superseded or abandoned."""
-        return self._manifest()["tables"][table]["folders"]
+        return self._paths(self._manifest()["tables"][table])
 
     def constraints(self, table: str, columns: Sequence[str]) -> list[Rule]:
         """Parquet refuses no value of a column's type."""
@@ -99,20 +99,27 @@ class ParquetStore:
     def transaction(self, writer: str | None = None, step: int = 0) -> Iterator[ParquetTransaction]:
         """Collect writes, and commit them together if the block ends without an error."""
         manifest = self._manifest()
-        successor = self._manifest_path(self._version + 1)
         yield ParquetTransaction(self.root, manifest["tables"])
         if writer is not None:
             manifest["writers"][writer] = step
-        storage.publish_text(self.spark, successor, json.dumps(manifest))
+        manifest["version"] += 1
+        path = self._manifest_path(manifest["version"])
+        storage.publish_text(self.spark, path, json.dumps(manifest))
+
+    def _paths(self, entry: dict) -> list[str]:
+        return [*entry["adopted"], *(f"{self.root}/{folder}" for folder in entry["folders"])]
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.root}/_manifests/{version:010d}.json"
 
     def _manifest(self) -> dict:
-        version = self._version
-        while storage.exists(self.spark, self._manifest_path(version + 1)):
-            version += 1
-        self._version = version
+        """The newest manifest. Numbers have no gaps, so doubling steps find it with no listing."""
+        version, step = 0, 1
+        while step:
+            if storage.exists(self.spark, self._manifest_path(version + step)):
+                version, step = version + step, step * 2
+            else:
+                step //= 2
         if version == 0:
-            return {"tables": {}, "writers": {}}
+            return {"version": 0, "tables": {}, "writers": {}}
         return json.loads(storage.read_text(self.spark, self._manifest_path(version)))

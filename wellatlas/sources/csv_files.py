@@ -73,7 +73,9 @@ def read_csv_na(
     return typed_with_markers(fields, complete_schema(fields, schema, markers), markers)
 
 
-def read_csv_verbatim(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_csv_verbatim(
+    spark: SparkSession, path: str, schema: StructType | None = None
+) -> DataFrame:
     """Like :func:`read_csv_na`, but text columns keep ``None``, ``NA`` and empty text."""
     fields = read_csv_fields(spark, path).rows
     return typed_verbatim(fields, complete_schema(fields, schema))

@@ -1,14 +1,14 @@
-"""CSV that has landed as a table of records (``record_no``, ``csv_text``), and typing its fields."""
+"""CSV that has landed as a table of records (``record_no``, ``csv_text``), and typing fields."""
 
 import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import DataType, StringType, StructType
 
 from wellatlas.csv_format import PARSE_OPTIONS
-from wellatlas.frames import column, quoted
+from wellatlas.frames import quoted
 from wellatlas.functions.parsing import coerce
 from wellatlas.operators.cleaning import markers_to_null
 from wellatlas.vocabulary import MISSING_MARKERS
@@ -61,5 +61,16 @@ def typed_verbatim(fields: DataFrame, schema: StructType) -> DataFrame:
 
 
 def _typed(fields: DataFrame, schema: StructType) -> DataFrame:
-    typed = [field for field in schema if not isinstance(field.dataType, StringType)]
-    return fields.withColumns({f.name: coerce(column(f.name), f.dataType) for f in typed})
+    # Columns of one type are converted as an array. Spelt out one by one, the conversions make a
+    # generated method too large for the JVM to compile, which runs ten times slower.
+    arrays, typed = {}, {}
+    for data_type in dict.fromkeys(f.dataType for f in schema if f.dataType != StringType()):
+        names = [field.name for field in schema if field.dataType == data_type]
+        holder = f"_typed{len(arrays)}"
+        arrays[holder] = _coerce_all(names, data_type)
+        typed |= {name: F.expr(f"{holder}[{position}]") for position, name in enumerate(names)}
+    return fields.withColumns(arrays).withColumns(typed).drop(*arrays)
+
+
+def _coerce_all(names: Sequence[str], data_type: DataType) -> Column:
+    return F.transform(F.array(*map(quoted, names)), lambda text: coerce(text, data_type))

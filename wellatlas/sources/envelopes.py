@@ -32,8 +32,9 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 _JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
-_TEXT_KEYS = "|".join(key for key in RECORD_COLUMNS if key != "TimeDim")
-_BARE_NUMBER = rf'("(?:{_TEXT_KEYS})"\s*+:\s*+)({_JSON_NUMBER})'
+# Every text key, as fixed text and a pattern for what follows it. Java finds a pattern that starts
+# with fixed text so much faster that three passes beat a single alternation.
+_TEXT_KEYS = {'"Value': '(?:Type)?"', '"Dim': '[123]"', 'Dim"': '(?<!TimeDim")'}
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
@@ -42,7 +43,10 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     Every record field is text. Spark would respell a JSON number that it reads as text (``1.50``
     as ``1.5``), so such numbers are put in quotes first.
     """
-    body = F.regexp_replace("body", _BARE_NUMBER, '$1"$2"')
+    body = F.col("body")
+    for fixed, rest in _TEXT_KEYS.items():
+        bare_number = rf"{fixed}({rest}\s*+:\s*+)({_JSON_NUMBER})"
+        body = F.regexp_replace(body, bare_number, f'{fixed}$1"$2"')
     return _parse(responses, body, list(dict.fromkeys([*RECORD_COLUMNS, *VALUE_KEYS])))
 
 

@@ -11,35 +11,50 @@ from wellatlas.storage import stored_bytes
 # A generous ratio between a lookup's size as a hash table and its size as Parquet.
 PARQUET_EXPANSION = 50
 
+# A Parquet file splits only between row groups, which usually have this size.
+ROW_GROUP_BYTES = 128 * 1024 * 1024
+MIN_TASK_BYTES = 256 * 1024
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the input table ``name`` lies."""
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table, read with its declared schema."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """An input table, read with its declared schema.
+
+    Ask to ``spread`` it when much work per row follows, such as parsing or writing text. A table
+    too small for Spark to split among all cores is then repartitioned; a large one never is.
+    """
+    path = table_path(data_dir, name)
+    table = spark.read.schema(INPUT_TABLES[name]).parquet(path)
+    if not spread:
+        return table
+    size = stored_bytes(spark, path)
+    splits = max(len(table.inputFiles()), size // ROW_GROUP_BYTES, 1)
+    tasks = min(spark.sparkContext.defaultParallelism, size // MIN_TASK_BYTES)
+    return table.repartition(tasks) if tasks >= 2 * splits else table
 
 
-def read_survey(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_survey(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
     """The stored survey: one row per submission."""
-    return read_table(spark, data_dir, "survey_responses")
+    return read_table(spark, data_dir, "survey_responses", spread)
 
 
-def read_export_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_export_records(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
     """The raw survey export: one row per CSV record."""
-    return read_table(spark, data_dir, "survey_export")
+    return read_table(spark, data_dir, "survey_export", spread)
 
 
-def read_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_indicators(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
     """The stored indicators: one row per reported value."""
-    return read_table(spark, data_dir, "indicator_rows")
+    return read_table(spark, data_dir, "indicator_rows", spread)
 
 
-def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_responses(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
     """The log of a download from the indicator service: one row per request."""
-    return read_table(spark, data_dir, "api_responses")
+    return read_table(spark, data_dir, "api_responses", spread)
 
 
 def read_country_regions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Most jobs restated in plain DuckDB SQL, as a second opinion on their results.
 
-The statements lie in the ``sql`` folders beside the jobs. They read the input tables by name, expect
+The statements lie in the ``sql`` folders beside the jobs. They read input tables by name, expect
 the time zone UTC, and may use another statement as a subquery by writing ``{{its_name}}``.
 """
 

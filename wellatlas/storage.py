@@ -46,6 +46,20 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise ``FileExistsError`` unless the path is free, empty or the output of a Spark write."""
+    if not exists(spark, path) or is_complete(spark, path) or exists(spark, f"{path}/_temporary"):
+        return
+    if stored_bytes(spark, path) > 0:
+        raise FileExistsError(f"{path} is not the output of an earlier run, so it is not replaced.")
+
+
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its file system and all parent folders spelt out."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything inside a folder."""
     file_system, location = _locate(spark, path)

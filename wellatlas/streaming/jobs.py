@@ -61,13 +61,15 @@ def stream_weekly_wellness(
 ) -> DataFrame:
     """Track wellbeing per region and week, correcting past weeks when late answers arrive."""
     key = ["region", "week_start"]
-    return _keep_current(spark, data_dir, output_dir, "survey_responses", plans.weekly_wellness, key)
+    return _keep_current(
+        spark, data_dir, output_dir, "survey_responses", plans.weekly_wellness, key
+    )
 
 
 def stream_latest_answers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep each respondent's current answers, which an older answer arriving late never replaces."""
+    """Keep each respondent's current answers, which older answers arriving late never replace."""
     return _keep_current(
         spark, data_dir, output_dir, "survey_responses", plans.latest_answers, ["respondent_id"]
     )

@@ -35,7 +35,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, folder: str) ->
     files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
     most = MAX_FILES_PER_CORE * spark.sparkContext.defaultParallelism
     per_batch = max(min(files // MIN_BATCHES, most), 1)
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch).parquet(path)
+    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch)
+    return reader.parquet(path)
 
 
 def catch_up(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
