@@ -1,38 +1,19 @@
-"""Comparing Spark results with expected rows and with DuckDB, and stopping jobs on purpose."""
+"""Comparing Spark results with expected rows and with DuckDB."""
 
 import csv
 import io
 import math
 from collections.abc import Iterable, Sequence
-from contextlib import AbstractContextManager, redirect_stdout
-from itertools import count
+from contextlib import redirect_stdout
 from pathlib import Path
-from unittest import mock
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wellatlas import storage
 from wellatlas.schemas import INPUT_TABLES
 
 
-class Stop(Exception):
-    """Stands for a crash."""
-
-
-def stop_before_commit(number: int) -> AbstractContextManager:
-    """Crash when Parquet stores are about to make their ``number``-th commit, counted from 1."""
-    commit, commits = storage.publish_text, count(1)
-
-    def commit_or_stop(*arguments: object) -> None:
-        if next(commits) == number:
-            raise Stop
-        commit(*arguments)
-
-    return mock.patch.object(storage, "publish_text", commit_or_stop)
-
-
 def plan_of(df: DataFrame, mode: str = "simple") -> str:
     """The physical plan as ``explain`` prints it."""
     with redirect_stdout(io.StringIO()) as printed:

@@ -6,8 +6,9 @@ from random import Random
 
 import pytest
 
+from tests.crashes import Stop, stop_at_commit
 from tests.made_up_tables import NEW_YEAR
-from tests.support import Stop, assert_rows, rows_of, stop_before_commit
+from tests.support import assert_rows, rows_of
 from wellatlas.jobs.downloads import upsert_indicators
 from wellatlas.jobs.intake import merge_survey_export
 from wellatlas.operators.history import upsert, value_versions
@@ -43,7 +44,7 @@ def test_upsert_replaces_all_copies_and_keeps_the_others(table):
 
 
 def test_stopped_merge_leaves_the_old_table_and_can_be_repeated(spark, odd_dir, tmp_path):
-    with stop_before_commit(2), pytest.raises(Stop):
+    with stop_at_commit(2), pytest.raises(Stop):
         upsert_indicators(spark, odd_dir, str(tmp_path))
     stored = ParquetStore(spark, f"{tmp_path}/merged_indicators").read("indicator_rows")
     assert_rows(stored.drop("outcome"), rows_of(read_indicators(spark, odd_dir)))

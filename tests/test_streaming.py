@@ -4,11 +4,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import made_up_tables
-from tests.support import Stop, assert_matches_sql, assert_rows, connect, stop_before_commit
+from tests.crashes import stop_at_commit
+from tests.support import assert_matches_sql, assert_rows, connect
 from wellatlas.sinks.parquet_store import ParquetStore
 from wellatlas.sql_text import expand, load_sql
 from wellatlas.streaming import jobs
-from wellatlas.streaming.sinks import ExactlyOnceSink, UpsertSink
+from wellatlas.streaming.sinks import UpsertSink
 
 SOURCES = {
     "stream_extract_indicators": "api_responses",
@@ -35,21 +36,12 @@ def test_a_later_run_takes_in_only_the_new_files(spark, tmp_path, name, source):
 
 
 @pytest.mark.parametrize("name", ["stream_extract_indicators", "stream_latest_answers"])
-def test_stops_on_both_sides_of_a_commit_lose_and_double_nothing(
-    spark, odd_dir, tmp_path, monkeypatch, name
-):
-    job, apply_batch = getattr(jobs, name), ExactlyOnceSink.__call__
-
-    def stop_after_second_batch(sink, batch, batch_id):
-        apply_batch(sink, batch, batch_id)
-        if batch_id == 1:
-            raise Stop
-
-    with stop_before_commit(3), pytest.raises(StreamingQueryException):
-        job(spark, odd_dir, str(tmp_path))
-    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
-        patched.setattr(ExactlyOnceSink, "__call__", stop_after_second_batch)
-        job(spark, odd_dir, str(tmp_path))
+def test_stops_on_both_sides_of_a_commit_lose_and_double_nothing(spark, odd_dir, tmp_path, name):
+    job = getattr(jobs, name)
+    # The first run commits its tables and one batch. The second repeats and commits the next batch.
+    for stop in (stop_at_commit(3), stop_at_commit(1, after=True)):
+        with stop, pytest.raises(StreamingQueryException):
+            job(spark, odd_dir, str(tmp_path))
     assert_matches_sql(job(spark, odd_dir, str(tmp_path)), load_sql(name), odd_dir)
 
 
