@@ -5,16 +5,37 @@ lost or doubled, and neither batching nor order of arrival changes a table.
 """
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wellatlas.plans.wellbeing import SEGMENT
+from wellatlas.plans.survey import ANSWER_COLUMNS
+from wellatlas.plans.wellbeing import CONDITION, SEGMENT
 from wellatlas.sinks.parquet_store import ParquetStore
 from wellatlas.sources.tables import read_country_regions, read_indicators
 from wellatlas.storage import output_folder
 from wellatlas.streaming import plans
 from wellatlas.streaming.running import catch_up, stream_table
 from wellatlas.streaming.sinks import RecordSink, UpsertSink
+from wellatlas.vocabulary import RATINGS
+
+
+class LiveTable(NamedTuple):
+    """A streaming aggregation of ``source``, upserted by ``key`` into a table named as its plan."""
+
+    source: str
+    columns: Sequence[str]
+    plan: Callable[[DataFrame], DataFrame]
+    key: Sequence[str]
+
+    def refresh(self, spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
+        """Apply all input that the table has not seen yet, and return the table."""
+        name = self.plan.__name__
+        folder = f"{output_folder(spark, output_dir)}/streams/{name}"
+        changes = self.plan(stream_table(spark, data_dir, self.source, self.columns, folder))
+        sink = UpsertSink(ParquetStore(spark, folder), name, changes.schema, self.key)
+        catch_up(spark, changes.writeStream.outputMode("update").foreachBatch(sink), folder)
+        return sink.read()
 
 
 def stream_extract_indicators(
@@ -26,7 +47,7 @@ def stream_extract_indicators(
     and unreadable responses are kept in the table ``unusable_responses``.
     """
     folder = f"{output_folder(spark, output_dir)}/streams/indicator_records"
-    parsed = plans.new_responses(stream_table(spark, data_dir, "api_responses", folder))
+    parsed = plans.new_responses(stream_table(spark, data_dir, "api_responses", ["*"], folder))
     sink = RecordSink(ParquetStore(spark, folder), parsed)
     catch_up(spark, parsed.writeStream.foreachBatch(sink), folder)
     return sink.read()
@@ -37,8 +58,9 @@ def stream_enrich_survey(
 ) -> DataFrame:
     """Clean and score submissions as they arrive, and add their region's staffing figures."""
     folder = f"{output_folder(spark, output_dir)}/streams/enriched_submissions"
+    columns = ["respondent_id", "submitted_at", "region", CONDITION, *RATINGS]
     enriched = plans.enrich_submissions(
-        stream_table(spark, data_dir, "survey_responses", folder),
+        stream_table(spark, data_dir, "survey_responses", columns, folder),
         read_indicators(spark, data_dir),
         read_country_regions(spark, data_dir),
     )
@@ -51,50 +73,34 @@ def stream_industry_segments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the mean ratings per industry, region and condition up to date as submissions arrive."""
-    return _keep_current(
-        spark, data_dir, output_dir, "survey_responses", plans.industry_segments, SEGMENT
-    )
+    columns = [*SEGMENT, *RATINGS]
+    table = LiveTable("survey_responses", columns, plans.industry_segments, key=SEGMENT)
+    return table.refresh(spark, data_dir, output_dir)
 
 
 def stream_weekly_wellness(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Track wellbeing per region and week, correcting past weeks when late answers arrive."""
+    columns = ["region", "submitted_at", "received_at", *RATINGS]
     key = ["region", "week_start"]
-    return _keep_current(
-        spark, data_dir, output_dir, "survey_responses", plans.weekly_wellness, key
-    )
+    table = LiveTable("survey_responses", columns, plans.weekly_wellness, key)
+    return table.refresh(spark, data_dir, output_dir)
 
 
 def stream_latest_answers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep each respondent's current answers, which older answers arriving late never replace."""
-    return _keep_current(
-        spark, data_dir, output_dir, "survey_responses", plans.latest_answers, ["respondent_id"]
-    )
+    key = ["respondent_id"]
+    table = LiveTable("survey_responses", ANSWER_COLUMNS, plans.latest_answers, key)
+    return table.refresh(spark, data_dir, output_dir)
 
 
 def stream_legislation_status(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep each country's current legislation status up to date as reports for any year arrive."""
-    return _keep_current(
-        spark, data_dir, output_dir, "indicator_rows", plans.legislation_status, ["country"]
-    )
-
-
-def _keep_current(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None,
-    source: str,
-    plan: Callable[[DataFrame], DataFrame],
-    key: Sequence[str],
-) -> DataFrame:
-    """Upsert a streaming aggregation into a table that is named after its plan."""
-    folder = f"{output_folder(spark, output_dir)}/streams/{plan.__name__}"
-    changes = plan(stream_table(spark, data_dir, source, folder))
-    sink = UpsertSink(ParquetStore(spark, folder), plan.__name__, changes.schema, key)
-    catch_up(spark, changes.writeStream.outputMode("update").foreachBatch(sink), folder)
-    return sink.read()
+    columns = ["codigo", "country", "year", "value"]
+    table = LiveTable("indicator_rows", columns, plans.legislation_status, key=["country"])
+    return table.refresh(spark, data_dir, output_dir)

@@ -1,5 +1,6 @@
 """Reading an input table as a stream, and running a query until it has caught up."""
 
+from collections.abc import Sequence
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,13 +21,15 @@ STATE_SETTINGS = {
 }
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, folder: str) -> DataFrame:
-    """An input table as a stream that takes its files a few at a time.
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, columns: Sequence[str], folder: str
+) -> DataFrame:
+    """Some columns of an input table, as a stream that takes its files a few at a time.
 
     A folder is followed in place, so the next run picks up the files added since. A single file can
     neither grow nor be taken in parts, so it is first cut into files under ``folder``.
     """
-    table, path = read_table(spark, data_dir, name), table_path(data_dir, name)
+    table, path = read_table(spark, data_dir, name).select(*columns), table_path(data_dir, name)
     if not is_folder(spark, path):
         path = f"{folder}/input"
         if not is_complete(spark, path):
