@@ -32,8 +32,9 @@ def foreign_csv(tmp_path):
     return str(path)
 
 
-def test_markers_become_null_and_types_are_inferred(spark, foreign_csv):
-    df = csv_files.read_csv_na(spark, foreign_csv)
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_markers_become_null_and_types_are_inferred(spark, foreign_csv, multi_line):
+    df = csv_files.read_csv_na(spark, foreign_csv, multi_line=multi_line)
     assert df.dtypes == [("id", "bigint"), ("answer", "string"), ("hours", "double")]
     assert_rows(df, [(1, None, None), (2, 'x "q", y', 4.5), (3, None, None)])
 

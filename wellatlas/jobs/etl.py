@@ -85,9 +85,10 @@ class LiveInputs:
     survey_csv: str
     service_url: str
     fetch: Fetch | None = None
+    multi_line: bool = True
 
     def survey(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
-        fields, overlong = read_csv_fields(spark, self.survey_csv)
+        fields, overlong = read_csv_fields(spark, self.survey_csv, self.multi_line)
         fields = fields.toDF(*(name.lower() for name in fields.columns))
         typed = typed_verbatim(fields, complete_schema(fields, schemas.SURVEY))
         numbered = typed.select(F.monotonically_increasing_id().alias("record_no"), "*")

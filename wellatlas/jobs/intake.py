@@ -66,7 +66,7 @@ def clean_survey(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """
     folder = output_folder(spark, output_dir)
     records = read_export_records(spark, data_dir, spread=True)
-    clean = materialize(survey.clean_survey(survey.parse_export_verbatim(records)))
+    clean = survey.clean_survey(survey.parse_export_verbatim(records))
     run_together(
         spark,
         [

@@ -16,37 +16,34 @@ def running_totals(
 ) -> DataFrame:
     """Add, per measure ``m``, the sum up to and with the row (``m_so_far``) and ``m_total``.
 
-    ``order`` must tell the rows of a group apart. A table measured to fit one task takes a plain
-    window. A larger one is cut into ranges of about equal size, which are summed separately and
+    ``order`` must tell the rows of a group apart. The table is cut into as many ordered ranges as
+    its measured size calls for, which is one if it fits a task. Ranges are summed separately and
     then offset by the totals of the ranges before them.
     """
-    df, rows, _ = measure(df)
+    ranged, rows, _ = measure(df.withColumn("_range", F.lit(0)))
     limit = task_row_limit(df.sparkSession)
+    piece = [*keys, "_range"]
     if rows <= limit:
-        return _windowed_totals(df, keys, order, measures)
+        return _windowed_totals(ranged, piece, order, measures).drop("_range")
 
     # Range bounds come from a sample, so they are fixed on disk before two plans rely on them.
     ranges = max(rows // limit + 1, df.sparkSession.sparkContext.defaultParallelism)
-    sliced = materialize(
-        df.repartitionByRange(ranges, *keys, *order).withColumn("_range", F.spark_partition_id())
-    )
-    piece = [*keys, "_range"]
-    piece_sums = sliced.groupBy(*piece).agg(*(F.sum(m).alias(m) for m in measures))
+    in_order = ranged.repartitionByRange(ranges, *keys, *order)
+    ranged = materialize(in_order.withColumn("_range", F.spark_partition_id()))
+    piece_sums = ranged.groupBy(*piece).agg(*(F.sum(m).alias(m) for m in measures))
     group = Window.partitionBy(*keys)
     before = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = piece_sums.select(
         *piece,
-        *(F.sum(m).over(before).alias(f"{m}_before") for m in measures),
+        *(F.zeroifnull(F.sum(m).over(before)).alias(f"{m}_before") for m in measures),
         *(F.sum(m).over(group).alias(f"{m}_total") for m in measures),
     )
-    inside = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return join_on_keys(sliced, offsets, piece, "inner", nulls_match=True).select(
-        *map(quoted, df.columns),
-        *(
-            (F.zeroifnull(f"{m}_before") + F.sum(m).over(inside)).alias(f"{m}_so_far")
-            for m in measures
-        ),
-        *(f"{m}_total" for m in measures),
+    within = _windowed_totals(ranged, piece, order, measures)
+    within = within.drop(*(f"{m}_total" for m in measures))
+    return (
+        join_on_keys(within, offsets, piece, "inner", nulls_match=True)
+        .withColumns({f"{m}_so_far": F.expr(f"{m}_before + {m}_so_far") for m in measures})
+        .drop("_range", *(f"{m}_before" for m in measures))
     )
 
 

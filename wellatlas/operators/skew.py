@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wellatlas.frames import column
+from wellatlas.frames import column, quoted
 from wellatlas.session import task_row_limit
 
 # Any further key holds less than a thousandth of the rows, and simply takes the ordinary path.
@@ -17,7 +17,8 @@ def key_hash(df: DataFrame, keys: Sequence[str]) -> Column:
 
     It only ever routes rows. Whether two keys are the same is decided on the keys themselves.
     """
-    return F.xxhash64(*(column(key).try_cast(df.schema[key].dataType) for key in keys))
+    fields = df.select(*map(quoted, keys)).schema
+    return F.xxhash64(*(column(field.name).try_cast(field.dataType) for field in fields))
 
 
 def hot_key_test(df: DataFrame, keys: Sequence[str]) -> Column | None:

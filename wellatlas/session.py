@@ -39,7 +39,7 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def task_row_limit(spark: SparkSession) -> int:
     """The number of rows beyond which a group is split over several tasks."""
-    return int(spark.conf.get(ROWS_PER_TASK, "2000000"))
+    return int(spark.conf.get(ROWS_PER_TASK, "500000"))
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

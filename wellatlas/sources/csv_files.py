@@ -1,7 +1,8 @@
 """CSV files: those from elsewhere, which may hold anything, and those that this library wrote.
 
 A file whose quoted fields may hold line breaks is read by a single task, so large inputs should
-come as many files. The library's own outputs do.
+come as many files, as the library's own outputs do. If no field holds a line break, pass
+``multi_line=False`` and Spark splits even one large file among its tasks.
 """
 
 import logging
@@ -34,9 +35,9 @@ class CsvFields(NamedTuple):
     overlong: DataFrame
 
 
-def read_csv_fields(spark: SparkSession, path: str) -> CsvFields:
+def read_csv_fields(spark: SparkSession, path: str, multi_line: bool = True) -> CsvFields:
     """Read CSV with a header as text. Empty and absent fields are null; repeated headers drop."""
-    options = {**PARSE_OPTIONS, "header": "true", "multiLine": "true"}
+    options = {**PARSE_OPTIONS, "header": "true", "multiLine": multi_line}
     names = spark.read.options(**options).csv(path).columns
     # One more column than the header has catches what Spark would silently cut off.
     schema = StructType([StructField(name, StringType()) for name in (*names, "excess_field")])
@@ -63,21 +64,22 @@ def read_csv_na(
     path: str,
     schema: StructType | None = None,
     markers: Sequence[str] = MISSING_MARKERS,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read CSV into typed columns, turning the missing markers into null.
 
     Columns that ``schema`` does not name get inferred types. Rows with too many fields are left
     out; :func:`read_csv_fields` returns them.
     """
-    fields = read_csv_fields(spark, path).rows
+    fields = read_csv_fields(spark, path, multi_line).rows
     return typed_with_markers(fields, complete_schema(fields, schema, markers), markers)
 
 
 def read_csv_verbatim(
-    spark: SparkSession, path: str, schema: StructType | None = None
+    spark: SparkSession, path: str, schema: StructType | None = None, multi_line: bool = True
 ) -> DataFrame:
     """Like :func:`read_csv_na`, but text columns keep ``None``, ``NA`` and empty text."""
-    fields = read_csv_fields(spark, path).rows
+    fields = read_csv_fields(spark, path, multi_line).rows
     return typed_verbatim(fields, complete_schema(fields, schema))
 
 
