@@ -93,7 +93,8 @@ def test_each_outstanding_page_is_requested_once(spark, odd_dir, tmp_path):
 def test_whole_indicators_arrive_although_one_fails(spark, tmp_path):
     (tmp_path / "MH_6").write_text('{"value": ["é"]}', encoding="utf-8")
     log = service.read_indicator_api(spark, tmp_path.as_uri(), ["MH_6", "MH_7"], f"{tmp_path}/log")
-    assert_rows(log.select("codigo", "body"), [("MH_6", '{"value": ["é"]}'), ("MH_7", None)])
+    expected = [("MH_6", 200, '{"value": ["é"]}'), ("MH_7", None, None)]
+    assert_rows(log.select("codigo", "status", "body"), expected)
 
 
 def test_an_http_error_lands_with_its_status_and_body(monkeypatch):

@@ -1,6 +1,8 @@
 """Column functions, on texts that are made up and deliberately awkward."""
 
+import re
 from datetime import date, datetime, timezone
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -34,6 +36,12 @@ def test_number_must_fill_the_whole_text(check):
     check(parsing.finite_number, numbers | dict.fromkeys([*others, *infinite]))
 
 
+def test_shortcuts_agree_with_the_plain_rules_on_every_short_text(check):
+    texts = ["".join(chars) for size in range(6) for chars in product("01.e-xpd ]", repeat=size)]
+    number = re.compile(r"\s*-?(\d+\.?\d*|\.\d+)(e-?\d+)?\s*")
+    check(parsing.coerce_number, {t: float(t) if number.fullmatch(t) else None for t in texts})
+
+
 def test_integer_must_be_whole_and_fit(check):
     whole = {"4": 4, "4.0": 4, " 3": 3, "4e1": 40, "-0.0": 0, "250e-1": 25, "2147483647": 2**31 - 1}
     others = ["3.5", "three", "inf", "2147483648", "1e-30", "1e-999999999", "1e999999999", ""]

@@ -6,8 +6,9 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql.types import StructType
 
+from tests.crashes import Stop
 from tests.made_up_tables import INF, NAN
-from tests.support import Stop, assert_rows, connect
+from tests.support import assert_rows, connect
 from wellatlas.jobs import loads
 from wellatlas.operators.validation import Rule
 from wellatlas.plans import targets
@@ -72,6 +73,11 @@ def test_a_load_counts_once_however_often_it_is_started(store, results, tmp_path
     assert_rows(store.read("staff"), STAFF_LOADED * 2)
 
 
+def test_a_load_identifier_cannot_point_to_another_folder(spark, results, tmp_path):
+    with pytest.raises(ValueError, match="file name"):
+        publish(results, ParquetStore(spark, str(tmp_path)), "x/../..", str(tmp_path))
+
+
 def test_one_misfitting_table_fails_the_whole_load(store, results, table, tmp_path):
     with pytest.raises(ValueError, match="Cannot fill"):
         publish([results[0], (LAWS, table("only int", (1,)))], store, "first", str(tmp_path))

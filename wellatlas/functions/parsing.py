@@ -28,7 +28,9 @@ _TIMESTAMP = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 def coerce_number(text: Column) -> Column:
     """The number that the whole text spells, outer ASCII white space aside; ``inf`` counts."""
-    return F.when(text.rlike(NUMBER), text.try_cast("double"))
+    # A pattern costs far more than the cast, so plain numbers and intervals are settled without it.
+    is_number = ~text.endswith("]") & (_casts_safely(text) | text.rlike(NUMBER))
+    return F.when(is_number, text.try_cast("double"))
 
 
 def finite_number(text: Column) -> Column:
@@ -85,6 +87,12 @@ def yes_no_flag(text: Column) -> Column:
     return F.when(text.between("0", ":"), None).when(text.rlike(_YES), 1).when(text.rlike(_NO), 0)
 
 
+def _casts_safely(text: Column) -> Column:
+    """Whether the text starts like a decimal and ends in a digit, as no misleading literal does."""
+    starts_like_decimal = text.between("1", ":") | text.startswith("0.")
+    return starts_like_decimal & text.substr(-1, 1).between("0", "9")
+
+
 def _extract_number(text: Column, pattern: str, group: int) -> Column:
     # Casting the empty text of a failed match would cost a caught exception per row.
     return F.nullif(F.regexp_extract(text, pattern, group), F.lit("")).try_cast("double")

@@ -12,6 +12,7 @@ from wellatlas.plans.indicators import typed_indicators
 from wellatlas.session import run_together
 from wellatlas.sinks.files import write_csv, write_parquet
 from wellatlas.sinks.parquet_store import ParquetStore
+from wellatlas.sources.csv_files import read_csv_output
 from wellatlas.sources.envelopes import parse_responses
 from wellatlas.sources.service import Fetch, fetch_pages, page_url
 from wellatlas.sources.tables import read_indicators, read_responses, table_path
@@ -44,7 +45,11 @@ def save_extract(responses: DataFrame, folder: str) -> DataFrame:
             write_csv(records, f"{folder}/extract_indicators")
 
     def save_failures() -> None:
-        write_csv(downloads.unusable_responses(parsed), f"{folder}/reports/unusable_responses")
+        failures = downloads.unusable_responses(parsed)
+        path = f"{folder}/reports/unusable_responses"
+        write_csv(failures, path)
+        if count := read_csv_output(parsed.sparkSession, path, failures.schema).count():
+            logger.warning("%d responses failed or were unreadable; see %s.", count, path)
 
     run_together(responses.sparkSession, [save_records, save_failures])
     return records

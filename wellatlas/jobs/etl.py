@@ -155,27 +155,33 @@ def transform(spark: SparkSession, lookup: DataFrame, folder: str) -> None:
     staged = spark.read.parquet(f"{folder}/staged_survey")
     survey = staged.drop("record_no")
     rows = materialize(_read_extract(spark, folder).select("codigo", "country", "year", "value"))
-    results = {
-        "clean_survey": clean_survey(staged),
-        "enriched_survey": regional.enriched_survey(survey, rows, lookup),
+
+    def save_clean_survey() -> DataFrame:
+        clean = clean_survey(staged)
+        write_csv(clean, f"{folder}/clean_survey")
+        return clean
+
+    def save_enriched_survey() -> DataFrame:
+        return tables.save_enriched_survey(regional.enriched_survey(survey, rows, lookup), folder)
+
+    aggregates = {
         "industry_segments": wellbeing.industry_segments(survey),
         "regional_scorecard": regional.regional_scorecard(survey, rows, lookup),
         "workforce_by_country_year": indicators.workforce_by_country_year(rows),
         "legislation_by_country_year": indicators.legislation_by_country_year(rows),
-        "life_expectancy_at_60": indicators.life_expectancy_at_60(rows, lookup),
     }
-    run_together(
-        spark,
-        [
-            partial(_report_profile, survey, folder),
-            partial(write_csv, results["clean_survey"], f"{folder}/clean_survey"),
-            partial(tables.save_enriched_survey, results["enriched_survey"], folder),
-            partial(tables.save_life_expectancy, rows, lookup, folder),
-            *(partial(tables.save_sorted, results[n], folder, n) for n in tables.SORT_KEYS),
-            partial(report_unmapped, unmapped_keys(rows, lookup), folder),
-        ],
-    )
-    layouts = {name: result.schema.jsonValue() for name, result in results.items()}
+    savers = {
+        "clean_survey": save_clean_survey,
+        "enriched_survey": save_enriched_survey,
+        "life_expectancy_at_60": partial(tables.save_life_expectancy, rows, lookup, folder),
+        **{name: partial(tables.save_sorted, df, folder, name) for name, df in aggregates.items()},
+    }
+    reports = [
+        partial(_report_profile, survey, folder),
+        partial(report_unmapped, unmapped_keys(rows, lookup), folder),
+    ]
+    saved = run_together(spark, [*savers.values(), *reports])
+    layouts = {name: result.schema.jsonValue() for name, result in zip(savers, saved)}
     storage.write_text(spark, f"{folder}/result_schemas.json", json.dumps(layouts))
 
 

@@ -24,6 +24,11 @@ from wellatlas.storage import output_folder
 
 Results = Sequence[tuple[Target, DataFrame]]
 
+COUNTS_SCHEMA = (
+    "target_table string, input_rows bigint, filtered_rows bigint, rejected_rows bigint,"
+    " written_rows bigint"
+)
+
 
 class Load:
     """One load of some results: where they go, and the identifier under which they commit."""
@@ -87,9 +92,7 @@ def publish_tables(
     )
     results = [(targets.RESPONDENTS, enriched), *computed]
     counts = Load(spark, results, output_dir, store, load_id).run()
-    table, *figures = LoadCounts._fields
-    schema = ", ".join([f"{table} string", *(f"{figure} bigint" for figure in figures)])
-    return constant_frame(spark, counts, schema)
+    return constant_frame(spark, counts, COUNTS_SCHEMA)
 
 
 def load_blockers(spark: SparkSession, data_dir: str) -> DataFrame:

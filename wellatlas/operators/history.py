@@ -56,7 +56,7 @@ def _upsert_by_shuffle(stored: DataFrame, incoming: DataFrame, keys: Sequence[st
 
 
 def value_versions(df: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
-    """One row per stretch in which a key's value stood: ``version_no``, ``valid_from`` and ``_to``.
+    """One row per stretch in which a key's value stood, numbered, with its validity period.
 
     ``df`` has one row per key and instant. A key with too many rows for one task is cut into
     one-minute slices, and only a summary of each slice meets the key's other slices.

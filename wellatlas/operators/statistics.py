@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wellatlas.frames import constant_frame, materialize, quoted
 from wellatlas.functions.numeric import round_half_even
 from wellatlas.operators.aggregates import value_counts
-from wellatlas.operators.cleaning import drop_missing, nans_to_null
+from wellatlas.operators.cleaning import drop_missing
 from wellatlas.operators.joins import join_left_chain, lookup_join
 
 # Means that are equal on paper can differ in their last bits; this much spread is no variation.
@@ -29,31 +29,29 @@ def pairwise_correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> Da
 
     It is null where either side is constant. Spark's ``corr`` raises there in ANSI mode.
     """
-    cells = []
-    for a, b in pairs:
-        # Ordering the operands lets mirrored pairs share their aggregates and match exactly.
-        x, y = (f"double({quoted(name)})" for name in sorted((a, b)))
-        both_vary = " AND ".join(
-            varies(f"min(nvl2({other}, {own}, NULL))", f"max(nvl2({other}, {own}, NULL))")
-            for own, other in ((x, y), (y, x))
-        )
-        spread = f"sqrt(regr_sxx({y}, {x})) * sqrt(regr_syy({y}, {x}))"
-        corr = f"nanvl(try_divide(regr_sxy({y}, {x}), {spread}), NULL)"
-        cells.append(
-            F.struct(
-                F.lit(a).alias("col_a"),
-                F.lit(b).alias("col_b"),
-                F.expr(f"regr_count({y}, {x}) AS n"),
-                F.expr(f"if({both_vary}, {corr}, NULL) AS corr"),
-            )
-        )
-    return nans_to_null(df).agg(F.array(*cells).alias("cells")).select(F.inline("cells"))
+    # Stacking the pairs keeps one small aggregate, where one per pair outgrows code generation.
+    stacked = ", ".join(
+        f"{number}, double({quoted(a)}), double({quoted(b)})" for number, (a, b) in enumerate(pairs)
+    )
+    values = df.selectExpr(f"stack({len(pairs)}, {stacked}) AS (pair, x, y)")
+    both_vary = f"{varies('min(x)', 'max(x)')} AND {varies('min(y)', 'max(y)')}"
+    corr = "nanvl(try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y)), NULL)"
+    found = (
+        drop_missing(values, ["x", "y"])
+        .groupBy("pair")
+        .agg(F.expr("count(*) AS n"), F.expr(f"if({both_vary}, {corr}, NULL) AS corr"))
+    )
+    numbered = [(number, *pair) for number, pair in enumerate(pairs)]
+    listed = constant_frame(df.sparkSession, numbered, "pair int, col_a string, col_b string")
+    return join_left_chain(listed, [found], ["pair"]).drop("pair").fillna(0, ["n"])
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str], decimals: int = 2) -> DataFrame:
     """The rounded correlation matrix in long form: ``col_a``, ``col_b`` and ``corr``."""
-    pairs = pairwise_correlations(df, list(product(columns, repeat=2)))
-    return pairs.select("col_a", "col_b", round_half_even(F.col("corr"), decimals).alias("corr"))
+    upper_half = pairwise_correlations(df, list(combinations_with_replacement(columns, 2)))
+    both_ways = F.expr("array(struct(col_a, col_b), struct(col_b AS col_a, col_a AS col_b))")
+    corr = round_half_even(F.col("corr"), decimals).alias("corr")
+    return upper_half.select(F.inline(F.array_distinct(both_ways)), corr)
 
 
 def associations(df: DataFrame, factors: Sequence[str], outcome: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import json
 import logging
+import re
 from collections.abc import Iterable, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
@@ -120,6 +121,8 @@ def publish(
     A load that stopped is restarted by running it again with the same ``load_id``. If it turns out
     to have committed, only its earlier counts are returned. A new identifier appends again.
     """
+    if not re.fullmatch(r"\w[\w.-]*", load_id):
+        raise ValueError(f"A load identifier is used as a file name, which {load_id!r} cannot be.")
     receipt = f"{quarantine_dir}/_counts/{load_id}.json"
     if store.is_committed(load_id):
         if not storage.exists(store.spark, receipt):

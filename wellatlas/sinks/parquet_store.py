@@ -99,6 +99,8 @@ class ParquetStore:
     def transaction(self, writer: str | None = None, step: int = 0) -> Iterator[ParquetTransaction]:
         """Collect writes, and commit them together if the block ends without an error."""
         manifest = self._manifest()
+        if manifest["writers"].get(writer, -1) >= step:
+            raise ValueError(f"{writer} has committed step {step} already.")
         yield ParquetTransaction(self.root, manifest["tables"])
         if writer is not None:
             manifest["writers"][writer] = step

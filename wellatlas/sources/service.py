@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from wellatlas import schemas
 from wellatlas.frames import constant_frame
 from wellatlas.sinks.files import write_parquet
+from wellatlas.sources.envelopes import HTTP_OK
 
 # Takes a URL and returns the status and the body. It may raise OSError or HTTPException.
 Fetch = Callable[[str], tuple[int | None, str | None]]
 
 
 def http_fetch(timeout_seconds: float = 60) -> Fetch:
-    """A plain HTTP GET with a timeout."""
+    """A plain HTTP GET with a timeout. A ``file:`` address, as of a mirror, works too."""
 
     # Nested functions reach the executors by value, so these need no copy of this package.
     def get(url: str) -> tuple[int | None, str | None]:
@@ -28,7 +29,7 @@ def http_fetch(timeout_seconds: float = 60) -> Fetch:
         except urllib.error.HTTPError as refusal:
             answer = refusal
         with answer:
-            return answer.status, answer.read().decode("utf-8-sig", errors="replace")
+            return answer.status or HTTP_OK, answer.read().decode("utf-8-sig", errors="replace")
 
     return get
 
