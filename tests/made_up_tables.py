@@ -109,7 +109,8 @@ def _submission(random: Random) -> dict:
 
 
 def _csv_record(random: Random) -> str:
-    odd_fields = ["4.0", " 3", "3.5", "three", "4e1", "inf", "NULL", "2023-02-30 08:00:00", "3e9"]
+    odd_fields = ["4.0", " 3", "3.5", "three", "4e1", "inf", "NULL", "3e9", "a\uffffb"]
+    odd_fields += ["2023-02-30 08:00:00", "0216-05-17 08:00:00", "1582-10-10 12:00:00"]
     fields = []
     for value in _submission(random).values():
         text = "" if value is None else str(value)[: 19 if isinstance(value, datetime) else None]

@@ -11,7 +11,7 @@ from tests.support import assert_rows, csv_lines
 from wellatlas.sinks.files import write_csv, write_sorted_csv
 from wellatlas.sources import csv_files, csv_records
 
-AWKWARD = [*'a,"\\\n\r \t#\0\x1a\'é🙂\ufeff\u2028', "\r\n", "None", "NaN"]
+AWKWARD = [*'a,"\\\n\r \t#\0\x1a\'é🙂\ufeff\uffff\u2028', "\r\n", "None", "NaN"]
 
 
 def awkward_rows(count: int) -> list[tuple]:

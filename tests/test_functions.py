@@ -40,6 +40,9 @@ def test_shortcuts_agree_with_the_plain_rules_on_every_short_text(check):
     texts = ["".join(chars) for size in range(6) for chars in product("01.e-xpd ]", repeat=size)]
     number = re.compile(r"\s*-?(\d+\.?\d*|\.\d+)(e-?\d+)?\s*")
     check(parsing.coerce_number, {t: float(t) if number.fullmatch(t) else None for t in texts})
+    leading = {t: (found := re.match(r"\s*\d+\.?\d*", t)) and float(found[0]) for t in texts}
+    check(parsing.leading_number, leading)
+    check(parsing.has_leading_number, {t: figure is not None for t, figure in leading.items()})
 
 
 def test_integer_must_be_whole_and_fit(check):

@@ -1,7 +1,8 @@
 """Reading numbers, answers and timestamps out of published text.
 
 Each function gives null for text that does not fit. A bare ``try_cast`` is not enough, because it
-also accepts Java literals such as ``1d``, ``0x1p3`` and ``NaN``.
+also accepts Java literals such as ``1d``, ``0x1p3`` and ``NaN``. Patterns decide what fits, but
+they cost several times more than the cast, so plain comparisons settle the common cases first.
 """
 
 from pyspark.sql import Column
@@ -10,16 +11,18 @@ from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType, Ti
 
 from wellatlas.functions.numeric import finite_or_null
 
+_AFTER_DIGITS = chr(ord("9") + 1)
+
 _MANTISSA = r"(?:\d++\.?\d*+|\.\d++)"
 _UNSIGNED = r"\d++(?:\.\d++)?"
 _ANY_SPACE = r"\p{IsWhite_Space}*+"
 
 INTEGER = r"\A\s*+[+-]?\d++\s*+\z"
 NUMBER = rf"\A\s*+[+-]?(?:{_MANTISSA}(?:[eE][+-]?\d++)?|(?i:inf(?:inity)?))\s*+\z"
-LEADING_NUMBER = rf"\A{_ANY_SPACE}(\d++\.?\d*+)"
 
 # Longer exponents fit no integer, and would make the cast to decimal arbitrarily slow.
 _MODEST_DECIMAL = rf"\A\s*+[+-]?{_MANTISSA}(?:[eE][+-]?0*\d{{1,3}})?\s*+\z"
+_LEADING_NUMBER = rf"\A{_ANY_SPACE}(\d++\.?\d*+)"
 _INTERVAL = rf"\A{_UNSIGNED} \[({_UNSIGNED})-({_UNSIGNED})\]\z"
 _YES = rf"(?i)\A{_ANY_SPACE}yes{_ANY_SPACE}\z"
 _NO = rf"(?i)\A{_ANY_SPACE}no{_ANY_SPACE}\z"
@@ -28,7 +31,6 @@ _TIMESTAMP = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 def coerce_number(text: Column) -> Column:
     """The number that the whole text spells, outer ASCII white space aside; ``inf`` counts."""
-    # A pattern costs far more than the cast, so plain numbers and intervals are settled without it.
     is_number = ~text.endswith("]") & (_casts_safely(text) | text.rlike(NUMBER))
     return F.when(is_number, text.try_cast("double"))
 
@@ -72,7 +74,15 @@ def coerce(text: Column, data_type: DataType) -> Column:
 
 def leading_number(text: Column) -> Column:
     """The unsigned number that the text starts with: ``17.2 [16.5-17.9]`` gives 17.2."""
-    return _extract_number(text, LEADING_NUMBER, 1)
+    word = F.substring_index(text, " ", 1)
+    is_plain = _casts_safely(word) & ~word.contains("e") & ~word.contains("E")
+    by_pattern = _extract_number(text, _LEADING_NUMBER, 1)
+    return F.coalesce(F.when(is_plain, word.try_cast("double")), by_pattern)
+
+
+def has_leading_number(text: Column) -> Column:
+    """Whether :func:`leading_number` finds one, at a fraction of its cost."""
+    return _starts_with_digit(text) | text.rlike(_LEADING_NUMBER)
 
 
 def interval_bounds(text: Column) -> tuple[Column, Column]:
@@ -83,13 +93,17 @@ def interval_bounds(text: Column) -> tuple[Column, Column]:
 
 def yes_no_flag(text: Column) -> Column:
     """1 for yes and 0 for no, ignoring case and any outer Unicode white space."""
-    # Most texts start with a digit, which a comparison finds far faster than a pattern does.
-    return F.when(text.between("0", ":"), None).when(text.rlike(_YES), 1).when(text.rlike(_NO), 0)
+    flag = F.when(text.rlike(_YES), 1).when(text.rlike(_NO), 0)
+    return F.when(~_starts_with_digit(text), flag)
+
+
+def _starts_with_digit(text: Column) -> Column:
+    return (text >= "0") & (text < _AFTER_DIGITS)
 
 
 def _casts_safely(text: Column) -> Column:
     """Whether the text starts like a decimal and ends in a digit, as no misleading literal does."""
-    starts_like_decimal = text.between("1", ":") | text.startswith("0.")
+    starts_like_decimal = text.between("1", _AFTER_DIGITS) | text.startswith("0.")
     return starts_like_decimal & text.substr(-1, 1).between("0", "9")
 
 

@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellatlas.frames import materialize
-from wellatlas.functions.parsing import LEADING_NUMBER, coerce_number, finite_number, yes_no_flag
+from wellatlas.functions.parsing import (
+    coerce_number,
+    finite_number,
+    has_leading_number,
+    yes_no_flag,
+)
 from wellatlas.functions.text import normalize_text
 from wellatlas.operators.aggregates import top_per_group, value_counts
 from wellatlas.operators.cleaning import drop_missing, filter_codes
@@ -93,7 +98,7 @@ def indicator_value_audit(indicators: DataFrame) -> DataFrame:
         "finite_numbers": F.abs(number) < float("inf"),
         "infinite_numbers": number.isNotNull(),
         "yes_no_values": yes_no_flag(value).isNotNull(),
-        "digit_led_texts": value.rlike(LEADING_NUMBER),
+        "digit_led_texts": has_leading_number(value),
         "other_texts": F.lit(True),
     }
     first_fit = F.coalesce(*(F.when(fits, place) for place, fits in enumerate(kinds.values())))

@@ -13,6 +13,7 @@ from wellatlas.frames import all_of
 from wellatlas.functions.parsing import (
     coerce_number,
     finite_number,
+    has_leading_number,
     interval_bounds,
     leading_number,
     yes_no_flag,
@@ -179,7 +180,7 @@ def life_expectancy_steps() -> dict[str, Column]:
     """The successive conditions that a row must meet to give a life expectancy."""
     return {
         "code": F.col("codigo") == LIFE_EXPECTANCY,
-        "number": F.isnotnull(leading_number(F.col("value"))),
+        "number": has_leading_number(F.col("value")),
         "keys": all_of(F.isnotnull(key) for key in COUNTRY_YEAR),
     }
 

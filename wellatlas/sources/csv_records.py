@@ -1,6 +1,7 @@
 """CSV that has landed as a table of records (``record_no``, ``csv_text``), and typing fields."""
 
 import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -43,8 +44,15 @@ def split_fields(records: DataFrame, schema: StructType) -> DataFrame:
     """Replace ``csv_text`` by one text column per field. Empty and absent fields are null."""
     texts = ", ".join(f"{quoted(name)} string" for name in schema.names)
     others = [quoted(name) for name in records.columns if name != "csv_text"]
-    fields = F.from_csv("csv_text", texts, PARSE_OPTIONS).alias("_fields")
-    return records.select(*others, fields).select(*others, "_fields.*")
+    # from_csv takes U+FFFF for a line end, which garbles that record and those after it.
+    stand_in = uuid.uuid4().hex
+    record = F.expr(f"replace(csv_text, '\uffff', '{stand_in}')")
+    restored = (
+        f"replace(_fields.{name}, '{stand_in}', '\uffff') AS {name}"
+        for name in map(quoted, schema.names)
+    )
+    parsed = records.withColumn("_fields", F.from_csv(record, texts, PARSE_OPTIONS))
+    return parsed.selectExpr(*others, *restored)
 
 
 def typed_with_markers(
