@@ -25,11 +25,11 @@ REPORTS = {
     "MH_9": [("PRT", 2016, "4"), ("PRT", 2016, "6"), ("JPN", 2015, "No data")],
     "MH_3": [("PRT", 2016, " Yes "), ("PRT", 2016, "No"), ("JPN", 2016, "NO"), ("FRA", 2016, "?")],
     "WHOSIS_000015": [
-        ("PRT", 2019, "15.9 [15.3-16.8]"),
-        ("PRT", 2019, "20.5"),
-        ("GLOBAL", 2019, "21 [20-22]"),
-        ("JPN", None, "25.0"),
-        ("FRA", 2019, "-3"),
+        ("PRT", 2019, "15.9 [15.3-16.8]", "M"),
+        ("PRT", 2019, "20.5", "F"),
+        ("GLOBAL", 2019, "21 [20-22]", "F"),
+        ("JPN", None, "25.0", "F"),
+        ("FRA", 2019, "-3", "F"),
     ],
 }
 COUNTS = [
@@ -49,7 +49,7 @@ UNAVAILABLE = LiveInputs("no such file", "no such service")
 def output(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("flow")
     (folder / "survey.csv").write_text(SURVEY_CSV)
-    keys = ("SpatialDim", "TimeDim", "Value")
+    keys = ("SpatialDim", "TimeDim", "Value", "Dim1")
     bodies = {
         code: json.dumps({"value": [dict(zip(keys, row)) for row in rows]})
         for code, rows in REPORTS.items()
@@ -60,7 +60,7 @@ def output(spark, tmp_path_factory):
         return (200, bodies[code]) if code in bodies else (404, "")
 
     inputs = LiveInputs(str(folder / "survey.csv"), "https://indicators.example/api", fetch)
-    assert_rows(run_etl(spark, inputs, str(folder / "out")), COUNTS)
+    assert_rows(run_etl(spark, inputs, str(folder / "out"), with_metrics=True), COUNTS)
     return folder / "out"
 
 
@@ -101,6 +101,15 @@ def test_files_and_reports(output):
     assert reports["survey_profile"]["columns"][1]["null_count"] == 1
 
 
+def test_metrics(output):
+    metrics = {folder.name: sorted(csv_lines(folder)[1:]) for folder in output.glob("metrics/*")}
+    assert len(metrics) == 11 and all(metrics.values())
+    assert [line[2] for line in metrics["condition_prevalence"]] == ["33.3"] * 3
+    by_sex = [(region, sex, mean) for region, sex, _, mean in metrics["indicators_by_region_sex"]]
+    assert by_sex == [("Asia", "F", "25.0"), ("Europe", "F", "8.75"), ("Europe", "M", "")]
+    assert ["2016", "MH_6", "43.0"] in metrics["indicator_yearly_trend"]
+
+
 @pytest.mark.parametrize("stage", ["transform", "load"])
 def test_a_later_stage_starts_from_the_earlier_files(spark, output, tmp_path, stage):
     first = ParquetStore(spark, str(output / "warehouse"))

@@ -67,11 +67,12 @@ def _parser() -> argparse.ArgumentParser:
     etl = commands.add_parser("etl", parents=[shared], help="run the whole flow on live inputs")
     etl.add_argument("survey_csv", metavar="SURVEY_CSV")
     etl.add_argument("service", metavar="SERVICE_URL")
+    etl.add_argument("--with-metrics", action="store_true", help="save descriptive reports too")
     return parser
 
 
 def _job_options(spark: SparkSession, arguments: argparse.Namespace) -> dict[str, object]:
-    passed_on = ("output_dir", "start_at", "load_id", "service_url")
+    passed_on = ("output_dir", "start_at", "load_id", "service_url", "with_metrics")
     options = {name: value for name in passed_on if (value := getattr(arguments, name, None))}
     if arguments.optional:
         options["required"] = [c for c in RESPONDENTS.required if c not in arguments.optional]

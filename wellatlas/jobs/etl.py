@@ -12,10 +12,10 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StringType, StructType
 
 from wellatlas import schemas, storage
-from wellatlas.frames import constant_frame, materialize
+from wellatlas.frames import columns_of_type, constant_frame, materialize
 from wellatlas.jobs import tables
 from wellatlas.jobs.audits import report_unmapped
 from wellatlas.jobs.downloads import save_extract
@@ -23,9 +23,14 @@ from wellatlas.jobs.intake import SAMPLE_ROWS, quarantine_records
 from wellatlas.jobs.loads import Load
 from wellatlas.operators.cleaning import markers_to_null, preview
 from wellatlas.operators.joins import unmapped_keys
-from wellatlas.operators.profiling import duplicate_count, profile_columns
-from wellatlas.plans import indicators, regional, targets, wellbeing
-from wellatlas.plans.survey import clean_survey, parse_export_verbatim
+from wellatlas.operators.profiling import (
+    describe_categorical,
+    describe_numeric,
+    duplicate_count,
+    profile_columns,
+)
+from wellatlas.plans import audits, indicators, regional, targets, trends, wellbeing
+from wellatlas.plans.survey import clean_survey, parse_export_verbatim, recoded_categories
 from wellatlas.session import run_together
 from wellatlas.sinks.files import write_csv, write_parquet, write_report
 from wellatlas.sinks.loading import TableStore
@@ -122,8 +127,13 @@ def run_etl(
     load_id: str | None = None,
     start_at: str = "extract",
     required: Sequence[str] = targets.RESPONDENTS.required,
+    with_metrics: bool = False,
 ) -> DataFrame:
-    """Run the stages from ``start_at`` on, and return one row of counts per output."""
+    """Run the stages from ``start_at`` on, and return one row of counts per output.
+
+    ``required`` lists the columns without which a respondent is not loaded. ``with_metrics`` also
+    saves the descriptive reports of :func:`save_metrics`.
+    """
     if start_at not in STAGES:
         raise ValueError(f"start_at must be one of {STAGES}, not {start_at!r}.")
     folder = storage.output_folder(spark, output_dir)
@@ -131,6 +141,8 @@ def run_etl(
         extract(spark, inputs, folder)
     if start_at != "load":
         transform(spark, inputs.lookup(spark), folder)
+    if with_metrics:
+        save_metrics(spark, inputs.lookup(spark), folder)
     return load(spark, folder, store, load_id, required)
 
 
@@ -185,6 +197,27 @@ def transform(spark: SparkSession, lookup: DataFrame, folder: str) -> None:
     storage.write_text(spark, f"{folder}/result_schemas.json", json.dumps(layouts))
 
 
+def save_metrics(spark: SparkSession, lookup: DataFrame, folder: str) -> None:
+    """Save the descriptive reports on the staged inputs as CSV under ``<folder>/metrics``."""
+    survey = spark.read.parquet(f"{folder}/staged_survey").drop("record_no")
+    rows = materialize(_read_extract(spark, folder))
+    metrics = {
+        "numeric_columns": describe_numeric(survey, columns_of_type(survey, NumericType)),
+        "text_columns": describe_categorical(survey, columns_of_type(survey, StringType)),
+        "recoded_categories": recoded_categories(survey),
+        "condition_prevalence": wellbeing.condition_prevalence(survey),
+        "support_by_region": wellbeing.support_by_region(survey),
+        "wellbeing_correlations": wellbeing.wellbeing_correlations(survey),
+        "wellness_index_summary": wellbeing.wellness_index_summary(survey),
+        "wellness_by_region": wellbeing.wellness_by_region(survey),
+        "mapping_coverage": audits.mapping_coverage(rows, lookup),
+        "indicators_by_region_sex": indicators.indicators_by_region_sex(rows, lookup),
+        "indicator_yearly_trend": trends.indicator_yearly_trend(rows),
+    }
+    savers = (partial(write_csv, df, f"{folder}/metrics/{name}") for name, df in metrics.items())
+    run_together(spark, savers)
+
+
 def load(
     spark: SparkSession,
     folder: str,
