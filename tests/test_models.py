@@ -229,6 +229,14 @@ def test_odd_inputs_are_scored_and_held_out_labels_do_not_leak(spark, odd_dir):
     assert_rows(plans.score_condition(survey, blind), rows_of(scores))
 
 
+def test_a_flood_of_copies_does_not_bend_the_model(spark, sample_dir):
+    survey = read_survey(spark, sample_dir)
+    trained_on = survey.where("respondent_id % 5 != 0 AND mental_health_condition = 'None'")
+    flood = spark.createDataFrame(trained_on.limit(1).toArrow().take([0] * 500))
+    usual, flooded = (plans.train_condition_model(rows) for rows in (survey, survey.union(flood)))
+    assert np.allclose(flooded.coefficients.toArray(), usual.coefficients.toArray(), atol=1e-6)
+
+
 def test_estimated_quartiles_are_close_in_rank(spark, data_dir):
     numbers = query(
         data_dir,

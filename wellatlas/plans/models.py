@@ -3,7 +3,7 @@
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellatlas.operators.cleaning import drop_missing, filter_codes
@@ -115,25 +115,29 @@ def _predictors() -> list[str]:
     return inputs
 
 
-def _labelled(survey: DataFrame, extra: Column) -> DataFrame:
-    return survey.select(
-        "respondent_id",
-        *RATINGS,
-        has_condition().alias("label"),
-        F.expr(f"respondent_id % {HOLD_OUT_EVERY} = 0 AS held_out"),
-        extra,
-    )
+def _labelled(survey: DataFrame) -> DataFrame:
+    held_out = F.col("respondent_id") % HOLD_OUT_EVERY == 0
+    return survey.withColumns({"label": has_condition(), "held_out": held_out})
 
 
 def train_condition_model(survey: DataFrame) -> LogisticRegressionModel:
-    """Fit the chance of reporting a condition on all labelled rows that are not held out."""
+    """Fit the chance of reporting a condition on all labelled rows that are not held out.
+
+    A respondent's identical rows share the weight of one. They are a single piece of evidence, and
+    a flood of such copies would otherwise bend the whole model around that one answer.
+    """
     features = array_to_vector(F.expr(f"array({', '.join(_predictors())})")).alias("features")
-    training = _labelled(survey, features).where("label IS NOT NULL AND NOT held_out")
+    training = (
+        _labelled(survey)
+        .where("label IS NOT NULL AND NOT held_out")
+        .select("respondent_id", "label", *PREDICTOR_RANGES, *PREDICTOR_CATEGORIES)
+        .distinct()
+    )
     # One neutral example of each label acts as a prior, so a fit exists whatever the data holds.
     neutral = array_to_vector(F.array_repeat(F.lit(0.0), len(_predictors())))
     prior = survey.sparkSession.range(0, 2, 1, 1).select("id", neutral)
     learner = LogisticRegression(family="binomial", regParam=1e-3, tol=1e-4)
-    return learner.fit(training.select("label", "features").union(prior))
+    return learner.fit(training.select("label", features).union(prior))
 
 
 def score_condition(survey: DataFrame, model: LogisticRegressionModel) -> DataFrame:
@@ -143,7 +147,8 @@ def score_condition(survey: DataFrame, model: LogisticRegressionModel) -> DataFr
     """
     terms = [f"{weight}D * {value}" for weight, value in zip(model.coefficients, _predictors())]
     log_odds = " + ".join([f"{model.intercept}D", *terms])
-    return _labelled(survey, F.expr(f"1 / (1 + exp(-({log_odds}))) AS probability"))
+    chance = F.expr(f"1 / (1 + exp(-({log_odds}))) AS probability")
+    return _labelled(survey).select("respondent_id", *RATINGS, "label", "held_out", chance)
 
 
 def held_out_quality(scores: DataFrame) -> dict[str, float | None]:
