@@ -15,7 +15,12 @@ from wellatlas.sinks.parquet_store import ParquetStore
 from wellatlas.sources.csv_files import read_csv_output
 from wellatlas.sources.envelopes import parse_responses
 from wellatlas.sources.service import Fetch, fetch_pages, page_url
-from wellatlas.sources.tables import read_indicators, read_responses, table_path
+from wellatlas.sources.tables import (
+    read_country_regions,
+    read_indicators,
+    read_responses,
+    table_path,
+)
 from wellatlas.storage import output_folder
 
 logger = logging.getLogger(__name__)
@@ -104,6 +109,15 @@ def stage_typed_indicators(
     return staged.fillna("", ["codigo"])
 
 
+def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview how merging a download would move each region's means, without changing a table."""
+    return downloads.revision_impact(
+        read_indicators(spark, data_dir),
+        read_responses(spark, data_dir, spread=True),
+        read_country_regions(spark, data_dir),
+    )
+
+
 def upsert_indicators(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -96,6 +96,12 @@ def validate_survey(spark: SparkSession, data_dir: str, output_dir: str | None =
     return quarantined.select("respondent_id", "received_at", "reasons")
 
 
+def export_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare an export's answers with the stored ones, to catch a changed form before merging."""
+    export = survey.parse_export_verbatim(read_export_records(spark, data_dir, spread=True))
+    return survey.export_drift(read_survey(spark, data_dir), export)
+
+
 def merge_survey_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

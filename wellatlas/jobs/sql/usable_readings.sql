@@ -1,5 +1,5 @@
 -- The indicator rows that reach a region, each with the reading that suits its code.
-SELECT region, codigo, country, year,
+SELECT *,
        CASE WHEN codigo = 'WHOSIS_000015' THEN leading_number
             WHEN codigo IN ('MH_1', 'MH_3') THEN yes_no ELSE finite END AS reading
 FROM {{indicator_readings}}

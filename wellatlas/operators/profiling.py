@@ -176,6 +176,36 @@ def stray_spellings(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return strays.selectExpr("column_name", "value AS spelling", "row_count", "usual_spelling")
 
 
+def category_drift(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per column, how differently two tables spread their rows over its values, null included.
+
+    ``distance`` is the total variation distance: the share of rows that would have to change value
+    for the two to agree. ``unseen_values`` and ``unseen_rows`` count what only ``new`` has.
+    """
+    both = union_all(
+        _melt(df, columns, "string").withColumn("is_new", F.lit(is_new))
+        for df, is_new in ((old, False), (new, True))
+    )
+    counts = materialize(
+        both.groupBy("column_name", "value").agg(
+            F.expr("count_if(NOT is_new) AS in_old"), F.expr("count_if(is_new) AS in_new")
+        )
+    )
+    totals = counts.groupBy("column_name").agg(
+        F.sum("in_old").alias("old_rows"), F.sum("in_new").alias("new_rows")
+    )
+    gap = "abs(try_divide(in_old, old_rows) - try_divide(in_new, new_rows))"
+    return (
+        _with_every_column(lookup_join(counts, totals, ["column_name"]), columns)
+        .groupBy("column_name")
+        .agg(
+            F.expr(f"sum({gap}) / 2 AS distance"),
+            F.expr("count_if(in_old = 0) AS unseen_values"),
+            F.expr("sum(if(in_old = 0, in_new, 0)) AS unseen_rows"),
+        )
+    )
+
+
 def infer_types(fields: DataFrame) -> DataFrame:
     """Each text column's narrowest type over the whole table, with the counts that decide it."""
     value = F.col("value")

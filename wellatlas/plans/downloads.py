@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from wellatlas import schemas
 from wellatlas.frames import constant_frame
 from wellatlas.operators.aggregates import latest_per_key
-from wellatlas.operators.cleaning import filter_codes, union_all
+from wellatlas.operators.cleaning import drop_missing, filter_codes, union_all
 from wellatlas.operators.history import upsert, value_versions
+from wellatlas.operators.joins import attach_region
+from wellatlas.plans.indicators import best_reading
 from wellatlas.sources.envelopes import (
     FAILED,
     UNREADABLE,
@@ -86,6 +88,23 @@ def upsert_indicators(stored: DataFrame, responses: DataFrame) -> DataFrame:
     return upsert(stored.select(*names), newest.select(*names), OBSERVATION)
 
 
+def revision_impact(stored: DataFrame, responses: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Per region and indicator, the mean reading before and after a download would be merged."""
+    before = stored.withColumn("outcome", F.lit("before"))
+    both = attach_region(union_all([before, upsert_indicators(stored, responses)]), lookup)
+    return (
+        drop_missing(both, ["region"])
+        .withColumn("reading", best_reading())
+        .groupBy("region", "codigo")
+        .agg(
+            F.expr("count_if(outcome = 'updated') AS updated"),
+            F.expr("count_if(outcome = 'inserted') AS inserted"),
+            F.expr("avg(if(outcome = 'before', reading, NULL)) AS mean_before"),
+            F.expr("avg(if(outcome != 'before', reading, NULL)) AS mean_after"),
+        )
+    )
+
+
 def indicator_revision_history(responses: DataFrame) -> DataFrame:
     """Every version of each observation's value, with the period in which it was current."""
     instant = [*OBSERVATION, "fetched_at"]

@@ -10,6 +10,7 @@ from wellatlas.functions.numeric import composite_index, scale_rating
 from wellatlas.functions.text import fill_missing, recode
 from wellatlas.operators.aggregates import latest_per_key, value_counts
 from wellatlas.operators.cleaning import drop_missing, union_all
+from wellatlas.operators.profiling import category_drift
 from wellatlas.operators.validation import Rule, split_rejects
 from wellatlas.sources.csv_records import (
     split_fields,
@@ -109,6 +110,13 @@ def validate_survey(survey: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, rejected.withColumn("reasons", F.array_join("reasons", ","))
 
 
+def export_drift(stored: DataFrame, export: DataFrame) -> DataFrame:
+    """How far a verbatim export's closed answers are distributed unlike the stored ones."""
+    answers = ["work_location", "industry", "region", *NONE_LABELS, *RATINGS]
+    # CSV cannot tell missing text from empty text, so the stored side must not either.
+    return category_drift(stored.fillna(""), export, answers)
+
+
 def merge_submissions(stored: DataFrame, export: DataFrame) -> DataFrame:
     """Each respondent's latest whole submission, with its ``origin``: stored or export.
 
