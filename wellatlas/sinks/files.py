@@ -16,6 +16,9 @@ from wellatlas.operators.cleaning import nans_to_null, ordered_report
 
 logger = logging.getLogger(__name__)
 
+# The _SUCCESS marker is how later runs recognise a finished output, and some clusters turn it off.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write UTF-8 CSV with header and RFC 4180 quoting, in place of the table's earlier output.
@@ -23,7 +26,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     Null and NaN become empty fields, and empty text an empty pair of quotes.
     """
     storage.check_replaceable(df.sparkSession, path)
-    nans_to_null(df).write.options(**WRITE_OPTIONS).csv(path, mode="overwrite")
+    nans_to_null(df).write.options(**WRITE_OPTIONS, **MARK_SUCCESS).csv(path, mode="overwrite")
 
 
 def write_sorted_csv(df: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
@@ -36,11 +39,13 @@ def write_sorted_csv(df: DataFrame, path: str, keys: Sequence[str]) -> DataFrame
     return table
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_parquet(
+    df: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str | int
+) -> DataFrame:
     """Write a Parquet table in place of its earlier output, and return it as read from there."""
     storage.check_replaceable(df.sparkSession, path)
-    writer = df.write.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
-    writer.parquet(path, mode="overwrite")
+    writer = df.write.options(partitionOverwriteMode="static", **MARK_SUCCESS, **options)
+    writer.partitionBy(*partition_by).parquet(path, mode="overwrite")
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*map(quoted, df.columns))
 
 

@@ -6,6 +6,7 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from wellatlas.sinks.files import write_parquet
 from wellatlas.sources.tables import read_table, table_path
 from wellatlas.storage import is_complete, is_folder
 
@@ -33,8 +34,7 @@ def stream_table(
     if not is_folder(spark, path):
         path = f"{folder}/input"
         if not is_complete(spark, path):
-            writer = table.write.option("maxRecordsPerFile", ceil(table.count() / MIN_BATCHES))
-            writer.parquet(path, mode="overwrite")
+            write_parquet(table, path, maxRecordsPerFile=ceil(table.count() / MIN_BATCHES))
     files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
     most = MAX_FILES_PER_CORE * spark.sparkContext.defaultParallelism
     per_batch = max(min(files // MIN_BATCHES, most), 1)
