@@ -53,7 +53,7 @@ def test_load_fills_by_position_and_accounts_for_every_row(spark, store, results
     assert_rows(store.read("staff"), STAFF_LOADED)
     assert_rows(store.read("laws"), [("AAA", None)])
     refused = spark.read.parquet(quarantine_path(str(tmp_path), "staff", "first"))
-    assert_rows(refused, [("WORLD", 2.0, "staff", "too_long")])
+    assert_rows(refused, [("WORLD", 2.0, "too_long", "staff")])
 
 
 def test_a_load_counts_once_however_often_it_is_started(store, results, tmp_path):
@@ -114,6 +114,17 @@ def test_rows_that_the_database_would_refuse_are_set_aside(spark, database, tabl
     assert_rows(reasons, [("c_too_long",), ("c_missing",), ("x_infinite",)])
 
 
+def test_repeated_keys_and_overflowing_numbers_are_set_aside(spark, database, table, tmp_path):
+    database.execute("CREATE TABLE laws (n SMALLINT, iso VARCHAR(3) PRIMARY KEY)")
+    database.execute("INSERT INTO laws VALUES (0, 'OLD')")
+    rows = table("x int, c string", (1, "OLD"), (1, "NEW"), (2, "NEW"), (2, "NEW"), (10**6, "BIG"))
+    assert publish([(LAWS, rows)], database, "a", str(tmp_path)) == [("laws", 5, 0, 4, 1)]
+    assert_rows(database.read("laws"), [(0, "OLD"), (2, "NEW")])
+    refused = spark.read.parquet(quarantine_path(str(tmp_path), "laws", "a"))
+    repeats = [(*row, "duplicate_key") for row in [(1, "OLD"), (1, "NEW"), (2, "NEW")]]
+    assert_rows(refused.drop("target_table"), [*repeats, (10**6, "BIG", "x_out_of_range")])
+
+
 def test_a_failing_commit_rolls_back_and_leaves_no_staging_table(database, results, tmp_path):
     database.execute("CREATE TABLE staff (iso VARCHAR(3), figure DOUBLE CHECK (figure < 2))")
     database.execute("CREATE TABLE laws (iso VARCHAR(3), figure DOUBLE)")

@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from wellatlas.frames import FLOATING_TYPES, all_of, any_of, column, columns_of_type
+from wellatlas.frames import FLOATING_TYPES, all_of, any_of, column, columns_of_type, materialize
 from wellatlas.functions.numeric import finite_or_null, nan_to_null, round_half_even
 from wellatlas.functions.parsing import coerce_number
+from wellatlas.operators.aggregates import latest_per_key
 from wellatlas.operators.cleaning import drop_missing
+from wellatlas.operators.joins import join_on_keys
 
 
 class Rule(NamedTuple):
@@ -36,6 +38,15 @@ def split_rejects(df: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, Data
     )
 
 
+def split_duplicates(
+    df: DataFrame, existing: DataFrame, key: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Part a table into one row for each key that ``existing`` lacks, and all its other rows."""
+    new = join_on_keys(latest_per_key(df, key, []), existing.select(*key), key, "left_anti")
+    new = materialize(new)
+    return new, df.exceptAll(new)
+
+
 def as_loadable_numbers(
     df: DataFrame, columns: Sequence[str], decimals: int | None, drop_infinite: bool
 ) -> DataFrame:

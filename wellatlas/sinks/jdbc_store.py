@@ -13,7 +13,14 @@ from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import CharType, StringType, StructType, VarcharType
+from pyspark.sql.types import (
+    CharType,
+    DecimalType,
+    IntegralType,
+    StringType,
+    StructType,
+    VarcharType,
+)
 
 from wellatlas.frames import FLOATING_TYPES, constant_frame, measure, quoted
 from wellatlas.operators.validation import Rule
@@ -22,6 +29,7 @@ from wellatlas.sinks.loading import by_position
 BATCH_ROWS = 10_000
 CONNECTIONS = 8
 STAGING_ATTEMPTS = 3
+JDBC_SMALLINT = 5
 LOAD_LOG = "wellatlas_loads"
 
 
@@ -91,8 +99,26 @@ class JdbcStore:
                     rules.append(Rule(f"{name}_too_long", f"length({value}) > {width}"))
                 if isinstance(field.dataType, FLOATING_TYPES) and not self.accepts_infinity:
                     rules.append(Rule(f"{name}_infinite", f"abs({value}) = double('inf')"))
+                if isinstance(field.dataType, (IntegralType, DecimalType)):
+                    # Spark reads SMALLINT as a full integer, which would hide its range.
+                    is_small = declared.getColumnType(position) == JDBC_SMALLINT
+                    stored_type = "smallint" if is_small else field.dataType.simpleString()
+                    lost = f"try_cast({value} AS {stored_type}) IS NULL"
+                    rules.append(Rule(f"{name}_out_of_range", f"{value} IS NOT NULL AND {lost}"))
         return rules
 
+    def primary_key(self, table: str, columns: Sequence[str]) -> list[str]:
+        """Those of the ``columns`` filling the table that fall into its primary key."""
+        with self.connection() as connection:
+            catalog = connection.getMetaData()
+            stored = table.upper() if catalog.storesUpperCaseIdentifiers() else table
+            stored = table.lower() if catalog.storesLowerCaseIdentifiers() else stored
+            schema, _, name = stored.rpartition(".")
+            listing, key = catalog.getPrimaryKeys(None, schema or None, name), set()
+            while listing.next():
+                key.add(listing.getString("COLUMN_NAME"))
+        return [own for own, theirs in zip(columns, self.read(table).columns) if theirs in key]
+
     def is_committed(self, writer: str) -> bool:
         """Whether the load with this identifier has been committed."""
         log = self.read(LOAD_LOG)

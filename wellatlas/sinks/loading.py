@@ -20,6 +20,7 @@ from wellatlas.operators.validation import (
     Rule,
     as_loadable_numbers,
     prepare_for_load,
+    split_duplicates,
     split_rejects,
 )
 from wellatlas.session import run_together
@@ -52,6 +53,9 @@ class TableStore(Protocol):
     def constraints(self, table: str, columns: Sequence[str]) -> list[Rule]:
         """What the table itself refuses, as rules on the ``columns`` that fill it."""
 
+    def primary_key(self, table: str, columns: Sequence[str]) -> list[str]:
+        """Those of the ``columns`` filling the table that fall into its primary key."""
+
     def is_committed(self, writer: str) -> bool:
         """Whether the load with this identifier has been committed."""
 
@@ -130,27 +134,49 @@ def publish(
         logger.warning("Load %s was committed before; nothing is appended.", load_id)
         return [LoadCounts(*row) for row in json.loads(storage.read_text(store.spark, receipt))]
 
-    def stage(change: Transaction, target: Target, result: DataFrame) -> LoadCounts:
-        rules = [*target.rules, *store.constraints(target.table, result.columns)]
-        accepted, rejected = split_rejects(target.prepare(result), rules)
-        labels = {"target_table": F.lit(target.table), "reject_reason": F.expr("reasons[0]")}
-        refused = rejected.withColumns(labels).drop("reasons")
-        path = quarantine_path(quarantine_dir, target.table, load_id)
-        written_rows, rejected_rows, (input_rows, filtered_rows) = run_together(
-            store.spark,
-            [
-                lambda: change.append(target.table, accepted).count(),
-                lambda: write_parquet(refused, path).count(),
-                lambda: target.count_filtered(result),
-            ],
-        )
-        counts = LoadCounts(target.table, input_rows, filtered_rows, rejected_rows, written_rows)
-        if input_rows != filtered_rows + rejected_rows + written_rows:
-            raise RuntimeError(f"The rows do not add up, so nothing is committed: {counts}")
-        return counts
-
     with store.transaction(load_id) as change:
-        counts = run_together(store.spark, (partial(stage, change, *each) for each in results))
+        staging = (
+            partial(_stage, store, change, target, result, quarantine_dir, load_id)
+            for target, result in results
+        )
+        counts = run_together(store.spark, staging)
         storage.write_text(store.spark, receipt, json.dumps(counts))
     logger.info("Load %s is committed: %s", load_id, counts)
     return counts
+
+
+def _stage(
+    store: TableStore,
+    change: Transaction,
+    target: Target,
+    result: DataFrame,
+    quarantine_dir: str,
+    load_id: str,
+) -> LoadCounts:
+    """Write one result's accepted and refused rows, and check by counting that none went astray."""
+    accepted, refused = _split_for(store, target, result)
+    path = quarantine_path(quarantine_dir, target.table, load_id)
+    written_rows, rejected_rows, (input_rows, filtered_rows) = run_together(
+        store.spark,
+        [
+            lambda: change.append(target.table, accepted).count(),
+            lambda: write_parquet(refused, path).count(),
+            lambda: target.count_filtered(result),
+        ],
+    )
+    counts = LoadCounts(target.table, input_rows, filtered_rows, rejected_rows, written_rows)
+    if input_rows != filtered_rows + rejected_rows + written_rows:
+        raise RuntimeError(f"The rows do not add up, so nothing is committed: {counts}")
+    return counts
+
+
+def _split_for(store: TableStore, target: Target, result: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The prepared rows that the table takes, and the others with their first reason."""
+    rules = [*target.rules, *store.constraints(target.table, result.columns)]
+    accepted, rejected = split_rejects(target.prepare(result), rules)
+    refused = rejected.withColumn("reject_reason", F.expr("reasons[0]")).drop("reasons")
+    if key := store.primary_key(target.table, result.columns):
+        loaded = store.read(target.table).toDF(*result.columns)
+        accepted, repeats = split_duplicates(accepted, loaded, key)
+        refused = refused.union(repeats.withColumn("reject_reason", F.lit("duplicate_key")))
+    return accepted, refused.withColumn("target_table", F.lit(target.table))

@@ -91,6 +91,10 @@ class ParquetStore:
         """Parquet refuses no value of a column's type."""
         return []
 
+    def primary_key(self, table: str, columns: Sequence[str]) -> list[str]:
+        """Parquet tables have no key."""
+        return []
+
     def is_committed(self, writer: str, step: int = 0) -> bool:
         """Whether ``writer`` has committed this step, or a later one."""
         return self._manifest()["writers"].get(writer, -1) >= step
