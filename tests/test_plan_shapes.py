@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import plan_of
+from tests.support import assert_rows, plan_of, rows_of
 from wellatlas import storage
 from wellatlas.jobs import audits, downloads, indicators, intake, tables, wellbeing
 from wellatlas.plans.downloads import indicator_records
@@ -55,6 +55,17 @@ def test_raw_text_is_parsed_once(spark, sample_dir):
     assert plan_of(intake.read_survey_export(spark, sample_dir)).count("from_csv") == 1
 
 
+def test_only_a_table_with_too_few_splits_is_spread(spark, odd_dir, monkeypatch):
+    stored = read_responses(spark, odd_dir)
+    monkeypatch.setattr("wellatlas.sources.tables.MIN_TASK_BYTES", 1)
+    spread = read_responses(spark, odd_dir, spread=True)
+    assert spread.schema == stored.schema
+    assert spread.selectExpr("spark_partition_id()").distinct().count() > 1
+    assert_rows(spread, rows_of(stored))
+    monkeypatch.setattr("wellatlas.sources.tables.ROW_GROUP_BYTES", 1)
+    assert "Exchange" not in plan_of(read_responses(spark, odd_dir, spread=True))
+
+
 def test_default_output_lies_in_the_shared_folder(spark):
     first, second = storage.output_folder(spark), storage.output_folder(spark)
     assert first != second and first.startswith(spark.conf.get("spark.checkpoint.dir"))

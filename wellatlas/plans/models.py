@@ -6,6 +6,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wellatlas.frames import materialize
 from wellatlas.operators.cleaning import drop_missing, filter_codes
 from wellatlas.operators.clustering import Clustering, k_means
 from wellatlas.operators.raking import rake
@@ -127,7 +128,8 @@ def train_condition_model(survey: DataFrame) -> LogisticRegressionModel:
     a flood of such copies would otherwise bend the whole model around that one answer.
     """
     features = array_to_vector(F.expr(f"array({', '.join(_predictors())})")).alias("features")
-    training = (
+    # The learner would otherwise run this shuffle once for each of its several readings.
+    training = materialize(
         _labelled(survey)
         .where("label IS NOT NULL AND NOT held_out")
         .select("respondent_id", "label", *PREDICTOR_RANGES, *PREDICTOR_CATEGORIES)

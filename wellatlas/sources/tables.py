@@ -34,7 +34,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     size = stored_bytes(spark, path)
     splits = max(len(table.inputFiles()), size // ROW_GROUP_BYTES, 1)
     tasks = min(spark.sparkContext.defaultParallelism, size // MIN_TASK_BYTES)
-    return table.repartition(tasks) if tasks >= 2 * splits else table
+    # Rows are dealt out by their place in the file, which spares the sort of a plain repartition.
+    return table.repartition(tasks, "_metadata.row_index") if tasks >= 2 * splits else table
 
 
 def read_survey(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
