@@ -161,6 +161,14 @@ def test_all_six_tables_load_into_a_database(spark, database, sample_dir, tmp_pa
         assert row[:3] == before[:3]
 
 
+@pytest.mark.parametrize(
+    "job", [loads.load_enriched_survey, loads.load_workforce, loads.load_life_expectancy]
+)
+def test_a_job_repeated_under_its_load_identifier_appends_nothing(spark, sample_dir, tmp_path, job):
+    first, second = (job(spark, sample_dir, str(tmp_path), load_id="a").count() for _ in range(2))
+    assert first == second > 0
+
+
 def test_required_columns_are_a_choice(spark, odd_dir):
     loaded = loads.load_enriched_survey(spark, odd_dir, required=["mental_wellness_index"])
     fitting = "mental_wellness_index IS NOT NULL AND coalesce(length(remarks), 0) <= 1000"

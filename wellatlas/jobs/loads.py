@@ -113,6 +113,7 @@ def load_enriched_survey(
     data_dir: str,
     output_dir: str | None = None,
     store: TableStore | None = None,
+    load_id: str | None = None,
     required: Sequence[str] = targets.RESPONDENTS.required,
 ) -> DataFrame:
     """Load the respondents whose scores and regional means are all finite, and return the table.
@@ -126,7 +127,7 @@ def load_enriched_survey(
         read_country_regions(spark, data_dir),
     )
     target = replace(targets.RESPONDENTS, required=tuple(required))
-    load = Load(spark, [(target, enriched)], output_dir, store)
+    load = Load(spark, [(target, enriched)], output_dir, store, load_id)
     load.run()
     return load.store.read(target.table)
 
@@ -136,10 +137,11 @@ def load_workforce(
     data_dir: str,
     output_dir: str | None = None,
     store: TableStore | None = None,
+    load_id: str | None = None,
 ) -> DataFrame:
     """Load the country-years that have all three staffing means, and return the table."""
     workforce = materialize(indicators.workforce_by_country_year(read_indicators(spark, data_dir)))
-    load = Load(spark, [(targets.WORKFORCE, workforce)], output_dir, store)
+    load = Load(spark, [(targets.WORKFORCE, workforce)], output_dir, store, load_id)
     load.run()
     return load.store.read(targets.WORKFORCE.table)
 
@@ -149,13 +151,14 @@ def load_life_expectancy(
     data_dir: str,
     output_dir: str | None = None,
     store: TableStore | None = None,
+    load_id: str | None = None,
 ) -> DataFrame:
     """Load life expectancy, and return the table together with the rows it refused and why."""
     figures = indicators.life_expectancy_at_60(
         read_indicators(spark, data_dir), read_country_regions(spark, data_dir)
     )
     target = targets.LIFE_EXPECTANCY
-    load = Load(spark, [(target, materialize(figures))], output_dir, store)
+    load = Load(spark, [(target, materialize(figures))], output_dir, store, load_id)
     load.run()
     loaded = load.store.read(target.table).toDF(*figures.columns)
     return union_all([loaded, load.refused_rows(target).drop("target_table")])
