@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from wellatlas.frames import materialize, measure, quoted
 from wellatlas.operators.cleaning import drop_missing
 from wellatlas.operators.joins import join_on_keys
-from wellatlas.session import task_row_limit
+from wellatlas.session import broadcast_limit, task_row_limit
+
+# Spark draws at most a million rows to choose range bounds, so more ranges would come out uneven.
+MAX_RANGES = 50_000
 
 
 def running_totals(
@@ -27,19 +30,13 @@ def running_totals(
         return _windowed_totals(ranged, piece, order, measures).drop("_range")
 
     # Range bounds come from a sample, so they are fixed on disk before two plans rely on them.
-    ranges = max(rows // limit + 1, df.sparkSession.sparkContext.defaultParallelism)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    ranges = min(max(rows // limit + 1, cores), MAX_RANGES)
     in_order = ranged.repartitionByRange(ranges, *keys, *order)
     ranged = materialize(in_order.withColumn("_range", F.spark_partition_id()))
-    piece_sums = ranged.groupBy(*piece).agg(*(F.sum(m).alias(m) for m in measures))
-    group = Window.partitionBy(*keys)
-    before = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = piece_sums.select(
-        *piece,
-        *(F.zeroifnull(F.sum(m).over(before)).alias(f"{m}_before") for m in measures),
-        *(F.sum(m).over(group).alias(f"{m}_total") for m in measures),
-    )
-    within = _windowed_totals(ranged, piece, order, measures)
+    within = _windowed_totals(ranged.repartitionById(ranges, "_range"), piece, order, measures)
     within = within.drop(*(f"{m}_total" for m in measures))
+    offsets = _range_offsets(ranged, keys, measures)
     return (
         join_on_keys(within, offsets, piece, "inner", nulls_match=True)
         .withColumns({f"{m}_so_far": F.expr(f"{m}_before + {m}_so_far") for m in measures})
@@ -47,6 +44,22 @@ def running_totals(
     )
 
 
+def _range_offsets(ranged: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Per group and range, the sums of the earlier ranges and of all, broadcast if small enough."""
+    sums = ranged.groupBy(*keys, "_range").agg(*(F.sum(m).alias(m) for m in measures))
+    group = Window.partitionBy(*keys)
+    before = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets, _, size_bytes = measure(
+        sums.select(
+            *keys,
+            "_range",
+            *(F.zeroifnull(F.sum(m).over(before)).alias(f"{m}_before") for m in measures),
+            *(F.sum(m).over(group).alias(f"{m}_total") for m in measures),
+        )
+    )
+    return F.broadcast(offsets) if size_bytes <= broadcast_limit(ranged.sparkSession) else offsets
+
+
 def _windowed_totals(
     df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], measures: Sequence[str]
 ) -> DataFrame:
