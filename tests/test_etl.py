@@ -1,9 +1,11 @@
 """The whole flow, on a made-up survey and made-up service answers small enough to check by hand."""
 
 import json
+import shutil
 
 import pytest
 
+from tests.crashes import Stop
 from tests.support import assert_rows, csv_lines, rows_of
 from wellatlas.jobs.etl import LiveInputs, run_etl
 from wellatlas.sinks.parquet_store import ParquetStore
@@ -120,6 +122,22 @@ def test_a_later_stage_starts_from_the_earlier_files(spark, output, tmp_path, st
     assert_rows(counts, [*COUNTS[:2], ("enriched_survey", 6, 3, 0), *COUNTS[3:]])
 
 
+def test_files_of_a_stopped_stage_are_refused(spark, output, tmp_path, monkeypatch):
+    def stop(*arguments):
+        raise Stop
+
+    copy = shutil.copytree(output, tmp_path / "stopped")
+    monkeypatch.setattr("wellatlas.jobs.tables.save_sorted", stop)
+    with pytest.raises(Stop):
+        run_etl(spark, UNAVAILABLE, str(copy), start_at="transform")
+    with pytest.raises(ValueError, match="start at the transform stage"):
+        run_etl(spark, UNAVAILABLE, str(copy), start_at="load")
+
+    unmarked = shutil.copytree(output, tmp_path / "cut", ignore=shutil.ignore_patterns("_SUCCESS"))
+    with pytest.raises(ValueError, match="start at the extract stage"):
+        run_etl(spark, UNAVAILABLE, str(unmarked), start_at="transform")
+
+
 def test_an_unknown_stage_is_refused(spark):
     with pytest.raises(ValueError, match="start_at"):
         run_etl(spark, UNAVAILABLE, start_at="publish")

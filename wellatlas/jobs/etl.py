@@ -1,6 +1,7 @@
 """The whole flow: raw survey CSV and service answers in, result files and loaded tables out.
 
 The three stages talk only through files in the output folder, so a run can start at any of them.
+A stage refuses files that the stage before it left unfinished.
 """
 
 import json
@@ -47,6 +48,7 @@ from wellatlas.sources.tables import read_country_regions, read_export_records,
 from wellatlas.vocabulary import INDICATOR_CODES, MISSING_MARKERS
 
 STAGES = ("extract", "transform", "load")
+RESULT_SCHEMAS = "result_schemas.json"
 
 
 class Inputs(Protocol):
@@ -164,9 +166,11 @@ def extract(spark: SparkSession, inputs: Inputs, folder: str) -> None:
 
 def transform(spark: SparkSession, lookup: DataFrame, folder: str) -> None:
     """Profile the staged inputs, and write the seven results as CSV, with a note of their types."""
-    staged = spark.read.parquet(f"{folder}/staged_survey")
+    staged = _read_staged_survey(spark, folder)
     survey = staged.drop("record_no")
     rows = materialize(_read_extract(spark, folder).select("codigo", "country", "year", "value"))
+    # Until all results are renewed, the note is blank, so that no load takes a mix of two runs.
+    storage.write_text(spark, f"{folder}/{RESULT_SCHEMAS}", "{}")
 
     def save_clean_survey() -> DataFrame:
         clean = clean_survey(staged)
@@ -194,12 +198,12 @@ def transform(spark: SparkSession, lookup: DataFrame, folder: str) -> None:
     ]
     saved = run_together(spark, [*savers.values(), *reports])
     layouts = {name: result.schema.jsonValue() for name, result in zip(savers, saved)}
-    storage.write_text(spark, f"{folder}/result_schemas.json", json.dumps(layouts))
+    storage.write_text(spark, f"{folder}/{RESULT_SCHEMAS}", json.dumps(layouts))
 
 
 def save_metrics(spark: SparkSession, lookup: DataFrame, folder: str) -> None:
     """Save the descriptive reports on the staged inputs as CSV under ``<folder>/metrics``."""
-    survey = spark.read.parquet(f"{folder}/staged_survey").drop("record_no")
+    survey = _read_staged_survey(spark, folder).drop("record_no")
     rows = materialize(_read_extract(spark, folder))
     metrics = {
         "numeric_columns": describe_numeric(survey, columns_of_type(survey, NumericType)),
@@ -226,7 +230,9 @@ def load(
     required: Sequence[str] = targets.RESPONDENTS.required,
 ) -> DataFrame:
     """Load the six reporting tables from their CSV files in one commit, and count every output."""
-    layouts = json.loads(storage.read_text(spark, f"{folder}/result_schemas.json"))
+    layouts = json.loads(storage.read_text(spark, f"{folder}/{RESULT_SCHEMAS}"))
+    if not layouts:
+        raise ValueError(f"The results in {folder} are unfinished; start at the transform stage.")
     files = {
         name: read_csv_output(
             spark, f"{folder}/{name}", StructType.fromJson(layout), keep_empty_text=True
@@ -253,8 +259,21 @@ def load(
     return constant_frame(spark, summary, schema)
 
 
+def _require_finished(spark: SparkSession, path: str) -> None:
+    if not storage.is_complete(spark, path):
+        raise ValueError(f"{path} is missing or unfinished; start at the extract stage.")
+
+
+def _read_staged_survey(spark: SparkSession, folder: str) -> DataFrame:
+    path = f"{folder}/staged_survey"
+    _require_finished(spark, path)
+    return spark.read.parquet(path)
+
+
 def _read_extract(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{folder}/extract_indicators"
+    if storage.exists(spark, path):
+        _require_finished(spark, path)
     return read_optional(spark, path, schemas.INDICATORS, keep_empty_text=True)
 
 
