@@ -55,6 +55,19 @@ def test_every_unusable_response_reaches_the_side_table(spark, odd_dir, tmp_path
     assert spark.conf.getAll == settings
 
 
+def test_a_batch_whose_end_was_not_recorded_is_not_appended_twice(spark, odd_dir, tmp_path):
+    name = "stream_enrich_survey"
+    jobs.stream_enrich_survey(spark, odd_dir, str(tmp_path))
+    commits = tmp_path / "streams" / "enriched_submissions" / "checkpoint" / "commits"
+    assert sorted(path.name for path in commits.glob("[0-9]*")) == ["0", "1", "2"]
+    # Without its last record, the checkpoint looks as it would after a crash.
+    for record in commits.glob("*2*"):
+        record.unlink()
+    resumed = jobs.stream_enrich_survey(spark, odd_dir, str(tmp_path))
+    assert (commits / "2").exists()
+    assert_matches_sql(resumed, load_sql(name), odd_dir)
+
+
 def test_folding_keeps_each_keys_newest_row(spark, table, tmp_path):
     store = ParquetStore(spark, str(tmp_path))
     sink = UpsertSink(store, "t", table("k int, v int").schema, ["k"], fold_every=3)

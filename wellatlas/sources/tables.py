@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wellatlas.schemas import INPUT_TABLES
 from wellatlas.session import broadcast_limit
 from wellatlas.sources.countries import country_regions
-from wellatlas.storage import stored_bytes
+from wellatlas.storage import file_count, stored_bytes
 
 # A generous ratio between a lookup's size as a hash table and its size as Parquet.
 PARQUET_EXPANSION = 50
@@ -32,7 +32,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     if not spread:
         return table
     size = stored_bytes(spark, path)
-    splits = max(len(table.inputFiles()), size // ROW_GROUP_BYTES, 1)
+    splits = max(file_count(spark, path), size // ROW_GROUP_BYTES, 1)
     tasks = min(spark.sparkContext.defaultParallelism, size // MIN_TASK_BYTES)
     # Rows are dealt out by their place in the file, which spares the sort of a plain repartition.
     return table.repartition(tasks, "_metadata.row_index") if tasks >= 2 * splits else table

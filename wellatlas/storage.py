@@ -66,6 +66,12 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def file_count(spark: SparkSession, path: str) -> int:
+    """The number of files at or under a path, found without bringing their names into Python."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getFileCount()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = _locate(spark, path)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wellatlas.sinks.files import write_parquet
 from wellatlas.sources.tables import read_table, table_path
-from wellatlas.storage import is_complete, is_folder
+from wellatlas.storage import file_count, is_complete, is_folder
 
 MIN_BATCHES = 3
 MAX_FILES_PER_CORE = 4
@@ -35,9 +35,8 @@ def stream_table(
         path = f"{folder}/input"
         if not is_complete(spark, path):
             write_parquet(table, path, maxRecordsPerFile=ceil(table.count() / MIN_BATCHES))
-    files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
     most = MAX_FILES_PER_CORE * spark.sparkContext.defaultParallelism
-    per_batch = max(min(files // MIN_BATCHES, most), 1)
+    per_batch = max(min(file_count(spark, path) // MIN_BATCHES, most), 1)
     reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch)
     return reader.parquet(path)
 
