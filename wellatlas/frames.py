@@ -18,7 +18,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from wellatlas.storage import shared_folder
+from wellatlas.storage import scratch_folder, shared_folder
 
 FLOATING_TYPES = (FloatType, DoubleType)
 VARIABLE_WIDTH_TYPES = (StringType, BinaryType, ArrayType, MapType, StructType)
@@ -68,6 +68,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stage(df: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as compressed Parquet: for large tables that are read in part."""
+    path = f"{scratch_folder(df.sparkSession)}/table"
+    df.write.parquet(path, compression="zstd")
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class Measured(NamedTuple):
     """A materialized table with its row count and approximate size in memory."""
 

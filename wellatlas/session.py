@@ -17,6 +17,7 @@ CONCURRENT_ACTIONS = 8
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every Column costs more than planning most of these jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -42,6 +43,11 @@ def task_row_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, "500000"))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions concurrently and return their results in order.
 

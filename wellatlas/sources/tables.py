@@ -24,13 +24,16 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """An input table, read with its declared schema.
 
-    Ask to ``spread`` it when much work per row follows, such as parsing or writing text. A table
-    too small for Spark to split among all cores is then repartitioned; a large one never is.
+    Ask to ``spread`` it when much work per row follows, such as parsing or writing text.
     """
     path = table_path(data_dir, name)
     table = spark.read.schema(INPUT_TABLES[name]).parquet(path)
-    if not spread:
-        return table
+    return spread_over_cores(table, path) if spread else table
+
+
+def spread_over_cores(table: DataFrame, path: str) -> DataFrame:
+    """Repartition a table just read from ``path`` if it is too small to be split among all cores."""
+    spark = table.sparkSession
     size = stored_bytes(spark, path)
     splits = max(file_count(spark, path), size // ROW_GROUP_BYTES, 1)
     tasks = min(spark.sparkContext.defaultParallelism, size // MIN_TASK_BYTES)

@@ -1,6 +1,6 @@
 """Folders and small control files on whatever file system the cluster shares.
 
-Nothing in this module deletes anything.
+Nothing is ever deleted here, except the scratch folders that the same process made.
 """
 
 import tempfile
@@ -29,6 +29,15 @@ def output_folder(spark: SparkSession, requested: str | None = None) -> str:
     return requested or f"{shared_folder(spark).rstrip('/')}/wellatlas-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A fresh folder inside the shared folder, which is removed when Spark's JVM ends."""
+    folder = output_folder(spark)
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, location = _locate(spark, path)
@@ -66,6 +75,12 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When a file was last changed, in milliseconds since 1970."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).getModificationTime()
+
+
 def file_count(spark: SparkSession, path: str) -> int:
     """The number of files at or under a path, found without bringing their names into Python."""
     file_system, location = _locate(spark, path)
@@ -84,10 +99,15 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
