@@ -32,6 +32,9 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 # What the models are asked about. Every access key and hex string lies inside such a run.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
 
+# What rulers and placeholders repeat. They are long and key-like, but not random.
+FILLERS = "-=_+/xX0A"
+
 # The models' alphabet by character class. A space stands for the start and for all the rest.
 CLASSES = (" ", string.ascii_lowercase, string.ascii_uppercase, string.digits, "_-/", "+=")
 ALPHABET = "".join(CLASSES)
@@ -87,6 +90,7 @@ def _draw(seed: Column) -> Column:
     styles = [F.translate(lower, " ", joint) for joint in ("", "_", "-", "/", "=")]
     styles += [F.translate(title, " ", joint) for joint in ("", "-")]
     styles += [F.translate(F.upper(lower), " ", joint) for joint in ("", "_")]
+    styles.append(F.repeat(F.lit(list(FILLERS))[below(len(FILLERS), "filler")], below(9, "run") + 4))
     number = F.concat(F.lit(["", "_", "-", "/"])[below(4, "joint")], below(3000, "number"))
     suffix = F.when(below(4, "numbered") == 0, number).otherwise("")
     identifier = F.concat(F.array(*styles)[below(len(styles), "style")], suffix)
