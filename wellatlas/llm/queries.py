@@ -7,7 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellatlas.llm import bpe, extraction, mixing, quality, search, secret_scan, token_counts
-from wellatlas.llm.tables import read_corpus_table
+from wellatlas.llm.jaccard import JaccardJoin
+from wellatlas.llm.line_dedup import dedup_lines
+from wellatlas.llm.suffix_dedup import dedup_substrings
+from wellatlas.llm.tables import read_corpus_table, text_of
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -30,6 +33,12 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.assess_quality(read_corpus_table(spark, data_dir))
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of those that share nine tenths of their three-word shingles."""
+    docs = read_corpus_table(spark, data_dir)
+    return JaccardJoin(docs, shingle_words=3, threshold=0.9).components()
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of their decoding."""
     docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
@@ -85,12 +94,30 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 200-byte strings that recur, and a digest of the rest."""
+    n_bytes = F.octet_length(text_of()).cast("long")
+    return dedup_substrings(read_corpus_table(spark, data_dir), min_length=200).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept_bytes")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it exceeds the model's context."""
     counts = token_counts.count_tokens(read_corpus_table(spark, data_dir), BYTE_TOKENIZER)
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that nearly repeat an earlier one, and their number."""
+    docs = read_corpus_table(spark, data_dir)
+    return dedup_lines(docs, threshold=0.8).select("doc_id", "n_removed_lines", "text")
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page."""
     texts = extraction.extract_main_text(read_corpus_table(spark, data_dir, "pages"))
