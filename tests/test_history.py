@@ -5,17 +5,19 @@ from itertools import groupby
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.crashes import Stop, stop_at_commit
 from tests.made_up_tables import NEW_YEAR
 from tests.support import assert_rows, rows_of
 from wellatlas.jobs.downloads import upsert_indicators
 from wellatlas.jobs.intake import merge_survey_export
-from wellatlas.operators.history import upsert, value_versions
+from wellatlas.operators.history import successive_rows, upsert, value_versions
 from wellatlas.sinks.parquet_store import ParquetStore
 from wellatlas.sources.tables import read_indicators
 
 
+@pytest.mark.usefixtures("either_path")
 def test_versions_equal_a_walk_through_time(table):
     random = Random(0)
     rows, expected = [], []
@@ -33,6 +35,15 @@ def test_versions_equal_a_walk_through_time(table):
     assert_rows(value_versions(df, ["k"], "seen_at", "v"), expected)
 
 
+@pytest.mark.usefixtures("either_path")
+def test_each_row_is_paired_with_its_keys_next(table):
+    offsets = {"busy": sorted(Random(1).sample(range(900), 90)), None: [5, 9000], "once": [1]}
+    rows = [(k, NEW_YEAR + timedelta(seconds=n), n) for k, own in offsets.items() for n in own]
+    pairs = successive_rows(table("k string, at timestamp, n int", *rows[::-1]), "k", "at")
+    expected = [(k, *pair) for k, own in offsets.items() for pair in zip(own, own[1:])]
+    assert_rows(pairs.select("k", "earlier.n", F.col("later.n").alias("next")), expected)
+
+
 @pytest.mark.usefixtures("either_path")
 def test_upsert_replaces_all_copies_and_keeps_the_others(table):
     copies = [("hot", 1), ("kept", 2), (None, 3)] * 30

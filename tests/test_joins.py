@@ -1,9 +1,12 @@
 """Lookups, on the path for small inputs and on the path for large, skewed ones."""
 
+import re
+
 import pytest
 
 from tests.support import assert_rows, plan_of
-from wellatlas.operators import joins
+from wellatlas.operators import joins, skew
+from wellatlas.session import BROADCAST_BYTES
 
 FACTS = [(n, "hot") for n in range(60)] + [(n, None) for n in range(30)] + [(1, "a"), (2, "b")]
 LABELS = {"hot": 1, "a": 2, None: 3, "unused": 4}
@@ -24,12 +27,23 @@ def test_lookup_join_equals_a_plain_join(table, nulls_match):
 
 
 @pytest.mark.usefixtures("tight_limits")
-def test_large_lookup_is_broadcast_only_for_hot_keys(table):
+def test_large_lookup_is_salted_only_for_hot_keys(spark, table):
+    spark.conf.set(BROADCAST_BYTES, "100")
     lookup = table("k string, v int", *LABELS.items())
-    even = joins.enrich_left(table("id int, k string", *FACTS[-2:]), lookup, ["k"])
-    assert "Broadcast" not in plan_of(even)
+    even = plan_of(joins.enrich_left(table("id int, k string", *FACTS[-2:]), lookup, ["k"]))
+    assert "Broadcast" not in even and "_salt" not in even
     skewed = plan_of(joins.enrich_left(table("id int, k string", *FACTS), lookup, ["k"]))
-    assert "BroadcastHashJoin" in skewed and "SortMergeJoin" in skewed
+    assert re.search("BroadcastHashJoin .*_hot_hash", skewed)
+    assert re.search("SortMergeJoin .*_salt", skewed)
+
+
+@pytest.mark.usefixtures("tight_limits")
+def test_any_number_of_hot_keys_is_split(spark):
+    facts = spark.range(0, 1500 * 41, 1, 6).selectExpr("id % 1500 AS k").union(spark.range(-5, 0))
+    tasks = skew.find_hot_keys(facts, ["k"]).with_tasks(facts.distinct())
+    assert_rows(tasks.groupBy(skew.TASKS).count(), [(3, 1500), (1, 5)])
+    joined = joins.lookup_join(facts, spark.range(-5, 1500).selectExpr("id AS k", "id AS v"), ["k"])
+    assert_rows(joined.selectExpr("count(*)", "count_if(k = v)"), [(1500 * 41 + 5,) * 2])
 
 
 def test_regions_and_unmapped_codes(table):

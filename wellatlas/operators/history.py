@@ -1,13 +1,13 @@
 """Merging revisions into a table, and keeping the history of a value. Null keys equal null."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellatlas.frames import column, materialize, measure, quoted
-from wellatlas.operators.joins import join_on_keys
-from wellatlas.operators.skew import hot_key_test, key_hash
+from wellatlas.operators.joins import join_on_keys, lookup_join
+from wellatlas.operators.skew import find_hot_keys, key_hash
 from wellatlas.session import broadcast_limit, task_row_limit
 
 SLICE_SECONDS = 60
@@ -17,23 +17,30 @@ def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataF
     """Replace all stored rows of each incoming key by its one incoming row, and add new keys.
 
     ``outcome`` tells whether a row was ``kept``, ``updated`` or ``inserted``. Incoming rows that
-    are measured to be small are broadcast, and the stored ones never move. Otherwise that is done
-    for the stored table's hot keys alone, and the other rows meet in a single shuffle.
+    are measured to be small are broadcast, and the stored ones never move. Otherwise the stored
+    table's hot keys go through a skew-safe join, and the other rows meet in a single shuffle.
     """
     incoming, _, size_bytes = measure(incoming)
     if size_bytes <= broadcast_limit(stored.sparkSession):
-        return _upsert_by_broadcast(stored, incoming, keys)
-    is_hot = hot_key_test(stored, keys)
-    if is_hot is None:
+        new_keys = F.broadcast(incoming.select(*keys))
+        return _upsert_by_join(stored, incoming, keys, new_keys, join_on_keys)
+    hot = find_hot_keys(stored, keys)
+    if hot is None:
         return _upsert_by_shuffle(stored, incoming, keys)
-    hot = _upsert_by_broadcast(stored.where(is_hot), incoming.where(is_hot), keys)
-    return hot.unionByName(_upsert_by_shuffle(stored.where(~is_hot), incoming.where(~is_hot), keys))
-
-
-def _upsert_by_broadcast(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    incoming_keys = F.broadcast(incoming.select(*keys))
-    kept = join_on_keys(stored, incoming_keys, keys, "left_anti", nulls_match=True)
-    matches = join_on_keys(stored.select(*keys), incoming_keys, keys, "left_semi", nulls_match=True)
+    (hot_stored, stored), (hot_incoming, incoming) = hot.split(stored), hot.split(incoming)
+    merged = _upsert_by_join(hot_stored, hot_incoming, keys, hot_incoming.select(*keys), lookup_join)
+    return merged.unionByName(_upsert_by_shuffle(stored, incoming, keys))
+
+
+def _upsert_by_join(
+    stored: DataFrame,
+    incoming: DataFrame,
+    keys: Sequence[str],
+    new_keys: DataFrame,
+    join: Callable[..., DataFrame],
+) -> DataFrame:
+    kept = join(stored, new_keys, keys, "left_anti", nulls_match=True)
+    matches = join(stored.select(*keys), new_keys, keys, "left_semi", nulls_match=True)
     replaced = matches.distinct().withColumn("outcome", F.lit("updated"))
     changed = join_on_keys(incoming, replaced, keys, "left", nulls_match=True)
     changed = changed.fillna("inserted", ["outcome"])
@@ -69,17 +76,43 @@ def value_versions(df: DataFrame, keys: Sequence[str], time: str, value: str) ->
             column(value).alias("value"),
         )
     )
-    is_hot = hot_key_test(sightings, ["hash"]) if rows > task_row_limit(df.sparkSession) else None
-    if is_hot is None:
+    hot = find_hot_keys(sightings, ["hash"]) if rows > task_row_limit(df.sparkSession) else None
+    if hot is None:
         versions = _versions_within(sightings, ["hash", "key"])
     else:
-        ordinary = _versions_within(sightings.where(~is_hot), ["hash", "key"])
-        versions = ordinary.unionByName(_versions_by_slice(sightings.where(is_hot)))
+        busy, ordinary = hot.split(sightings)
+        versions = _versions_within(ordinary, ["hash", "key"]).unionByName(_versions_by_slice(busy))
     return versions.selectExpr(
         "key.*", "version_no", f"value AS {quoted(value)}", "valid_from", "valid_to"
     )
 
 
+def successive_rows(df: DataFrame, key: str, time: str) -> DataFrame:
+    """Each row of a key with the next in time: ``key``, and the structs ``earlier`` and ``later``.
+
+    ``df`` has one row per key and instant. Hot keys are sliced as in :func:`value_versions`.
+    """
+
+    def paired(runs: DataFrame, group: Sequence[str]) -> DataFrame:
+        in_time = Window.partitionBy(*group).orderBy("time")
+        pairs = runs.select(key, F.lag("last").over(in_time).alias("earlier"), "later")
+        return pairs.where(F.isnotnull("earlier"))
+
+    rows, count, _ = measure(df.select(key, column(time).alias("time"), F.struct("*").alias("later")))
+    rows = rows.withColumn("last", F.col("later"))
+    hot = find_hot_keys(rows, [key]) if count > task_row_limit(df.sparkSession) else None
+    if hot is None:
+        return paired(rows, [key])
+    busy, ordinary = hot.split(rows)
+    sliced = busy.withColumn("slice", F.floor(F.unix_seconds("time") / SLICE_SECONDS))
+    slices = sliced.groupBy(key, "slice").agg(
+        F.min("time").alias("time"),
+        F.min_by("later", "time").alias("later"),
+        F.max_by("last", "time").alias("last"),
+    )
+    return paired(ordinary, [key]).union(paired(sliced, [key, "slice"])).union(paired(slices, [key]))
+
+
 def _versions_within(sightings: DataFrame, group: Sequence[str]) -> DataFrame:
     in_time = Window.partitionBy(*group).orderBy("valid_from")
     is_first = F.row_number().over(in_time) == 1

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wellatlas.frames import all_of, measure, quoted
 from wellatlas.operators.cleaning import distinct_values, drop_missing, rename_columns, union_all
-from wellatlas.operators.skew import hot_key_test
+from wellatlas.operators.skew import TASKS, find_hot_keys
 from wellatlas.session import broadcast_limit
 
 
@@ -32,18 +32,22 @@ def lookup_join(
     """Join ``facts`` with a computed table of unknown size that has one row per key.
 
     The lookup is materialized and measured. If it is small, it is broadcast and the facts never
-    move. Otherwise only its rows for the facts' few hot keys are broadcast, and the remaining
-    facts, which spread evenly, are shuffled.
+    move. Otherwise both are shuffled, and each of the facts' hot keys is salted over as many tasks
+    as it needs, with a copy of its lookup row in each.
     """
     lookup, _, size_bytes = measure(lookup)
     if size_bytes <= broadcast_limit(facts.sparkSession):
         return join_on_keys(facts, F.broadcast(lookup), on, how, nulls_match)
 
-    is_hot = None if facts.isStreaming else hot_key_test(facts, on)
-    if is_hot is None:
+    hot = None if facts.isStreaming else find_hot_keys(facts, on)
+    if hot is None:
         return join_on_keys(facts, lookup, on, how, nulls_match)
-    hot = join_on_keys(facts.where(is_hot), F.broadcast(lookup.where(is_hot)), on, how, nulls_match)
-    return hot.union(join_on_keys(facts.where(~is_hot), lookup, on, how, nulls_match))
+    # Salting by input partition spreads even identical rows, and repeats when a task is retried.
+    salted = hot.with_tasks(facts.withColumn("_salt", F.spark_partition_id()))
+    salted = salted.withColumn("_salt", F.col("_salt") % F.col(TASKS)).drop(TASKS)
+    salts = F.explode(F.sequence(F.lit(0), F.col(TASKS) - 1))
+    copies = hot.with_tasks(lookup).withColumn("_salt", salts).drop(TASKS)
+    return join_on_keys(salted, copies, [*on, "_salt"], how, nulls_match).drop("_salt")
 
 
 def enrich_left(facts: DataFrame, aggregate: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -1,15 +1,15 @@
 """Finding the keys that hold too many rows for one task, so that they can be treated apart."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wellatlas.frames import column, quoted
-from wellatlas.session import task_row_limit
+from wellatlas.frames import column, measure, quoted
+from wellatlas.session import broadcast_limit, task_row_limit
 
-# Any further key holds less than a thousandth of the rows, and simply takes the ordinary path.
-MAX_HOT_KEYS = 1000
+TASKS = "_hot_tasks"
 
 
 def key_hash(df: DataFrame, keys: Sequence[str]) -> Column:
@@ -21,13 +21,31 @@ def key_hash(df: DataFrame, keys: Sequence[str]) -> Column:
     return F.xxhash64(*(column(field.name).try_cast(field.dataType) for field in fields))
 
 
-def hot_key_test(df: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition, usable on any table with these columns, for the keys that are hot in ``df``.
+class HotKeys(NamedTuple):
+    """All hot keys of a table, by hash. They can be looked up from any table with those columns."""
 
-    It is None if there are none. Finding them shuffles only hashes and partial counts.
+    hashed: Column
+    table: DataFrame
+
+    def with_tasks(self, df: DataFrame) -> DataFrame:
+        """Add ``TASKS``: how many tasks the row's key calls for, which is 1 unless it is hot."""
+        marked = df.join(self.table, self.hashed == F.col("_hot_hash"), "left").drop("_hot_hash")
+        return marked.withColumn(TASKS, F.coalesce(TASKS, F.lit(1)))
+
+    def split(self, df: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows with a hot key, and the others."""
+        marked, is_hot = self.with_tasks(df), F.col(TASKS) > 1
+        return marked.where(is_hot).drop(TASKS), marked.where(~is_hot).drop(TASKS)
+
+
+def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+    """The keys with more rows than a task should take, or None if there are none.
+
+    Finding them shuffles only hashes and partial counts. They are broadcast if measured small.
     """
-    hashed = key_hash(df, keys)
-    counts = df.groupBy(hashed.alias("hash")).count()
-    crowded = counts.where(F.col("count") > task_row_limit(df.sparkSession))
-    hot = [row.hash for row in crowded.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
-    return hashed.isin(hot) if hot else None
+    hashed, limit = key_hash(df, keys), task_row_limit(df.sparkSession)
+    tasks = F.ceil(F.count("*") / limit).cast("int").alias(TASKS)
+    crowded = df.groupBy(hashed.alias("_hot_hash")).agg(tasks).where(F.col(TASKS) > 1)
+    table, count, size_bytes = measure(crowded)
+    fits = size_bytes <= broadcast_limit(df.sparkSession)
+    return HotKeys(hashed, F.broadcast(table) if fits else table) if count else None
