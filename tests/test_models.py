@@ -5,7 +5,8 @@ import json
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, connect, csv_lines, rows_of
@@ -124,14 +125,14 @@ def test_adjusted_trend_equals_alternating_means(spark, data_dir):
     assert_rows(indicators.coverage_adjusted_trend(spark, data_dir), alternating_means(cells, 20))
 
 
-@pytest.mark.parametrize("max_matrix_rows", [0, 200])
-def test_both_ways_of_sweeping_agree_far_from_convergence(table, max_matrix_rows):
-    links = [(f"c{n}", n + step, float(n * n + step)) for n in range(6) for step in (0, 1)]
+@pytest.mark.parametrize(("countries", "sweeps"), [(6, 1), (6, 3), (150, 20)])
+def test_sweeps_are_exact_far_from_convergence(table, countries, sweeps):
+    links = [(f"c{n}", n + step, float(n * n + step)) for n in range(countries) for step in (0, 1)]
     chain = [(code, *link) for code in "ab" for link in links]
     rows = [*chain[:-3], ("b", "alone", 99, 5.0)]
     df = table("codigo string, country string, year int, mean double", *rows)
-    trend = adjusted_period_means(df, *df.columns, sweeps=3, max_matrix_rows=max_matrix_rows)
-    assert_rows(trend, alternating_means(pd.DataFrame(rows, columns=df.columns), 3))
+    trend = adjusted_period_means(df, *df.columns, sweeps=sweeps)
+    assert_rows(trend, alternating_means(pd.DataFrame(rows, columns=df.columns), sweeps))
 
 
 def test_bootstrap_intervals_lie_near_the_normal_ones(spark, data_dir):
@@ -216,7 +217,7 @@ def test_prediction_beats_the_plain_score_on_held_out_rows(spark, larger_dir, tm
     measured = area_under_roc(held_out.probability, held_out.label)
     assert report["rows"] == len(held_out)
     assert report["area_under_roc"] == pytest.approx(measured, abs=1e-3)
-    saved = LogisticRegressionModel.load(str(tmp_path / "condition_model"))
+    saved = PipelineModel.load(str(tmp_path / "condition_model"))
     assert_rows(plans.score_condition(read_survey(spark, larger_dir), saved), rows_of(scores))
 
 
@@ -229,12 +230,36 @@ def test_odd_inputs_are_scored_and_held_out_labels_do_not_leak(spark, odd_dir):
     assert_rows(plans.score_condition(survey, blind), rows_of(scores))
 
 
-def test_a_flood_of_copies_does_not_bend_the_model(spark, sample_dir):
+def test_every_labelled_row_that_is_not_held_out_is_trained_on(spark, odd_dir, monkeypatch):
+    fit, weights = LogisticRegression.fit, []
+
+    def counting_fit(learner, rows):
+        assert not learner.isSet("weightCol")
+        weights.append(rows.count())
+        return fit(learner, rows)
+
+    monkeypatch.setattr(LogisticRegression, "fit", counting_fit)
+    plans.train_condition_model(read_survey(spark, odd_dir))
+    answers = query(odd_dir, "FROM survey_responses WHERE respondent_id % 5 != 0")
+    assert weights == [answers.mental_health_condition.isin(["None", "Anxiety", "Burnout"]).sum()]
+
+
+def test_a_single_label_gives_everyone_the_same_chance(spark, odd_dir):
+    survey = read_survey(spark, odd_dir).withColumn("mental_health_condition", F.lit("None"))
+    scores = plans.score_condition(survey, plans.train_condition_model(survey))
+    trained_on = survey.where("respondent_id % 5 != 0").count()
+    assert_rows(scores.select("probability").distinct(), [(1 / (trained_on + 2),)])
+
+
+def test_on_request_a_flood_of_copies_does_not_bend_the_model(spark, sample_dir):
     survey = read_survey(spark, sample_dir)
     trained_on = survey.where("respondent_id % 5 != 0 AND mental_health_condition = 'None'")
     flood = spark.createDataFrame(trained_on.limit(1).toArrow().take([0] * 500))
-    usual, flooded = (plans.train_condition_model(rows) for rows in (survey, survey.union(flood)))
-    assert np.allclose(flooded.coefficients.toArray(), usual.coefficients.toArray(), atol=1e-6)
+    usual, flooded = (
+        plans.train_condition_model(rows, drop_copies=True).transform(survey).toArrow()
+        for rows in (survey, survey.union(flood))
+    )
+    assert np.allclose(flooded["probability"], usual["probability"], atol=1e-6)
 
 
 def test_estimated_quartiles_are_close_in_rank(spark, data_dir):

@@ -1,10 +1,11 @@
 """K-means on a few standardised features.
 
 A single k-means run often ends in a poor local optimum, and restarts on a large table multiply its
-cost. So the restarts are tried on a fixed grid that summarises every row, and only the best of them
-is refined by Lloyd passes over the table itself. ``pyspark.ml`` cannot start from given centres.
+cost. So all restarts advance together: one aggregation over all rows is a step of each, and tells
+the cost of each. The cheapest is then run until it settles. Only centres leave the executors.
 """
 
+import json
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -12,12 +13,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wellatlas.frames import constant_frame, quoted
+from wellatlas.frames import constant_frame, materialize, quoted
 
-MAX_GRID_CELLS = 100_000
-GRID_REACH = 3.5
-RESTARTS = 20
-GRID_ITERATIONS = 50
+RESTARTS = 16
+# The restarts are compared once a pass saves the best of them less than this share of its cost.
+SMALL_GAIN = 0.003
 MAX_PASSES = 100
 
 # A squared distance up to this is floating-point noise around a centre.
@@ -56,7 +56,7 @@ def k_means(
 
     centres, sizes, cluster_means = np.zeros((1, len(axes))), [], []
     if rows:
-        start = _best_start(*_grid_summary(points, axes), k, np.random.default_rng(seed))
+        start = _best_start(materialize(points.groupBy(*axes).count()), axes, k, seed)
         centres, sizes, cluster_means = _refine(points, axes, start, k, tolerance * rows)
 
     summary = [
@@ -85,46 +85,49 @@ def _mean_point(axes: Sequence[str]) -> str:
     return f"array({', '.join(f'avg({axis})' for axis in axes)}) AS point"
 
 
-def _grid_summary(points: DataFrame, axes: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The mean point and row count of each occupied cell. The outer cells are open-ended."""
-    bins = max(int(MAX_GRID_CELLS ** (1 / len(axes))), 1)
-    width = 2 * GRID_REACH / bins
-    cell = " + ".join(
-        f"{bins**number} * least(greatest(floor(({axis} + {GRID_REACH}) / {width}), 0), {bins - 1})"
-        for number, axis in enumerate(axes)
-    )
-    summary = points.groupBy(F.expr(f"{cell} AS cell")).agg(
-        F.expr("count(*) AS size"), F.expr(_mean_point(axes))
+def _best_start(points: DataFrame, axes: Sequence[str], k: int, seed: int) -> np.ndarray:
+    """The best of several k-means++ runs (Arthur and Vassilvitskii, 2007) on counted points."""
+    runs: list[list[list[float]]] = [[] for _ in range(RESTARTS)]
+    for draw in range(k):
+        # The first of exponential clocks to ring is a draw in proportion to their rates.
+        uniform = f"(pmod(xxhash64({seed}, {draw}, run, point), {2**52}) + 1) / {2**52}"
+        clock = f"try_divide(-ln({uniform}), count * nvl(gap, 1))"
+        drawn = _placed(points, axes, runs).groupBy("run").agg(F.expr(f"min_by(point, {clock})"))
+        for run, point in drawn.collect():
+            runs[run] += [point] if point else []
+
+    lowest = np.inf
+    for _ in range(MAX_PASSES):
+        mean = ", ".join(f"sum(count * {axis}) / sum(count)" for axis in axes)
+        clusters = (
+            _placed(points, axes, runs)
+            .groupBy("run", "nearest")
+            .agg(F.expr("sum(count * gap)"), F.expr(f"array({mean})"))
+        )
+        runs, costs = [[] for _ in runs], np.zeros(RESTARTS)
+        for run, _, cost, centre in sorted(clusters.collect()):
+            runs[run].append(centre)
+            costs[run] += cost
+        if costs.min() >= (1 - SMALL_GAIN) * lowest:
+            break
+        lowest = costs.min()
+    return np.array(runs[costs.argmin()])
+
+
+def _placed(points: DataFrame, axes: Sequence[str], runs: list[list[list[float]]]) -> DataFrame:
+    """Each point once per ``run``, with its ``nearest`` centre and their squared ``gap``."""
+    # The centres are one constant that is indexed, so every pass reuses the same generated code.
+    table = F.from_json(F.lit(json.dumps(runs)), "array<array<array<double>>>")
+    offsets = [
+        [f"({axis} - get(centres, {place})[{number}])" for number, axis in enumerate(axes)]
+        for place in range(max(1, *map(len, runs)))
+    ]
+    gaps = ", ".join(" + ".join(f"{offset} * {offset}" for offset in own) for own in offsets)
+    return (
+        points.select("*", F.posexplode(table).alias("run", "centres"))
+        .selectExpr("*", f"array({', '.join(axes)}) AS point", f"array({gaps}) AS gaps")
+        .selectExpr("*", "array_min(gaps) AS gap", "array_position(gaps, gap) AS nearest")
     )
-    cells = sorted(summary.collect())
-    return np.array([cell.point for cell in cells]), np.array([float(cell.size) for cell in cells])
-
-
-def _best_start(
-    cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> np.ndarray:
-    """The best of several weighted k-means++ runs (Arthur and Vassilvitskii, 2007) on the grid."""
-    norms = (cells**2).sum(axis=1)
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return np.maximum(norms - 2 * centres @ cells.T + (centres**2).sum(axis=1)[:, None], 0)
-
-    def one_run() -> np.ndarray:
-        chosen, chance = [], weights
-        while len(chosen) < min(k, len(cells)) and chance.any():
-            chosen.append(random.choice(len(cells), p=chance / chance.sum()))
-            chance = weights * distances(cells[chosen]).min(axis=0)
-        centres = cells[chosen]
-        for _ in range(GRID_ITERATIONS):
-            members = weights * (distances(centres).argmin(axis=0) == np.c_[: len(centres)])
-            members = members[members.any(axis=1)]
-            centres, before = members @ cells / members.sum(axis=1, keepdims=True), centres
-            if np.array_equal(centres, before):
-                break
-        return centres
-
-    runs = (one_run() for _ in range(RESTARTS))
-    return min(runs, key=lambda centres: weights @ distances(centres).min(axis=0))
 
 
 def _refine(

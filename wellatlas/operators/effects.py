@@ -1,111 +1,84 @@
 """Separating unit effects from period effects in an incomplete panel."""
 
-from itertools import groupby
-
-import numpy as np
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from wellatlas.frames import constant_frame, materialize
+from wellatlas.frames import materialize, measure
 from wellatlas.operators.cleaning import rename_columns
 from wellatlas.operators.joins import lookup_join
+from wellatlas.session import broadcast_limit
 
-MAX_MATRIX_ROWS = 200
+SWEEPS_PER_CHECKPOINT = 7
 
 
 def adjusted_period_means(
-    df: DataFrame,
-    group: str,
-    unit: str,
-    period: str,
-    value: str,
-    sweeps: int = 20,
-    max_matrix_rows: int = MAX_MATRIX_ROWS,
+    df: DataFrame, group: str, unit: str, period: str, value: str, sweeps: int = 20
 ) -> DataFrame:
     """Per group and period: its ``units``, their ``raw_mean``, and an ``adjusted_mean``.
 
-    ``df`` has one complete row per group, unit and whole-numbered period. Period effects start at
-    0. A sweep sets each unit's effect to its mean of value minus period effect, and then each
-    period's effect to its mean of value minus unit effect. The adjusted mean is the period's effect
-    plus the mean of all unit effects: what the period would average if every unit had reported.
+    ``df`` has one complete row per group, unit and period. Period effects start at 0. A sweep sets
+    each unit's effect to its mean of value minus period effect, and then each period's effect to
+    its mean of value minus unit effect. The adjusted mean is the period's effect plus the mean of
+    all unit effects: what the period would average if every unit had reported.
 
-    Up to ``max_matrix_rows`` (group, period) pairs, one pass over the panel serves all sweeps.
-    Beyond that, each sweep is a distributed join.
+    A sweep is linear in the period effects. So the panel is reduced once to that sparse system,
+    whose size does not depend on the number of units, and each sweep is a join with it.
     """
     if sweeps < 1:
         raise ValueError("At least one sweep is needed.")
     panel = df.select(group, unit, period, value).toDF("grp", "unit", "period", "value")
-    cells = materialize(panel)
-    pairs = cells.select("grp", "period").distinct().take(max_matrix_rows + 1)
-    if 0 < len(pairs) <= max_matrix_rows:
-        fitted = _sweep_by_matrix(cells, sorted({pair.period for pair in pairs}), sweeps)
-    else:
-        fitted = _sweep_by_joins(cells, sweeps if pairs else 1)
-    return rename_columns(fitted, {"grp": group, "period": period})
-
-
-def _sweep_by_joins(cells: DataFrame, sweeps: int) -> DataFrame:
-    unit_effect = F.avg(F.expr("value - effect")).over(Window.partitionBy("grp", "unit"))
-    fitted = cells.withColumn("effect", F.lit(0.0)).withColumn("unit_effect", unit_effect)
-    period_effect = F.expr("avg(value - unit_effect) AS effect")
-    for _ in range(sweeps - 1):
-        effects = fitted.groupBy("grp", "period").agg(period_effect)
-        with_effects = lookup_join(cells, effects, ["grp", "period"])
-        fitted = with_effects.withColumn("unit_effect", unit_effect)
-
-    units = fitted.groupBy("grp", "unit").agg(F.expr("max(unit_effect) AS unit_effect"))
-    levels = units.groupBy("grp").agg(F.expr("avg(unit_effect) AS level"))
-    periods = fitted.groupBy("grp", "period").agg(
-        F.expr("count(*) AS units"), F.expr("avg(value) AS raw_mean"), period_effect
-    )
-    return lookup_join(periods, levels, ["grp"]).selectExpr(
-        "grp", "period", "units", "raw_mean", "effect + level AS adjusted_mean"
+    system, _, size_bytes = measure(_linear_system(panel))
+    periods = system.where("period = other")
+    if size_bytes <= broadcast_limit(df.sparkSession):
+        system = F.broadcast(system)
+
+    def swept(effects: DataFrame) -> DataFrame:
+        terms = effects.toDF("grp", "other", "effect").join(system, ["grp", "other"])
+        effect = F.expr("sum(deviations + overlap * effect) / sum(units) AS effect")
+        return terms.groupBy("grp", "period").agg(effect)
+
+    effects = periods.select("grp", "period", F.lit(0.0).alias("effect"))
+    for left in range(sweeps - 2, -1, -1):
+        effects = swept(effects) if left % SWEEPS_PER_CHECKPOINT else materialize(swept(effects))
+
+    # The last sweep takes its unit effects from the period effects before it.
+    level = F.expr("sum(shared_values - overlap * effect) / sum(overlap) AS level")
+    levels = periods.join(effects, ["grp", "period"]).groupBy("grp").agg(level)
+    fitted = lookup_join(periods.join(swept(effects), ["grp", "period"]), levels, ["grp"])
+    means = fitted.selectExpr(
+        "grp", "period", "units", "total / units AS raw_mean", "effect + level AS adjusted_mean"
     )
+    return rename_columns(means, {"grp": group, "period": period})
 
 
-def _sweep_by_matrix(cells: DataFrame, periods: list[int], sweeps: int) -> DataFrame:
-    """A sweep is linear in the period effects: ``effects = offset + overlap @ effects``.
+def _linear_system(cells: DataFrame) -> DataFrame:
+    """Per ``period`` and ``other``, the ``overlap``: the latter's weight in the former's units.
 
-    ``overlap[t][s]`` is the weight that period ``s`` has in the units that report in period ``t``.
-    Spark aggregates one row of that system per group and period.
+    The rows in which both are the same also hold that period's sums, which are 0 elsewhere.
     """
     own = Window.partitionBy("grp", "unit")
-    overlap = ", ".join(f"avg(if(array_contains(reported, {p}), share, 0))" for p in periods)
-    system = (
+    sums = {
+        "units": "1",
+        "total": "value",
+        "deviations": "value - unit_mean",
+        "shared_values": "value / size(reported)",
+    }
+    # Units that report in the same periods are combined before their periods are paired up.
+    patterns = (
         cells.withColumns(
             {
                 "unit_mean": F.avg("value").over(own),
-                "share": 1 / F.count("*").over(own),
-                "reported": F.collect_list("period").over(own),
+                "reported": F.sort_array(F.collect_list("period").over(own)),
             }
         )
-        .groupBy("grp", "period")
+        .groupBy("grp", "period", "reported")
+        .agg(*(F.expr(f"sum({term}) AS {name}") for name, term in sums.items()))
+    )
+    return (
+        patterns.select("*", F.explode("reported").alias("other"))
+        .groupBy("grp", "period", "other")
         .agg(
-            F.expr("count(*) AS units"),
-            F.expr("avg(value) AS raw_mean"),
-            F.expr("avg(value - unit_mean) AS offset"),
-            F.expr("sum(share) AS shares"),
-            F.expr("sum(share * value) AS shared_values"),
-            F.expr(f"array({overlap}) AS overlap"),
+            F.expr("sum(units / size(reported)) AS overlap"),
+            *(F.expr(f"sum(if(period = other, {name}, 0)) AS {name}") for name in sums),
         )
     )
-    results = []
-    for _, members in groupby(sorted(system.collect()), key=lambda row: row.grp):
-        rows = list(members)
-        means = _iterate(rows, [periods.index(row.period) for row in rows], sweeps)
-        results += [(r.grp, r.period, r.units, r.raw_mean, m) for r, m in zip(rows, means)]
-    schema = StructType(system.schema.fields[:4]).add("adjusted_mean", "double")
-    return constant_frame(cells.sparkSession, results, schema)
-
-
-def _iterate(rows: list[Row], positions: list[int], sweeps: int) -> list[float]:
-    offset = np.array([row.offset for row in rows])
-    overlap = np.array([row.overlap for row in rows])[:, positions]
-    shares = np.array([row.shares for row in rows])
-    effects = previous = np.zeros(len(rows))
-    for _ in range(sweeps):
-        effects, previous = offset + overlap @ effects, effects
-    # The last sweep took its unit effects from the period effects before it.
-    level = (sum(row.shared_values for row in rows) - shares @ previous) / shares.sum()
-    return (effects + level).tolist()

@@ -1,7 +1,11 @@
 """Statistical models of the survey."""
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from math import log
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -121,36 +125,37 @@ def _labelled(survey: DataFrame) -> DataFrame:
     return survey.withColumns({"label": has_condition(), "held_out": held_out})
 
 
-def train_condition_model(survey: DataFrame) -> LogisticRegressionModel:
+def train_condition_model(survey: DataFrame, drop_copies: bool = False) -> PipelineModel:
     """Fit the chance of reporting a condition on all labelled rows that are not held out.
 
-    A respondent's identical rows share the weight of one. They are a single piece of evidence, and
-    a flood of such copies would otherwise bend the whole model around that one answer.
+    The model adds ``probability`` to raw survey rows. It is the fitted formula written out over
+    their columns, so it records its own features and builds no vector per row. Unless both labels
+    occur, it gives everyone the same chance, by Laplace's rule. With ``drop_copies``, a
+    respondent's identical answers count once, so that a flood of them cannot bend the fit.
     """
-    features = array_to_vector(F.expr(f"array({', '.join(_predictors())})")).alias("features")
-    # The learner would otherwise run this shuffle once for each of its several readings.
-    training = materialize(
+    training = (
         _labelled(survey)
         .where("label IS NOT NULL AND NOT held_out")
         .select("respondent_id", "label", *PREDICTOR_RANGES, *PREDICTOR_CATEGORIES)
-        .distinct()
     )
-    # One neutral example of each label acts as a prior, so a fit exists whatever the data holds.
-    neutral = array_to_vector(F.array_repeat(F.lit(0.0), len(_predictors())))
-    prior = survey.sparkSession.range(0, 2, 1, 1).select("id", neutral)
-    learner = LogisticRegression(family="binomial", regParam=1e-3, tol=1e-4)
-    return learner.fit(training.select("label", features).union(prior))
-
-
-def score_condition(survey: DataFrame, model: LogisticRegressionModel) -> DataFrame:
-    """Every submission with its ``label``, whether it is ``held_out``, and its ``probability``.
-
-    The model is applied as plain column arithmetic, which builds no vector per row.
-    """
-    terms = [f"{weight}D * {value}" for weight, value in zip(model.coefficients, _predictors())]
-    log_odds = " + ".join([f"{model.intercept}D", *terms])
-    chance = F.expr(f"1 / (1 + exp(-({log_odds}))) AS probability")
-    return _labelled(survey).select("respondent_id", *RATINGS, "label", "held_out", chance)
+    if drop_copies:
+        training = materialize(training.distinct())
+    positives, negatives = training.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
+    terms = [f"{log((positives + 1) / (negatives + 1))}D"]
+    if positives and negatives:
+        features = array_to_vector(F.expr(f"array({', '.join(_predictors())})")).alias("features")
+        learner = LogisticRegression(family="binomial", regParam=1e-3, tol=1e-4)
+        fit = learner.fit(training.select("label", features))
+        terms = [f"{weight}D * {value}" for weight, value in zip(fit.coefficients, _predictors())]
+        terms.append(f"{fit.intercept}D")
+    formula = f"SELECT *, 1 / (1 + exp(-({' + '.join(terms)}))) AS probability FROM __THIS__"
+    return PipelineModel([SQLTransformer(statement=formula)])
+
+
+def score_condition(survey: DataFrame, model: PipelineModel) -> DataFrame:
+    """Every submission with its ``label``, whether it is ``held_out``, and its ``probability``."""
+    scores = _labelled(model.transform(survey))
+    return scores.select("respondent_id", *RATINGS, "label", "held_out", "probability")
 
 
 def held_out_quality(scores: DataFrame) -> dict[str, float | None]:
