@@ -6,7 +6,10 @@ from pyspark.errors import StreamingQueryException
 from tests import made_up_tables
 from tests.crashes import stop_at_commit
 from tests.support import assert_matches_sql, assert_rows, connect
+from wellatlas.plans.downloads import wanted
 from wellatlas.sinks.parquet_store import ParquetStore
+from wellatlas.sources.envelopes import parse_responses
+from wellatlas.sources.tables import read_responses
 from wellatlas.sql_text import expand, load_sql
 from wellatlas.streaming import jobs
 from wellatlas.streaming.sinks import UpsertSink
@@ -21,6 +24,14 @@ SOURCES = {
 }
 
 
+def stored_table(spark, output_dir, name):
+    """A stream's table as someone finds it who knows only the folder."""
+    if name == "stream_enrich_survey":
+        return spark.read.parquet(f"{output_dir}/streams/enriched_submissions/table")
+    table = name.removeprefix("stream_").replace("extract_indicators", "indicator_records")
+    return ParquetStore(spark, f"{output_dir}/streams/{table}").read(table)
+
+
 @pytest.mark.parametrize(("name", "source"), SOURCES.items())
 def test_a_later_run_takes_in_only_the_new_files(spark, tmp_path, name, source):
     data_dir, output_dir = tmp_path / "in", str(tmp_path / "out")
@@ -33,6 +44,7 @@ def test_a_later_run_takes_in_only_the_new_files(spark, tmp_path, name, source):
         made_up_tables.write_table(path, source, arriving[part::2])
         result = getattr(jobs, name)(spark, str(data_dir), output_dir)
         assert_matches_sql(result, load_sql(name), str(data_dir))
+    assert_matches_sql(stored_table(spark, output_dir, name), load_sql(name), str(data_dir))
 
 
 @pytest.mark.parametrize("name", ["stream_extract_indicators", "stream_latest_answers"])
@@ -43,6 +55,7 @@ def test_stops_on_both_sides_of_a_commit_lose_and_double_nothing(spark, odd_dir,
         with stop, pytest.raises(StreamingQueryException):
             job(spark, odd_dir, str(tmp_path))
     assert_matches_sql(job(spark, odd_dir, str(tmp_path)), load_sql(name), odd_dir)
+    assert_matches_sql(stored_table(spark, tmp_path, name), load_sql(name), odd_dir)
 
 
 def test_every_unusable_response_reaches_the_side_table(spark, odd_dir, tmp_path):
@@ -68,11 +81,42 @@ def test_a_batch_whose_end_was_not_recorded_is_not_appended_twice(spark, odd_dir
     assert_matches_sql(resumed, load_sql(name), odd_dir)
 
 
-def test_folding_keeps_each_keys_newest_row(spark, table, tmp_path):
-    store = ParquetStore(spark, str(tmp_path))
-    sink = UpsertSink(store, "t", table("k int, v int").schema, ["k"], fold_every=3)
-    for batch_id, changes in enumerate([[(1, 9), (2, 9)], [(1, None)], [(3, 1)], [(3, 0)]]):
+def test_any_reader_finds_each_keys_newest_row_after_every_batch(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr("wellatlas.sinks.parquet_store.FOLDERS_PER_MERGE", 2)
+    sink = UpsertSink(ParquetStore(spark, str(tmp_path)), "t", table("k int, v int").schema, ["k"])
+    batches = [[(1, 9), (2, 9)], [(1, None), (None, 4)], [(3, 1)], [(3, 0)], [(None, 2)]]
+    expected = {}
+    for batch_id, changes in enumerate(batches):
         sink(table("k int, v int", *changes), batch_id)
-    sink(table("k int, v int", (1, 5)), 3)
-    assert_rows(sink.read(), [(1, None), (2, 9), (3, 0)])
-    assert len(store.live_folders("t")) == 2
+        sink(table("k int, v int", (1, 5)), batch_id)
+        expected |= dict(changes)
+        reader = ParquetStore(spark, str(tmp_path))
+        assert_rows(reader.read("t"), expected.items())
+        assert reader.count("t") == len(expected)
+        assert len(reader.live_folders("t")) == (batch_id + 1).bit_count()
+
+
+def test_a_changed_single_file_is_refused(spark, tmp_path):
+    rows = made_up_tables.odd_rows(seed=2)["indicator_rows"]
+    data_dir = made_up_tables.write(tmp_path / "in", {"indicator_rows": rows[:2]})
+    jobs.stream_legislation_status(spark, data_dir, str(tmp_path / "out"))
+    made_up_tables.write(tmp_path / "in", {"indicator_rows": rows})
+    with pytest.raises(ValueError, match="has changed"):
+        jobs.stream_legislation_status(spark, data_dir, str(tmp_path / "out"))
+
+
+def test_a_repeated_body_is_parsed_once_and_folders_are_merged(spark, odd_dir, tmp_path, monkeypatch):
+    parsed = []
+
+    def counting_parser(responses):
+        parsed.append(responses.count())
+        return parse_responses(responses)
+
+    monkeypatch.setattr("wellatlas.streaming.plans.parse_responses", counting_parser)
+    monkeypatch.setattr("wellatlas.sinks.parquet_store.FOLDERS_PER_MERGE", 3)
+    records = jobs.stream_extract_indicators(spark, odd_dir, str(tmp_path))
+    assert_matches_sql(records, load_sql("stream_extract_indicators"), odd_dir)
+    answered = wanted(read_responses(spark, odd_dir)).where("status = 200")
+    assert sum(parsed) == answered.select("page_id", "codigo", "body").distinct().count()
+    store = ParquetStore(spark, f"{tmp_path}/streams/indicator_records")
+    assert len(parsed) == 3 and len(store.live_folders("indicator_records")) == 1

@@ -4,6 +4,9 @@ Spark writes every change into a new folder. A numbered manifest, published last
 the folders that make up each table, and readers follow only the newest manifest. So a stopped
 writer leaves nothing visible, and a table can be rewritten from its own content. A store takes one
 writer at a time; one that finds its manifest number taken fails and changes nothing.
+
+A table may have a key, which the manifest records. A later write then replaces the earlier rows of
+its keys for every reader, without rewriting the table.
 """
 
 import json
@@ -12,26 +15,38 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wellatlas import storage
 from wellatlas.frames import constant_frame
+from wellatlas.operators.aggregates import latest_per_key
+from wellatlas.operators.cleaning import union_all
 from wellatlas.operators.validation import Rule
 from wellatlas.sinks.files import write_parquet
 from wellatlas.sinks.loading import by_position
 
+# So many folders of one generation are merged into one of the next.
+FOLDERS_PER_MERGE = 8
+
 
 class ParquetTransaction:
     """The writes of one change. Different tables may be written from different threads."""
 
-    def __init__(self, root: str, tables: dict[str, dict]):
+    def __init__(self, spark: SparkSession, root: str, tables: dict[str, dict]):
+        self._spark = spark
         self._root = root
         self._tables = tables
 
-    def create(self, table: str, schema: StructType, adopted: Sequence[str] = ()) -> None:
-        """Add a table, starting it from the Parquet at ``adopted``, which is never changed."""
+    def create(
+        self, table: str, schema: StructType, adopted: Sequence[str] = (), key: Sequence[str] = ()
+    ) -> None:
+        """Add a table, starting it from the Parquet at ``adopted``, which is never changed.
+
+        If it has a ``key``, each write to it must hold a key only once.
+        """
         layout = schema.toNullable().jsonValue()
-        self._tables[table] = {"schema": layout, "adopted": list(adopted), "folders": []}
+        self._tables[table] = {"schema": layout, "adopted": adopted, "folders": [], "key": key}
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to an existing table, matching columns by position; returns them as written."""
@@ -41,11 +56,40 @@ class ParquetTransaction:
         entry["folders"].append(folder)
         return written
 
+    def refusals(self, table: str) -> list[DataFrame]:
+        """Parquet takes every row."""
+        return []
+
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Like :meth:`append`, but the rows become the table's whole content."""
-        self._tables[table].update(adopted=[], folders=[])
+        self._tables[table].update(adopted=[], folders=[], generations={})
         return self.append(table, rows)
 
+    def compact(self, table: str) -> None:
+        """Merge the newest folders where due, which keeps their number logarithmic in the writes."""
+        entry = self._tables[table]
+        folders, generations = entry["folders"], entry.setdefault("generations", {})
+        while len(due := folders[-FOLDERS_PER_MERGE:]) == FOLDERS_PER_MERGE:
+            if generations.get(due[0]) != generations.get(due[-1]):
+                return
+            del folders[-FOLDERS_PER_MERGE:]
+            self.append(table, _read(self._spark, entry, [f"{self._root}/{f}" for f in due]))
+            generations[folders[-1]] = 1 + max(generations.pop(folder, 0) for folder in due)
+
+
+def _read(spark: SparkSession, entry: dict, paths: Sequence[str]) -> DataFrame:
+    """The rows in some of a table's folders, which are given oldest first."""
+    schema = StructType.fromJson(entry["schema"])
+    if not paths:
+        return constant_frame(spark, [], schema)
+    if len(paths) == 1 or not entry.get("key"):
+        return spark.read.schema(schema).parquet(*paths)
+    writes = (
+        spark.read.schema(schema).parquet(path).withColumn("_write_no", F.lit(number))
+        for number, path in enumerate(paths)
+    )
+    return latest_per_key(union_all(writes), entry["key"], ["_write_no"]).drop("_write_no")
+
 
 class ParquetStore:
     """A set of named tables under ``root``."""
@@ -54,13 +98,13 @@ class ParquetStore:
         self.spark = spark
         self.root = root
 
-    def create_tables(self, schemas: dict[str, StructType]) -> None:
-        """Create, empty, those of the tables that do not exist yet."""
+    def create_tables(self, schemas: dict[str, StructType], key: Sequence[str] = ()) -> None:
+        """Create, empty and with this ``key``, those of the tables that do not exist yet."""
         missing = schemas.keys() - self._manifest()["tables"].keys()
         if missing:
             with self.transaction() as change:
                 for table in sorted(missing):
-                    change.create(table, schemas[table])
+                    change.create(table, schemas[table], key=key)
 
     def adopt(self, table: str, schema: StructType, path: str) -> None:
         """Unless it exists, start a table as a copy of the Parquet at ``path``, moving no data.
@@ -74,10 +118,7 @@ class ParquetStore:
     def read(self, table: str) -> DataFrame:
         """The table as last committed. Later commits do not change the returned frame."""
         entry = self._manifest()["tables"][table]
-        schema, paths = StructType.fromJson(entry["schema"]), self._paths(entry)
-        if not paths:
-            return constant_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return _read(self.spark, entry, self._paths(entry))
 
     def count(self, table: str) -> int:
         """The number of rows that a reader finds in the table."""
@@ -92,7 +133,7 @@ class ParquetStore:
         return []
 
     def primary_key(self, table: str, columns: Sequence[str]) -> list[str]:
-        """Parquet tables have no key."""
+        """No Parquet table refuses a key that it already holds."""
         return []
 
     def is_committed(self, writer: str, step: int = 0) -> bool:
@@ -105,7 +146,7 @@ class ParquetStore:
         manifest = self._manifest()
         if manifest["writers"].get(writer, -1) >= step:
             raise ValueError(f"{writer} has committed step {step} already.")
-        yield ParquetTransaction(self.root, manifest["tables"])
+        yield ParquetTransaction(self.spark, self.root, manifest["tables"])
         if writer is not None:
             manifest["writers"][writer] = step
         manifest["version"] += 1

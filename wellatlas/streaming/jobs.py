@@ -47,9 +47,9 @@ def stream_extract_indicators(
     and unreadable responses are kept in the table ``unusable_responses``.
     """
     folder = f"{output_folder(spark, output_dir)}/streams/indicator_records"
-    parsed = plans.new_responses(stream_table(spark, data_dir, "api_responses", ["*"], folder))
-    sink = RecordSink(ParquetStore(spark, folder), parsed)
-    catch_up(spark, parsed.writeStream.foreachBatch(sink), folder)
+    responses = stream_table(spark, data_dir, "api_responses", ["*"], folder)
+    sink = RecordSink(ParquetStore(spark, folder))
+    catch_up(spark, responses.writeStream.foreachBatch(sink), folder)
     return sink.read()
 
 

@@ -3,40 +3,43 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wellatlas.frames import materialize
 from wellatlas.functions.dates import SECONDS_PER_DAY, utc_week_start
 from wellatlas.functions.text import fill_missing
 from wellatlas.operators.aggregates import mean
 from wellatlas.operators.cleaning import drop_missing
-from wellatlas.operators.joins import enrich_left
+from wellatlas.operators.joins import enrich_left, lookup_join
 from wellatlas.plans.downloads import wanted
 from wellatlas.plans.indicators import legislation_answers, workforce_by_region
 from wellatlas.plans.survey import ANSWER_COLUMNS, INDEX, recoded_answer, wellness_index
 from wellatlas.plans.wellbeing import CONDITION, SEGMENT, SEGMENT_MEANS
-from wellatlas.sources.envelopes import USABLE, parse_responses
+from wellatlas.sources.envelopes import FAILED, HTTP_OK, USABLE, flatten_envelope, parse_responses
 from wellatlas.vocabulary import UNKNOWN_REGION
 
-DELIVERY_SALTS = 64
 LATE_AFTER_MICROS = SECONDS_PER_DAY * 1_000_000
 
 
-def new_responses(responses: DataFrame) -> DataFrame:
-    """Parsed responses, without the usable ones whose page, code and body were seen before.
+def take_in_responses(batch: DataFrame, seen: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """A micro-batch's new records, its unusable responses, and its additions to ``seen``.
 
-    State holds a digest of each body, not the body. Copies are first thinned out under a salt, so
-    that a page which is delivered endlessly does not pile up in one task.
+    ``seen`` has the ``digest`` and ``outcome`` of each page, code and body parsed so far. Repeats
+    are told by digest alone, so a body is parsed once however often it is delivered, and every
+    delivery of an unreadable one is still reported.
     """
-    parsed = parse_responses(wanted(responses).withColumn("digest", F.sha2("body", 256)))
-    identity = F.when(F.col("outcome") == USABLE, F.col("digest")).otherwise(
-        F.col("response_id").cast("string")
-    )
-    content = ["page_id", "codigo", "digest"]
-    salt = F.pmod(F.xxhash64("response_id"), F.lit(DELIVERY_SALTS))
-    return (
-        parsed.withColumns({"digest": identity, "salt": salt})
-        .dropDuplicates([*content, "salt"])
-        .dropDuplicates(content)
-        .drop("digest", "salt")
-    )
+    content = F.to_json(F.struct("page_id", "codigo", F.sha2("body", 256)))
+    digest = F.when(F.col("status") == HTTP_OK, F.unhex(F.sha2(content, 256)))
+    deliveries = materialize(wanted(batch).withColumn("digest", digest).drop("body"))
+    answered = drop_missing(deliveries, ["digest"])
+    firsts = answered.groupBy("digest").agg(F.min("response_id").alias("response_id"))
+    known = materialize(lookup_join(seen, firsts.select("digest"), ["digest"], "left_semi"))
+    fresh = lookup_join(batch, firsts.join(known, "digest", "left_anti"), ["response_id"])
+    parsed = materialize(parse_responses(fresh))
+
+    learned = parsed.select(seen.columns)
+    unreadable = known.union(learned).where(F.col("outcome") != USABLE)
+    failed = deliveries.where(F.isnull("digest")).withColumn("outcome", F.lit(FAILED))
+    unusable = failed.unionByName(lookup_join(answered, unreadable, ["digest"]))
+    return flatten_envelope(parsed), unusable, learned
 
 
 def enrich_submissions(survey: DataFrame, indicators: DataFrame, lookup: DataFrame) -> DataFrame:

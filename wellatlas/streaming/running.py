@@ -6,9 +6,9 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from wellatlas import storage
 from wellatlas.sinks.files import write_parquet
 from wellatlas.sources.tables import read_table, table_path
-from wellatlas.storage import file_count, is_complete, is_folder
 
 MIN_BATCHES = 3
 MAX_FILES_PER_CORE = 4
@@ -27,20 +27,34 @@ def stream_table(
 ) -> DataFrame:
     """Some columns of an input table, as a stream that takes its files a few at a time.
 
-    A folder is followed in place, so the next run picks up the files added since. A single file can
-    neither grow nor be taken in parts, so it is first cut into files under ``folder``.
+    A folder is followed in place, so the next run picks up the files added since. A single file
+    cannot be taken in parts, so it is first cut into files under ``folder``. If it changes later,
+    its new rows cannot be told from the old ones, and resuming raises ``ValueError``.
     """
     table, path = read_table(spark, data_dir, name).select(*columns), table_path(data_dir, name)
-    if not is_folder(spark, path):
-        path = f"{folder}/input"
-        if not is_complete(spark, path):
-            write_parquet(table, path, maxRecordsPerFile=ceil(table.count() / MIN_BATCHES))
+    if not storage.is_folder(spark, path) or storage.exists(spark, f"{folder}/input"):
+        path = _cut_into_files(table, path, f"{folder}/input")
     most = MAX_FILES_PER_CORE * spark.sparkContext.defaultParallelism
-    per_batch = max(min(file_count(spark, path) // MIN_BATCHES, most), 1)
+    per_batch = max(min(storage.file_count(spark, path) // MIN_BATCHES, most), 1)
     reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch)
     return reader.parquet(path)
 
 
+def _cut_into_files(table: DataFrame, source: str, parts: str) -> str:
+    spark = table.sparkSession
+    size, modified = storage.stored_bytes(spark, source), storage.modified_at(spark, source)
+    version = f"{size} bytes, modified at {modified}"
+    if not storage.is_complete(spark, parts):
+        storage.write_text(spark, f"{parts}.version", version)
+        write_parquet(table, parts, maxRecordsPerFile=ceil(table.count() / MIN_BATCHES))
+    elif storage.read_text(spark, f"{parts}.version") != version:
+        raise ValueError(
+            f"{source} has changed since this stream began. Start in a new output folder, and"
+            " keep a table that grows as a folder of files."
+        )
+    return parts
+
+
 def catch_up(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
     """Process all input that is there, resuming from the checkpoint in ``folder``, and stop.
 

@@ -6,16 +6,15 @@ together, so a repeat is recognised and skipped.
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wellatlas import schemas
-from wellatlas.operators.aggregates import latest_per_key
-from wellatlas.plans.downloads import unusable_responses
+from wellatlas.session import run_together
 from wellatlas.sinks.parquet_store import ParquetStore, ParquetTransaction
-from wellatlas.sources.envelopes import flatten_envelope
+from wellatlas.streaming.plans import take_in_responses
 
 
 class ExactlyOnceSink(ABC):
@@ -31,10 +30,10 @@ class ExactlyOnceSink(ABC):
             batch.write.format("noop").mode("append").save()
             return
         with self.store.transaction(self.table, batch_id) as change:
-            self.write(change, batch, batch_id)
+            self.write(change, batch)
 
     @abstractmethod
-    def write(self, change: ParquetTransaction, batch: DataFrame, batch_id: int) -> None:
+    def write(self, change: ParquetTransaction, batch: DataFrame) -> None:
         """Stage one batch."""
 
     def read(self) -> DataFrame:
@@ -43,59 +42,41 @@ class ExactlyOnceSink(ABC):
 
 
 class UpsertSink(ExactlyOnceSink):
-    """Keeps one row per key, from a stream of changed rows.
-
-    A batch writes only its changes, and readers take each key's newest. Every ``fold_every``
-    batches the changes are folded into a fresh copy, which bounds the work of a read.
-    """
-
-    def __init__(
-        self,
-        store: ParquetStore,
-        table: str,
-        schema: StructType,
-        key: Sequence[str],
-        fold_every: int = 20,
-    ):
-        super().__init__(store, table)
-        self.key = key
-        self.fold_every = fold_every
-        store.create_tables({table: StructType(list(schema)).add("batch_id", "long")})
-
-    def write(self, change: ParquetTransaction, batch: DataFrame, batch_id: int) -> None:
-        changed = batch.withColumn("batch_id", F.lit(batch_id))
-        if (batch_id + 1) % self.fold_every:
-            change.append(self.table, changed)
-        else:
-            change.replace(self.table, self._newest(changed.union(super().read())))
+    """Keeps a keyed table up to date from a stream of changed rows, writing only the changes."""
 
-    def read(self) -> DataFrame:
-        return self._newest(super().read()).drop("batch_id")
+    def __init__(self, store: ParquetStore, table: str, schema: StructType, key: Sequence[str]):
+        super().__init__(store, table)
+        store.create_tables({table: schema}, key)
 
-    def _newest(self, changes: DataFrame) -> DataFrame:
-        return latest_per_key(changes, self.key, ["batch_id"])
+    def write(self, change: ParquetTransaction, batch: DataFrame) -> None:
+        _add(change, self.table, batch)
 
 
 class RecordSink(ExactlyOnceSink):
-    """Appends the records of parsed responses, and keeps unusable responses in a second table."""
+    """Appends the records of new responses, the unusable responses, and the contents now seen."""
+
+    TABLES = {
+        "indicator_records": StructType(
+            [*StructType().add("page_id", "long").add("record_position", "integer")]
+            + schemas.INDICATORS.fields
+        ),
+        "unusable_responses": schemas.RESPONSES[:-1].add("outcome", "string"),
+        "seen_contents": StructType().add("digest", "binary").add("outcome", "string"),
+    }
+
+    def __init__(self, store: ParquetStore):
+        super().__init__(store, "indicator_records")
+        store.create_tables(self.TABLES)
 
-    UNUSABLE = "unusable_responses"
+    def write(self, change: ParquetTransaction, batch: DataFrame) -> None:
+        outputs = take_in_responses(batch, self.store.read("seen_contents"))
+        writes = (
+            partial(_add, change, table, rows.select(schema.names))
+            for (table, schema), rows in zip(self.TABLES.items(), outputs)
+        )
+        run_together(batch.sparkSession, writes)
 
-    def __init__(self, store: ParquetStore, parsed: DataFrame):
-        super().__init__(store, "indicator_records")
-        store.create_tables({table: rows.schema for table, rows in self._outputs(parsed).items()})
-
-    def write(self, change: ParquetTransaction, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            for table, rows in self._outputs(batch).items():
-                change.append(table, rows)
-        finally:
-            batch.unpersist()
-
-    def _outputs(self, parsed: DataFrame) -> dict[str, DataFrame]:
-        columns = ["page_id", "record_position", *schemas.INDICATORS.names]
-        return {
-            self.table: flatten_envelope(parsed).select(*columns),
-            self.UNUSABLE: unusable_responses(parsed),
-        }
+
+def _add(change: ParquetTransaction, table: str, rows: DataFrame) -> None:
+    change.append(table, rows)
+    change.compact(table)
