@@ -90,6 +90,17 @@ def test_each_outstanding_page_is_requested_once(spark, odd_dir, tmp_path):
     assert sorted(Path(journal).read_text().split()) == sorted(urls.values())
 
 
+def test_a_later_run_asks_only_for_what_is_missing_and_keeps_what_landed(spark, tmp_path):
+    log = [{"response_id": n, "page_id": n, "codigo": "MH_6", "status": 500} for n in (1, 2)]
+    data_dir, good = made_up_tables.write(tmp_path / "in", {"api_responses": log}), '{"value": []}'
+    services = [lambda url: (200, good if url.endswith("=1") else "<html>"), lambda url: (503, "")]
+    for fetch in services:
+        landed = downloads.fetch_indicators_live(spark, data_dir, BASE_URL, f"{tmp_path}/out", fetch)
+    expected = [(1, 200, good), (2, 200, "<html>"), (2, 503, "")]
+    assert_rows(landed.select("page_id", "status", "body"), expected)
+    assert landed.where("response_id > 2").select("response_id").distinct().count() == 3
+
+
 def test_whole_indicators_arrive_although_one_fails(spark, tmp_path):
     (tmp_path / "MH_6").write_text('{"value": ["é"]}', encoding="utf-8")
     log = service.read_indicator_api(spark, tmp_path.as_uri(), ["MH_6", "MH_7"], f"{tmp_path}/log")

@@ -1,18 +1,19 @@
 """Jobs around downloads from the indicator service."""
 
 import logging
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wellatlas import schemas
-from wellatlas.frames import materialize
+from wellatlas.frames import stage
+from wellatlas.operators.cleaning import union_all
 from wellatlas.plans import downloads
 from wellatlas.plans.indicators import typed_indicators
 from wellatlas.session import run_together
 from wellatlas.sinks.files import write_csv, write_parquet
 from wellatlas.sinks.parquet_store import ParquetStore
-from wellatlas.sources.csv_files import read_csv_output
 from wellatlas.sources.envelopes import parse_responses
 from wellatlas.sources.service import Fetch, fetch_pages, page_url
 from wellatlas.sources.tables import (
@@ -21,7 +22,7 @@ from wellatlas.sources.tables import (
     read_responses,
     table_path,
 )
-from wellatlas.storage import output_folder
+from wellatlas.storage import exists, is_complete, output_folder
 
 logger = logging.getLogger(__name__)
 
@@ -40,7 +41,7 @@ def extract_indicators(
 
 def save_extract(responses: DataFrame, folder: str) -> DataFrame:
     """Parse a response log once, save its records and its failures, and return the records."""
-    parsed = materialize(parse_responses(downloads.wanted(responses)))
+    parsed = stage(parse_responses(downloads.wanted(responses)))
     records = downloads.indicator_records(parsed)
 
     def save_records() -> None:
@@ -53,8 +54,8 @@ def save_extract(responses: DataFrame, folder: str) -> DataFrame:
         failures = downloads.unusable_responses(parsed)
         path = f"{folder}/reports/unusable_responses"
         write_csv(failures, path)
-        if count := read_csv_output(parsed.sparkSession, path, failures.schema).count():
-            logger.warning("%d responses failed or were unreadable; see %s.", count, path)
+        if unusable := failures.count():
+            logger.warning("%d responses failed or were unreadable; see %s.", unusable, path)
 
     run_together(responses.sparkSession, [save_records, save_failures])
     return records
@@ -82,17 +83,24 @@ def fetch_indicators_live(
 ) -> DataFrame:
     """Request every outstanding page once from the service, and land its status and body.
 
-    The new rows have the response log's columns and continue its identifiers, so they can be added
-    to it as they are.
+    Each run lands in a new folder, so an outage never costs an earlier body, and a page that any
+    earlier run settled is not asked for again. The result is all that has landed in ``output_dir``.
+    It has the response log's columns and continues its identifiers.
     """
-    log = read_responses(spark, data_dir)
-    return fetch_pages(
+    folder = f"{output_folder(spark, output_dir)}/fetched_responses"
+    paths = (f"{folder}/run-{number}" for number in count(1))
+    runs = list(takewhile(lambda path: exists(spark, path), paths))
+    finished = [path for path in runs if is_complete(spark, path)]
+    earlier = [spark.read.schema(schemas.RESPONSES).parquet(*finished)] if finished else []
+    log = union_all([read_responses(spark, data_dir), *earlier])
+    landed = fetch_pages(
         downloads.pages_to_refetch(log),
         page_url(service_url),
-        f"{output_folder(spark, output_dir)}/fetched_responses",
+        f"{folder}/run-{len(runs) + 1}",
         fetch,
         first_response_id=log.selectExpr("nvl(max(response_id) + 1, 0)").first()[0],
     )
+    return union_all([*earlier, landed])
 
 
 def stage_typed_indicators(
