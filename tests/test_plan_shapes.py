@@ -9,6 +9,7 @@ from tests.support import assert_rows, plan_of, rows_of
 from wellatlas import storage
 from wellatlas.jobs import audits, downloads, indicators, intake, tables, wellbeing
 from wellatlas.plans.downloads import indicator_records
+from wellatlas.session import BROADCAST_BYTES
 from wellatlas.sources.envelopes import parse_responses
 from wellatlas.sources.tables import read_responses
 
@@ -43,6 +44,17 @@ def test_a_country_list_beyond_the_limit_is_not_broadcast(spark, sample_dir):
     assert "Broadcast" not in plan_of(indicators.workforce_by_region(spark, sample_dir))
 
 
+@pytest.mark.usefixtures("tight_limits")
+@pytest.mark.parametrize("job", [audits.indicator_conflicts, downloads.revision_impact])
+def test_stored_rows_are_scanned_once_and_combined_before_any_shuffle(spark, sample_dir, job):
+    # Only the two country lists, which do not grow, fit this limit.
+    spark.conf.set(BROADCAST_BYTES, "400000")
+    plan = plan_of(job(spark, sample_dir))
+    assert len(re.findall(r"FileScan parquet \[codigo#\d+,country#", plan)) == 1
+    feeding = re.findall(r"Exchange hashpartitioning\((?!alpha2).*\n(.*)", plan)
+    assert feeding and all("partial_" in step for step in feeding) and "ExistingRDD" not in plan
+
+
 def test_top_rows_are_cut_before_the_shuffle(spark, sample_dir):
     plan = plan_of(wellbeing.lowest_wellness_industries(spark, sample_dir))
     assert re.search(r"WindowGroupLimit .* Partial", plan)

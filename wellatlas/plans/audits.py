@@ -15,7 +15,7 @@ from wellatlas.operators.aggregates import top_per_group, value_counts
 from wellatlas.operators.cleaning import drop_missing, filter_codes
 from wellatlas.operators.joins import attach_region, enrich_left, join_left_chain, lookup_join
 from wellatlas.operators.ranking import exact_quantiles
-from wellatlas.plans.indicators import best_reading
+from wellatlas.plans.indicators import any_reading
 from wellatlas.vocabulary import CAPACITY_CODES, OBSERVATION
 
 # A value must pass a fence by more than this, so that float noise never flags one lying on it.
@@ -50,18 +50,26 @@ def country_code_repairs(indicators: DataFrame, lookup: DataFrame) -> DataFrame:
 
 
 def reporting_coverage(indicators: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Per region, indicator and reported year, the share of countries that gave a usable value."""
+    """Per region, indicator and year, the share of its countries that gave a usable value.
+
+    Each indicator and year that a listed country has a row for appears for every region, so that a
+    region which reported nothing shows up with 0.
+    """
     keys = ["region", "codigo", "year"]
     reporting = (
         drop_missing(attach_region(indicators, lookup), keys)
         .groupBy(*keys)
-        .agg(F.count_distinct(F.when(best_reading().isNotNull(), F.col("country"))).alias("seen"))
+        .agg(F.count_distinct(F.when(any_reading().isNotNull(), F.col("country"))).alias("seen"))
+        .groupBy("codigo", "year")
+        .agg(F.map_from_entries(F.collect_list(F.struct("region", "seen"))).alias("seen"))
     )
-    return reporting.join(value_counts(lookup, ["region"]), "region").selectExpr(
+    sizes = value_counts(drop_missing(lookup, ["region"]), ["region"])
+    regions = sizes.agg(F.collect_list(F.struct("region", "row_count"))).scalar()
+    return reporting.withColumn("regions", regions).select("*", F.inline("regions")).selectExpr(
         *keys,
-        "seen AS reporting_countries",
+        "nvl(seen[region], 0) AS reporting_countries",
         "row_count AS listed_countries",
-        "seen / row_count AS coverage",
+        "reporting_countries / row_count AS coverage",
     )
 
 
@@ -123,14 +131,9 @@ def indicator_value_audit(indicators: DataFrame) -> DataFrame:
 
 
 def indicator_conflicts(indicators: DataFrame) -> DataFrame:
-    """The observations that were reported with at least two different value texts.
-
-    Most are reported only once. A count by hash rules those out before any text is compared.
-    """
-    hashed = indicators.withColumn("hash", F.xxhash64(*OBSERVATION))
-    repeated = hashed.groupBy("hash").agg(F.count("value").alias("n")).where("n > 1").drop("n")
+    """The observations that were reported with at least two different value texts."""
     return (
-        value_counts(lookup_join(hashed, repeated, ["hash"], "left_semi"), [*OBSERVATION, "value"])
+        value_counts(indicators, [*OBSERVATION, "value"])
         .groupBy(*OBSERVATION)
         .agg(
             F.sum("row_count").alias("row_count"),

@@ -9,7 +9,7 @@ from wellatlas.operators.aggregates import latest_per_key
 from wellatlas.operators.cleaning import drop_missing, filter_codes, union_all
 from wellatlas.operators.history import upsert, value_versions
 from wellatlas.operators.joins import attach_region
-from wellatlas.plans.indicators import best_reading
+from wellatlas.plans.indicators import any_reading
 from wellatlas.sources.envelopes import (
     FAILED,
     UNREADABLE,
@@ -79,30 +79,45 @@ def pages_to_refetch(responses: DataFrame) -> DataFrame:
     )
 
 
-def upsert_indicators(stored: DataFrame, responses: DataFrame) -> DataFrame:
-    """The stored indicators after taking each observation's newest record from a download."""
+def newest_records(responses: DataFrame) -> DataFrame:
+    """Each observation's newest record in a download, as a row of the indicator table."""
     order = ["fetched_at", *LANDING_ORDER]
     names = schemas.INDICATORS.names
     records = flatten_envelope(parse_responses(wanted(responses))).select(*names, *order)
-    newest = latest_per_key(records, OBSERVATION, order)
-    return upsert(stored.select(*names), newest.select(*names), OBSERVATION)
+    return latest_per_key(records, OBSERVATION, order).select(*names)
+
+
+def upsert_indicators(stored: DataFrame, responses: DataFrame) -> DataFrame:
+    """The stored indicators after taking each observation's newest record from a download."""
+    return upsert(stored.select(schemas.INDICATORS.names), newest_records(responses), OBSERVATION)
 
 
 def revision_impact(stored: DataFrame, responses: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Per region and indicator, the mean reading before and after a download would be merged."""
-    before = stored.withColumn("outcome", F.lit("before"))
-    both = attach_region(union_all([before, upsert_indicators(stored, responses)]), lookup)
-    return (
-        drop_missing(both, ["region"])
-        .withColumn("reading", best_reading())
-        .groupBy("region", "codigo")
+    """Per region and indicator, the mean reading before and after a download would be merged.
+
+    Nothing is merged: both sides are reduced to sums per observation in one combined shuffle.
+    """
+    old = stored.withColumn("is_new", F.lit(False))
+    both = union_all([old, newest_records(responses).withColumn("is_new", F.lit(True))])
+    observations = (
+        drop_missing(attach_region(both, lookup), ["region"])
+        .withColumn("reading", any_reading())
+        .groupBy("region", *OBSERVATION)
         .agg(
-            F.expr("count_if(outcome = 'updated') AS updated"),
-            F.expr("count_if(outcome = 'inserted') AS inserted"),
-            F.expr("avg(if(outcome = 'before', reading, NULL)) AS mean_before"),
-            F.expr("avg(if(outcome != 'before', reading, NULL)) AS mean_after"),
+            F.expr("bool_or(is_new) AS revised"),
+            F.expr("bool_or(NOT is_new) AS known"),
+            F.expr("sum(if(is_new, NULL, reading)) AS total"),
+            F.expr("count(if(is_new, NULL, reading)) AS n"),
+            F.expr("max(if(is_new, reading, NULL)) AS revision"),
         )
     )
+    after = "try_divide(sum(if(revised, revision, total)), sum(if(revised, nvl2(revision, 1, 0), n)))"
+    return observations.groupBy("region", "codigo").agg(
+        F.expr("count_if(revised AND known) AS updated"),
+        F.expr("count_if(NOT known) AS inserted"),
+        F.expr("try_divide(sum(total), sum(n)) AS mean_before"),
+        F.expr(f"{after} AS mean_after"),
+    )
 
 
 def indicator_revision_history(responses: DataFrame) -> DataFrame:

@@ -38,6 +38,7 @@ from wellatlas.vocabulary import (
 )
 
 COUNTRY_YEAR = ("country", "year")
+LEGISLATION_STATUS = "mh_3_legislation_status"
 
 # Output columns by indicator code, in the order in which the target tables hold them.
 REGIONAL_MEAN_COLUMNS = {
@@ -82,6 +83,12 @@ def best_reading() -> Column:
     )
 
 
+def any_reading() -> Column:
+    """Like :func:`best_reading`, but a yes/no indicator may also be sent as a number such as 1."""
+    is_yes_no = F.col("codigo").isin(POLICY, LEGISLATION)
+    return F.coalesce(best_reading(), F.when(is_yes_no, finite_number(F.col("value"))))
+
+
 def typed_indicators(indicators: DataFrame) -> DataFrame:
     """Every row with each reading of its value beside the raw text."""
     value = F.col("value")
@@ -107,11 +114,11 @@ def regional_indicator_means(indicators: DataFrame, lookup: DataFrame) -> DataFr
 def country_balanced_means(indicators: DataFrame, lookup: DataFrame) -> DataFrame:
     """Each indicator's regional mean with rows pooled, and with every country weighing the same.
 
-    Values are taken by :func:`best_reading`, so yes/no indicators give the share of yes.
+    Values are taken by :func:`any_reading`, so yes/no indicators give the share of yes.
     """
     countries = (
         drop_missing(attach_region(indicators, lookup), ["region"])
-        .withColumn("reading", best_reading())
+        .withColumn("reading", any_reading())
         .groupBy("region", "codigo", "country")
         .agg(F.sum("reading").alias("total"), F.count("reading").alias("n"))
         .where("n > 0")
@@ -172,8 +179,8 @@ def legislation_answers(indicators: DataFrame, name: str) -> DataFrame:
 
 def legislation_by_country_year(indicators: DataFrame) -> DataFrame:
     """Per country and year, 1 if legislation was ever affirmed and 0 if it was only denied."""
-    status = "mh_3_legislation_status"
-    return grouped_any(legislation_answers(indicators, status), COUNTRY_YEAR, status)
+    answers = legislation_answers(indicators, LEGISLATION_STATUS)
+    return grouped_any(answers, COUNTRY_YEAR, LEGISLATION_STATUS)
 
 
 def life_expectancy_steps() -> dict[str, Column]:
