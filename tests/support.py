@@ -3,7 +3,7 @@
 import csv
 import io
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import redirect_stdout
 from pathlib import Path
 
@@ -30,6 +30,30 @@ def csv_lines(folder: Path) -> list[list[str]]:
     return lines
 
 
+def plain_records(text: str) -> Iterator[tuple[str, list[str] | None]]:
+    """Each CSV record and its fields, character by character. A broken one gives its first line."""
+    text, start = text if text.endswith("\n") else text + "\n", 0
+    while start < len(text):
+        fields, state, at = [""], "start", start
+        while at < len(text) and state != "broken":
+            character = text[at]
+            if state != "quoted" and text.startswith(("\n", "\r\n"), at):
+                break
+            if character == '"':
+                fields[-1] += '"' * (state == "closed")
+                state = {"quoted": "closed", "plain": "broken"}.get(state, "quoted")
+            elif character == "," and state != "quoted":
+                fields, state = [*fields, ""], "start"
+            else:
+                fields[-1] += character
+                state = {"start": "plain", "closed": "broken"}.get(state, state)
+            at += 1
+        is_sound = state not in ("broken", "quoted")
+        end = text.index("\n", at if is_sound else start)
+        yield text[start:end].removesuffix("\r"), fields if is_sound else None
+        start = end + 1
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB session with the input tables as views."""
     connection = duckdb.connect()

@@ -7,9 +7,11 @@ from random import Random
 import pytest
 from pyspark.sql.types import StructType
 
-from tests.support import assert_rows, csv_lines
+from tests.support import assert_rows, csv_lines, plain_records, rows_of
+from wellatlas.cli import main
 from wellatlas.sinks.files import write_csv, write_sorted_csv
 from wellatlas.sources import csv_files, csv_records
+from wellatlas.sources.csv_lines import read_records
 
 AWKWARD = [*'a,"\\\n\r \t#\0\x1a\'é🙂\ufeff\uffff\u2028', "\r\n", "None", "NaN"]
 
@@ -34,20 +36,66 @@ def foreign_csv(tmp_path):
 
 @pytest.mark.parametrize("multi_line", [True, False])
 def test_markers_become_null_and_types_are_inferred(spark, foreign_csv, multi_line):
-    df = csv_files.read_csv_na(spark, foreign_csv, multi_line=multi_line)
+    df = csv_files.read_csv_na(spark, foreign_csv, multi_line=multi_line).rows
     assert df.dtypes == [("id", "bigint"), ("answer", "string"), ("hours", "double")]
     assert_rows(df, [(1, None, None), (2, 'x "q", y', 4.5), (3, None, None)])
 
 
 def test_markers_and_types_can_be_given(spark, foreign_csv):
-    df = csv_files.read_csv_na(spark, foreign_csv, StructType.fromDDL("hours int"), markers=["3"])
+    df, _, _ = csv_files.read_csv_na(spark, foreign_csv, StructType.fromDDL("HOURS int"), ["3"])
     assert_rows(df, [(1, "None", None), (2, 'x "q", y', None), (None, None, None)])
 
 
 def test_verbatim_reading_keeps_none_and_empty_text(spark, foreign_csv):
-    df = csv_files.read_csv_verbatim(spark, foreign_csv)
+    df, rejects, counts = csv_files.read_csv_verbatim(spark, foreign_csv)
     assert_rows(df, [(1, "None", None), (2, 'x "q", y', 4.5), (3, "", None)])
-    assert_rows(csv_files.read_csv_fields(spark, foreign_csv).overlong, [("4", "a", "1", "b")])
+    assert_rows(rejects.drop("file"), [("4,a,1,b", "too_many_fields")])
+    assert counts == {"accepted": 3, "skipped": 1, "rejected": 1}
+
+
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_no_record_vanishes(spark, tmp_path, caplog, multi_line):
+    lines = ["id,a,b", '1,"cut off', "2,x,y", "", '3,"whole",y', "4,a,1,,lost", "id,is,data", "ID,A,B"]
+    (tmp_path / "in.csv").write_text("\n".join(lines))
+    rows, rejects, counts = csv_files.read_csv_na(spark, str(tmp_path), multi_line=multi_line)
+    assert_rows(rows, [("2", "x", "y"), ("3", "whole", "y"), ("id", "is", "data")])
+    assert_rows(rejects.drop("file"), [(lines[1], "broken_quoting"), (lines[5], "too_many_fields")])
+    assert counts == {"accepted": 3, "skipped": 2, "rejected": 2} and "2 records" in caplog.text
+
+
+def test_records_are_found_across_splits_as_by_reading_from_the_start(spark, tmp_path):
+    random = Random(1)
+    pieces = ["a", "b", ",", ",", '"', ',"', '",', '""', "\n", "\n", '"\n', "\r\n", "\r", "é"]
+    texts = ["".join(random.choices(pieces, k=6000)) for _ in range(2)]
+    texts.append('"' + "long field\n" * 500 + '",x\n"never closed\n' + "plain\n" * 500)
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1500")
+    try:
+        records = read_records(spark, str(tmp_path)).orderBy("file", "place")
+        found = rows_of(records.select("raw_text", "fields"))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert found == [record for text in texts for record in plain_records(text)]
+
+
+def test_files_are_ingested_by_their_own_headers(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text('AGE,Team.Name\n4.0,"two\nlines"\n1,2,3\n')
+    (tmp_path / "in" / "b.csv").write_text("team.name,Region,age\nNone,Asia,x\n")
+    main(["ingest", str(tmp_path / "in"), "--output-dir", str(tmp_path / "out")])
+    header, *rows = csv_lines(tmp_path / "out" / "ingested_survey")
+    assert header == ["AGE", "Team.Name", "Region"]
+    assert sorted(rows) == [["", "None", "Asia"], ["4", "two\nlines", ""]]
+    (reject,) = spark.read.parquet(f"{tmp_path}/out/quarantine/survey_files").collect()
+    assert reject.file.endswith("a.csv") and reject[1:] == ("1,2,3", "too_many_fields")
+
+
+@pytest.mark.parametrize("header", ['a,"b', "a,A"])
+def test_an_unusable_header_stops_the_read(spark, tmp_path, header):
+    (tmp_path / "in.csv").write_text(f"{header}\n1,2\n")
+    with pytest.raises(ValueError, match="header of"):
+        csv_files.read_csv_fields(spark, str(tmp_path), multi_line=False)
 
 
 def test_any_text_survives_a_round_trip(spark, table, tmp_path):

@@ -10,6 +10,7 @@ from tests.support import assert_rows, csv_lines, rows_of
 from wellatlas.jobs.etl import LiveInputs, run_etl
 from wellatlas.sinks.parquet_store import ParquetStore
 from wellatlas.sources.countries import iso_country_regions
+from wellatlas.sources.csv_files import read_csv_output
 
 SURVEY_CSV = """\
 Employee_ID,Years,Industry,Region,Mental_Health_Condition,Physical_Activity,\
@@ -90,11 +91,11 @@ def test_loaded_tables(spark, output):
 def test_files_and_reports(output):
     header, first, *_ = csv_lines(output / "enriched_survey")
     respondent = dict(zip(header, first))
-    assert (respondent["employee_id"], respondent["years"]) == ("E1", "3")
+    assert (respondent["Employee_ID"], respondent["Years"]) == ("E1", "3")
     assert float(respondent["mental_wellness_index"]) == 14 / 15
     assert (respondent["mh_3_avg"], respondent["life_expectancy_at_age_60_years"]) == ("", "8.75")
     sampled = [line[0] for line in csv_lines(output / "survey_sample")]
-    assert sampled == ["employee_id", "E1", "E2", "E3", "E4", "E5", "E6"]
+    assert sampled == ["Employee_ID", "E1", "E2", "E3", "E4", "E5", "E6"]
 
     reports = {path.stem: json.loads(path.read_text()) for path in output.glob("reports/*.json")}
     assert reports["unmapped_countries"] == {"unmapped_codes": 2, "examples": ["EUR", "GLOBAL"]}
@@ -103,7 +104,9 @@ def test_files_and_reports(output):
     assert reports["survey_profile"]["columns"][1]["null_count"] == 1
 
 
-def test_metrics(output):
+def test_metrics(spark, output):
+    cells = spark.read.parquet(str(output / "etl_run_metrics"))
+    assert_rows(cells.where("key_1 = '2016' AND key_2 = 'MH_6'").select("number_value"), [(43.0,)])
     metrics = {folder.name: sorted(csv_lines(folder)[1:]) for folder in output.glob("metrics/*")}
     assert len(metrics) == 11 and all(metrics.values())
     assert [line[2] for line in metrics["condition_prevalence"]] == ["33.3"] * 3
@@ -122,6 +125,24 @@ def test_a_later_stage_starts_from_the_earlier_files(spark, output, tmp_path, st
     assert_rows(counts, [*COUNTS[:2], ("enriched_survey", 6, 3, 0), *COUNTS[3:]])
 
 
+def test_the_load_stage_parses_each_file_once(spark, output, tmp_path, monkeypatch):
+    lines = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            lines.add(len(batch))
+            yield batch
+
+    def counting_reader(*arguments, **options):
+        rows = read_csv_output(*arguments, **options)
+        return rows.mapInArrow(counted, rows.schema)
+
+    monkeypatch.setattr("wellatlas.jobs.etl.read_csv_output", counting_reader)
+    copy = shutil.copytree(output, tmp_path / "again")
+    assert_rows(run_etl(spark, UNAVAILABLE, str(copy), start_at="load"), COUNTS)
+    assert lines.value == sum(rows for name, rows, *_ in COUNTS if name != "extract_indicators")
+
+
 def test_files_of_a_stopped_stage_are_refused(spark, output, tmp_path, monkeypatch):
     def stop(*arguments):
         raise Stop

@@ -1,15 +1,18 @@
 """Loads into Parquet tables, and into Derby running inside Spark's own JVM, with no server."""
 
+import json
 import uuid
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql.types import StructType
 
+from tests import made_up_tables
 from tests.crashes import Stop
 from tests.made_up_tables import INF, NAN
 from tests.support import assert_rows, connect
 from wellatlas.jobs import loads
+from wellatlas.jobs.refresh import refresh_published_tables
 from wellatlas.operators.validation import Rule
 from wellatlas.plans import targets
 from wellatlas.sinks import jdbc_store
@@ -125,7 +128,38 @@ def test_repeated_keys_and_overflowing_numbers_are_set_aside(spark, database, ta
     assert_rows(refused.drop("target_table"), [*repeats, (10**6, "BIG", "x_out_of_range")])
 
 
+def test_an_unforeseen_refusal_sets_aside_only_its_row(spark, database, table, tmp_path):
+    database.execute("CREATE TABLE countries (iso VARCHAR(3) PRIMARY KEY)")
+    database.execute("INSERT INTO countries VALUES ('AAA')")
+    database.execute("CREATE TABLE laws (iso VARCHAR(3) REFERENCES countries, n INT CHECK (n >= 0))")
+    sound = [("AAA", n) for n in range(40)]
+    rows = table("c string, x int", *sound[:9], ("AAA", -1), *sound[9:], ("BBB", 1))
+    assert publish([(LAWS, rows)], database, "a", str(tmp_path)) == [("laws", 42, 0, 2, 40)]
+    assert_rows(database.read("laws"), sound)
+    refused = spark.read.parquet(quarantine_path(str(tmp_path), "laws", "a"))
+    assert_rows(refused, [("AAA", -1, "check", "laws"), ("BBB", 1, "foreign_key", "laws")])
+
+
+def test_a_refresh_builds_on_earlier_ones_and_changes_nothing_when_repeated(spark, tmp_path):
+    def refresh(answers):
+        records = [{"SpatialDim": "AAA", "TimeDim": 2020, "Dim3": s, "Value": v} for s, v in answers]
+        response = {"codigo": "MH_3", "status": 200, "body": json.dumps({"value": records})}
+        tables = {"indicator_rows": stored, "api_responses": [response]}
+        data_dir = made_up_tables.write(tmp_path / uuid.uuid4().hex, tables)
+        changes = refresh_published_tables(spark, data_dir, str(tmp_path / "out"))
+        return changes.select("year", "mh_3_legislation_status", "rows_before", "rows_after")
+
+    report = {"codigo": "MH_3", "country": "AAA", "value": "Yes"}
+    stored = [report | {"year": y, "dim3": site} for y, site in [(2019, "a"), (2020, "a"), (2020, "b")]]
+    assert refresh([("a", "No")]).isEmpty()
+    assert_rows(refresh([("b", "No")]), [(2020, 1, 1, 0), (2020, 0, 0, 1)])
+    assert refresh([("b", "No")]).isEmpty()
+    published = ParquetStore(spark, f"{tmp_path}/out/published/warehouse")
+    assert_rows(published.read(targets.LEGISLATION.table), [("AAA", 2019, 1), ("AAA", 2020, 0)])
+
+
 def test_a_failing_commit_rolls_back_and_leaves_no_staging_table(database, results, tmp_path):
+    database.execute("ALTER TABLE wellatlas_loads ADD CHECK (load_id != 'first')")
     database.execute("CREATE TABLE staff (iso VARCHAR(3), figure DOUBLE CHECK (figure < 2))")
     database.execute("CREATE TABLE laws (iso VARCHAR(3), figure DOUBLE)")
     with pytest.raises(Py4JJavaError):

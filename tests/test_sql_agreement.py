@@ -12,6 +12,7 @@ RESTATED = sorted(JOBS.keys() & statements().keys())
 # The jobs that choose their plan by the size of the data.
 SIZE_DEPENDENT = [
     "condition_associations",
+    "condition_transitions",
     "country_code_repairs",
     "describe_numeric_columns",
     "enriched_survey",

@@ -14,6 +14,7 @@ from wellatlas.jobs import (
     loads,
     models,
     profiles,
+    refresh,
     tables,
     wellbeing,
 )
@@ -30,6 +31,7 @@ JOB_MODULES = (
     indicators,
     models,
     loads,
+    refresh,
     streams,
 )
 

@@ -5,12 +5,14 @@ import inspect
 import json
 import logging
 from collections.abc import Sequence
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wellatlas.catalog import all_jobs
 from wellatlas.jobs.etl import STAGES, LiveInputs, run_etl
+from wellatlas.jobs.intake import ingest_csv_files
 from wellatlas.plans.targets import RESPONDENTS
 from wellatlas.session import build_session
 from wellatlas.sinks.jdbc_store import JdbcStore
@@ -29,14 +31,16 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("wellatlas").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
     if arguments.command == "etl":
-        job, source = run_etl, LiveInputs(arguments.survey_csv, arguments.service)
+        job, source = run_etl, LiveInputs(arguments.csv, arguments.service, None, arguments.multi_line)
+    elif arguments.command == "ingest":
+        job, source = partial(ingest_csv_files, multi_line=arguments.multi_line), arguments.csv
     else:
         job, source = all_jobs()[arguments.job], arguments.data_dir
     options = _job_options(spark, arguments)
     try:
         inspect.signature(job).bind(spark, source, **options)
     except TypeError as mismatch:
-        parser.error(f"{job.__name__}: {mismatch}")
+        parser.error(f"This job does not fit the options: {mismatch}")
     _deliver(job(spark, source, **options), arguments)
 
 
@@ -56,6 +60,16 @@ def _parser() -> argparse.ArgumentParser:
         metavar="COLUMN",
         help="load respondents even if these columns are missing",
     )
+    shared.add_argument("--with-metrics", action="store_true", help="save descriptive reports too")
+
+    files = argparse.ArgumentParser(add_help=False, parents=[shared])
+    files.add_argument("csv", metavar="SURVEY_CSV")
+    files.add_argument(
+        "--single-line",
+        dest="multi_line",
+        action="store_false",
+        help="no field holds a line break, so the files are split and read without a shuffle",
+    )
 
     parser = argparse.ArgumentParser(prog="wellatlas", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -64,10 +78,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=list(all_jobs()), metavar="JOB")
     run.add_argument("data_dir", metavar="DATA_DIR")
     run.add_argument("--service-url", help="the indicator service, for jobs that download")
-    etl = commands.add_parser("etl", parents=[shared], help="run the whole flow on live inputs")
-    etl.add_argument("survey_csv", metavar="SURVEY_CSV")
+    etl = commands.add_parser("etl", parents=[files], help="run the whole flow on live inputs")
     etl.add_argument("service", metavar="SERVICE_URL")
-    etl.add_argument("--with-metrics", action="store_true", help="save descriptive reports too")
+    commands.add_parser("ingest", parents=[files], help="check and type raw survey CSV files")
     return parser
 
 

@@ -12,11 +12,10 @@ from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType, StructType
+from pyspark.sql.types import StructType
 
 from wellatlas import schemas, storage
-from wellatlas.frames import columns_of_type, constant_frame, materialize
+from wellatlas.frames import constant_frame, materialize
 from wellatlas.jobs import tables
 from wellatlas.jobs.audits import report_unmapped
 from wellatlas.jobs.downloads import save_extract
@@ -24,13 +23,8 @@ from wellatlas.jobs.intake import SAMPLE_ROWS, quarantine_records
 from wellatlas.jobs.loads import Load
 from wellatlas.operators.cleaning import markers_to_null, preview
 from wellatlas.operators.joins import unmapped_keys
-from wellatlas.operators.profiling import (
-    describe_categorical,
-    describe_numeric,
-    duplicate_count,
-    profile_columns,
-)
-from wellatlas.plans import audits, indicators, regional, targets, trends, wellbeing
+from wellatlas.operators.profiling import duplicate_count, profile_columns
+from wellatlas.plans import audits, downloads, indicators, metrics, regional, targets, wellbeing
 from wellatlas.plans.survey import clean_survey, parse_export_verbatim, recoded_categories
 from wellatlas.session import run_together
 from wellatlas.sinks.files import write_csv, write_parquet, write_report
@@ -43,12 +37,15 @@ from wellatlas.sources.csv_files import (
     read_optional,
 )
 from wellatlas.sources.csv_records import malformed_records, typed_verbatim
+from wellatlas.sources.envelopes import parse_responses
 from wellatlas.sources.service import Fetch, read_indicator_api
 from wellatlas.sources.tables import read_country_regions, read_export_records, read_responses
 from wellatlas.vocabulary import INDICATOR_CODES, MISSING_MARKERS
 
 STAGES = ("extract", "transform", "load")
 RESULT_SCHEMAS = "result_schemas.json"
+EXTRACT_ROWS = "extract_rows.txt"
+METRICS_TABLE = "etl_run_metrics"
 
 
 class Inputs(Protocol):
@@ -86,7 +83,7 @@ class LiveInputs:
     """Survey CSV files and the live indicator service, with ISO country codes.
 
     The files need the three ratings, industry, region, condition and activity, in any letter case.
-    Their other columns pass through with inferred types.
+    Their other columns pass through under their own spelling, with inferred types.
     """
 
     survey_csv: str
@@ -95,11 +92,11 @@ class LiveInputs:
     multi_line: bool = True
 
     def survey(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
-        fields, overlong = read_csv_fields(spark, self.survey_csv, self.multi_line)
-        fields = fields.toDF(*(name.lower() for name in fields.columns))
-        typed = typed_verbatim(fields, complete_schema(fields, schemas.SURVEY))
-        numbered = typed.select(F.monotonically_increasing_id().alias("record_no"), "*")
-        return numbered, overlong.withColumn("reason", F.lit("too_many_fields"))
+        fields, rejects, _ = read_csv_fields(spark, self.survey_csv, self.multi_line, "record_no")
+        known = {name: name for name in schemas.SURVEY.names}
+        fields = fields.toDF(*(known.get(name.lower(), name) for name in fields.columns))
+        layout = complete_schema(fields.drop("record_no"), schemas.SURVEY)
+        return typed_verbatim(fields, layout), rejects
 
     def responses(self, spark: SparkSession, folder: str) -> DataFrame:
         landing = f"{folder}/downloads/{uuid.uuid4().hex}"
@@ -116,9 +113,22 @@ def full_etl_run(
     store: TableStore | None = None,
     load_id: str | None = None,
     start_at: str = "extract",
+    required: Sequence[str] = targets.RESPONDENTS.required,
+    with_metrics: bool = False,
 ) -> DataFrame:
     """Run the whole flow on landed inputs, and count the rows of every file and loaded table."""
-    return run_etl(spark, LandedInputs(data_dir), output_dir, store, load_id, start_at)
+    inputs = LandedInputs(data_dir)
+    return run_etl(spark, inputs, output_dir, store, load_id, start_at, required, with_metrics)
+
+
+def etl_run_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Save all the figures that a run reports on the raw inputs as one table, loading nothing."""
+    inputs = LandedInputs(data_dir)
+    parsed = parse_responses(downloads.wanted(read_responses(spark, data_dir, spread=True)))
+    raw = [inputs.survey(spark)[0].drop("record_no"), downloads.indicator_records(parsed)]
+    survey, rows = run_together(spark, (partial(materialize, table) for table in raw))
+    cells = metrics.metric_cells(metrics.run_reports(survey, rows, inputs.lookup(spark)))
+    return write_parquet(cells, f"{storage.output_folder(spark, output_dir)}/{METRICS_TABLE}")
 
 
 def run_etl(
@@ -195,6 +205,7 @@ def transform(spark: SparkSession, lookup: DataFrame, folder: str) -> None:
     reports = [
         partial(_report_profile, survey, folder),
         partial(report_unmapped, unmapped_keys(rows, lookup), folder),
+        lambda: storage.write_text(spark, f"{folder}/{EXTRACT_ROWS}", str(rows.count())),
     ]
     saved = run_together(spark, [*savers.values(), *reports])
     layouts = {name: result.schema.jsonValue() for name, result in zip(savers, saved)}
@@ -202,24 +213,24 @@ def transform(spark: SparkSession, lookup: DataFrame, folder: str) -> None:
 
 
 def save_metrics(spark: SparkSession, lookup: DataFrame, folder: str) -> None:
-    """Save the descriptive reports on the staged inputs as CSV under ``<folder>/metrics``."""
+    """Save the descriptive reports on the staged inputs: as one table, and each as CSV."""
     survey = _read_staged_survey(spark, folder).drop("record_no")
     rows = materialize(_read_extract(spark, folder))
-    metrics = {
-        "numeric_columns": describe_numeric(survey, columns_of_type(survey, NumericType)),
-        "text_columns": describe_categorical(survey, columns_of_type(survey, StringType)),
+    reports = metrics.run_reports(survey, rows, lookup)
+    listings = {
+        **{name: report.table for name, report in reports.items()},
         "recoded_categories": recoded_categories(survey),
-        "condition_prevalence": wellbeing.condition_prevalence(survey),
-        "support_by_region": wellbeing.support_by_region(survey),
-        "wellbeing_correlations": wellbeing.wellbeing_correlations(survey),
-        "wellness_index_summary": wellbeing.wellness_index_summary(survey),
-        "wellness_by_region": wellbeing.wellness_by_region(survey),
         "mapping_coverage": audits.mapping_coverage(rows, lookup),
-        "indicators_by_region_sex": indicators.indicators_by_region_sex(rows, lookup),
-        "indicator_yearly_trend": trends.indicator_yearly_trend(rows),
     }
-    savers = (partial(write_csv, df, f"{folder}/metrics/{name}") for name, df in metrics.items())
-    run_together(spark, savers)
+
+    def save(name: str) -> DataFrame:
+        table = materialize(listings[name])
+        write_csv(table, f"{folder}/metrics/{name}")
+        return table
+
+    saved = dict(zip(listings, run_together(spark, (partial(save, name) for name in listings))))
+    reports = {name: report._replace(table=saved[name]) for name, report in reports.items()}
+    write_parquet(metrics.metric_cells(reports), f"{folder}/{METRICS_TABLE}")
 
 
 def load(
@@ -233,23 +244,23 @@ def load(
     layouts = json.loads(storage.read_text(spark, f"{folder}/{RESULT_SCHEMAS}"))
     if not layouts:
         raise ValueError(f"The results in {folder} are unfinished; start at the transform stage.")
-    files = {
-        name: read_csv_output(
-            spark, f"{folder}/{name}", StructType.fromJson(layout), keep_empty_text=True
-        )
-        for name, layout in layouts.items()
-    }
+
+    def read(name: str) -> DataFrame:
+        layout = StructType.fromJson(layouts[name])
+        return read_csv_output(spark, f"{folder}/{name}", layout, keep_empty_text=True)
+
+    # Multi-line CSV can be neither split nor pruned, so each file is parsed exactly once.
+    parsing = (lambda name=name: materialize(read(name)) for name in targets.BY_RESULT)
+    survey_rows, *parsed = run_together(spark, [read("clean_survey").count, *parsing])
+    files = dict(zip(targets.BY_RESULT, parsed))
     respondents = replace(targets.RESPONDENTS, required=tuple(required))
     if "remarks" not in files["enriched_survey"].columns:
         respondents = replace(respondents, rules=())
     loaded = targets.BY_RESULT | {"enriched_survey": respondents}
 
     results = [(target, files[name]) for name, target in loaded.items()]
-    loading = Load(spark, results, folder, store, load_id)
-    counts, survey_rows, extract_rows = run_together(
-        spark,
-        [loading.run, files["clean_survey"].count, lambda: _read_extract(spark, folder).count()],
-    )
+    counts = Load(spark, results, folder, store, load_id).run()
+    extract_rows = int(storage.read_text(spark, f"{folder}/{EXTRACT_ROWS}"))
     summary = [
         ("clean_survey", survey_rows, None, None),
         ("extract_indicators", extract_rows, None, None),

@@ -1,20 +1,21 @@
 """Jobs that take survey submissions in: reading, cleaning, checking, merging and handing on."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wellatlas import schemas
-from wellatlas.frames import materialize
+from wellatlas.frames import constant_frame, materialize, stage
 from wellatlas.operators.cleaning import markers_to_null, preview, union_all
 from wellatlas.operators.profiling import infer_types
 from wellatlas.plans import survey
 from wellatlas.session import run_together
-from wellatlas.sinks.files import write_csv, write_parquet
+from wellatlas.sinks.files import write_csv, write_parquet, write_report
 from wellatlas.sinks.parquet_store import ParquetStore
-from wellatlas.sources.csv_files import read_csv_output
+from wellatlas.sources.csv_files import read_csv_output, read_csv_verbatim
 from wellatlas.sources.csv_records import malformed_records, well_formed_records
 from wellatlas.sources.tables import read_export_records, read_survey, table_path
 from wellatlas.storage import output_folder
@@ -66,7 +67,7 @@ def clean_survey(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """
     folder = output_folder(spark, output_dir)
     records = read_export_records(spark, data_dir, spread=True)
-    clean = survey.clean_survey(survey.parse_export_verbatim(records))
+    clean = materialize(survey.clean_survey(survey.parse_export_verbatim(records)))
     run_together(
         spark,
         [
@@ -77,6 +78,28 @@ def clean_survey(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return clean
 
 
+def ingest_csv_files(
+    spark: SparkSession, path: str, output_dir: str | None = None, multi_line: bool = True
+) -> DataFrame:
+    """Take in raw survey CSV files, so that every record is accepted, skipped or quarantined.
+
+    Accepted rows are typed, with verbatim text, and saved under the files' own column names. They
+    are returned together with the rejects, which fill only ``reject_reason`` and ``raw_text``.
+    """
+    folder = output_folder(spark, output_dir)
+    rows, rejects, counts = read_csv_verbatim(spark, path, schemas.SURVEY, multi_line)
+    rows = stage(rows) if rows.columns else constant_frame(spark, [], schemas.SURVEY)
+    run_together(
+        spark,
+        [
+            lambda: write_csv(rows, f"{folder}/ingested_survey"),
+            lambda: write_parquet(rejects, f"{folder}/quarantine/survey_files"),
+        ],
+    )
+    write_report(spark, folder, "ingested_survey", counts)
+    return union_all([rows, rejects.selectExpr("reason AS reject_reason", "raw_text")])
+
+
 def quarantine_records(records: DataFrame, folder: str) -> None:
     """Keep the export's records that could not be used, each with its reason."""
     write_parquet(records, f"{folder}/quarantine/survey_export")
@@ -136,3 +159,20 @@ def survey_csv_round_trip(
     path = f"{output_folder(spark, output_dir)}/survey_csv"
     write_csv(read_survey(spark, data_dir, spread=True), path)
     return read_csv_output(spark, path, schemas.SURVEY)
+
+
+def release_survey_microdata(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, min_respondents: int = 5
+) -> DataFrame:
+    """Save a shareable copy of the answers, in which no respondent stands out by their traits.
+
+    It has no ids or free text, and at least ``min_respondents`` share each combination of
+    industry, age band, work location and region. The rows that had to be withheld are reported.
+    """
+    folder = output_folder(spark, output_dir)
+    rows = survey.microdata(read_survey(spark, data_dir), min_respondents)
+    released, withheld = rows.dropna(subset="hidden_traits"), rows.where(F.isnull("hidden_traits"))
+    saving = partial(write_csv, released, f"{folder}/survey_microdata")
+    _, withheld_rows = run_together(spark, [saving, withheld.count])
+    write_report(spark, folder, "survey_microdata", {"withheld_rows": withheld_rows})
+    return released

@@ -16,11 +16,20 @@ from pyspark.sql import DataFrame, SparkSession
 from wellatlas.frames import constant_frame, materialize
 from wellatlas.operators.cleaning import union_all
 from wellatlas.plans import indicators, regional, targets, wellbeing
+from wellatlas.plans.survey import clean_survey, parse_export_verbatim
+from wellatlas.plans.totals import IndicatorTotals
 from wellatlas.session import run_together
 from wellatlas.sinks.loading import LoadCounts, TableStore, Target, publish, quarantine_path
 from wellatlas.sinks.parquet_store import ParquetStore
-from wellatlas.sources.tables import read_country_regions, read_indicators, read_survey
+from wellatlas.sources.tables import (
+    read_country_regions,
+    read_export_records,
+    read_indicators,
+    read_survey,
+    read_table,
+)
 from wellatlas.storage import output_folder
+from wellatlas.vocabulary import RATINGS
 
 Results = Sequence[tuple[Target, DataFrame]]
 
@@ -76,21 +85,22 @@ def publish_tables(
     """Load all six reporting tables in one commit, and account for every row of each."""
     survey, rows = read_survey(spark, data_dir), read_indicators(spark, data_dir)
     lookup = read_country_regions(spark, data_dir)
-    enriched, computed = run_together(
+    totals = IndicatorTotals(rows, lookup)
+    enriched, others = run_together(
         spark,
         [
-            lambda: regional.enriched_survey(survey, rows, lookup),
-            lambda: _computed(
+            lambda: regional.enriched_with(survey, totals.regional_indicator_means()),
+            lambda: computed(
                 spark,
                 (targets.SEGMENTS, wellbeing.industry_segments(survey)),
-                (targets.SCORECARD, regional.regional_scorecard(survey, rows, lookup)),
-                (targets.WORKFORCE, indicators.workforce_by_country_year(rows)),
-                (targets.LEGISLATION, indicators.legislation_by_country_year(rows)),
+                (targets.SCORECARD, regional.scorecard_with(survey, totals.workforce_by_region())),
+                (targets.WORKFORCE, totals.workforce_by_country_year()),
+                (targets.LEGISLATION, totals.legislation_by_country_year()),
                 (targets.LIFE_EXPECTANCY, indicators.life_expectancy_at_60(rows, lookup)),
             ),
         ],
     )
-    results = [(targets.RESPONDENTS, enriched), *computed]
+    results = [(targets.RESPONDENTS, enriched), *others]
     counts = Load(spark, results, output_dir, store, load_id).run()
     return constant_frame(spark, counts, COUNTS_SCHEMA)
 
@@ -164,6 +174,29 @@ def load_life_expectancy(
     return union_all([loaded, load.refused_rows(target).drop("target_table")])
 
 
+def load_under_constraints(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    store: TableStore | None = None,
+    load_id: str | None = None,
+    target: Target | None = None,
+) -> DataFrame:
+    """Load the clean export under a key, a reference and a check, and tell each row's outcome.
+
+    Whatever the target refuses is quarantined, and all other rows are committed together.
+    """
+    clean = clean_survey(parse_export_verbatim(read_export_records(spark, data_dir, spread=True)))
+    continents = read_table(spark, data_dir, "country_continents").select("continent_name")
+    target = target or targets.checked_submissions(continents)
+    load = Load(spark, [(target, materialize(clean))], output_dir, store, load_id)
+    load.run()
+    loaded = load.store.read(target.table).toDF(*clean.columns)
+    return union_all([loaded, load.refused_rows(target)]).selectExpr(
+        "record_no", "respondent_id", "region", *RATINGS, "nvl(reject_reason, 'loaded') AS outcome"
+    )
+
+
 class LoadStopped(Exception):
     """The deliberate interruption of a recovery drill."""
 
@@ -179,7 +212,7 @@ def reload_after_stop(
     It returns the rows visible after each run: none, then each accepted row once, then twice.
     """
     rows, lookup = read_indicators(spark, data_dir), read_country_regions(spark, data_dir)
-    results = _computed(
+    results = computed(
         spark,
         (targets.LEGISLATION, indicators.legislation_by_country_year(rows)),
         (targets.LIFE_EXPECTANCY, indicators.life_expectancy_at_60(rows, lookup)),
@@ -203,7 +236,7 @@ def reload_after_stop(
     return constant_frame(spark, seen, "run_no int, target_table string, visible_rows bigint")
 
 
-def _computed(spark: SparkSession, *results: tuple[Target, DataFrame]) -> Results:
+def computed(spark: SparkSession, *results: tuple[Target, DataFrame]) -> Results:
     """Materialize costly results side by side, since a load reads each up to three times."""
     tables = run_together(spark, (partial(materialize, result) for _, result in results))
     return [(target, table) for (target, _), table in zip(results, tables)]

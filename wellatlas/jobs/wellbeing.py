@@ -62,3 +62,13 @@ def wellness_staffing_correlation(spark: SparkSession, data_dir: str) -> DataFra
         read_indicators(spark, data_dir),
         read_country_regions(spark, data_dir),
     )
+
+
+def wellness_index_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check whether the three ratings agree well enough to form one index, and which fits least."""
+    return wellbeing.wellness_index_reliability(read_survey(spark, data_dir))
+
+
+def condition_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow how the condition and index of repeat respondents moved between their submissions."""
+    return wellbeing.condition_transitions(read_survey(spark, data_dir))

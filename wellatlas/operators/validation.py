@@ -12,7 +12,7 @@ from wellatlas.functions.numeric import finite_or_null, nan_to_null, round_half_
 from wellatlas.functions.parsing import coerce_number
 from wellatlas.operators.aggregates import latest_per_key
 from wellatlas.operators.cleaning import drop_missing
-from wellatlas.operators.joins import join_on_keys
+from wellatlas.operators.joins import join_on_keys, lookup_join
 
 
 class Rule(NamedTuple):
@@ -22,6 +22,13 @@ class Rule(NamedTuple):
     broken_when: str
 
 
+class Reference(NamedTuple):
+    """A foreign key: unless one is null, the ``columns`` must equal a row of ``allowed``."""
+
+    columns: tuple[str, ...]
+    allowed: DataFrame
+
+
 def split_rejects(df: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, DataFrame]:
     """Part a table into accepted and rejected rows; every row is in exactly one of them.
 
@@ -38,12 +45,24 @@ def split_rejects(df: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, Data
     )
 
 
+def split_orphans(df: DataFrame, reference: Reference) -> tuple[DataFrame, DataFrame]:
+    """Part a table into the rows that satisfy a foreign key, and the others."""
+    allowed = reference.allowed.toDF(*reference.columns).distinct().withColumn("_found", F.lit(1))
+    matched = lookup_join(df, allowed, reference.columns, "left")
+    passes = F.isnotnull("_found") | any_of(column(name).isNull() for name in reference.columns)
+    return matched.where(passes).drop("_found"), matched.where(~passes).drop("_found")
+
+
 def split_duplicates(
-    df: DataFrame, existing: DataFrame, key: Sequence[str]
+    df: DataFrame, existing: DataFrame, key: Sequence[str], position: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """Part a table into one row for each key that ``existing`` lacks, and all its other rows."""
-    new = join_on_keys(latest_per_key(df, key, []), existing.select(*key), key, "left_anti")
-    new = materialize(new)
+    """Part a table into one row for each key that ``existing`` lacks, and all its other rows.
+
+    That is the key's row with the lowest whole number ``position``, or else its highest row.
+    """
+    ranked = df.withColumn("_priority", F.bitwise_not(column(position) if position else F.lit(0)))
+    chosen = latest_per_key(ranked, key, ["_priority"]).drop("_priority")
+    new = materialize(join_on_keys(chosen, existing.select(*key), key, "left_anti"))
     return new, df.exceptAll(new)
 
 

@@ -27,8 +27,12 @@ from wellatlas.vocabulary import CAPACITY_CODES, PSYCHIATRISTS
 
 def enriched_survey(survey: DataFrame, indicators: DataFrame, lookup: DataFrame) -> DataFrame:
     """Every submission, cleaned and scored, with its region's means of all eight indicators."""
-    respondents = with_index(clean_survey(nans_to_null(survey)))
-    return enrich_left(respondents, regional_indicator_means(indicators, lookup), ["region"])
+    return enriched_with(survey, regional_indicator_means(indicators, lookup))
+
+
+def enriched_with(survey: DataFrame, regional_means: DataFrame) -> DataFrame:
+    """:func:`enriched_survey`, given the regional means."""
+    return enrich_left(with_index(clean_survey(nans_to_null(survey))), regional_means, ["region"])
 
 
 def load_blockers(enriched: DataFrame, required: Sequence[str]) -> DataFrame:
@@ -41,9 +45,14 @@ def load_blockers(enriched: DataFrame, required: Sequence[str]) -> DataFrame:
 
 def regional_scorecard(survey: DataFrame, indicators: DataFrame, lookup: DataFrame) -> DataFrame:
     """Mean scaled ratings and index of each survey region, beside its mental-health staffing."""
+    return scorecard_with(survey, workforce_by_region(indicators, lookup))
+
+
+def scorecard_with(survey: DataFrame, staffing: DataFrame) -> DataFrame:
+    """:func:`regional_scorecard`, given the regions' staffing."""
     scores = scaled_ratings() | {INDEX: wellness_index()}
     wellbeing = grouped_mean(survey, ["region"], scores, decimals=2)
-    return join_left_chain(wellbeing, [workforce_by_region(indicators, lookup)], ["region"])
+    return join_left_chain(wellbeing, [staffing], ["region"])
 
 
 def survey_staffing_as_of(survey: DataFrame, indicators: DataFrame, lookup: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from wellatlas import schemas
 from wellatlas.functions.numeric import composite_index, scale_rating
 from wellatlas.functions.text import fill_missing, recode
 from wellatlas.operators.aggregates import latest_per_key, value_counts
+from wellatlas.operators.anonymity import k_anonymous
 from wellatlas.operators.cleaning import drop_missing, union_all
 from wellatlas.operators.profiling import category_drift
 from wellatlas.operators.validation import Rule, split_rejects
@@ -132,3 +133,11 @@ def merge_submissions(stored: DataFrame, export: DataFrame) -> DataFrame:
     )
     order = ["submitted_at", "received_at", "from_export", *RATINGS]
     return latest_per_key(candidates, ["respondent_id"], order).drop("from_export")
+
+
+def microdata(survey: DataFrame, min_respondents: int) -> DataFrame:
+    """Each row's traits as far as they may be shown, ``hidden_traits``, and its closed answers."""
+    traits = ["industry", "age_band", "work_location", "region"]
+    banded = survey.withColumn("age_band", F.expr("string(bigint(age) - pmod(age, 10))"))
+    anonymous = k_anonymous(banded, "respondent_id", traits, min_respondents)
+    return anonymous.select(*traits, "hidden_traits", *NONE_LABELS, *RATINGS)

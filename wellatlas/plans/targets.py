@@ -1,10 +1,18 @@
 """The six reporting tables: which result each one takes, and which rows it filters or refuses."""
 
-from wellatlas.operators.validation import Rule
+from pyspark.sql import DataFrame
+
+from wellatlas.operators.validation import Reference, Rule
 from wellatlas.plans.indicators import REGIONAL_MEAN_COLUMNS, WORKFORCE_COLUMNS
 from wellatlas.plans.survey import INDEX, NORMS
 from wellatlas.sinks.loading import Target
-from wellatlas.vocabulary import FIRST_PLAUSIBLE_YEAR, LAST_PLAUSIBLE_YEAR, MISSING_MARKERS
+from wellatlas.vocabulary import (
+    FIRST_PLAUSIBLE_YEAR,
+    LAST_PLAUSIBLE_YEAR,
+    MISSING_MARKERS,
+    RATING_MAXIMUM,
+    RATINGS,
+)
 
 COUNTRY_YEAR_RULES = (
     Rule("country_too_long", "length(country) > 3"),
@@ -37,3 +45,16 @@ BY_RESULT = {
     "legislation_by_country_year": LEGISLATION,
     "life_expectancy_at_60": LIFE_EXPECTANCY,
 }
+
+
+def checked_submissions(regions: DataFrame) -> Target:
+    """A table of each respondent's first submission with sound ratings and a listed region."""
+    out_of_range = " OR ".join(f"{name} NOT BETWEEN 1 AND {RATING_MAXIMUM}" for name in RATINGS)
+    return Target(
+        "checked_submissions",
+        rules=(Rule("not_null", "respondent_id IS NULL"), Rule("check", out_of_range)),
+        missing_markers=MISSING_MARKERS,
+        references=(Reference(("region",), regions),),
+        key=("respondent_id",),
+        position="record_no",
+    )

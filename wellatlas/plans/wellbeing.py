@@ -3,15 +3,25 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wellatlas.frames import constant_frame, materialize
+from wellatlas.functions.dates import SECONDS_PER_DAY
 from wellatlas.functions.numeric import round_half_even
 from wellatlas.functions.text import fill_missing
-from wellatlas.operators.aggregates import grouped_mean, mean, top_per_group, value_shares
-from wellatlas.operators.cleaning import drop_missing, markers_to_null
+from wellatlas.operators.aggregates import (
+    grouped_mean,
+    latest_per_key,
+    mean,
+    top_per_group,
+    value_shares,
+)
+from wellatlas.operators.cleaning import drop_missing, markers_to_null, union_all
+from wellatlas.operators.history import successive_rows
 from wellatlas.operators.joins import lookup_join
 from wellatlas.operators.profiling import describe_numeric
 from wellatlas.operators.ranking import distribution
 from wellatlas.operators.statistics import correlation_matrix
 from wellatlas.plans.survey import (
+    ANSWER_COLUMNS,
     INDEX,
     NORMS,
     recoded_answer,
@@ -26,6 +36,8 @@ from wellatlas.vocabulary import (
     ISOLATION,
     MISSING_MARKERS,
     NONE_ANSWER,
+    RATING_MAXIMUM,
+    RATINGS,
     SUPPORT,
     UNKNOWN_REGION,
 )
@@ -135,3 +147,71 @@ def wellness_cube(survey: DataFrame) -> DataFrame:
         F.expr("try_divide(sum(index_sum), sum(scored)) AS mean_index"),
         F.expr("try_divide(sum(affected), sum(answered)) AS condition_share"),
     )
+
+
+def wellness_index_reliability(survey: DataFrame) -> DataFrame:
+    """Per region, and overall under a null one, how well each item agrees with the other two.
+
+    ``alpha`` is Cronbach's alpha of the three items, and ``alpha_without_item`` that of the others.
+    """
+    items = {"balance": BALANCE, "isolation": f"{RATING_MAXIMUM}D - {ISOLATION}", "support": SUPPORT}
+    rows = drop_missing(survey, RATINGS).selectExpr(
+        "explode(array_distinct(array(region, NULL))) AS region",
+        *(f"double({points}) AS {item}" for item, points in items.items()),
+    )
+    nobody = constant_frame(survey.sparkSession, [(None,)], "region string")
+    total = F.expr(" + ".join(items))
+    spreads = (
+        F.struct(
+            F.lit(item).alias("item"),
+            F.var_samp(item).alias("own"),
+            F.var_samp(total - F.col(item)).alias("rest"),
+            F.covar_samp(item, total - F.col(item)).alias("shared"),
+        )
+        for item in items
+    )
+    groups = union_all([rows, nobody]).groupBy("region").agg(
+        F.count(total).alias("n"),
+        F.var_samp(total).alias("of_sum"),
+        sum(map(F.var_samp, items)).alias("summed"),
+        F.array(*spreads).alias("items"),
+    )
+    figures = {
+        "alpha": "1.5 * (1 - try_divide(summed, of_sum))",
+        "alpha_without_item": "2 * (1 - try_divide(summed - own, rest))",
+        "item_rest_corr": "try_divide(shared, sqrt(own * rest))",
+    }
+    rounded = (round_half_even(F.expr(formula), 4).alias(name) for name, formula in figures.items())
+    return groups.select("*", F.inline("items")).select("region", "item", "n", *rounded)
+
+
+def condition_transitions(survey: DataFrame) -> DataFrame:
+    """How often each condition follows another between a respondent's successive submissions.
+
+    Of the rows submitted at one instant, the latest to arrive counts, then the highest ratings,
+    then the first condition.
+    """
+    respondent, submitted, *rank = ANSWER_COLUMNS
+    answers = (
+        drop_missing(survey, [submitted, CONDITION])
+        .groupBy(*ANSWER_COLUMNS)
+        .agg(F.min(recoded_answer(CONDITION)).alias("condition"))
+    )
+    counted = with_index(latest_per_key(answers, [respondent, submitted], rank)).drop(*rank)
+    micros = F.unix_micros(f"later.{submitted}") - F.unix_micros(f"earlier.{submitted}")
+    moves = materialize(
+        successive_rows(counted, respondent, submitted)
+        .groupBy(
+            F.expr("earlier.condition AS from_condition"), F.expr("later.condition AS to_condition")
+        )
+        .agg(
+            F.count("*").alias("transitions"),
+            F.count_distinct(respondent).alias("respondents"),
+            F.avg(micros / (SECONDS_PER_DAY * 1e6)).alias("mean_days"),
+            mean(F.expr(f"later.{INDEX} - earlier.{INDEX}"), 4).alias("mean_index_change"),
+        )
+    )
+    leaving = moves.groupBy("from_condition").agg(F.sum("transitions").alias("leaving"))
+    return lookup_join(moves, leaving, ["from_condition"]).selectExpr(
+        *moves.columns[:4], "transitions / leaving AS share", *moves.columns[4:]
+    )

@@ -2,9 +2,11 @@
 
 Spark's JDBC writer commits partition by partition, and a retried task can insert its rows twice. So
 the executors fill staging tables, whose row counts are verified, and one database transaction then
-copies them all into their targets and records the load.
+copies them all into their targets and records the load. If the database refuses a copy, it is halved
+until the refused rows stand alone, so that each costs a few statements and never the load.
 """
 
+import threading
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
@@ -13,6 +15,7 @@ from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     CharType,
     DecimalType,
@@ -22,7 +25,8 @@ from pyspark.sql.types import (
     VarcharType,
 )
 
-from wellatlas.frames import FLOATING_TYPES, constant_frame, measure, quoted
+from wellatlas.frames import FLOATING_TYPES, constant_frame, materialize, measure, quoted
+from wellatlas.operators.joins import lookup_join
 from wellatlas.operators.validation import Rule
 from wellatlas.sinks.loading import by_position
 
@@ -31,6 +35,17 @@ CONNECTIONS = 8
 STAGING_ATTEMPTS = 3
 JDBC_SMALLINT = 5
 LOAD_LOG = "wellatlas_loads"
+ROW_NO = "staged_row_no"
+
+# The SQLSTATE classes of bad data and of broken constraints, and the usual codes among them.
+REFUSAL_CLASSES = ("22", "23")
+REFUSAL_REASONS = {
+    "23502": "not_null",
+    "23503": "foreign_key",
+    "23505": "duplicate_key",
+    "23513": "check",
+    "23514": "check",
+}
 
 
 def write_jdbc(
@@ -127,12 +142,20 @@ class JdbcStore:
     @contextmanager
     def transaction(self, writer: str) -> Iterator["JdbcTransaction"]:
         """Collect appends, and commit them together if the block ends without an error."""
-        change = JdbcTransaction(self)
-        try:
-            yield change
-            change.commit(writer)
-        finally:
-            change.drop_staging_tables()
+        with self.connection() as connection:
+            connection.setAutoCommit(False)
+            change = JdbcTransaction(self, connection)
+            try:
+                yield change
+                entry = connection.prepareStatement(f"INSERT INTO {LOAD_LOG} VALUES (?)")
+                entry.setString(1, writer)
+                entry.execute()
+                connection.commit()
+            except BaseException:
+                connection.rollback()
+                raise
+            finally:
+                change.drop_staging_tables()
 
     def execute(self, statement: str) -> None:
         """Run one statement in the database."""
@@ -151,40 +174,82 @@ class JdbcStore:
 class JdbcTransaction:
     """The staged appends of one load."""
 
-    def __init__(self, store: JdbcStore):
+    def __init__(self, store: JdbcStore, connection: JavaObject):
         self._store = store
+        self._connection = connection
+        self._one_at_a_time = threading.Lock()
         self._staging_tables: list[str] = []
-        self._copies: list[str] = []
+        self._refusals: dict[str, list[DataFrame]] = {}
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Stage rows for an existing table, matching columns by position, and return them."""
+        """Insert rows into an existing table, matching columns by position; returns those taken."""
+        store, names = self._store, list(map(quoted, rows.columns))
+        layout = store.read(table).schema
+        numbered, count, _ = measure(rows.withColumn(ROW_NO, F.monotonically_increasing_id()))
+        staging = self._fill(by_position(numbered, StructType(list(layout)).add(ROW_NO, "long")), count)
+        log = self._new_name()
+        store.execute(f"CREATE TABLE {log} (row_no DECIMAL(19), reason VARCHAR(40))")
+        self._staging_tables.append(log)
+        with self._one_at_a_time:
+            self._copy(staging, table, layout.names, log)
+        if store.count(log):
+            reasons = store.read(log).toDF(ROW_NO, "reject_reason")
+            reasons = reasons.withColumn(ROW_NO, F.col(ROW_NO).cast("long"))
+            judged = materialize(lookup_join(numbered, reasons, [ROW_NO], "left"))
+            refused = judged.where(F.isnotnull("reject_reason")).drop(ROW_NO)
+            self._refusals.setdefault(table, []).append(refused)
+            numbered = judged.where(F.isnull("reject_reason"))
+        return by_position(numbered.select(names), layout)
+
+    def refusals(self, table: str) -> list[DataFrame]:
+        """The appended rows that the database turned down, with their ``reject_reason``."""
+        return self._refusals.get(table, [])
+
+    @staticmethod
+    def _new_name() -> str:
+        return f"staging_{uuid.uuid4().hex[:20]}"
+
+    def _fill(self, rows: DataFrame, expected: int) -> str:
+        """A new staging table that holds each of the rows once."""
         store = self._store
-        rows, expected, _ = measure(by_position(rows, store.read(table).schema))
         for _ in range(STAGING_ATTEMPTS):
-            staging = f"staging_{uuid.uuid4().hex[:20]}"
+            staging = self._new_name()
             store.create_tables({staging: rows.schema})
             self._staging_tables.append(staging)
             write_jdbc(rows, store.url, staging, store.properties, store.connections)
             # A retry can only add rows, so the right count proves that each arrived once.
             if store.count(staging) == expected:
-                self._copies.append(f"INSERT INTO {table} SELECT * FROM {staging}")
-                return rows
-        raise RuntimeError(f"Retried tasks kept doubling the rows staged for {table}.")
+                return staging
+        raise RuntimeError("Retried tasks kept doubling the staged rows.")
 
-    def commit(self, load_id: str) -> None:
-        """Copy all staged rows into their targets and log the load, in one transaction."""
-        with self._store.connection() as connection:
-            connection.setAutoCommit(False)
+    def _copy(self, staging: str, table: str, columns: Sequence[str], log: str) -> None:
+        """Insert the staged rows into the table, and note in ``log`` those that it refuses."""
+        connection, statement = self._connection, self._connection.createStatement()
+        mark = connection.getMetaData().getIdentifierQuoteString()
+        row_no, *listed = (mark + name.replace(mark, 2 * mark) + mark for name in (ROW_NO, *columns))
+        ranges, indexed = [(0, 2**63 - 1)], False
+        while ranges:
+            rows = "FROM {} WHERE {} BETWEEN {} AND {}".format(staging, row_no, *ranges.pop())
+            savepoint = connection.setSavepoint()
             try:
-                for copy in self._copies:
-                    connection.createStatement().execute(copy)
-                entry = connection.prepareStatement(f"INSERT INTO {LOAD_LOG} VALUES (?)")
-                entry.setString(1, load_id)
-                entry.execute()
-                connection.commit()
-            except BaseException:
-                connection.rollback()
-                raise
+                statement.execute(f"INSERT INTO {table} SELECT {', '.join(listed)} {rows}")
+                continue
+            except Py4JJavaError as error:
+                state = error.java_exception.getSQLState() or ""
+                if not state.startswith(REFUSAL_CLASSES):
+                    raise
+            connection.rollback(savepoint)
+            if not indexed:
+                statement.execute(f"CREATE INDEX {self._new_name()} ON {staging} ({row_no})")
+                indexed = True
+            ends = statement.executeQuery(f"SELECT MIN({row_no}), MAX({row_no}) {rows}")
+            ends.next()
+            first, last = ends.getLong(1), ends.getLong(2)
+            if first < last:
+                ranges += [((first + last) // 2 + 1, last), (first, (first + last) // 2)]
+            else:
+                reason = REFUSAL_REASONS.get(state, f"refused_{state}")
+                self._store.execute(f"INSERT INTO {log} VALUES ({first}, '{reason}')")
 
     def drop_staging_tables(self) -> None:
         """Drop the staging tables that this transaction created, and no others."""

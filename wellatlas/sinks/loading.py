@@ -15,12 +15,14 @@ from pyspark.sql.types import StructType
 
 from wellatlas import storage
 from wellatlas.frames import all_of, quoted
-from wellatlas.operators.cleaning import markers_to_null, presence
+from wellatlas.operators.cleaning import markers_to_null, presence, union_all
 from wellatlas.operators.validation import (
+    Reference,
     Rule,
     as_loadable_numbers,
     prepare_for_load,
     split_duplicates,
+    split_orphans,
     split_rejects,
 )
 from wellatlas.session import run_together
@@ -33,7 +35,10 @@ class Transaction(Protocol):
     """Appends that stay invisible until their store commits them."""
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Stage rows for a table, matching columns by position, and return them as staged."""
+        """Stage rows for a table, matching columns by position, and return those it took."""
+
+    def refusals(self, table: str) -> list[DataFrame]:
+        """The appended rows that the table itself turned down, with their ``reject_reason``."""
 
 
 class TableStore(Protocol):
@@ -65,7 +70,11 @@ class TableStore(Protocol):
 
 @dataclass(frozen=True)
 class Target:
-    """A table to load, with the filter that comes before it and the rows that it refuses."""
+    """A table to load, with the filter that comes before it and the rows that it refuses.
+
+    A row is refused for the first of ``rules`` that it breaks, then for a broken reference, and
+    then if its ``key`` is in the table or goes to an acceptable row with a lower ``position``.
+    """
 
     table: str
     rules: tuple[Rule, ...] = ()
@@ -73,6 +82,9 @@ class Target:
     decimals: int | None = None
     drop_infinite: bool = False
     missing_markers: tuple[str, ...] = ()
+    references: tuple[Reference, ...] = ()
+    key: tuple[str, ...] = ()
+    position: str | None = None
 
     def prepare(self, result: DataFrame) -> DataFrame:
         """The rows that pass the filter, with their values as the table stores them."""
@@ -154,7 +166,7 @@ def _stage(
     load_id: str,
 ) -> LoadCounts:
     """Write one result's accepted and refused rows, and check by counting that none went astray."""
-    accepted, refused = _split_for(store, target, result)
+    accepted, refused = split_for_target(store, target, result)
     path = quarantine_path(quarantine_dir, target.table, load_id)
     written_rows, rejected_rows, (input_rows, filtered_rows) = run_together(
         store.spark,
@@ -164,19 +176,30 @@ def _stage(
             lambda: target.count_filtered(result),
         ],
     )
+    if unforeseen := change.refusals(target.table):
+        refused = union_all([refused, *unforeseen]).withColumn("target_table", F.lit(target.table))
+        rejected_rows = write_parquet(refused, path).count()
     counts = LoadCounts(target.table, input_rows, filtered_rows, rejected_rows, written_rows)
     if input_rows != filtered_rows + rejected_rows + written_rows:
         raise RuntimeError(f"The rows do not add up, so nothing is committed: {counts}")
     return counts
 
 
-def _split_for(store: TableStore, target: Target, result: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The prepared rows that the table takes, and the others with their first reason."""
+def split_for_target(
+    store: TableStore, target: Target, result: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The prepared rows that the table should take, and the others with their first reason."""
     rules = [*target.rules, *store.constraints(target.table, result.columns)]
     accepted, rejected = split_rejects(target.prepare(result), rules)
     refused = rejected.withColumn("reject_reason", F.expr("reasons[0]")).drop("reasons")
-    if key := store.primary_key(target.table, result.columns):
-        loaded = store.read(target.table).toDF(*result.columns)
-        accepted, repeats = split_duplicates(accepted, loaded, key)
+    for reference in target.references:
+        accepted, orphans = split_orphans(accepted, reference)
+        refused = refused.union(orphans.withColumn("reject_reason", F.lit("foreign_key")))
+    enforced = store.primary_key(target.table, result.columns)
+    if key := list(target.key) or enforced:
+        # A database compares new keys with its own, which are therefore never read out of it.
+        loaded = result.limit(0) if key == enforced else store.read(target.table)
+        loaded = loaded.toDF(*result.columns)
+        accepted, repeats = split_duplicates(accepted, loaded, key, target.position)
         refused = refused.union(repeats.withColumn("reject_reason", F.lit("duplicate_key")))
     return accepted, refused.withColumn("target_table", F.lit(target.table))

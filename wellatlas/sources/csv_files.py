@@ -1,8 +1,7 @@
 """CSV files: those from elsewhere, which may hold anything, and those that this library wrote.
 
-A file whose quoted fields may hold line breaks is read by a single task, so large inputs should
-come as many files, as the library's own outputs do. If no field holds a line break, pass
-``multi_line=False`` and Spark splits even one large file among its tasks.
+Every record of a foreign file becomes a row, is skipped as an empty line or a header, or is handed
+back as a reject. If no field holds a line break, ``multi_line=False`` makes reading cheaper.
 """
 
 import logging
@@ -15,48 +14,96 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from wellatlas import storage
-from wellatlas.csv_format import PARSE_OPTIONS, READ_BACK_OPTIONS
-from wellatlas.frames import column, constant_frame, quoted
+from wellatlas.csv_format import READ_BACK_OPTIONS
+from wellatlas.frames import constant_frame, materialize, quoted, stage
 from wellatlas.operators.cleaning import markers_to_null, union_all
+from wellatlas.operators.joins import lookup_join
 from wellatlas.operators.profiling import infer_types
 from wellatlas.session import run_together
+from wellatlas.sources.csv_lines import read_records
 from wellatlas.sources.csv_records import typed_verbatim, typed_with_markers
 from wellatlas.vocabulary import MISSING_MARKERS
 
 logger = logging.getLogger(__name__)
 
 INFERRED_TYPES = {"bigint": LongType(), "double": DoubleType(), "string": StringType()}
+MAX_COLUMNS = 10_000
 
 
-class CsvFields(NamedTuple):
-    """A CSV input as text columns named by its header, and its rows with too many fields."""
+class CsvContent(NamedTuple):
+    """The ``rows`` of CSV files, their ``rejects``, and ``counts`` of what became of the records.
+
+    Rejects have ``file``, ``raw_text`` and a ``reason``: broken_quoting or too_many_fields. The
+    counts are of ``accepted``, ``skipped`` and ``rejected`` records below the files' headers.
+    """
 
     rows: DataFrame
-    overlong: DataFrame
+    rejects: DataFrame
+    counts: dict[str, int]
+
 
+def read_csv_fields(
+    spark: SparkSession, path: str, multi_line: bool = True, number_as: str | None = None
+) -> CsvContent:
+    """Read CSV files as text columns, each by its own header. Empty and absent fields are null.
 
-def read_csv_fields(spark: SparkSession, path: str, multi_line: bool = True) -> CsvFields:
-    """Read CSV with a header as text. Empty and absent fields are null; repeated headers drop."""
-    options = {**PARSE_OPTIONS, "header": "true", "multiLine": multi_line}
-    names = spark.read.options(**options).csv(path).columns
-    # One more column than the header has catches what Spark would silently cut off.
-    schema = StructType([StructField(name, StringType()) for name in (*names, "excess_field")])
-    fields = spark.read.options(**options).schema(schema).csv(path)
-    fields = fields.where(~column(names[0]).eqNullSafe(names[0]))
-    fits = F.isnull("excess_field")
-    return CsvFields(fields.where(fits).drop("excess_field"), fields.where(~fits))
+    Names match across files whatever their case, and keep the first file's spelling. A header that
+    is broken or names a column twice raises ``ValueError``. ``number_as`` names a leading column
+    that numbers the rows.
+    """
+    records = stage(read_records(spark, path, multi_line))
+    first = F.min(F.struct("place", "fields")).alias("header")
+    headers = materialize(records.where(F.col("raw_text") != "").groupBy("file").agg(first))
+    names = _column_names(headers)
+    own = F.transform("header.fields", lambda name: F.lower(name))
+    listed = F.lit(names).cast("array<string>")
+    places = F.transform(listed, lambda name: F.array_position(own, F.lower(name)).cast("int") - 1)
+    layouts = headers.select("*", own.alias("names"), places.alias("places"))
+
+    outcome = """CASE WHEN raw_text = '' THEN 'skipped'
+        WHEN place = header.place THEN 'header'
+        WHEN fields IS NULL THEN 'broken_quoting'
+        WHEN size(fields) > size(names) THEN 'too_many_fields'
+        WHEN lower(fields[0]) = names[0] AND transform(fields, x -> lower(x)) = names THEN 'skipped'
+        ELSE 'accepted' END"""
+    judged = lookup_join(records, layouts, ["file"], "left").withColumn("reason", F.expr(outcome))
+    is_reject = F.col("reason").isin("broken_quoting", "too_many_fields")
+    counts = judged.select(
+        *(F.count_if(F.col("reason") == kind).alias(kind) for kind in ("accepted", "skipped")),
+        F.count_if(is_reject).alias("rejected"),
+    ).first()
+    if counts.rejected:
+        logger.warning("%d records in %s cannot be read.", counts.rejected, path)
+    columns = [f"place.line_no AS {quoted(number_as)}"] if number_as else []
+    columns += [f"nullif(get(fields, places[{i}]), '') AS {quoted(n)}" for i, n in enumerate(names)]
+    rows = judged.where("reason = 'accepted'").selectExpr(*columns)
+    rejects = judged.where(is_reject).select("file", "raw_text", "reason")
+    return CsvContent(rows, rejects, counts.asDict())
+
+
+def _column_names(headers: DataFrame) -> list[str]:
+    """The different names in all headers, in the order and spelling in which they first come."""
+    different = "size(array_distinct(transform(header.fields, name -> lower(name))))"
+    if bad := headers.where(f"header.fields IS NULL OR {different} < size(header.fields)").first():
+        raise ValueError(f"The header of {bad.file} is broken or names a column twice.")
+    cells = headers.select("file", F.posexplode("header.fields").alias("position", "name"))
+    firsts = cells.groupBy(F.lower("name")).agg(F.min(F.struct(*cells.columns)).alias("first"))
+    found = firsts.select("first.*").take(MAX_COLUMNS + 1)
+    if len(found) > MAX_COLUMNS:
+        raise ValueError(f"The files name over {MAX_COLUMNS} columns; do they have headers?")
+    return [cell.name for cell in sorted(found)]
 
 
 def complete_schema(
     fields: DataFrame, known: StructType | None, markers: Sequence[str] = MISSING_MARKERS
 ) -> StructType:
-    """A type for every text column: as in ``known``, or else inferred from all of its values."""
-    types = {field.name: field.dataType for field in known or []}
-    unknown = [quoted(name) for name in fields.columns if name not in types]
+    """A type for every text column: as in ``known`` in any case, or inferred from all its values."""
+    types = {field.name.lower(): field.dataType for field in known or []}
+    unknown = [quoted(name) for name in fields.columns if name.lower() not in types]
     if unknown:
-        inferred = infer_types(markers_to_null(fields.select(*unknown), markers))
-        types |= {row.column_name: INFERRED_TYPES[row.inferred_type] for row in inferred.collect()}
-    return StructType([StructField(name, types[name]) for name in fields.columns])
+        for row in infer_types(markers_to_null(fields.select(*unknown), markers)).collect():
+            types[row.column_name.lower()] = INFERRED_TYPES[row.inferred_type]
+    return StructType([StructField(name, types[name.lower()]) for name in fields.columns])
 
 
 def read_csv_na(
@@ -65,22 +112,22 @@ def read_csv_na(
     schema: StructType | None = None,
     markers: Sequence[str] = MISSING_MARKERS,
     multi_line: bool = True,
-) -> DataFrame:
+) -> CsvContent:
     """Read CSV into typed columns, turning the missing markers into null.
 
-    Columns that ``schema`` does not name get inferred types. Rows with too many fields are left
-    out; :func:`read_csv_fields` returns them.
+    Columns that ``schema`` does not name get inferred types.
     """
-    fields = read_csv_fields(spark, path, multi_line).rows
-    return typed_with_markers(fields, complete_schema(fields, schema, markers), markers)
+    content = read_csv_fields(spark, path, multi_line)
+    layout = complete_schema(content.rows, schema, markers)
+    return content._replace(rows=typed_with_markers(content.rows, layout, markers))
 
 
 def read_csv_verbatim(
     spark: SparkSession, path: str, schema: StructType | None = None, multi_line: bool = True
-) -> DataFrame:
+) -> CsvContent:
     """Like :func:`read_csv_na`, but text columns keep ``None``, ``NA`` and empty text."""
-    fields = read_csv_fields(spark, path, multi_line).rows
-    return typed_verbatim(fields, complete_schema(fields, schema))
+    content = read_csv_fields(spark, path, multi_line)
+    return content._replace(rows=typed_verbatim(content.rows, complete_schema(content.rows, schema)))
 
 
 def read_csv_output(
