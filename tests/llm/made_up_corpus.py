@@ -37,7 +37,9 @@ def words_of(text: str | None) -> list[str]:
 def prose(random: Random, words: int, syllables: int = 3, per_line: int = 25) -> str:
     """Nonsense words of about so many syllables, in lines."""
     made = [
-        "".join(random.choices(SYLLABLES, k=syllables + random.randint(-1, 1))) for _ in range(words)
+        "".join(
+            random.choices(SYLLABLES, k=syllables + random.randint(-1, 1))
+        ) for _ in range(words)
     ]
     return "\n".join(" ".join(made[at : at + per_line]) for at in range(0, words, per_line))
 

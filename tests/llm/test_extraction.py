@@ -31,7 +31,10 @@ def alone(markup):
         ('<p title="a>b">x<script>y="</p>"</script><!-- <p>z --><style>p{}</style>!', ["x!"]),
         ("<ul><li>a<li>b<ul><li>c</ul></ul><table><tr><td>d<td>e</table>", list("abcde")),
         ("<nav><a href=/>Home</a></nav><header><h1>Site</h1></header><footer>Legal</footer>", []),
-        ('<p class="ad">Buy<p>a <span class="ad">buy</span> b<button>Go</button><p hidden>c', ["a b"]),
+        (
+            '<p class="ad">Buy<p>a <span class="ad">buy</span> b<button>Go</button><p hidden>c',
+            ["a b"],
+        ),
         ("<p>a<div><a>x</a> | <a>y</a> | <a>z</a></div><p><a>b</a>", ["a", "b"]),
         ('<h2 id="social-life">a</h2><p class="lead shadow">b<script>unclosed', ["a", "b"]),
         (

@@ -81,7 +81,9 @@ def test_components_and_links_equal_brute_force(documents, width, percent, frequ
     join = JaccardJoin(with_clashing_columns(documents(pairs)), width, percent / 100, frequent)
     links, expected = brute_force(pairs, width, percent)
     assert_rows(join.components(), expected)
-    different = {frozenset((pairs[i][1], pairs[j][1])) for i, j in links if pairs[i][1] != pairs[j][1]}
+    different = {
+        frozenset((pairs[i][1], pairs[j][1])) for i, j in links if pairs[i][1] != pairs[j][1]
+    }
     assert join.links().count() == len(different) and join.membership().count() == len(pairs)
 
 

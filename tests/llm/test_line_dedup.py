@@ -52,10 +52,14 @@ def test_removal_equals_brute_force(documents, request, percent, limits):
 
 def test_threshold_is_inclusive_removed_lines_still_match_and_all_is_native(documents, monkeypatch):
     plans = []
-    monkeypatch.setattr(line_dedup, "stage", lambda df: plans.append(plan_of(df)) or frames.stage(df))
+    monkeypatch.setattr(
+        line_dedup, "stage", lambda df: plans.append(plan_of(df)) or frames.stage(df)
+    )
     found = dedup_lines(documents([(1, "a b c d\nw x y"), (2, "a b c d e\nb c d e\n\nw x y z")]))
     assert_rows(found.select("doc_id", "text"), [(1, "a b c d\nw x y"), (2, "\nw x y z")])
-    assert not any(word in plan for plan in [*plans, plan_of(found)] for word in ("Python", "Arrow"))
+    assert not any(
+        word in plan for plan in [*plans, plan_of(found)] for word in ("Python", "Arrow")
+    )
 
 
 def test_no_documents(documents):

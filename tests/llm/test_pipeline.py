@@ -23,7 +23,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, documents, library_t
     encoded = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
 
     def saved(name):
-        return rows_of(pq.read_table(tmp_path / "out" / name, columns=["doc_id", "text", "n_chars"]))
+        return rows_of(
+            pq.read_table(tmp_path / "out" / name, columns=["doc_id", "text", "n_chars"])
+        )
 
     final = clean | {0: raw[0]}
     expected = [(id_, text, len(text)) for id_, text in final.items()]

@@ -23,7 +23,9 @@ def plain_counts(text):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
-    repeats = len({at + i for at, window in enumerate(windows) if seen[window] > 1 for i in range(3)})
+    repeats = len(
+        {at + i for at, window in enumerate(windows) if seen[window] > 1 for i in range(3)}
+    )
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(words) < 50 or 100 * repeats > 50 * len(words)
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeats, failed
@@ -49,7 +51,9 @@ def test_counts_equal_a_plain_reading(documents):
 
 def test_merged_sketches_equal_one_sketch_and_keep_their_error(table):
     values = [0.0] * 100 + np.random.default_rng(1).lognormal(0, 3, 2000).tolist()
-    df = table("key int, part int, x double", *((0, i % 7, x) for i, x in enumerate([*values, None])))
+    df = table(
+        "key int, part int, x double", *((0, i % 7, x) for i, x in enumerate([*values, None]))
+    )
     merged = sketches.merge_sketches(sketches.build_sketches(df, ["key", "part"], "x"), ["key"])
     assert_rows(merged, rows_of(sketches.build_sketches(df, ["key"], "x")))
     fractions = {"low": 0.01, "middle": 0.5, "high": 0.99}
@@ -92,7 +96,9 @@ def test_saved_thresholds_judge_new_documents(documents):
 
 def test_verdicts_agree_with_the_labels(spark, larger_dir):
     labels = spark.read.parquet(f"{larger_dir}/labels.parquet")
-    judged = queries.quality_verdicts(spark, larger_dir).where("NOT base_failed").join(labels, "doc_id")
+    judged = queries.quality_verdicts(
+        spark, larger_dir
+    ).where("NOT base_failed").join(labels, "doc_id")
     kept = dict(rows_of(judged.selectExpr("quality", "int(kept) AS k").groupBy("quality").avg("k")))
     assert kept[1] >= 0.98 and kept[0] <= 0.05
 

@@ -16,7 +16,9 @@ VECTORS = "vec_id long, vector array<long>"
 
 def brute_force(asking, candidates, k):
     for query_id, query in asking:
-        scores = [(-sum(a * b for a, b in zip(query, v)), i) for i, v in candidates if i != query_id]
+        scores = [
+            (-sum(a * b for a, b in zip(query, v)), i) for i, v in candidates if i != query_id
+        ]
         for rank, (loss, id_) in enumerate(sorted(scores)[:k], 1):
             yield query_id, rank, id_, -loss
 
@@ -24,7 +26,9 @@ def brute_force(asking, candidates, k):
 @pytest.mark.parametrize("tile_components", [100, 1 << 21])
 def test_ties_copies_and_uneven_vectors(table, tile_components):
     random = Random(1)
-    rows = [(i, random.choices(range(-2, 3), k=4) if i % 3 else [2, 2, 1, 0]) for i in range(-20, 130)]
+    rows = [
+        (i, random.choices(range(-2, 3), k=4) if i % 3 else [2, 2, 1, 0]) for i in range(-20, 130)
+    ]
     rows += [(200, []), (201, [5]), (202, [1, 1, 1, 1, 9]), rows[7], (8, [2, 2, 2, 2])]
     asking, unusable = rows[::4] + rows[-5:], [(None, [9, 9, 9, 9]), (300, None)]
     sides = (with_clashing_columns(table(VECTORS, *side, *unusable)) for side in (asking, rows))
@@ -40,7 +44,9 @@ def test_scores_beyond_double_precision_stay_exact(table):
 
 def test_quantizing_rounds_down_and_drops_broken_embeddings(table):
     broken = [None, [0.5, None], [math.nan], [math.inf], [-math.inf]]
-    rows = table("vec_id long, embedding array<float>", *enumerate([[0.5, -0.0001, 0.0009], *broken]))
+    rows = table(
+        "vec_id long, embedding array<float>", *enumerate([[0.5, -0.0001, 0.0009], *broken])
+    )
     assert_rows(quantize(rows), [(0, [512, -1, 0])])
 
 

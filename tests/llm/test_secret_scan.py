@@ -43,7 +43,9 @@ def model(spark, larger_dir):
 
 @pytest.fixture
 def untrained(table):
-    return fit_randomness_model(table("sample string, is_random boolean", (None, True), ("", False)))
+    return fit_randomness_model(
+        table("sample string, is_random boolean", (None, True), ("", False))
+    )
 
 
 def test_patterns_equal_a_plain_reading(documents, untrained):
@@ -59,7 +61,9 @@ def test_patterns_equal_a_plain_reading(documents, untrained):
 
 
 def test_held_out_samples_are_told_apart(spark, larger_dir, model):
-    held_out = rows_of(labelled_samples(read_corpus_table(spark, larger_dir).where("doc_id >= 800")))
+    held_out = rows_of(
+        labelled_samples(read_corpus_table(spark, larger_dir).where("doc_id >= 800"))
+    )
     right = [(model.score(sample) > 0) == is_random for sample, is_random in held_out]
     assert len(right) > 5000 and sum(right) / len(right) > 0.99
 
@@ -89,4 +93,6 @@ def test_report_on_the_sample_corpus(spark, larger_dir):
 
 
 def test_no_documents(documents):
-    assert scan_secrets(documents([]), fit_randomness_model(labelled_samples(documents([])))).isEmpty()
+    assert scan_secrets(
+        documents([]), fit_randomness_model(labelled_samples(documents([])))
+    ).isEmpty()

@@ -18,7 +18,9 @@ from wellatlas.llm.suffix_index import SEGMENT_BYTES, SuffixIndex
 def brute_force(pairs, length):
     """Per row: its id, the starts and the ends of its spans, and the kept bytes."""
     contents = [(text or "").encode() for _, text in pairs]
-    seen = Counter(data[at : at + length] for data in contents for at in range(len(data) - length + 1))
+    seen = Counter(
+        data[at : at + length] for data in contents for at in range(len(data) - length + 1)
+    )
     for (id_, _), data in zip(pairs, contents):
         covered = bytearray(len(data))
         for at in range(len(data) - length + 1):
@@ -36,7 +38,9 @@ def assert_cut(found, pairs, length):
 
 def corpus(length):
     random = Random(length)
-    texts = [*AWKWARD_TEXTS, "a" * length, "b" * (length + 1), "\0" * (length - 1) + "c", "\0" * length]
+    texts = [
+        *AWKWARD_TEXTS, "a" * length, "b" * (length + 1), "\0" * (length - 1) + "c", "\0" * length
+    ]
     texts += ["xyz" * length, "é" + "🙂" * 3 + prose(random, 90)]
     texts.append("©" + texts[-1][1:])
     for size in (length - 1, length, length + 1):
@@ -45,7 +49,9 @@ def corpus(length):
     texts += [edited(random, texts[-1] + texts[-9], 2) for _ in range(20)]
     texts += ["".join(random.choices("ab", [30, 1], k=3 * length)) for _ in range(10)]
     once, twice = prose(random, 80), prose(random, 80)
-    return [*enumerate(texts), (None, once), (None, texts[-1]), (3, once[:-99]), *[(900, twice)] * 2]
+    return [
+        *enumerate(texts), (None, once), (None, texts[-1]), (3, once[:-99]), *[(900, twice)] * 2
+    ]
 
 
 def test_cuts_equal_brute_force(documents):

@@ -56,7 +56,9 @@ def test_other_pre_tokenizers_get_whole_texts_and_other_models_are_refused(libra
     config = json.loads(library_tokenizer(queries.BYTE_TOKENIZER).to_str())
     config["pre_tokenizer"]["add_prefix_space"] = True
     texts = [text or "" for text in AWKWARD_TEXTS]
-    assert encode_locally(config, texts) == library_ids(Tokenizer.from_str(json.dumps(config)), texts)
+    assert encode_locally(config, texts) == library_ids(
+        Tokenizer.from_str(json.dumps(config)), texts
+    )
     config["model"]["dropout"] = 0.1
     with pytest.raises(ValueError, match="plain byte-level"):
         Vocabulary(config)

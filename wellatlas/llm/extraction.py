@@ -37,7 +37,9 @@ def extract_main_text(pages: DataFrame, min_share: float = 0.25, min_votes: int
         text_of("html").alias("html"),
     )
     outlines = stage(derive_columns(inputs, "html", _outlines, OUTLINES))
-    informed = lookup_join(outlines, winning_paths(outlines, min_share, min_votes), ["host"], "left")
+    informed = lookup_join(
+        outlines, winning_paths(outlines, min_share, min_votes), ["host"], "left"
+    )
 
     def best_at(path: Column) -> Column:
         return F.get(F.filter("containers", lambda container: container.path == path), 0)

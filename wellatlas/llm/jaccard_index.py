@@ -15,7 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellatlas.llm import shingles
-from wellatlas.llm.batches import MEGABYTE, arrow_schema, list_lengths, lists_of, map_slices, offsets_of
+from wellatlas.llm.batches import (
+    MEGABYTE,
+    arrow_schema,
+    list_lengths,
+    lists_of,
+    map_slices,
+    offsets_of,
+)
 from wellatlas.session import shuffle_partitions
 
 BLOCK_BYTES = 8 * MEGABYTE

@@ -58,7 +58,9 @@ def removed_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     turn = F.struct(F.struct(*PLACE).alias("place"), "id")
     firsts = lines.groupBy("digest").agg(F.min(turn).alias("first"), F.count("*").alias("n"))
-    repeats = lookup_join(lines, firsts.where("n > 1").drop("n"), ["digest"]).where("id != first.id")
+    repeats = lookup_join(
+        lines, firsts.where("n > 1").drop("n"), ["digest"]
+    ).where("id != first.id")
     copies = stage(repeats.select("id", *PLACE, (turn.place > F.col("first.place")).alias("later")))
     originals = lookup_join(lines, copies.select("id"), ["id"], "left_anti")
 
@@ -190,7 +192,8 @@ def _later_if_similar(
         lookup_join(texts, _by_document(wanted, F.struct("id", "line_no")), DOCUMENT)
         .select(*DOCUMENT, "lines", F.explode(F.array(F.split("text", "\n"))).alias("all"))
         .selectExpr(
-            *DOCUMENT, "inline(transform(lines, l -> struct(l.id, l.line_no, all[l.line_no] AS line)))"
+            *DOCUMENT,
+            "inline(transform(lines, l -> struct(l.id, l.line_no, all[l.line_no] AS line)))",
         )
         .select("id", F.struct(*PLACE, "id").alias("turn"), "line")
         .distinct()

@@ -9,7 +9,6 @@ A null text has no words and fails the base rules. A null language or source is
 other. Ids play no part, so each repeated row is counted and judged.
 """
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np

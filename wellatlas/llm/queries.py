@@ -45,7 +45,9 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return bpe.decode(bpe.encode(docs, WORD_TOKENIZER), WORD_TOKENIZER).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(
+            F.array_join(F.col("token_ids").cast("array<string>"), " "), 256
+        ).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -79,7 +81,9 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        return F.array_join(
+            F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ","
+        )
 
     def count(kind: str) -> Column:
         return F.size(of_kind(kind)).cast("long").alias(f"n_{kind}")
@@ -113,7 +117,7 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the lines that nearly repeat an earlier one, and their number."""
+    """Each text without the lines that nearly repeat an earlier one, and their number."""
     docs = read_corpus_table(spark, data_dir)
     return dedup_lines(docs, threshold=0.8).select("doc_id", "n_removed_lines", "text")
 

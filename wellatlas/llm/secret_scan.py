@@ -90,7 +90,9 @@ def _draw(seed: Column) -> Column:
     styles = [F.translate(lower, " ", joint) for joint in ("", "_", "-", "/", "=")]
     styles += [F.translate(title, " ", joint) for joint in ("", "-")]
     styles += [F.translate(F.upper(lower), " ", joint) for joint in ("", "_")]
-    styles.append(F.repeat(F.lit(list(FILLERS))[below(len(FILLERS), "filler")], below(9, "run") + 4))
+    styles.append(
+        F.repeat(F.lit(list(FILLERS))[below(len(FILLERS), "filler")], below(9, "run") + 4)
+    )
     number = F.concat(F.lit(["", "_", "-", "/"])[below(4, "joint")], below(3000, "number"))
     suffix = F.when(below(4, "numbered") == 0, number).otherwise("")
     identifier = F.concat(F.array(*styles)[below(len(styles), "style")], suffix)

@@ -123,13 +123,17 @@ def _compare(stretches: DataFrame, index: SuffixIndex) -> DataFrame:
         shards = max(math.ceil(count / limit), spark.sparkContext.defaultParallelism)
         dealt = pieces.withColumn("shard", F.pmod("key", F.lit(shards)).cast("int")).drop("key")
         partitions = min(shards, shuffle_partitions(spark))
-        return dealt.repartitionById(partitions, "shard").groupBy("shard").applyInArrow(compare, RANGES)
+        return dealt.repartitionById(
+            partitions, "shard"
+        ).groupBy("shard").applyInArrow(compare, RANGES)
 
     def crowds(pieces: DataFrame, key: str) -> DataFrame:
         return stage(pieces.groupBy(key).count().where(F.col("count") > limit).drop("count"))
 
     width = math.isqrt(min_length - index.depth + 1)
-    pieces = stretches.withColumn("key", F.xxhash64(F.expr(f"substr(data, lead + 1, {index.depth})")))
+    pieces = stretches.withColumn(
+        "key", F.xxhash64(F.expr(f"substr(data, lead + 1, {index.depth})"))
+    )
     found = stretches.drop("lead", "data").limit(0)
     for finer in (width, 1):
         crowded = crowds(pieces, "key")
@@ -185,7 +189,7 @@ def _repeated_ranges(shard: pa.Table, min_length: int) -> dict:
 
 
 def _suffix_order(suffixes: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each padded suffix's rank, and by rank the length of its common prefix with the one before."""
+    """Each padded suffix's rank, and by rank how many bytes it shares with the one before."""
     padded = np.array(suffixes, f"S{length}")
     order = np.argsort(padded)
     matrix = padded[order].view(np.uint8).reshape(-1, length)

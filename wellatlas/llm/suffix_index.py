@@ -117,7 +117,9 @@ class SuffixIndex:
         seeds = f"seeds-{uuid.uuid4().hex}"
         reduce(DataFrame.union, found).write.parquet(f"{self._folder}/{seeds}", compression="zstd")
 
-        state = self._state | {"levels": [*levels, (1, name)], "seeds": [*self._state["seeds"], seeds]}
+        state = self._state | {
+            "levels": [*levels, (1, name)], "seeds": [*self._state["seeds"], seeds]
+        }
         storage.publish_text(self._spark, self._state_file(self._batches + 1), json.dumps(state))
         self._state, self._batches = state, self._batches + 1
 
@@ -170,7 +172,7 @@ class SuffixIndex:
 
     @contextmanager
     def _passing_table(self) -> Iterator[str]:
-        """A fresh name for an external table, since Spark knows buckets only through its catalog."""
+        """A fresh name for an external table, as Spark knows buckets only from its catalog."""
         table = f"suffix_array_{uuid.uuid4().hex}"
         try:
             yield table

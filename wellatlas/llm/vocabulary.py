@@ -84,7 +84,9 @@ class Vocabulary:
         _check_supported(config, steps)
         model = config["model"]
         self.ids: dict[str, int] = model["vocab"]
-        self.merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
+        self.merges = [
+            pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]
+        ]
         self.word_end: str = model.get("end_of_word_suffix") or ""
         self.added = {token["content"]: token["id"] for token in config["added_tokens"]}
 
