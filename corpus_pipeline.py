@@ -60,7 +60,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``<sf_dir>/documents.parquet``, saving each as ``<output_dir>/<name>``."""
+    """Apply the stages to the documents in ``sf_dir``, saving each as ``<output_dir>/<name>``."""
     folder = output_folder(spark, output_dir)
     docs = read_corpus_table(spark, sf_dir)
     for name, stage in STAGES:
