@@ -55,7 +55,9 @@ def test_verbatim_reading_keeps_none_and_empty_text(spark, foreign_csv):
 
 @pytest.mark.parametrize("multi_line", [True, False])
 def test_no_record_vanishes(spark, tmp_path, caplog, multi_line):
-    lines = ["id,a,b", '1,"cut off', "2,x,y", "", '3,"whole",y', "4,a,1,,lost", "id,is,data", "ID,A,B"]
+    lines = [
+        "id,a,b", '1,"cut off', "2,x,y", "", '3,"whole",y', "4,a,1,,lost", "id,is,data", "ID,A,B"
+    ]
     (tmp_path / "in.csv").write_text("\n".join(lines))
     rows, rejects, counts = csv_files.read_csv_na(spark, str(tmp_path), multi_line=multi_line)
     assert_rows(rows, [("2", "x", "y"), ("3", "whole", "y"), ("id", "is", "data")])

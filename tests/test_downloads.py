@@ -95,7 +95,9 @@ def test_a_later_run_asks_only_for_what_is_missing_and_keeps_what_landed(spark,
     data_dir, good = made_up_tables.write(tmp_path / "in", {"api_responses": log}), '{"value": []}'
     services = [lambda url: (200, good if url.endswith("=1") else "<html>"), lambda url: (503, "")]
     for fetch in services:
-        landed = downloads.fetch_indicators_live(spark, data_dir, BASE_URL, f"{tmp_path}/out", fetch)
+        landed = downloads.fetch_indicators_live(
+            spark, data_dir, BASE_URL, f"{tmp_path}/out", fetch
+        )
     expected = [(1, 200, good), (2, 200, "<html>"), (2, 503, "")]
     assert_rows(landed.select("page_id", "status", "body"), expected)
     assert landed.where("response_id > 2").select("response_id").distinct().count() == 3

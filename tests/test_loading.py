@@ -131,7 +131,9 @@ def test_repeated_keys_and_overflowing_numbers_are_set_aside(spark, database, ta
 def test_an_unforeseen_refusal_sets_aside_only_its_row(spark, database, table, tmp_path):
     database.execute("CREATE TABLE countries (iso VARCHAR(3) PRIMARY KEY)")
     database.execute("INSERT INTO countries VALUES ('AAA')")
-    database.execute("CREATE TABLE laws (iso VARCHAR(3) REFERENCES countries, n INT CHECK (n >= 0))")
+    database.execute(
+        "CREATE TABLE laws (iso VARCHAR(3) REFERENCES countries, n INT CHECK (n >= 0))"
+    )
     sound = [("AAA", n) for n in range(40)]
     rows = table("c string, x int", *sound[:9], ("AAA", -1), *sound[9:], ("BBB", 1))
     assert publish([(LAWS, rows)], database, "a", str(tmp_path)) == [("laws", 42, 0, 2, 40)]
@@ -142,7 +144,9 @@ def test_an_unforeseen_refusal_sets_aside_only_its_row(spark, database, table, t
 
 def test_a_refresh_builds_on_earlier_ones_and_changes_nothing_when_repeated(spark, tmp_path):
     def refresh(answers):
-        records = [{"SpatialDim": "AAA", "TimeDim": 2020, "Dim3": s, "Value": v} for s, v in answers]
+        records = [
+            {"SpatialDim": "AAA", "TimeDim": 2020, "Dim3": s, "Value": v} for s, v in answers
+        ]
         response = {"codigo": "MH_3", "status": 200, "body": json.dumps({"value": records})}
         tables = {"indicator_rows": stored, "api_responses": [response]}
         data_dir = made_up_tables.write(tmp_path / uuid.uuid4().hex, tables)
@@ -150,7 +154,9 @@ def test_a_refresh_builds_on_earlier_ones_and_changes_nothing_when_repeated(spar
         return changes.select("year", "mh_3_legislation_status", "rows_before", "rows_after")
 
     report = {"codigo": "MH_3", "country": "AAA", "value": "Yes"}
-    stored = [report | {"year": y, "dim3": site} for y, site in [(2019, "a"), (2020, "a"), (2020, "b")]]
+    stored = [
+        report | {"year": y, "dim3": site} for y, site in [(2019, "a"), (2020, "a"), (2020, "b")]
+    ]
     assert refresh([("a", "No")]).isEmpty()
     assert_rows(refresh([("b", "No")]), [(2020, 1, 1, 0), (2020, 0, 0, 1)])
     assert refresh([("b", "No")]).isEmpty()

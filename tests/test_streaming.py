@@ -81,7 +81,9 @@ def test_a_batch_whose_end_was_not_recorded_is_not_appended_twice(spark, odd_dir
     assert_matches_sql(resumed, load_sql(name), odd_dir)
 
 
-def test_any_reader_finds_each_keys_newest_row_after_every_batch(spark, table, tmp_path, monkeypatch):
+def test_any_reader_finds_each_keys_newest_row_after_every_batch(
+    spark, table, tmp_path, monkeypatch
+):
     monkeypatch.setattr("wellatlas.sinks.parquet_store.FOLDERS_PER_MERGE", 2)
     sink = UpsertSink(ParquetStore(spark, str(tmp_path)), "t", table("k int, v int").schema, ["k"])
     batches = [[(1, 9), (2, 9)], [(1, None), (None, 4)], [(3, 1)], [(3, 0)], [(None, 2)]]
@@ -105,7 +107,9 @@ def test_a_changed_single_file_is_refused(spark, tmp_path):
         jobs.stream_legislation_status(spark, data_dir, str(tmp_path / "out"))
 
 
-def test_a_repeated_body_is_parsed_once_and_folders_are_merged(spark, odd_dir, tmp_path, monkeypatch):
+def test_a_repeated_body_is_parsed_once_and_folders_are_merged(
+    spark, odd_dir, tmp_path, monkeypatch
+):
     parsed = []
 
     def counting_parser(responses):

@@ -13,13 +13,17 @@ from wellatlas.catalog import all_jobs
 from wellatlas.vocabulary import LIFE_EXPECTANCY, RATINGS
 
 # AAA and BBB lie in Europe, CCC in Asia and NAM in Africa. LOS is listed, but has no continent.
-LOOKUP = {"country_codes": made_up_tables.COUNTRIES, "country_continents": made_up_tables.CONTINENTS}
+LOOKUP = {
+    "country_codes": made_up_tables.COUNTRIES, "country_continents": made_up_tables.CONTINENTS
+}
 
 
 @pytest.fixture
 def run(spark, tmp_path):
     """Runs a job on the given tables."""
-    return lambda job, **tables: all_jobs()[job](spark, made_up_tables.write(tmp_path, LOOKUP | tables))
+    return lambda job, **tables: all_jobs()[job](
+        spark, made_up_tables.write(tmp_path, LOOKUP | tables)
+    )
 
 
 def reports(code, country, year, *values, **others):
@@ -54,7 +58,9 @@ def test_revision_replaces_all_copies_of_its_observation(run):
     stored += reports("MH_3", "AAA", 2020, "1", "No") + reports("MH_6", "WORLD", 2020, "99")
     revisions = [("AAA", 2020, "7"), ("AAA", 2020, "1"), ("AAA", 2021, "3"), ("CCC", 2020, "?")]
     records = [dict(zip(("SpatialDim", "TimeDim", "Value"), row)) for row in revisions]
-    impact = run("revision_impact", indicator_rows=stored, api_responses=[response(1, "MH_6", *records)])
+    impact = run(
+        "revision_impact", indicator_rows=stored, api_responses=[response(1, "MH_6", *records)]
+    )
     expected = [("Europe", "MH_6", 1, 1, 20.0, 8.0), ("Europe", "MH_3", 0, 0, 0.5, 0.5)]
     assert_rows(impact, [*expected, ("Asia", "MH_6", 0, 1, None, None)])
 
@@ -77,14 +83,18 @@ def test_south_america_reports_no_nurses_in_the_sample(spark, sample_dir):
 def test_balanced_means_read_ones_zeros_and_intervals(run):
     rows = reports("MH_1", "AAA", 2020, "Yes", "1", "0") + reports("MH_1", "BBB", 2020, " no", "?")
     rows += reports(LIFE_EXPECTANCY, "CCC", 2020, "17 [16-18]", "19")
-    expected = [("Europe", "MH_1", 2, 0.5, 1 / 3, 0.75), ("Asia", LIFE_EXPECTANCY, 1, 18.0, 18.0, 1.0)]
+    expected = [
+        ("Europe", "MH_1", 2, 0.5, 1 / 3, 0.75), ("Asia", LIFE_EXPECTANCY, 1, 18.0, 18.0, 1.0)
+    ]
     assert_rows(run("country_balanced_means", indicator_rows=rows), expected)
 
 
 def test_code_repairs(run):
     codes = ["AAA", "aaa ", "aaa ", "CCC-000017", "WORLD", "LOS", None]
     rows = [row for code in codes for row in reports("MH_6", code, 2020, "1")]
-    expected = [("aaa ", 2, "AAA", "Europe", "spelling"), ("CCC-000017", 1, "CCC", "Asia", "district")]
+    expected = [
+        ("aaa ", 2, "AAA", "Europe", "spelling"), ("CCC-000017", 1, "CCC", "Asia", "district")
+    ]
     expected += [(code, 1, None, None, None) for code in ("WORLD", "LOS")]
     assert_rows(run("country_code_repairs", indicator_rows=rows), expected)
 
@@ -105,10 +115,14 @@ def test_each_value_counts_as_the_first_kind_that_fits(run):
 
 
 def test_conflicts_need_two_different_texts(run):
-    rows = reports("MH_6", None, None, "4", "4.0", "4", None) + reports("MH_3", "A", 1, "yes", "Yes")
+    rows = reports(
+        "MH_6", None, None, "4", "4.0", "4", None
+    ) + reports("MH_3", "A", 1, "yes", "Yes")
     rows += reports("MH_6", "A", 1, "4", "4", None) + reports("MH_6", "A", 1, "5", sex="F")
     found = run("indicator_conflicts", indicator_rows=rows).drop("sex", "dim2", "dim3")
-    assert_rows(found, [("MH_6", None, None, 4, 2, "4", "4.0"), ("MH_3", "A", 1, 2, 2, "Yes", "yes")])
+    assert_rows(
+        found, [("MH_6", None, None, 4, 2, "4", "4.0"), ("MH_3", "A", 1, 2, 2, "Yes", "yes")]
+    )
 
 
 def test_a_value_on_the_fence_is_no_outlier(run):
@@ -123,7 +137,9 @@ def test_a_value_on_the_fence_is_no_outlier(run):
 
 def test_panel_takes_only_yes_and_no_for_legislation(run):
     rows = reports("MH_6", "AAA", 2020, "1", "2", "inf") + reports("MH_3", "AAA", 2020, "No", "yes")
-    rows += reports(LIFE_EXPECTANCY, "AAA", 2020, "20 [1-2]", "21") + reports("MH_3", "LOS", 2020, "1")
+    rows += reports(
+        LIFE_EXPECTANCY, "AAA", 2020, "20 [1-2]", "21"
+    ) + reports("MH_3", "LOS", 2020, "1")
     rows += reports("MH_3", "CCC", 2020, "No", "1") + reports("MH_16", "BBB", 2020, "1")
     expected = [
         ("AAA", 2020, "Europe", 1.5, None, None, 1, 20.5),
@@ -174,7 +190,9 @@ def test_unreported_years_do_not_break_a_spell(run):
 
 
 def test_sex_gap_needs_both_sexes_spelt_exactly(run):
-    said = [(1, "F", "20 [1-2]"), (1, "F", "21.0001"), (1, "M", "18"), (2, "M", "17"), (2, "f", "19")]
+    said = [
+        (1, "F", "20 [1-2]"), (1, "F", "21.0001"), (1, "M", "18"), (2, "M", "17"), (2, "f", "19")
+    ]
     rows = [row for y, sex, v in said for row in reports(LIFE_EXPECTANCY, "X", y, v, sex=sex)]
     rows += reports(LIFE_EXPECTANCY, "X", 3, "-3", sex="F")
     expected = [("X", 1, 20.5, 18.0, 2.5), ("X", 2, None, 17.0, None)]
@@ -182,10 +200,14 @@ def test_sex_gap_needs_both_sexes_spelt_exactly(run):
 
 
 def test_forecast_needs_three_plausible_years(run):
-    said = [(2098, "F", "9"), (2098, "F", "11"), (2099, "F", "10"), (2100, "F", "13"), (2101, "F", "0")]
+    said = [
+        (2098, "F", "9"), (2098, "F", "11"), (2099, "F", "10"), (2100, "F", "13"), (2101, "F", "0")
+    ]
     said += [(1899, "M", "1"), (1900, "M", "1"), (1901, "M", "1")]
     rows = [row for y, sex, v in said for row in reports(LIFE_EXPECTANCY, "X", y, v, sex=sex)]
-    assert_rows(run("life_expectancy_forecast", indicator_rows=rows), [("X", "F", 3, 2100, 12.5, 20.0)])
+    assert_rows(
+        run("life_expectancy_forecast", indicator_rows=rows), [("X", "F", 3, 2100, 12.5, 20.0)]
+    )
 
 
 def test_equal_points_share_a_rank(run):
@@ -220,7 +242,9 @@ def test_cube_subtotals_weigh_rows_and_not_groups(run):
 def test_staffing_correlation_is_over_respondents(run):
     scores = [("Europe", 1), ("Europe", 3), ("Asia", 5), ("Oceania", 2)]
     survey = [row for region, b in scores for row in answers((b, 5, 1), region=region)]
-    rows = reports("MH_6", "AAA", 1, "0") + reports("MH_6", "BBB", 1, "2") + reports("MH_6", "CCC", 1, "4")
+    rows = reports(
+        "MH_6", "AAA", 1, "0"
+    ) + reports("MH_6", "BBB", 1, "2") + reports("MH_6", "CCC", 1, "4")
     rows += reports("MH_7", "AAA", 1, "1")
     found = run("wellness_staffing_correlation", survey_responses=survey, indicator_rows=rows)
     absent = [(code, 0, 0, None) for code in ("MH_9", "MH_16", "MH_19")]
@@ -230,7 +254,9 @@ def test_staffing_correlation_is_over_respondents(run):
 def test_chi_square_counts_empty_cells(run):
     cells = [("Asia", "None", 2), ("", "None", 1), ("", "Anxiety", 1), (None, "Anxiety", 5)]
     survey = [
-        row for r, c, n in cells for row in answers((), n, region=r, industry="IT", mental_health_condition=c)
+        row for r, c, n in cells for row in answers(
+            (), n, region=r, industry="IT", mental_health_condition=c
+        )
     ]
     found = run("condition_associations", survey_responses=survey)
     assert found.count() == 7
@@ -239,7 +265,9 @@ def test_chi_square_counts_empty_cells(run):
 
 
 def test_stray_spellings_point_to_the_commonest(run):
-    survey = [{"industry": name} for name in ["it", "it", "IT", " it\n", "Law", "law", "Arts", None]]
+    survey = [
+        {"industry": name} for name in ["it", "it", "IT", " it\n", "Law", "law", "Arts", None]
+    ]
     expected = [("IT", 1, "it"), (" it\n", 1, "it"), ("law", 1, "Law")]
     assert_rows(run("stray_spellings", survey_responses=survey).drop("column_name"), expected)
 
@@ -257,7 +285,9 @@ def test_one_missing_or_infinite_mean_blocks_a_region(run):
     rows = [row for code in codes for row in reports(code, "AAA", 2020, "1")]
     rows += reports("MH_3", "AAA", 2020, "Yes") + reports("MH_19", "BBB", 2020, "1", "inf")
     survey = answers((3, 3, 3), 2, region="Europe") + answers((None, 3, 3), region="Europe")
-    blocked = {"mh_3_avg": 3, "mh_19_avg": 3, "work_life_balance_norm": 1, "mental_wellness_index": 1}
+    blocked = {
+        "mh_3_avg": 3, "mh_19_avg": 3, "work_life_balance_norm": 1, "mental_wellness_index": 1
+    }
     found = run("load_blockers", survey_responses=survey, indicator_rows=rows)
     assert_rows(found, [("Europe", 3, *entry) for entry in blocked.items()])
 
@@ -278,14 +308,19 @@ def test_one_row_per_instant_makes_the_transitions(run):
         | answers((balance, 1, 1), mental_health_condition=condition)[0]
         for who, hours, balance, condition in said
     ]
-    expected = [("Nenhuma", "Anxiety", 2, 1, 2 / 3, 0.75, 0.2), ("Nenhuma", "Nenhuma", 1, 1, 1 / 3, 1.0, 0.0)]
+    expected = [
+        ("Nenhuma", "Anxiety", 2, 1, 2 / 3, 0.75, 0.2),
+        ("Nenhuma", "Nenhuma", 1, 1, 1 / 3, 1.0, 0.0),
+    ]
     found = run("condition_transitions", survey_responses=survey * 2)
     assert_rows(found, [*expected, ("Anxiety", "Nenhuma", 1, 1, 1.0, 1.5, None)])
 
 
 def test_five_respondents_are_released_and_four_are_not(run):
     people = [("IT", -1)] * 5 + [("Law", 30)] * 4 + [("Arts", 39)] + [("Arts", 40)] * 4
-    survey = [{"respondent_id": i, "industry": job, "age": age} for i, (job, age) in enumerate(people)]
+    survey = [
+        {"respondent_id": i, "industry": job, "age": age} for i, (job, age) in enumerate(people)
+    ]
     released = run("release_survey_microdata", survey_responses=survey * 2)
     expected = [("IT", "-10", None, None, 0), ("*", "30", None, None, 1)] * 10
     assert_rows(released.select(released.columns[:5]), expected)

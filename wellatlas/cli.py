@@ -31,7 +31,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("wellatlas").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
     if arguments.command == "etl":
-        job, source = run_etl, LiveInputs(arguments.csv, arguments.service, None, arguments.multi_line)
+        job, source = run_etl, LiveInputs(
+            arguments.csv, arguments.service, None, arguments.multi_line
+        )
     elif arguments.command == "ingest":
         job, source = partial(ingest_csv_files, multi_line=arguments.multi_line), arguments.csv
     else:

@@ -69,7 +69,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def stage(df: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, but as compressed Parquet: for large tables that are read in part."""
+    """Like :func:`materialize`, but as compressed Parquet, which suits large or wide tables."""
     path = f"{scratch_folder(df.sparkSession)}/table"
     df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -28,7 +28,9 @@ def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataF
     if hot is None:
         return _upsert_by_shuffle(stored, incoming, keys)
     (hot_stored, stored), (hot_incoming, incoming) = hot.split(stored), hot.split(incoming)
-    merged = _upsert_by_join(hot_stored, hot_incoming, keys, hot_incoming.select(*keys), lookup_join)
+    merged = _upsert_by_join(
+        hot_stored, hot_incoming, keys, hot_incoming.select(*keys), lookup_join
+    )
     return merged.unionByName(_upsert_by_shuffle(stored, incoming, keys))
 
 
@@ -98,7 +100,9 @@ def successive_rows(df: DataFrame, key: str, time: str) -> DataFrame:
         pairs = runs.select(key, F.lag("last").over(in_time).alias("earlier"), "later")
         return pairs.where(F.isnotnull("earlier"))
 
-    rows, count, _ = measure(df.select(key, column(time).alias("time"), F.struct("*").alias("later")))
+    rows, count, _ = measure(
+        df.select(key, column(time).alias("time"), F.struct("*").alias("later"))
+    )
     rows = rows.withColumn("last", F.col("later"))
     hot = find_hot_keys(rows, [key]) if count > task_row_limit(df.sparkSession) else None
     if hot is None:
@@ -110,7 +114,9 @@ def successive_rows(df: DataFrame, key: str, time: str) -> DataFrame:
         F.min_by("later", "time").alias("later"),
         F.max_by("last", "time").alias("last"),
     )
-    return paired(ordinary, [key]).union(paired(sliced, [key, "slice"])).union(paired(slices, [key]))
+    return paired(ordinary, [key]).union(
+        paired(sliced, [key, "slice"])
+    ).union(paired(slices, [key]))
 
 
 def _versions_within(sightings: DataFrame, group: Sequence[str]) -> DataFrame:

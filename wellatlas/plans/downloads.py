@@ -111,12 +111,12 @@ def revision_impact(stored: DataFrame, responses: DataFrame, lookup: DataFrame)
             F.expr("max(if(is_new, reading, NULL)) AS revision"),
         )
     )
-    after = "try_divide(sum(if(revised, revision, total)), sum(if(revised, nvl2(revision, 1, 0), n)))"
+    after = "sum(if(revised, revision, total)), sum(if(revised, nvl2(revision, 1, 0), n))"
     return observations.groupBy("region", "codigo").agg(
         F.expr("count_if(revised AND known) AS updated"),
         F.expr("count_if(NOT known) AS inserted"),
         F.expr("try_divide(sum(total), sum(n)) AS mean_before"),
-        F.expr(f"{after} AS mean_after"),
+        F.expr(f"try_divide({after}) AS mean_after"),
     )
 
 

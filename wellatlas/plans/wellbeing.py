@@ -154,7 +154,9 @@ def wellness_index_reliability(survey: DataFrame) -> DataFrame:
 
     ``alpha`` is Cronbach's alpha of the three items, and ``alpha_without_item`` that of the others.
     """
-    items = {"balance": BALANCE, "isolation": f"{RATING_MAXIMUM}D - {ISOLATION}", "support": SUPPORT}
+    items = {
+        "balance": BALANCE, "isolation": f"{RATING_MAXIMUM}D - {ISOLATION}", "support": SUPPORT
+    }
     rows = drop_missing(survey, RATINGS).selectExpr(
         "explode(array_distinct(array(region, NULL))) AS region",
         *(f"double({points}) AS {item}" for item, points in items.items()),

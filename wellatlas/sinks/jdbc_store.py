@@ -2,8 +2,8 @@
 
 Spark's JDBC writer commits partition by partition, and a retried task can insert its rows twice. So
 the executors fill staging tables, whose row counts are verified, and one database transaction then
-copies them all into their targets and records the load. If the database refuses a copy, it is halved
-until the refused rows stand alone, so that each costs a few statements and never the load.
+copies them all into their targets and records the load. If the database refuses a copy, it is
+halved until the refused rows stand alone, so that each costs a few statements and never the load.
 """
 
 import threading
@@ -186,7 +186,9 @@ class JdbcTransaction:
         store, names = self._store, list(map(quoted, rows.columns))
         layout = store.read(table).schema
         numbered, count, _ = measure(rows.withColumn(ROW_NO, F.monotonically_increasing_id()))
-        staging = self._fill(by_position(numbered, StructType(list(layout)).add(ROW_NO, "long")), count)
+        staging = self._fill(
+            by_position(numbered, StructType(list(layout)).add(ROW_NO, "long")), count
+        )
         log = self._new_name()
         store.execute(f"CREATE TABLE {log} (row_no DECIMAL(19), reason VARCHAR(40))")
         self._staging_tables.append(log)
@@ -226,7 +228,9 @@ class JdbcTransaction:
         """Insert the staged rows into the table, and note in ``log`` those that it refuses."""
         connection, statement = self._connection, self._connection.createStatement()
         mark = connection.getMetaData().getIdentifierQuoteString()
-        row_no, *listed = (mark + name.replace(mark, 2 * mark) + mark for name in (ROW_NO, *columns))
+        row_no, *listed = (
+            mark + name.replace(mark, 2 * mark) + mark for name in (ROW_NO, *columns)
+        )
         ranges, indexed = [(0, 2**63 - 1)], False
         while ranges:
             rows = "FROM {} WHERE {} BETWEEN {} AND {}".format(staging, row_no, *ranges.pop())

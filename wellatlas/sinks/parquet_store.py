@@ -66,7 +66,7 @@ class ParquetTransaction:
         return self.append(table, rows)
 
     def compact(self, table: str) -> None:
-        """Merge the newest folders where due, which keeps their number logarithmic in the writes."""
+        """Merge the newest folders where due, so that their number grows logarithmically."""
         entry = self._tables[table]
         folders, generations = entry["folders"], entry.setdefault("generations", {})
         while len(due := folders[-FOLDERS_PER_MERGE:]) == FOLDERS_PER_MERGE:

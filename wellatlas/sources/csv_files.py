@@ -97,7 +97,7 @@ def _column_names(headers: DataFrame) -> list[str]:
 def complete_schema(
     fields: DataFrame, known: StructType | None, markers: Sequence[str] = MISSING_MARKERS
 ) -> StructType:
-    """A type for every text column: as in ``known`` in any case, or inferred from all its values."""
+    """A type for every text column: as in ``known``, whatever the case, or else inferred."""
     types = {field.name.lower(): field.dataType for field in known or []}
     unknown = [quoted(name) for name in fields.columns if name.lower() not in types]
     if unknown:
@@ -127,7 +127,9 @@ def read_csv_verbatim(
 ) -> CsvContent:
     """Like :func:`read_csv_na`, but text columns keep ``None``, ``NA`` and empty text."""
     content = read_csv_fields(spark, path, multi_line)
-    return content._replace(rows=typed_verbatim(content.rows, complete_schema(content.rows, schema)))
+    return content._replace(
+        rows=typed_verbatim(content.rows, complete_schema(content.rows, schema))
+    )
 
 
 def read_csv_output(

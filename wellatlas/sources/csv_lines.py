@@ -68,7 +68,9 @@ def _join_lines(lines: DataFrame) -> DataFrame:
         )
     )
 
-    splits = marked.groupBy("file", "split").agg(*(F.max(n).alias(n) for n in ("opened", "settles")))
+    splits = marked.groupBy("file", "split").agg(
+        *(F.max(n).alias(n) for n in ("opened", "settles"))
+    )
     before = Window.partitionBy("file").orderBy("split").rowsBetween(*earlier)
     carried = splits.select(
         "file",
@@ -83,7 +85,9 @@ def _join_lines(lines: DataFrame) -> DataFrame:
     )
     inside = F.col("opened") > F.col("run")
     closers = placed.where(inside & line.rlike(_CLOSES)).groupBy("file", "run")
-    bounded = lookup_join(placed, closers.agg(F.max("place").alias("closed")), ["file", "run"], "left")
+    bounded = lookup_join(
+        placed, closers.agg(F.max("place").alias("closed")), ["file", "run"], "left"
+    )
     joined = (inside & (F.col("place") <= F.col("closed"))).eqNullSafe(True)
 
     in_order = F.sort_array(F.collect_list(F.struct("place", "value")))

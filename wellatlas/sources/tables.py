@@ -32,7 +32,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
 
 
 def spread_over_cores(table: DataFrame, path: str) -> DataFrame:
-    """Repartition a table just read from ``path`` if it is too small to be split among all cores."""
+    """Repartition a table just read from ``path`` if it has too few splits for all cores."""
     spark = table.sparkSession
     size = stored_bytes(spark, path)
     splits = max(file_count(spark, path), size // ROW_GROUP_BYTES, 1)
