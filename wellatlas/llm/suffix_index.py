@@ -42,12 +42,13 @@ LOWER_HALF = np.uint64(0xFFFFFFFF)
 
 def segments(docs: DataFrame, min_length: int) -> DataFrame:
     """The ``data`` of each ``segment``. Every string of ``min_length`` lies in exactly one."""
-    starts = f"sequence(0, length(data) - {min_length}, {SEGMENT_BYTES})"
-    pieces = f"transform({starts}, at -> substring(data, at + 1, {SEGMENT_BYTES + min_length - 1}))"
+    spare = f"length(data) - {min_length}"
+    numbers = f"if({spare} >= 0, sequence(0, int(({spare}) div {SEGMENT_BYTES})), NULL)"
+    piece = f"substring(data, segment * {SEGMENT_BYTES} + 1, {SEGMENT_BYTES + min_length - 1})"
     return (
         docs.select(*document_key(), text_of().cast("binary").alias("data"))
-        .where(F.length("data") >= min_length)
-        .select("doc_order", "text_hash", F.posexplode(F.expr(pieces)).alias("segment", "data"))
+        .withColumn("segment", F.explode(F.expr(numbers)))
+        .withColumn("data", F.expr(piece))
     )
 
 
