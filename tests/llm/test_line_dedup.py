@@ -1,5 +1,6 @@
 """Line removal against comparing every line with all earlier ones."""
 
+import re
 from random import Random
 
 import pytest
@@ -60,6 +61,7 @@ def test_threshold_is_inclusive_removed_lines_still_match_and_all_is_native(docu
     assert not any(
         word in plan for plan in [*plans, plan_of(found)] for word in ("Python", "Arrow")
     )
+    assert not re.search(r"ubquery.* AS levels", plans[0]), "the counters are copied into every row"
 
 
 def test_no_documents(documents):

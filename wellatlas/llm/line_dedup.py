@@ -15,7 +15,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wellatlas.frames import stage
+from wellatlas.frames import any_of, stage
 from wellatlas.llm.tables import WORD, document_key, packed, text_of, unpacked
 from wellatlas.operators.joins import lookup_join
 
@@ -71,8 +71,21 @@ def removed_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     return copies.where("later").select(*PLACE).union(settled.union(others).select(*PLACE))
 
 
-def _words(text: str) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)
+def _lines(texts: DataFrame) -> DataFrame:
+    lines = texts.select(*DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    return lines.where(F.col("line").rlike(WORD))
+
+
+def _words(line: str) -> Column:
+    """A line's words. Most lines can be split at spaces, at a fraction of the pattern's cost."""
+    irregular = any_of(F.col(line).contains(space) for space in "\t\v\f\r")
+    by_pattern = F.regexp_extract_all(F.lower(line), F.lit(WORD), 0)
+    return F.when(irregular, by_pattern).otherwise(F.array_remove(F.split(F.lower(line), " "), ""))
+
+
+def _once(value: Column) -> Column:
+    """The value behind a generator, so that the optimizer neither repeats nor merges its step."""
+    return F.explode(F.array(value))
 
 
 def _by_document(lines: DataFrame, entry: Column) -> DataFrame:
@@ -81,7 +94,7 @@ def _by_document(lines: DataFrame, entry: Column) -> DataFrame:
 
 def _frequency_levels(texts: DataFrame, counters: int) -> Column:
     """An array with each counter's number of words in the corpus, in half octaves."""
-    words = texts.select(F.explode(_words("text")).alias("word"))
+    words = _lines(texts).select(F.explode(_words("line")).alias("word"))
     counted = words.selectExpr(f"xxhash64(word) & {counters - 1} AS id")
     levels = (
         counted.union(texts.sparkSession.range(counters))
@@ -107,19 +120,19 @@ def _summaries(texts: DataFrame, share: Fraction) -> DataFrame:
     p, q = share.as_integer_ratio()
 
     hashes = F.sort_array(F.array_distinct(F.transform(_words("line"), lambda w: F.xxhash64(w))))
-    rank = f"h -> shiftleft(bigint(levels[int(h & {counters - 1})]), 56) | shiftrightunsigned(h, 8)"
+    level = f"bigint(nvl(levels[int(h & {counters - 1})], 0))"
+    rank = f"h -> shiftleft({level}, 32) | shiftrightunsigned(h, 33)"
     length = f"{q - p}L * size(hashes) div {q} + size(hashes) div {TOKENS_PER_EXTRA_MATCH} + 1"
-    rarest = f"slice(sort_array(transform(hashes, {rank})), 1, int({length}))"
+    # The levels are used in one place only, so they are read there and never copied into a row.
     return (
-        texts.select(*DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .where(F.col("line").rlike(WORD))
-        .withColumn("hashes", hashes)
+        _lines(texts)
+        .withColumn("hashes", _once(hashes))
         .withColumn("levels", _frequency_levels(texts, counters))
         .selectExpr(
             *PLACE,
-            "unhex(md5(line)) AS digest",
+            "struct(xxhash64(line), xxhash64(1, line)) AS digest",
             "size(hashes) AS size",
-            f"transform({rarest}, token -> int(token & {2**31 - 1})) AS prefix",
+            f"slice(sort_array(transform(hashes, {rank})), 1, int({length})) AS prefix",
             "aggregate(hashes, 0L, (bits, h) -> bits ^ shiftleft(1L, int(h & 63))) AS parity",
             """array(
                 hash(hashes[0], get(hashes, 1)),
@@ -190,7 +203,7 @@ def _later_if_similar(
     wanted = lookup_join(lines.select("id", *PLACE), involved, ["id"], "left_semi")
     contents = stage(
         lookup_join(texts, _by_document(wanted, F.struct("id", "line_no")), DOCUMENT)
-        .select(*DOCUMENT, "lines", F.explode(F.array(F.split("text", "\n"))).alias("all"))
+        .select(*DOCUMENT, "lines", _once(F.split("text", "\n")).alias("all"))
         .selectExpr(
             *DOCUMENT,
             "inline(transform(lines, l -> struct(l.id, l.line_no, all[l.line_no] AS line)))",
@@ -200,9 +213,9 @@ def _later_if_similar(
     )
     for side in "ab":
         pairs = pairs.join(contents.toDF(side, f"turn_{side}", f"line_{side}"), side)
-    # A generator keeps the optimizer from splitting each line once for every use of its words.
-    both = F.struct(*(F.array_distinct(_words(f"line_{side}")).alias(side) for side in "ab"))
-    sets = pairs.select(F.greatest("turn_a", "turn_b").alias("later"), F.inline(F.array(both)))
+    for side in "ab":
+        pairs = pairs.withColumn(side, _once(F.array_distinct(_words(f"line_{side}"))))
     p, q = share.as_integer_ratio()
     similar = f"{p + q}L * size(array_intersect(a, b)) >= {p}L * (size(a) + size(b))"
-    return sets.where(similar).select("later.*").distinct()
+    later = F.greatest("turn_a", "turn_b").alias("later")
+    return pairs.where(similar).select(later).select("later.*").distinct()
