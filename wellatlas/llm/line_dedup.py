@@ -159,9 +159,11 @@ def _likely_pairs(lines: DataFrame, share: Fraction) -> DataFrame:
     them all up. Whatever it misses, the join finds.
     """
     marked = lines.select("id", "doc_order", "size", "parity", F.explode("marks").alias("mark"))
-    earliest = (F.min_by(name, "doc_order").alias(name) for name in ("id", "size", "parity"))
-    hubs = stage(marked.groupBy("mark").agg(*earliest, F.count("*").alias("n")).where("n > 2"))
-    pairs = marked.alias("x").join(hubs.alias("y"), "mark")
+    popular = marked.groupBy("mark").count().where("count > 2").drop("count")
+    members = stage(lookup_join(marked, popular, ["mark"], "left_semi"))
+    earliest = F.min(F.struct("doc_order", "id", "size", "parity")).alias("y")
+    hubs = members.groupBy("mark").agg(earliest)
+    pairs = lookup_join(members.select("mark", F.struct("*").alias("x")), hubs, ["mark"])
     plausible = pairs.where(F.expr("x.id != y.id") & _close_enough(share))
     return plausible.selectExpr("x.id AS a", "y.id AS b").distinct()
 
