@@ -57,6 +57,7 @@ DECAY = 0.5
 # The factor for an article element, and for the smallest container of both headline and text.
 ARTICLE_BONUS = 3.0
 MENU_LINKS = 3
+STORY_CHARS = 150
 
 
 class Container(NamedTuple):
@@ -218,6 +219,7 @@ class _Reader:
         path = ">".join(element.path)
         self.containers.append(Container(path, bonus * element.score, element.first_block, count))
         # A wrapper may be named after its sidebar, and some sites put the whole page in a form.
-        element.wraps_article |= element.tag == "main" or 0 < 10 * element.headline < element.score
+        is_story = joins_headline and (element.tag == "article" or element.score > STORY_CHARS)
+        element.wraps_article |= is_story or element.tag == "main"
         if joins_headline:
             element.headline = 0.0
