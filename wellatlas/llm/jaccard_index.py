@@ -61,11 +61,12 @@ def signed_sets(
         rows = _signed(block, levels, width, parts, threshold, frequent)
         return pa.Table.from_pylist(list(rows), layouts[SIGNED])
 
-    # Copies are thinned out before the shuffle, so that a huge group does not swamp its block.
+    # Copies are thinned out before the shuffle and dropped after it, so none swamps its block.
     thinned = map_slices(texts, _without_copies, texts.schema, slice_size=64 * MEGABYTE)
     blocks = (
         thinned.withColumn("block", F.pmod(F.xxhash64("digest"), F.lit(parts)).cast("int"))
         .repartitionById(partitions, "block")
+        .dropDuplicates(["block", "digest"])
         .groupBy("block")
     )
     requests = blocks.applyInArrow(ask, REQUESTS).repartitionById(partitions, "shard")
@@ -74,24 +75,24 @@ def signed_sets(
     return blocks.cogroup(replies).applyInArrow(sign, SIGNED)
 
 
-def _without_copies(rows: pa.RecordBatch | pa.Table) -> dict[str, pa.Array]:
+def _without_copies(rows: pa.RecordBatch) -> dict[str, pa.Array]:
     firsts = {digest: place for place, digest in enumerate(rows["digest"].to_pylist())}
     kept = rows.take(sorted(firsts.values()))
     return {"digest": kept["digest"], "text": kept["text"]}
 
 
-def _token_sets(block: pa.Table, width: int, shards: int) -> tuple[list, list, list[np.ndarray]]:
-    """The digest, the set size and the tokens of each different text.
+def _token_sets(block: pa.Table, width: int, shards: int) -> tuple[list[int], list[np.ndarray]]:
+    """The set size and the tokens of each text.
 
     A token is a shard's number above 32 bits of a shingle's hash. Shingles that fall on one token
     can only make sets look more alike, so they cost a candidate at worst, and never a link.
     """
-    texts, sizes, sets = _without_copies(block), [], []
-    for hashes in shingles.shingle_hashes(texts["text"].combine_chunks(), width):
+    sizes, sets = [], []
+    for hashes in shingles.shingle_hashes(block["text"].combine_chunks(), width):
         hashes = shingles.distinct(hashes.view(np.int64))
         sizes.append(len(hashes))
         sets.append(shingles.distinct((hashes >> 32) % shards << 32 | hashes & 0xFFFFFFFF))
-    return texts["digest"].to_pylist(), sizes, sets
+    return sizes, sets
 
 
 def _level(frequencies: np.ndarray) -> np.ndarray:
@@ -100,7 +101,7 @@ def _level(frequencies: np.ndarray) -> np.ndarray:
 
 
 def _requests(block: pa.Table, width: int, shards: int) -> dict:
-    _, _, sets = _token_sets(block, width, shards)
+    _, sets = _token_sets(block, width, shards)
     tokens, counts = np.unique(np.concatenate(sets), return_counts=True)
     asked, lengths = np.unique(tokens >> 32, return_counts=True)
     return {
@@ -128,7 +129,8 @@ def _signed(
     frequent: tuple[int, int],
 ) -> Iterator[dict]:
     """``levels`` answers the block's distinct tokens in ascending order, as they were asked."""
-    digests, sizes, sets = _token_sets(block, width, shards)
+    sizes, sets = _token_sets(block, width, shards)
+    digests = block["digest"].to_pylist()
     _, places = np.unique(np.concatenate(sets), return_inverse=True)
     per_set = np.split(levels[places], np.cumsum([len(tokens) for tokens in sets]))
     class_limits = _level(np.array(frequent))
