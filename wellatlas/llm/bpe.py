@@ -16,7 +16,7 @@ from wellatlas.llm.vocabulary import load_vocabulary, share_tokenizer
 from wellatlas.llm.word_trie import load_encoder
 
 # How much text shares one trie. More text repeats more words, and takes more memory.
-TRIE_BYTES = 12 * MEGABYTE
+TRIE_BYTES = 6 * MEGABYTE
 
 
 def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
