@@ -1,8 +1,9 @@
 """Builders of small corpus tables."""
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import duckdb
 import pytest
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
@@ -21,6 +22,15 @@ def documents(table) -> Callable[..., DataFrame]:
     return build
 
 
+@pytest.fixture(scope="session")
+def sample_by_sql(sample_dir) -> Iterator[Callable[[str], list[tuple]]]:
+    """Runs a statement on the sample corpus with DuckDB."""
+    with duckdb.connect() as duck:
+        for name in ("documents", "embeddings"):
+            duck.read_parquet(f"{sample_dir}/{name}.parquet").create_view(name)
+        yield lambda statement: duck.sql(statement).fetchall()
+
+
 @pytest.fixture(scope="session")
 def library_tokenizer() -> Callable[[str], Tokenizer]:
     """Loads a tokenizer file with the ``tokenizers`` library."""

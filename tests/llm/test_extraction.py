@@ -46,6 +46,7 @@ def alone(markup):
         (f"<div>Aside</div><div><h1>T</h1><div><div><p>{LONG}</div></div></div>", ["T", LONG]),
         ('<form><div class="sidebar-layout"><main><p>a</p></main></div></form>', ["a"]),
         ('<article class="comments-open"><h1>T</h1><p>Short.</article>', ["T", "Short."]),
+        (f'<div><header class="entry-header"><h1>T</h1></header><p>{LONG}</div>', ["T", LONG]),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, ["deep"]),
     ],
     ids=lambda value: str(value)[:30],

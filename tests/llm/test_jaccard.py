@@ -10,7 +10,7 @@ import pytest
 
 from tests.llm.made_up_corpus import AWKWARD_TEXTS, edited, prose, with_clashing_columns
 from tests.support import assert_rows, rows_of
-from wellatlas.llm import queries
+from wellatlas.llm import queries, sql
 from wellatlas.llm.components import component_roots
 from wellatlas.llm.jaccard import JaccardJoin
 from wellatlas.llm.shingles import signatures
@@ -105,9 +105,11 @@ def test_components_of_a_chain_and_a_star(table):
     assert_rows(component_roots(table("a long, b long", *links)), expected)
 
 
-def test_report_on_the_sample_corpus(spark, sample_dir):
+def test_report_on_the_sample_corpus(spark, sample_dir, sample_by_sql):
     pairs = rows_of(pq.read_table(f"{sample_dir}/documents.parquet", columns=["doc_id", "text"]))
-    assert_rows(queries.near_duplicate_groups(spark, sample_dir), brute_force(pairs, 3, 90)[1])
+    found = queries.near_duplicate_groups(spark, sample_dir).toArrow()
+    assert_rows(found, brute_force(pairs, 3, 90)[1])
+    assert_rows(found, sample_by_sql(sql.NEAR_DUPLICATE_GROUPS_SQL))
 
 
 def test_no_documents(documents):

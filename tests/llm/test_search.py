@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.made_up_corpus import with_clashing_columns
 from tests.support import assert_rows
-from wellatlas.llm import queries
+from wellatlas.llm import queries, sql
 from wellatlas.llm.search import quantize, top_k
 
 VECTORS = "vec_id long, vector array<long>"
@@ -50,11 +50,13 @@ def test_quantizing_rounds_down_and_drops_broken_embeddings(table):
     assert_rows(quantize(rows), [(0, [512, -1, 0])])
 
 
-def test_report_on_the_sample_embeddings(spark, sample_dir):
+def test_report_on_the_sample_embeddings(spark, sample_dir, sample_by_sql):
     rows = pq.read_table(f"{sample_dir}/embeddings.parquet").to_pylist()
     vectors = [(row["vec_id"], [math.floor(1024 * x) for x in row["embedding"]]) for row in rows]
     asking = [vector for vector in vectors if vector[0] % 100 == 0]
-    assert_rows(queries.nearest_vectors(spark, sample_dir), brute_force(asking, vectors, 10))
+    found = queries.nearest_vectors(spark, sample_dir).toArrow()
+    assert_rows(found, brute_force(asking, vectors, 10))
+    assert_rows(found, sample_by_sql(sql.NEAREST_VECTORS_SQL))
 
 
 def test_nothing_to_find(table):

@@ -1,6 +1,6 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
 
-The number of rounds grows with the logarithm of a component's size. Every step is a combined
+The number of steps grows with the logarithm of a component's size. Every step is a combined
 minimum or a skew-safe join, so no node's neighbours are ever gathered in one task.
 """
 

@@ -58,10 +58,9 @@ def removed_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     turn = F.struct(F.struct(*PLACE).alias("place"), "id")
     firsts = lines.groupBy("digest").agg(F.min(turn).alias("first"), F.count("*").alias("n"))
-    repeats = lookup_join(
-        lines, firsts.where("n > 1").drop("n"), ["digest"]
-    ).where("id != first.id")
-    copies = stage(repeats.select("id", *PLACE, (turn.place > F.col("first.place")).alias("later")))
+    repeated = lookup_join(lines, firsts.where("n > 1").drop("n"), ["digest"])
+    later = (turn.place > F.col("first.place")).alias("later")
+    copies = stage(repeated.where("id != first.id").select("id", *PLACE, later))
     originals = lookup_join(lines, copies.select("id"), ["id"], "left_anti")
 
     settled = stage(_later_if_similar(_likely_pairs(originals, share), lines, texts, share))

@@ -48,6 +48,8 @@ FURNITURE_WORDS = frozenset(
     share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
 HEADER_WORDS = frozenset("header masthead".split())
+# Words that make a header the article's own, as in "entry-header".
+ARTICLE_WORDS = frozenset("article entry post story".split())
 # Class names that start so describe a state or a topic, as in "has-sidebar" or "tag-social".
 QUALIFIERS = ("has-", "no-", "with-", "without-", "is-", "tag-", "category-")
 
@@ -104,7 +106,8 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool, bool]:
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     step = ".".join([tag, *sorted({SERIAL_NUMBER.sub("#", name) for name in names})])
     is_furniture = hidden or tag in FURNITURE_TAGS or not words.isdisjoint(FURNITURE_WORDS)
-    return step, is_furniture, tag == "header" or not words.isdisjoint(HEADER_WORDS)
+    is_header = tag == "header" or not words.isdisjoint(HEADER_WORDS)
+    return step, is_furniture, is_header and words.isdisjoint(ARTICLE_WORDS)
 
 
 @dataclass(slots=True)
@@ -158,7 +161,7 @@ class _Reader:
                 tag,
                 (*parent.path, step)[-PATH_STEPS:] if tag in CONTAINERS else parent.path,
                 tag if tag in BLOCKS else parent.block,
-                is_furniture or (is_header and not self.open["article"]),
+                is_furniture or (is_header and not (self.open["article"] or self.open["main"])),
                 len(self.blocks),
                 len(self.pieces),
                 len(self.containers),
