@@ -182,7 +182,7 @@ def load_under_constraints(
     load_id: str | None = None,
     target: Target | None = None,
 ) -> DataFrame:
-    """Load the clean export under a key, a reference and a check, and tell each row's outcome.
+    """Load the clean export under a key, a foreign key and a check, and tell each outcome.
 
     Whatever the target refuses is quarantined, and all other rows are committed together.
     """

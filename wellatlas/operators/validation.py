@@ -22,7 +22,7 @@ class Rule(NamedTuple):
     broken_when: str
 
 
-class Reference(NamedTuple):
+class ForeignKey(NamedTuple):
     """A foreign key: unless one is null, the ``columns`` must equal a row of ``allowed``."""
 
     columns: tuple[str, ...]
@@ -45,11 +45,11 @@ def split_rejects(df: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, Data
     )
 
 
-def split_orphans(df: DataFrame, reference: Reference) -> tuple[DataFrame, DataFrame]:
+def split_orphans(df: DataFrame, link: ForeignKey) -> tuple[DataFrame, DataFrame]:
     """Part a table into the rows that satisfy a foreign key, and the others."""
-    allowed = reference.allowed.toDF(*reference.columns).distinct().withColumn("_found", F.lit(1))
-    matched = lookup_join(df, allowed, reference.columns, "left")
-    passes = F.isnotnull("_found") | any_of(column(name).isNull() for name in reference.columns)
+    allowed = link.allowed.toDF(*link.columns).distinct().withColumn("_found", F.lit(1))
+    matched = lookup_join(df, allowed, link.columns, "left")
+    passes = F.isnotnull("_found") | any_of(column(name).isNull() for name in link.columns)
     return matched.where(passes).drop("_found"), matched.where(~passes).drop("_found")
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from wellatlas.operators.validation import Reference, Rule
+from wellatlas.operators.validation import ForeignKey, Rule
 from wellatlas.plans.indicators import REGIONAL_MEAN_COLUMNS, WORKFORCE_COLUMNS
 from wellatlas.plans.survey import INDEX, NORMS
 from wellatlas.sinks.loading import Target
@@ -54,7 +54,7 @@ def checked_submissions(regions: DataFrame) -> Target:
         "checked_submissions",
         rules=(Rule("not_null", "respondent_id IS NULL"), Rule("check", out_of_range)),
         missing_markers=MISSING_MARKERS,
-        references=(Reference(("region",), regions),),
+        foreign_keys=(ForeignKey(("region",), regions),),
         key=("respondent_id",),
         position="record_no",
     )

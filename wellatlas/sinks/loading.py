@@ -17,7 +17,7 @@ from wellatlas import storage
 from wellatlas.frames import all_of, quoted
 from wellatlas.operators.cleaning import markers_to_null, presence, union_all
 from wellatlas.operators.validation import (
-    Reference,
+    ForeignKey,
     Rule,
     as_loadable_numbers,
     prepare_for_load,
@@ -72,7 +72,7 @@ class TableStore(Protocol):
 class Target:
     """A table to load, with the filter that comes before it and the rows that it refuses.
 
-    A row is refused for the first of ``rules`` that it breaks, then for a broken reference, and
+    A row is refused for the first of ``rules`` that it breaks, then for a broken foreign key, and
     then if its ``key`` is in the table or goes to an acceptable row with a lower ``position``.
     """
 
@@ -82,7 +82,7 @@ class Target:
     decimals: int | None = None
     drop_infinite: bool = False
     missing_markers: tuple[str, ...] = ()
-    references: tuple[Reference, ...] = ()
+    foreign_keys: tuple[ForeignKey, ...] = ()
     key: tuple[str, ...] = ()
     position: str | None = None
 
@@ -192,8 +192,8 @@ def split_for_target(
     rules = [*target.rules, *store.constraints(target.table, result.columns)]
     accepted, rejected = split_rejects(target.prepare(result), rules)
     refused = rejected.withColumn("reject_reason", F.expr("reasons[0]")).drop("reasons")
-    for reference in target.references:
-        accepted, orphans = split_orphans(accepted, reference)
+    for link in target.foreign_keys:
+        accepted, orphans = split_orphans(accepted, link)
         refused = refused.union(orphans.withColumn("reject_reason", F.lit("foreign_key")))
     enforced = store.primary_key(target.table, result.columns)
     if key := list(target.key) or enforced:
