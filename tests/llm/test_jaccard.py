@@ -87,6 +87,22 @@ def test_components_and_links_equal_brute_force(documents, width, percent, frequ
     assert join.links().count() == len(different) and join.membership().count() == len(pairs)
 
 
+def test_a_large_group_of_near_copies_is_not_paired_up(documents, monkeypatch):
+    random, verify, compared = Random(5), JaccardJoin._verified, []
+
+    def counting(join, pairs):
+        compared.append(pairs.count())
+        return verify(join, pairs)
+
+    monkeypatch.setattr(JaccardJoin, "_verified", counting)
+    base = prose(random, 200, per_line=999)
+    fragments = [" ".join(base.split()[start : start + 110]) for start in (0, 90)]
+    texts = [edited(random, base, 1) for _ in range(1500)] + fragments
+    groups = JaccardJoin(documents(enumerate(texts)), 3, 0.9).components()
+    assert_rows(groups.groupBy("component_id").count(), [(0, 1500), (1500, 1), (1501, 1)])
+    assert sum(compared) < 10 * len(texts)
+
+
 def test_one_row_of_each_group_stays(documents):
     text = prose(Random(3), 100)
     pairs = [(None, text), (9, text), (4, f"{text} more"), (4, f"{text} more"), (9, "other")]

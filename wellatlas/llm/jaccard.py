@@ -6,6 +6,7 @@ texts are joined as one. Sets that share a signature are candidates, and candida
 on the shingles themselves. Each row is a document of its own, even if its id is null or repeats.
 """
 
+import math
 from fractions import Fraction
 from functools import lru_cache
 
@@ -21,6 +22,9 @@ from wellatlas.llm.jaccard_index import PARITY, signed_sets
 from wellatlas.llm.tables import LAST_ID, doc_id, packed, text_of, unpacked
 from wellatlas.operators.joins import lookup_join
 
+# The number of bands between a set's size and that of the smallest set it can be similar to.
+SIZE_BANDS = 8
+
 
 class JaccardJoin:
     """The documents of a table, indexed for similarity of ``threshold`` or more.
@@ -65,7 +69,7 @@ class JaccardJoin:
 
         A group of near copies has quadratically many. :meth:`components` does not need them all.
         """
-        return self._verified(self._candidates(self._postings))
+        return self._verified(self._candidates(self._postings, self._postings, "digest"))
 
     def components(self) -> DataFrame:
         """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id it reaches.
@@ -98,38 +102,60 @@ class JaccardJoin:
         return unpacked(judged.where(F.isnull("one_stays"))).unionByName(unpacked(chosen))
 
     def _rooted(self) -> DataFrame:
-        """The members with the ``root`` digest of their component, which is null without words."""
-        roots = component_roots(self._spanning_links()).withColumnRenamed("node", "digest")
-        joined = lookup_join(self._members, roots, ["digest"], "left")
-        return joined.withColumn("root", F.expr("if(n_shingles > 0, nvl(root, digest), NULL)"))
-
-    def _spanning_links(self) -> DataFrame:
-        """Links that connect all that is connected, without pairing up groups of near copies.
+        """The members with the ``root`` digest of their component, which is null without words.
 
-        Each set is first compared with the hub of each of its signatures: the set with the fewest
-        tokens of its own. Two sets that are both similar to the hub need no comparison, so only
-        the others go on to probe the signature's sets.
+        Not every link is needed for that. Comparing each set with the hubs of its signatures
+        connects a group of near copies in linear work, and only sets still apart are then paired.
         """
-        postings = self._postings
-        most_typical = F.min(F.struct("missed", "digest", "size", *PARITY))
-        hubs = postings.groupBy("signature").agg(most_typical.alias("y"), F.count("*").alias("n"))
-        spokes = (
-            postings.select("signature", F.struct("*").alias("x"))
-            .join(stage(hubs.where("n > 1")), "signature")
-            .where("x.digest != y.digest")
+        roots = component_roots(self._verified(self._hub_pairs()))
+        further = stage(self._verified(self._pairs_still_apart(roots)))
+        if not further.isEmpty():
+            roots = component_roots(further.union(roots))
+        members = _with_root(self._members, roots)
+        return members.withColumn("root", F.when(F.col("n_shingles") > 0, F.col("root")))
+
+    def _hub_pairs(self) -> DataFrame:
+        """Each set with two of each of its signatures: the most typical one, and one at random."""
+        hub = F.struct("digest", "missed", "size", *PARITY)
+        both = F.array(F.min_by(hub, F.struct("missed", "digest")), F.min(hub)).alias("hubs")
+        hubs = self._postings.groupBy("signature").agg(both, F.count("*").alias("n"))
+        spokes = self._postings.select("signature", hub.alias("x")).join(
+            stage(hubs.where("n > 1")), "signature"
+        )
+        pairs = spokes.withColumn("y", F.explode("hubs")).where("x.digest != y.digest")
+        return pairs.where(self._may_be_similar()).select(*_pair()).distinct()
+
+    def _pairs_still_apart(self, roots: DataFrame) -> DataFrame:
+        """Candidates in different components. A signature's largest component need not probe."""
+        postings = _with_root(self._postings, roots)
+        mixed = (
+            postings.groupBy("signature", "root")
+            .count()
+            .groupBy("signature")
+            .agg(F.max_by("root", "count").alias("largest"), F.count("*").alias("components"))
+            .where("components > 1")
         )
-        tried = spokes.where(self._may_be_similar()).select(*_pair()).distinct()
-        to_hubs = stage(self._verified(tried))
-        others = spokes.where("n > 2").select("x.*", *_pair())
-        outsiders = lookup_join(others, to_hubs, ["a", "b"], "left_anti").drop("a", "b")
-        untried = self._candidates(outsiders).join(to_hubs, ["a", "b"], "left_anti")
-        return to_hubs.union(self._verified(untried))
-
-    def _candidates(self, probes: DataFrame) -> DataFrame:
-        """Pairs at the first signature that they share, as far as the one before it tells."""
+        open_postings = lookup_join(postings, mixed, ["signature"])
+        return self._candidates(open_postings.where("root != largest"), open_postings, "root")
+
+    def _candidates(self, probes: DataFrame, index: DataFrame, differing: str) -> DataFrame:
+        """Pairs at the first signature that they share, as far as the one before it tells.
+
+        The index is split into narrow bands of size, and a probe visits only those it can match.
+        """
+        p, q = self._threshold.as_integer_ratio()
+        width = max(math.log(q / p) / SIZE_BANDS, 0.001)
+
+        def band(size: str) -> Column:
+            return F.floor(F.log(F.expr(size)) / width)
+
+        smallest = f"({p}L * size + {q - 1}) div {q}"
+        largest = f"{p + q}L * (size - missed) div {p} - size"
+        x = probes.withColumn("band", F.explode(F.sequence(band(smallest), band(largest))))
+        y = index.withColumn("band", band("size"))
         met_before = F.expr("nvl(x.previous = y.previous, false)")
-        meeting = probes.alias("x").join(self._postings.alias("y"), "signature")
-        plausible = F.expr("x.digest != y.digest") & ~met_before & self._may_be_similar()
+        plausible = F.expr(f"x.{differing} != y.{differing}") & ~met_before & self._may_be_similar()
+        meeting = x.alias("x").join(y.alias("y"), ["signature", "band"])
         return meeting.where(plausible).select(*_pair()).distinct()
 
     def _may_be_similar(self) -> Column:
@@ -160,6 +186,11 @@ class JaccardJoin:
         return map_slices(both, verify, "a binary, b binary", "texts", slice_size=500)
 
 
+def _with_root(df: DataFrame, roots: DataFrame) -> DataFrame:
+    joined = lookup_join(df, roots.withColumnRenamed("node", "digest"), ["digest"], "left")
+    return joined.withColumn("root", F.coalesce("root", "digest"))
+
+
 def _digest() -> Column:
     return F.unhex(F.substring(F.sha2(text_of(), 256), 1, 32)).alias("digest")
 
