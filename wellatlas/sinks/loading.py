@@ -192,8 +192,8 @@ def split_for_target(
     rules = [*target.rules, *store.constraints(target.table, result.columns)]
     accepted, rejected = split_rejects(target.prepare(result), rules)
     refused = rejected.withColumn("reject_reason", F.expr("reasons[0]")).drop("reasons")
-    for link in target.foreign_keys:
-        accepted, orphans = split_orphans(accepted, link)
+    for foreign_key in target.foreign_keys:
+        accepted, orphans = split_orphans(accepted, foreign_key)
         refused = refused.union(orphans.withColumn("reject_reason", F.lit("foreign_key")))
     enforced = store.primary_key(target.table, result.columns)
     if key := list(target.key) or enforced:
