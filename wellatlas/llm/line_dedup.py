@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellatlas.frames import any_of, stage
-from wellatlas.llm.tables import WORD, document_key, packed, text_of, unpacked
+from wellatlas.llm.tables import document_key, packed, text_of, unpacked
 from wellatlas.operators.joins import lookup_join
 
 DOCUMENT = ["doc_order", "text_hash"]
@@ -70,16 +70,11 @@ def removed_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     return copies.where("later").select(*PLACE).union(settled.union(others).select(*PLACE))
 
 
-def _lines(texts: DataFrame) -> DataFrame:
-    lines = texts.select(*DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.where(F.col("line").rlike(WORD))
-
-
-def _words(line: str) -> Column:
-    """A line's words. Most lines can be split at spaces, at a fraction of the pattern's cost."""
-    irregular = any_of(F.col(line).contains(space) for space in "\t\v\f\r")
-    by_pattern = F.regexp_extract_all(F.lower(line), F.lit(WORD), 0)
-    return F.when(irregular, by_pattern).otherwise(F.array_remove(F.split(F.lower(line), " "), ""))
+def _pieces(line: Column) -> Column:
+    """A line's words, and perhaps empty strings. Splitting at spaces is by far the cheapest way."""
+    irregular = any_of(line.contains(space) for space in "\t\v\f\r")
+    spaced = F.when(irregular, F.translate(line, "\t\v\f\r", "    ")).otherwise(line)
+    return F.split(F.lower(spaced), " ")
 
 
 def _once(value: Column) -> Column:
@@ -93,7 +88,8 @@ def _by_document(lines: DataFrame, entry: Column) -> DataFrame:
 
 def _frequency_levels(texts: DataFrame, counters: int) -> Column:
     """An array with each counter's number of words in the corpus, in half octaves."""
-    words = _lines(texts).select(F.explode(_words("line")).alias("word"))
+    flat = texts.select(F.replace("text", F.lit("\n"), F.lit(" ")).alias("text"))
+    words = flat.select(F.explode(_pieces(F.col("text"))).alias("word"))
     counted = words.selectExpr(f"xxhash64(word) & {counters - 1} AS id")
     levels = (
         counted.union(texts.sparkSession.range(counters))
@@ -118,18 +114,22 @@ def _summaries(texts: DataFrame, share: Fraction) -> DataFrame:
     counters = 1 << math.ceil(math.log2(wanted))
     p, q = share.as_integer_ratio()
 
-    hashes = F.sort_array(F.array_distinct(F.transform(_words("line"), lambda w: F.xxhash64(w))))
+    digest = F.struct(F.xxhash64("line"), F.xxhash64(F.lit(1), "line"))
+    hashed = F.transform(_pieces(F.col("line")), lambda word: F.xxhash64(word))
+    hashes = F.sort_array(F.array_remove(F.array_distinct(hashed), F.xxhash64(F.lit(""))))
     level = f"bigint(nvl(levels[int(h & {counters - 1})], 0))"
     rank = f"h -> shiftleft({level}, 32) | shiftrightunsigned(h, 33)"
     length = f"{q - p}L * size(hashes) div {q} + size(hashes) div {TOKENS_PER_EXTRA_MATCH} + 1"
     # The levels are used in one place only, so they are read there and never copied into a row.
     return (
-        _lines(texts)
-        .withColumn("hashes", _once(hashes))
+        texts.select(*DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        .where(F.btrim("line", F.lit(" \t\v\f\r")) != "")
+        .select(*PLACE, digest.alias("digest"), hashes.alias("hashes"))
+        .withColumn("hashes", _once(F.col("hashes")))
         .withColumn("levels", _frequency_levels(texts, counters))
         .selectExpr(
             *PLACE,
-            "struct(xxhash64(line), xxhash64(1, line)) AS digest",
+            "digest",
             "size(hashes) AS size",
             f"slice(sort_array(transform(hashes, {rank})), 1, int({length})) AS prefix",
             "aggregate(hashes, 0L, (bits, h) -> bits ^ shiftleft(1L, int(h & 63))) AS parity",
@@ -211,12 +211,18 @@ def _later_if_similar(
         )
         .select("id", F.struct(*PLACE, "id").alias("turn"), "line")
         .distinct()
+        .withColumn("size", _distinct_words("line"))
     )
     for side in "ab":
-        pairs = pairs.join(contents.toDF(side, f"turn_{side}", f"line_{side}"), side)
-    for side in "ab":
-        pairs = pairs.withColumn(side, _once(F.array_distinct(_words(f"line_{side}"))))
+        pairs = pairs.join(
+            contents.toDF(side, f"turn_{side}", f"line_{side}", f"size_{side}"), side
+        )
     p, q = share.as_integer_ratio()
-    similar = f"{p + q}L * size(array_intersect(a, b)) >= {p}L * (size(a) + size(b))"
+    both = pairs.select("*", F.concat_ws(" ", "line_a", "line_b").alias("line"))
+    similar = (p + q) * _distinct_words("line") <= q * (F.col("size_a") + F.col("size_b"))
     later = F.greatest("turn_a", "turn_b").alias("later")
-    return pairs.where(similar).select(later).select("later.*").distinct()
+    return both.where(similar).select(later).select("later.*").distinct()
+
+
+def _distinct_words(line: str) -> Column:
+    return F.size(F.array_remove(F.array_distinct(_pieces(F.col(line))), "")).cast("long")
