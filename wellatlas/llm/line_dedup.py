@@ -12,7 +12,7 @@ are one document and get the same result. Lines without words stay, and so do nu
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellatlas.frames import any_of, stage
@@ -21,6 +21,7 @@ from wellatlas.operators.joins import lookup_join
 
 DOCUMENT = ["doc_order", "text_hash"]
 PLACE = [*DOCUMENT, "line_no"]
+DISTANCE = "bit_count(x.parity ^ y.parity)"
 
 # Tokens are counted in a table of hashed counters: one per so many bytes of text, within limits.
 # Any order of tokens gives the same result, so shared counters only cost candidates.
@@ -32,6 +33,9 @@ COUNTERS_PER_PAGE = 1 << 12
 # and as many more tokens must match.
 TOKENS_PER_EXTRA_MATCH = 48
 
+# A line is first tried against the closest of so many before it, in chains of about this length.
+NEIGHBOURS, CHAIN_LINES = 4, 256
+
 # Lines already known to go are kept apart on tokens that more of them than this share.
 CROWD = 64
 
@@ -63,10 +67,12 @@ def removed_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     copies = stage(repeated.where("id != first.id").select("id", *PLACE, later))
     originals = lookup_join(lines, copies.select("id"), ["id"], "left_anti")
 
-    settled = stage(_later_if_similar(_likely_pairs(originals, share), lines, texts, share))
+    likely = stage(_likely_pairs(originals, share))
+    settled = stage(_later_if_similar(likely, _contents(likely, lines, texts), share))
     flags = settled.select("id", F.lit(True).alias("settled"))
     flagged = lookup_join(originals, flags, ["id"], "left").fillna(False, ["settled"])
-    others = _later_if_similar(_candidates(flagged, share), lines, texts, share)
+    pairs = stage(_candidates(flagged, share))
+    others = _matched_lines(pairs, _contents(pairs, lines, texts), share)
     return copies.where("later").select(*PLACE).union(settled.union(others).select(*PLACE))
 
 
@@ -147,32 +153,37 @@ def _close_enough(share: Fraction) -> Column:
     p, q = share.as_integer_ratio()
     return F.expr(
         f"""{q}L * least(x.size, y.size) >= {p}L * greatest(x.size, y.size)
-        AND {q + p}L * bit_count(x.parity ^ y.parity) <= {q - p}L * (x.size + y.size)"""
+        AND {q + p}L * {DISTANCE} <= {q - p}L * (x.size + y.size)"""
     )
 
 
 def _likely_pairs(lines: DataFrame, share: Fraction) -> DataFrame:
-    """Each line with an early one of the same mark.
+    """Each line with the few before it that have the same mark.
 
-    This settles most of a large group of near copies in linear work, before the join would pair
-    them all up. Whatever it misses, the join finds.
+    This settles a large group of near copies in linear work, before the join would pair them all
+    up. Whatever it misses, the join finds. A frequent mark's lines are dealt into short chains.
     """
     marked = lines.select("id", "doc_order", "size", "parity", F.explode("marks").alias("mark"))
-    popular = marked.groupBy("mark").count().where("count > 2").drop("count")
-    members = stage(lookup_join(marked, popular, ["mark"], "left_semi"))
-    earliest = F.min(F.struct("doc_order", "id", "size", "parity")).alias("y")
-    hubs = members.groupBy("mark").agg(earliest)
-    pairs = lookup_join(members.select("mark", F.struct("*").alias("x")), hubs, ["mark"])
-    plausible = pairs.where(F.expr("x.id != y.id") & _close_enough(share))
-    return plausible.selectExpr("x.id AS a", "y.id AS b").distinct()
+    popular = marked.groupBy("mark").count().where("count > 2")
+    chain = F.pmod(F.xxhash64("mark", "id"), F.ceil(F.col("count") / CHAIN_LINES))
+    members = lookup_join(marked, popular, ["mark"]).withColumn("chain", chain)
+    in_order = Window.partitionBy("mark", "chain").orderBy("doc_order", "id")
+    line = F.struct("id", "size", "parity")
+    before = F.array(*(F.lag(line, steps).over(in_order) for steps in range(1, NEIGHBOURS + 1)))
+    neighbours = members.select(line.alias("x"), before.alias("before"))
+    plausible = neighbours.withColumn("y", F.explode("before")).where(_close_enough(share))
+    closest = F.min_by("y.id", F.expr(DISTANCE))
+    return plausible.groupBy(F.expr("x.id AS a")).agg(closest.alias("b"))
 
 
 def _candidates(lines: DataFrame, share: Fraction) -> DataFrame:
-    """All pairs that pass the filters, unless both lines are ``settled``. ``x`` is the larger."""
+    """All pairs that pass the filters, unless their ``later`` line is ``settled`` already.
+
+    ``x`` is the larger line. ``later`` is null where the documents' ids do not tell which it is.
+    """
     p, q = share.as_integer_ratio()
-    postings = lines.select(
-        "id", "size", "parity", "settled", F.posexplode("prefix").alias("position", "token")
-    )
+    tokens = F.posexplode("prefix").alias("position", "token")
+    postings = lines.select("id", "doc_order", "size", "parity", "settled", tokens)
     crowds = postings.where("settled").groupBy("token").count().where(F.col("count") > CROWD)
     postings = lookup_join(postings, crowds.selectExpr("token", "true AS crowd"), ["token"], "left")
 
@@ -184,25 +195,38 @@ def _candidates(lines: DataFrame, share: Fraction) -> DataFrame:
         "*", "if(crowd AND settled, ~token, token) AS key"
     )
     reachable = f"least(x.size - x.position, y.size - y.position) + y.{extra}"
+    x_is_later = F.expr("nullif(x.doc_order, y.doc_order) > y.doc_order")
+
+    def of_later(name: str) -> Column:
+        return F.when(x_is_later, F.col(f"x.{name}")).when(~x_is_later, F.col(f"y.{name}"))
+
     matches = probes.alias("x").join(index.alias("y"), "key").where(
         F.expr("x.size > y.size OR x.size = y.size AND x.id > y.id")
         & _close_enough(share)
         & F.expr(f"{p + q}L * ({reachable}) >= {p}L * (x.size + y.size)")
-        & F.expr("NOT (x.settled AND y.settled)")
+        & ~F.coalesce(of_later("settled"), F.expr("x.settled AND y.settled"))
     )
     needed = f"least(y.{extra} + 1, {p}L * y.size div {q}) AS needed"
-    counts = matches.groupBy(F.expr("x.id AS a"), F.expr("y.id AS b"), F.expr(needed)).count()
-    return counts.where("count >= needed").select("a", "b")
+    pair = [F.expr("x.id AS a"), F.expr("y.id AS b"), of_later("id").alias("later")]
+    counts = matches.groupBy(*pair, F.expr(DISTANCE).alias("distance"), F.expr(needed)).count()
+    return counts.where("count >= needed").drop("count", "needed")
+
+
+def _matched_lines(pairs: DataFrame, contents: DataFrame, share: Fraction) -> DataFrame:
+    """One match removes a line, so its other pairs are verified only if its closest one fails."""
+    best = F.min(F.struct("distance", "a", "b")).alias("best")
+    closest = stage(pairs.groupBy("later").agg(best, F.count("*").alias("n")))
+    found = stage(_later_if_similar(closest.select("best.*"), contents, share))
+    undecided = closest.where("n > 1").join(found.selectExpr("id AS later"), "later", "left_anti")
+    rest = lookup_join(pairs, undecided.select("later"), ["later"], "left_semi", nulls_match=True)
+    return found.union(_later_if_similar(rest, contents, share))
 
 
-def _later_if_similar(
-    pairs: DataFrame, lines: DataFrame, texts: DataFrame, share: Fraction
-) -> DataFrame:
-    """The ``id`` and place of the later line of each pair whose words really are similar."""
-    pairs = stage(pairs)
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+def _contents(pairs: DataFrame, lines: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``id``, ``turn``, ``line`` and ``size`` of the lines that are in a pair."""
+    involved = pairs.selectExpr("a AS id").union(pairs.select("b")).distinct()
     wanted = lookup_join(lines.select("id", *PLACE), involved, ["id"], "left_semi")
-    contents = stage(
+    return stage(
         lookup_join(texts, _by_document(wanted, F.struct("id", "line_no")), DOCUMENT)
         .select(*DOCUMENT, "lines", _once(F.split("text", "\n")).alias("all"))
         .selectExpr(
@@ -213,6 +237,10 @@ def _later_if_similar(
         .distinct()
         .withColumn("size", _distinct_words("line"))
     )
+
+
+def _later_if_similar(pairs: DataFrame, contents: DataFrame, share: Fraction) -> DataFrame:
+    """The place and ``id`` of the later line of each pair whose words really are similar."""
     for side in "ab":
         pairs = pairs.join(
             contents.toDF(side, f"turn_{side}", f"line_{side}", f"size_{side}"), side
