@@ -62,6 +62,7 @@ def test_threshold_is_inclusive_removed_lines_still_match_and_all_is_native(docu
         word in plan for plan in [*plans, plan_of(found)] for word in ("Python", "Arrow")
     )
     assert not re.search(r"ubquery.* AS levels", plans[0]), "the counters are copied into every row"
+    assert plan_of(found.where("text != ''")).count("split(") == 1, "a later filter splits again"
 
 
 def test_no_documents(documents):

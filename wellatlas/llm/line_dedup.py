@@ -47,7 +47,7 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     places = F.array_except(F.sequence(F.lit(0), F.size("all") - 1), "lines")
     rest = F.array_join(F.transform(places, lambda no: F.col("all")[no]), "\n")
     joined = lookup_join(rows, gone, DOCUMENT, "left")
-    cut = joined.withColumn("all", F.when(F.isnotnull("lines"), F.split("text", "\n")))
+    cut = joined.withColumn("all", _once(F.when(F.isnotnull("lines"), F.split("text", "\n"))))
     count = F.zeroifnull(F.array_size("lines")).cast("long")
     return unpacked(cut, {"text": F.coalesce(rest, "text"), "n_removed_lines": count})
 
@@ -158,7 +158,7 @@ def _close_enough(share: Fraction) -> Column:
 
 
 def _likely_pairs(lines: DataFrame, share: Fraction) -> DataFrame:
-    """Each line with the few before it that have the same mark.
+    """Each line with the closest of the few before it that have the same mark.
 
     This settles a large group of near copies in linear work, before the join would pair them all
     up. Whatever it misses, the join finds. A frequent mark's lines are dealt into short chains.
@@ -242,9 +242,8 @@ def _contents(pairs: DataFrame, lines: DataFrame, texts: DataFrame) -> DataFrame
 def _later_if_similar(pairs: DataFrame, contents: DataFrame, share: Fraction) -> DataFrame:
     """The place and ``id`` of the later line of each pair whose words really are similar."""
     for side in "ab":
-        pairs = pairs.join(
-            contents.toDF(side, f"turn_{side}", f"line_{side}", f"size_{side}"), side
-        )
+        own = contents.toDF(side, f"turn_{side}", f"line_{side}", f"size_{side}")
+        pairs = pairs.join(own, side)
     p, q = share.as_integer_ratio()
     both = pairs.select("*", F.concat_ws(" ", "line_a", "line_b").alias("line"))
     similar = (p + q) * _distinct_words("line") <= q * (F.col("size_a") + F.col("size_b"))
