@@ -21,6 +21,7 @@ from wellatlas.operators.joins import lookup_join
 
 DOCUMENT = ["doc_order", "text_hash"]
 PLACE = [*DOCUMENT, "line_no"]
+DIGEST = ["digest_a", "digest_b"]
 DISTANCE = "bit_count(x.parity ^ y.parity)"
 
 # Tokens are counted in a table of hashed counters: one per so many bytes of text, within limits.
@@ -60,11 +61,7 @@ def removed_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     texts = docs.select(*document_key(), text_of().alias("text"))
     lines = stage(_summaries(texts, share))
 
-    turn = F.struct(F.struct(*PLACE).alias("place"), "id")
-    firsts = lines.groupBy("digest").agg(F.min(turn).alias("first"), F.count("*").alias("n"))
-    repeated = lookup_join(lines, firsts.where("n > 1").drop("n"), ["digest"])
-    later = (turn.place > F.col("first.place")).alias("later")
-    copies = stage(repeated.where("id != first.id").select("id", *PLACE, later))
+    copies = stage(_exact_copies(lines))
     originals = lookup_join(lines, copies.select("id"), ["id"], "left_anti")
 
     likely = stage(_likely_pairs(originals, share))
@@ -120,25 +117,27 @@ def _summaries(texts: DataFrame, share: Fraction) -> DataFrame:
     counters = 1 << math.ceil(math.log2(wanted))
     p, q = share.as_integer_ratio()
 
-    digest = F.struct(F.xxhash64("line"), F.xxhash64(F.lit(1), "line"))
+    digest = [F.xxhash64(F.lit(seed), "line").alias(name) for seed, name in enumerate(DIGEST)]
     hashed = F.transform(_pieces(F.col("line")), lambda word: F.xxhash64(word))
     hashes = F.sort_array(F.array_remove(F.array_distinct(hashed), F.xxhash64(F.lit(""))))
-    level = f"bigint(nvl(levels[int(h & {counters - 1})], 0))"
+    level = f"bigint(nvl(levels[h & {counters - 1}], 0Y))"
     rank = f"h -> shiftleft({level}, 32) | shiftrightunsigned(h, 33)"
     length = f"{q - p}L * size(hashes) div {q} + size(hashes) div {TOKENS_PER_EXTRA_MATCH} + 1"
+    bits = ", ".join(f"shiftleft(1L, {no})" for no in range(64))
     # The levels are used in one place only, so they are read there and never copied into a row.
     return (
         texts.select(*DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .where(F.btrim("line", F.lit(" \t\v\f\r")) != "")
-        .select(*PLACE, digest.alias("digest"), hashes.alias("hashes"))
+        .where("line != ''")
+        .select(*PLACE, *digest, hashes.alias("hashes"))
         .withColumn("hashes", _once(F.col("hashes")))
+        .where("size(hashes) > 0")
         .withColumn("levels", _frequency_levels(texts, counters))
         .selectExpr(
             *PLACE,
-            "digest",
+            *DIGEST,
             "size(hashes) AS size",
             f"slice(sort_array(transform(hashes, {rank})), 1, int({length})) AS prefix",
-            "aggregate(hashes, 0L, (bits, h) -> bits ^ shiftleft(1L, int(h & 63))) AS parity",
+            f"aggregate(hashes, 0L, (parity, h) -> parity ^ array({bits})[h & 63]) AS parity",
             """array(
                 hash(hashes[0], get(hashes, 1)),
                 hash(get(hashes, size(hashes) - 1), get(hashes, size(hashes) - 2), 1)
@@ -148,6 +147,16 @@ def _summaries(texts: DataFrame, share: Fraction) -> DataFrame:
     )
 
 
+def _exact_copies(lines: DataFrame) -> DataFrame:
+    """All but the first of equal lines. Those in a repeat of its own row are not ``later``."""
+    counts = lines.groupBy(DIGEST[0]).count().where("count > 1").drop("count")
+    repeated = lookup_join(lines.select("id", *PLACE, *DIGEST), counts, DIGEST[:1], "left_semi")
+    turn = F.struct(F.struct(*PLACE).alias("place"), "id")
+    firsts = repeated.groupBy(*DIGEST).agg(F.min(turn).alias("first"))
+    others = lookup_join(repeated, firsts, DIGEST).where("id != first.id")
+    return others.select("id", *PLACE, (turn.place > F.col("first.place")).alias("later"))
+
+
 def _close_enough(share: Fraction) -> Column:
     """The length and parity bounds for lines ``x`` and ``y``."""
     p, q = share.as_integer_ratio()
