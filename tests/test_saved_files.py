@@ -7,6 +7,7 @@ import pytest
 from tests.support import assert_rows, csv_lines, rows_of
 from wellatlas import schemas
 from wellatlas.jobs import audits, downloads, intake, tables
+from wellatlas.sinks.files import OPEN_FILES_PER_TASK, write_parquet
 from wellatlas.sources.tables import read_export_records, read_survey
 
 
@@ -72,6 +73,23 @@ def test_typed_indicators_have_a_folder_per_code_and_no_stale_one(
     assert_rows(staged.selectExpr("'codigo=' || codigo").distinct(), folders)
 
 
+def test_typed_indicators_are_written_without_sorting(spark, sample_dir, tmp_path):
+    settings = spark.conf.getAll
+    downloads.stage_typed_indicators(spark, sample_dir, str(tmp_path))
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plan = executions.last().physicalPlanDescription()
+    assert "WriteFiles" in plan and "Sort" not in plan
+    assert spark.conf.getAll == settings
+
+
+def test_more_folders_than_open_files_lose_no_row(spark, tmp_path):
+    folders = 2 * OPEN_FILES_PER_TASK
+    rows = spark.range(0, 3 * folders, 1, 1).selectExpr("id", f"id % {folders} AS folder")
+    written = write_parquet(rows, str(tmp_path / "table"), partition_by=["folder"])
+    assert_rows(written, [(no, no % folders) for no in range(3 * folders)])
+
+
 def test_unmapped_countries_are_reported(spark, larger_dir, tmp_path):
     resolved = audits.resolve_country_regions(spark, larger_dir, str(tmp_path))
     unmapped = sorted(row.country for row in resolved.where("region IS NULL").collect())

@@ -5,7 +5,9 @@ Writing a table again replaces its earlier output. A path that holds anything el
 
 import json
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager, nullcontext
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +21,10 @@ logger = logging.getLogger(__name__)
 # The _SUCCESS marker is how later runs recognise a finished output, and some clusters turn it off.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+OPEN_FILES_PER_TASK = 32
+_open_files_lock = Lock()
+
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write UTF-8 CSV with header and RFC 4180 quoting, in place of the table's earlier output.
@@ -45,10 +51,28 @@ def write_parquet(
     """Write a Parquet table in place of its earlier output, and return it as read from there."""
     storage.check_replaceable(df.sparkSession, path)
     writer = df.write.options(partitionOverwriteMode="static", **MARK_SUCCESS, **options)
-    writer.partitionBy(*partition_by).parquet(path, mode="overwrite")
+    with _file_per_folder(df.sparkSession) if partition_by else nullcontext():
+        writer.partitionBy(*partition_by).parquet(path, mode="overwrite")
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*map(quoted, df.columns))
 
 
+@contextmanager
+def _file_per_folder(spark: SparkSession) -> Iterator[None]:
+    """Let each task stream its rows into an open file per folder, instead of sorting them all.
+
+    A task that meets more folders than it may open sorts its remaining rows, spilling if it must.
+    A limit that the session has set itself is kept.
+    """
+    with _open_files_lock:
+        own = spark.conf.get(OPEN_FILES, None)
+        spark.conf.set(OPEN_FILES, own or OPEN_FILES_PER_TASK)
+        try:
+            yield
+        finally:
+            if own is None:
+                spark.conf.unset(OPEN_FILES)
+
+
 def write_report(spark: SparkSession, folder: str, name: str, figures: Mapping) -> None:
     """Log a few figures about a run, and keep them as ``<folder>/reports/<name>.json``."""
     text = json.dumps(figures, ensure_ascii=False)
