@@ -65,5 +65,54 @@ def test_threshold_is_inclusive_removed_lines_still_match_and_all_is_native(docu
     assert plan_of(found.where("text != ''")).count("split(") == 1, "a later filter splits again"
 
 
+@pytest.fixture
+def joined_rows(documents, monkeypatch):
+    """Removes lines, compares with brute force, and counts the rows that the token joins made."""
+    joins, matches = [], line_dedup._matches
+    monkeypatch.setattr(line_dedup, "_matches", lambda *of: joins.append(matches(*of)) or joins[-1])
+
+    def run(lines):
+        found = dedup_lines(documents(enumerate(lines)))
+        expected = brute_force([*enumerate(lines)], 80)
+        assert_rows(found.select("doc_id", "text", "n_removed_lines"), expected)
+        return sum(join.count() for join in joins)
+
+    return run
+
+
+def test_unrelated_long_lines_are_not_paired(joined_rows):
+    random, words = Random(1), [f"w{no}" for no in range(3000)]
+    lines = [" ".join(random.sample(words, random.randint(100, 300))) for _ in range(300)]
+    assert joined_rows(lines) < len(lines)
+
+
+def test_a_large_family_is_not_joined_pair_by_pair(joined_rows):
+    random, words = Random(2), [f"w{no}" for no in range(100)]
+    lines = [" ".join(random.sample(words, random.randint(80, 99))) for _ in range(1500)]
+    assert joined_rows([" ".join(words), *lines]) < len(lines)
+
+
+def test_lines_at_the_threshold_match_across_parity_widths(documents):
+    lines = [
+        " ".join(f"w{size}-{missing}-{no}" for no in range(length))
+        for size in (60, 65, 75, 80, 155, 160, 195, 200, 600)
+        for missing in (size // 5, size // 5 + 1)
+        for length in (size, size - missing)
+    ]
+    found = dedup_lines(documents(enumerate(lines))).where("n_removed_lines > 0")
+    assert_rows(found.select("doc_id"), [(no,) for no in range(1, len(lines), 4)])
+
+
+def test_both_sides_of_the_token_join_read_one_shuffle(documents, monkeypatch, request, spark):
+    staged = []
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.autoBroadcastJoinThreshold"))
+    monkeypatch.setattr(line_dedup, "stage", lambda df: staged.append(df) or frames.stage(df))
+    line_dedup.removed_lines(documents(corpus(1)))
+    pairs = next(df for df in staged if df.columns == ["a", "b", "later", "distance"])
+    assert pairs.collect()
+    assert re.search(r"ReusedExchange.* hashpartitioning\(key#", plan_of(pairs))
+
+
 def test_no_documents(documents):
     assert dedup_lines(documents([])).isEmpty()

@@ -22,7 +22,16 @@ from wellatlas.operators.joins import lookup_join
 DOCUMENT = ["doc_order", "text_hash"]
 PLACE = [*DOCUMENT, "line_no"]
 DIGEST = ["digest_a", "digest_b"]
-DISTANCE = "bit_count(x.parity ^ y.parity)"
+
+# Each word of 64 parity bits: the token hashes it covers, and the size from which a line has it.
+# One word fills up in a long line, which would then look close to any other of its length.
+PARITIES = {
+    "parity": (None, 0),
+    "lower_half": ("h < 0", 64),
+    "first_quarter": (f"h < {-(2**62)}", 160),
+    "last_quarter": (f"h >= {2**62}", 160),
+}
+OUTLINE = ["doc_order", "id", "size", *PARITIES]
 
 # Tokens are counted in a table of hashed counters: one per so many bytes of text, within limits.
 # Any order of tokens gives the same result, so shared counters only cost candidates.
@@ -37,7 +46,7 @@ TOKENS_PER_EXTRA_MATCH = 48
 # A line is first tried against the closest of so many before it, in chains of about this length.
 NEIGHBOURS, CHAIN_LINES = 4, 256
 
-# Lines already known to go are kept apart on tokens that more of them than this share.
+# A token is crowded if more likely near copies than this have it in their prefixes.
 CROWD = 64
 
 
@@ -64,18 +73,23 @@ def removed_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     copies = stage(_exact_copies(lines))
     originals = lookup_join(lines, copies.select("id"), ["id"], "left_anti")
 
-    likely = stage(_likely_pairs(originals, share))
+    neighbours = stage(_neighbour_pairs(originals, share))
+    crowds = stage(_crowded_tokens(originals, neighbours))
+    members = stage(lookup_join(_postings(originals), crowds, ["token"], "left_semi"))
+    likely = stage(neighbours.union(_hub_pairs(members, neighbours, share)).distinct())
     settled = stage(_later_if_similar(likely, _contents(likely, lines, texts), share))
-    flags = settled.select("id", F.lit(True).alias("settled"))
-    flagged = lookup_join(originals, flags, ["id"], "left").fillna(False, ["settled"])
-    pairs = stage(_candidates(flagged, share))
+
+    postings = _postings(_in_octaves(_flagged(originals, settled), share))
+    sparse = lookup_join(postings, crowds, ["token"], "left_anti")
+    pairs = stage(_candidates(sparse, _flagged(members, settled), share))
     others = _matched_lines(pairs, _contents(pairs, lines, texts), share)
     return copies.where("later").select(*PLACE).union(settled.union(others).select(*PLACE))
 
 
 def _pieces(line: Column) -> Column:
     """A line's words, and perhaps empty strings. Splitting at spaces is by far the cheapest way."""
-    irregular = any_of(line.contains(space) for space in "\t\v\f\r")
+    raw = line.cast("binary")
+    irregular = any_of(F.contains(raw, F.lit(space.encode())) for space in "\t\v\f\r")
     spaced = F.when(irregular, F.translate(line, "\t\v\f\r", "    ")).otherwise(line)
     return F.split(F.lower(spaced), " ")
 
@@ -106,10 +120,18 @@ def _frequency_levels(texts: DataFrame, counters: int) -> Column:
     return pages.agg(table).scalar()
 
 
+def _parity(covered: str | None, least_size: int) -> str:
+    """SQL for a word in which each ``covered`` hash flips one bit. Smaller lines get null."""
+    bits = ", ".join(f"shiftleft(1L, {no})" for no in range(64))
+    hashes = f"filter(hashes, h -> {covered})" if covered else "hashes"
+    word = f"aggregate({hashes}, 0L, (word, h) -> word ^ array({bits})[h & 63])"
+    return f"if(size(hashes) >= {least_size}, {word}, null)"
+
+
 def _summaries(texts: DataFrame, share: Fraction) -> DataFrame:
     """Per line with a word: its place, a unique ``id``, and all that the filters need of it.
 
-    Two lines' ``parity`` bits differ at no more places than they have unshared tokens. Near
+    Two lines' parity bits differ at no more places than they have unshared tokens. Near
     copies probably agree in one of their ``marks``, which are made of extreme token hashes.
     """
     total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -119,11 +141,11 @@ def _summaries(texts: DataFrame, share: Fraction) -> DataFrame:
 
     digest = [F.xxhash64(F.lit(seed), "line").alias(name) for seed, name in enumerate(DIGEST)]
     hashed = F.transform(_pieces(F.col("line")), lambda word: F.xxhash64(word))
-    hashes = F.sort_array(F.array_remove(F.array_distinct(hashed), F.xxhash64(F.lit(""))))
+    hashes = F.array_remove(F.array_distinct(hashed), F.xxhash64(F.lit("")))
+    mark = "hash({0}(hashes), {0}(array_remove(hashes, {0}(hashes))))".format
     level = f"bigint(nvl(levels[h & {counters - 1}], 0Y))"
     rank = f"h -> shiftleft({level}, 32) | shiftrightunsigned(h, 33)"
     length = f"{q - p}L * size(hashes) div {q} + size(hashes) div {TOKENS_PER_EXTRA_MATCH} + 1"
-    bits = ", ".join(f"shiftleft(1L, {no})" for no in range(64))
     # The levels are used in one place only, so they are read there and never copied into a row.
     return (
         texts.select(*DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
@@ -137,11 +159,8 @@ def _summaries(texts: DataFrame, share: Fraction) -> DataFrame:
             *DIGEST,
             "size(hashes) AS size",
             f"slice(sort_array(transform(hashes, {rank})), 1, int({length})) AS prefix",
-            f"aggregate(hashes, 0L, (parity, h) -> parity ^ array({bits})[h & 63]) AS parity",
-            """array(
-                hash(hashes[0], get(hashes, 1)),
-                hash(get(hashes, size(hashes) - 1), get(hashes, size(hashes) - 2), 1)
-            ) AS marks""",
+            *(f"{_parity(*word)} AS {name}" for name, word in PARITIES.items()),
+            f"array({mark('array_min')}, ~{mark('array_max')}) AS marks",
         )
         .withColumn("id", F.monotonically_increasing_id())
     )
@@ -157,68 +176,134 @@ def _exact_copies(lines: DataFrame) -> DataFrame:
     return others.select("id", *PLACE, (turn.place > F.col("first.place")).alias("later"))
 
 
+def _distance() -> Column:
+    """A lower bound on the unshared tokens of ``x`` and ``y``, from all parity words both have."""
+    whole, lower, first, last = (f"x.{name} ^ y.{name}" for name in PARITIES)
+    upper = f"{whole} ^ {lower}"
+    splits = [[first, f"{first} ^ {lower}", f"{last} ^ {upper}", last], [lower, upper], [whole]]
+    sums = (" + ".join(f"bit_count({part})" for part in parts) for parts in splits)
+    return F.coalesce(*map(F.expr, sums))
+
+
 def _close_enough(share: Fraction) -> Column:
     """The length and parity bounds for lines ``x`` and ``y``."""
     p, q = share.as_integer_ratio()
-    return F.expr(
-        f"""{q}L * least(x.size, y.size) >= {p}L * greatest(x.size, y.size)
-        AND {q + p}L * {DISTANCE} <= {q - p}L * (x.size + y.size)"""
-    )
+    lengths = F.expr(f"{q}L * least(x.size, y.size) >= {p}L * greatest(x.size, y.size)")
+    allowed = F.expr(f"{q - p}L * (x.size + y.size)")
+    return lengths & (_distance().cast("long") * (q + p) <= allowed)
 
 
-def _likely_pairs(lines: DataFrame, share: Fraction) -> DataFrame:
+def _plausible(tried: DataFrame, share: Fraction) -> DataFrame:
+    """Each line ``x`` as ``a`` with those of its ``partners`` that pass the bounds as ``b``."""
+    close = tried.select("x", F.explode("partners").alias("y")).where(_close_enough(share))
+    earlier = close.where("y.doc_order < x.doc_order OR y.doc_order = x.doc_order AND y.id < x.id")
+    return earlier.select(F.expr("x.id AS a"), F.expr("y.id AS b"), _distance().alias("distance"))
+
+
+def _neighbour_pairs(lines: DataFrame, share: Fraction) -> DataFrame:
     """Each line with the closest of the few before it that have the same mark.
 
-    This settles a large group of near copies in linear work, before the join would pair them all
-    up. Whatever it misses, the join finds. A frequent mark's lines are dealt into short chains.
+    This pairs off much of a group of near copies in linear work, and shows where the large groups
+    are. Whatever it misses, the join finds. A frequent mark's lines are dealt into short chains.
     """
-    marked = lines.select("id", "doc_order", "size", "parity", F.explode("marks").alias("mark"))
+    marked = lines.select(*OUTLINE, F.explode("marks").alias("mark"))
     popular = marked.groupBy("mark").count().where("count > 2")
     chain = F.pmod(F.xxhash64("mark", "id"), F.ceil(F.col("count") / CHAIN_LINES))
     members = lookup_join(marked, popular, ["mark"]).withColumn("chain", chain)
     in_order = Window.partitionBy("mark", "chain").orderBy("doc_order", "id")
-    line = F.struct("id", "size", "parity")
+    line = F.struct(*OUTLINE)
     before = F.array(*(F.lag(line, steps).over(in_order) for steps in range(1, NEIGHBOURS + 1)))
-    neighbours = members.select(line.alias("x"), before.alias("before"))
-    plausible = neighbours.withColumn("y", F.explode("before")).where(_close_enough(share))
-    closest = F.min_by("y.id", F.expr(DISTANCE))
-    return plausible.groupBy(F.expr("x.id AS a")).agg(closest.alias("b"))
+    plausible = _plausible(members.select(line.alias("x"), before.alias("partners")), share)
+    closest = F.min_by("b", "distance").alias("b")
+    return plausible.groupBy("a").agg(closest, F.min("distance").alias("distance"))
 
 
-def _candidates(lines: DataFrame, share: Fraction) -> DataFrame:
-    """All pairs that pass the filters, unless their ``later`` line is ``settled`` already.
+def _crowded_tokens(lines: DataFrame, neighbours: DataFrame) -> DataFrame:
+    paired = lookup_join(lines, neighbours.selectExpr("a AS id"), ["id"], "left_semi")
+    counts = paired.select(F.explode("prefix").alias("token")).groupBy("token").count()
+    return counts.where(F.col("count") > CROWD).select("token")
 
-    ``x`` is the larger line. ``later`` is null where the documents' ids do not tell which it is.
+
+def _postings(lines: DataFrame) -> DataFrame:
+    tokens = F.posexplode("prefix").alias("position", "token")
+    return lines.select("*", tokens).drop("text_hash", "line_no", *DIGEST, "prefix", "marks")
+
+
+def _in_octaves(lines: DataFrame, share: Fraction) -> DataFrame:
+    """Each line in its own ``octave`` of sizes, and in the lower ones that may hold a match.
+
+    With the octave in the join's key, lines of very different lengths never meet.
     """
     p, q = share.as_integer_ratio()
-    tokens = F.posexplode("prefix").alias("position", "token")
-    postings = lines.select("id", "doc_order", "size", "parity", "settled", tokens)
-    crowds = postings.where("settled").groupBy("token").count().where(F.col("count") > CROWD)
-    postings = lookup_join(postings, crowds.selectExpr("token", "true AS crowd"), ["token"], "left")
+    least = f"({p}L * size + {q - 1}) div {q}"
+    # The half keeps the logarithm of a power of two from being rounded down.
+    octaves = f"sequence(int(log2({least} + 0.5D)), int(log2(size + 0.5D)))"
+    return lines.selectExpr("*", f"explode({octaves}) AS octave")
+
+
+def _flagged(lines: DataFrame, settled: DataFrame) -> DataFrame:
+    flags = settled.select("id", F.lit(True).alias("settled"))
+    return lookup_join(lines, flags, ["id"], "left").fillna(False, ["settled"])
+
+
+def _hub_pairs(members: DataFrame, neighbours: DataFrame, share: Fraction) -> DataFrame:
+    """Each line that has a crowded token with that token's few hubs: early and central lines.
+
+    A steady share of any group loses its marks to edits or has only distant neighbours, and the
+    join would pair each of those with the whole group. Lines that lie close to a neighbour are
+    near the group's centre, so the hubs are the earliest lines of each half octave of that gap.
+    """
+    ends = neighbours.select(F.explode(F.array("a", "b")).alias("id"), "distance")
+    gaps = ends.groupBy("id").agg(F.expr("int(2 * log2(1 + min(distance))) AS gap"))
+    line = F.struct(*OUTLINE)
+    hubs = lookup_join(members, gaps, ["id"]).groupBy("token", "gap").agg(F.min(line).alias("hub"))
+    partners = hubs.groupBy("token").agg(F.collect_list("hub").alias("partners"))
+    return _plausible(lookup_join(members, partners, ["token"]).withColumn("x", line), share)
+
+
+def _candidates(sparse: DataFrame, crowded: DataFrame, share: Fraction) -> DataFrame:
+    """All pairs that pass the filters on enough tokens, crowded or not."""
+    p, q = share.as_integer_ratio()
+    indexed = F.expr(f"position <= {q - p}L * size div {q + p} + size div {TOKENS_PER_EXTRA_MATCH}")
+
+    # The index is picked out after the shuffle, so that both sides of the join read the same files.
+    dealt = sparse.selectExpr("*", "shiftleft(token, 5) | octave AS key").repartition("key")
+    own = _once(indexed & F.expr("shiftright(size, int(key & 31)) = 1"))
+    in_sparse = _matches(dealt, dealt.withColumn("indexed", own).where("indexed"), share)
 
     # A crowd's settled lines are indexed under the token's complement, which only open lines probe.
-    keys = F.expr("explode(if(crowd AND NOT settled, array(token, ~token), array(token))) AS key")
-    probes = postings.select("*", keys)
+    keys = F.expr("explode(if(settled, array(token), array(token, ~token))) AS key")
+    index = crowded.where(indexed).selectExpr("*", "if(settled, ~token, token) AS key")
+    in_crowds = _matches(crowded.select("*", keys), index, share)
+
+    pairs = in_sparse.union(in_crowds).groupBy("a", "b", "later", "distance")
+    return pairs.agg(F.expr("count(*) >= max(needed) AS enough")).where("enough").drop("enough")
+
+
+def _matches(probes: DataFrame, index: DataFrame, share: Fraction) -> DataFrame:
+    """A row per key that a pair within the bounds shares, unless its ``later`` line is ``settled``.
+
+    ``x`` is the larger line. ``later`` is null where the documents' ids do not tell which it is.
+    """
+    p, q = share.as_integer_ratio()
     extra = f"size div {TOKENS_PER_EXTRA_MATCH}"
-    index = postings.where(f"position <= {q - p}L * size div {q + p} + {extra}").selectExpr(
-        "*", "if(crowd AND settled, ~token, token) AS key"
-    )
     reachable = f"least(x.size - x.position, y.size - y.position) + y.{extra}"
     x_is_later = F.expr("nullif(x.doc_order, y.doc_order) > y.doc_order")
 
     def of_later(name: str) -> Column:
         return F.when(x_is_later, F.col(f"x.{name}")).when(~x_is_later, F.col(f"y.{name}"))
 
+    # Most pairs fail on length, so that comes first, as one test: neither difference is negative.
     matches = probes.alias("x").join(index.alias("y"), "key").where(
-        F.expr("x.size > y.size OR x.size = y.size AND x.id > y.id")
+        F.expr(f"((x.size - y.size) | ({q}L * y.size - {p}L * x.size)) >= 0")
+        & F.expr("x.size > y.size OR x.id > y.id")
         & _close_enough(share)
         & F.expr(f"{p + q}L * ({reachable}) >= {p}L * (x.size + y.size)")
         & ~F.coalesce(of_later("settled"), F.expr("x.settled AND y.settled"))
     )
     needed = f"least(y.{extra} + 1, {p}L * y.size div {q}) AS needed"
     pair = [F.expr("x.id AS a"), F.expr("y.id AS b"), of_later("id").alias("later")]
-    counts = matches.groupBy(*pair, F.expr(DISTANCE).alias("distance"), F.expr(needed)).count()
-    return counts.where("count >= needed").drop("count", "needed")
+    return matches.select(*pair, _distance().alias("distance"), F.expr(needed))
 
 
 def _matched_lines(pairs: DataFrame, contents: DataFrame, share: Fraction) -> DataFrame:
