@@ -1,6 +1,7 @@
 """Line removal against comparing every line with all earlier ones."""
 
 import re
+from fractions import Fraction
 from random import Random
 
 import pytest
@@ -114,5 +115,41 @@ def test_both_sides_of_the_token_join_read_one_shuffle(documents, monkeypatch, r
     assert re.search(r"ReusedExchange.* hashpartitioning\(key#", plan_of(pairs))
 
 
+def test_counting_and_summarising_share_one_pass_and_leave_no_cache(documents, spark):
+    context = spark.sparkContext
+    rows_read, cached = context.accumulator(0), set(context._jsc.getPersistentRDDs())
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    docs = documents([(1, "a b c\nd e"), (2, "f g\na b c"), (3, None)])
+    removed = line_dedup.removed_lines(docs.mapInArrow(counted, docs.schema))
+    assert_rows(removed.select("doc_order", "line_no"), [(2, 1)])
+    assert rows_read.value == 3
+    assert set(context._jsc.getPersistentRDDs()) <= cached
+
+
+def test_a_line_near_an_octave_is_not_posted_twice_in_full(table):
+    lines = table("size int, prefix array<long>", *((n, [*range(n // 5 + 1)]) for n in (26, 32)))
+    postings = line_dedup._postings_by_octave(lines, Fraction(4, 5))
+    assert_rows(postings.groupBy("size", "octave").count(), [(26, 4, 6), (26, 5, 1), (32, 5, 7)])
+
+
+@pytest.mark.parametrize("percent", [80, 30])
+def test_lines_at_the_threshold_match_across_octaves(documents, percent):
+    lines = []
+    for size in (4, 5, 8, 10, 16, 20, 32, 35, 64, 70, 128, 150):
+        for own in (0, 1, 3):
+            least = -(-percent * (size + own) // 100)
+            for shared in (least, least - 1):
+                words = [f"w{size}-{own}-{shared}-{no}" for no in range(size + own)]
+                lines += [" ".join(words[:size]), " ".join(words[:shared] + words[size:])]
+    found = dedup_lines(documents(enumerate(lines)), percent / 100)
+    expected = brute_force([*enumerate(lines)], percent)
+    assert_rows(found.select("doc_id", "text", "n_removed_lines"), expected)
+
+
 def test_no_documents(documents):
     assert dedup_lines(documents([])).isEmpty()

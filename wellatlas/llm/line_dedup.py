@@ -12,6 +12,7 @@ are one document and get the same result. Lines without words stay, and so do nu
 import math
 from fractions import Fraction
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,6 +44,9 @@ COUNTERS_PER_PAGE = 1 << 12
 # and as many more tokens must match.
 TOKENS_PER_EXTRA_MATCH = 48
 
+# A mark is made of so many tokens. Any two are often frequent words, which unrelated lines share.
+TOKENS_PER_MARK = 3
+
 # A line is first tried against the closest of so many before it, in chains of about this length.
 NEIGHBOURS, CHAIN_LINES = 4, 256
 
@@ -68,7 +72,11 @@ def removed_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         raise ValueError("The threshold must lie in (0, 1].")
     share = Fraction(threshold).limit_denominator(10**6)
     texts = docs.select(*document_key(), text_of().alias("text"))
-    lines = stage(_summaries(texts, share))
+    hashed = _hashed_lines(texts).persist(StorageLevel.DISK_ONLY)
+    try:
+        lines = stage(_summaries(hashed, share))
+    finally:
+        hashed.unpersist(blocking=True)
 
     copies = stage(_exact_copies(lines))
     originals = lookup_join(lines, copies.select("id"), ["id"], "left_anti")
@@ -79,7 +87,7 @@ def removed_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     likely = stage(neighbours.union(_hub_pairs(members, neighbours, share)).distinct())
     settled = stage(_later_if_similar(likely, _contents(likely, lines, texts), share))
 
-    postings = _postings(_in_octaves(_flagged(originals, settled), share))
+    postings = _postings_by_octave(_flagged(originals, settled), share)
     sparse = lookup_join(postings, crowds, ["token"], "left_anti")
     pairs = stage(_candidates(sparse, _flagged(members, settled), share))
     others = _matched_lines(pairs, _contents(pairs, lines, texts), share)
@@ -103,18 +111,29 @@ def _by_document(lines: DataFrame, entry: Column) -> DataFrame:
     return lines.groupBy(*DOCUMENT).agg(F.collect_set(entry).alias("lines"))
 
 
-def _frequency_levels(texts: DataFrame, counters: int) -> Column:
-    """An array with each counter's number of words in the corpus, in half octaves."""
-    flat = texts.select(F.replace("text", F.lit("\n"), F.lit(" ")).alias("text"))
-    words = flat.select(F.explode(_pieces(F.col("text"))).alias("word"))
-    counted = words.selectExpr(f"xxhash64(word) & {counters - 1} AS id")
+def _hashed_lines(texts: DataFrame) -> DataFrame:
+    """Each line's place, digest, length in ``bytes`` and the ``hashes`` of its tokens."""
+    digest = [F.xxhash64(F.lit(seed), "line").alias(name) for seed, name in enumerate(DIGEST)]
+    hashed = F.transform(_pieces(F.col("line")), lambda word: F.xxhash64(word))
+    hashes = F.array_remove(F.array_distinct(hashed), F.xxhash64(F.lit("")))
+    return (
+        texts.select(*DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        .where("line != ''")
+        .select(*PLACE, *digest, F.octet_length("line").alias("bytes"), hashes.alias("hashes"))
+    )
+
+
+def _frequency_levels(hashed: DataFrame, counters: int) -> Column:
+    """An array with each counter's number of tokens in the corpus, in half octaves."""
+    counted = hashed.selectExpr("explode(hashes) AS h").selectExpr(f"h & {counters - 1} AS id")
     levels = (
-        counted.union(texts.sparkSession.range(counters))
+        counted.union(hashed.sparkSession.range(counters))
         .groupBy("id")
         .agg(F.expr("tinyint(2 * log2(count(*))) AS level"))
     )
+    in_order = "sort_array(collect_list(shiftleft(id, 7) | level))"
     pages = levels.groupBy(F.expr(f"id div {COUNTERS_PER_PAGE} AS page")).agg(
-        F.expr("sort_array(collect_list(struct(id, level))).level AS levels")
+        F.expr(f"transform({in_order}, entry -> tinyint(entry & 127)) AS levels")
     )
     table = F.expr("flatten(sort_array(collect_list(struct(page, levels))).levels)")
     return pages.agg(table).scalar()
@@ -128,39 +147,39 @@ def _parity(covered: str | None, least_size: int) -> str:
     return f"if(size(hashes) >= {least_size}, {word}, null)"
 
 
-def _summaries(texts: DataFrame, share: Fraction) -> DataFrame:
+def _mark(extreme: str) -> str:
+    """SQL for a hash of the few ``hashes`` that the function ``extreme`` picks one by one."""
+    rests = ["hashes"]
+    while len(rests) < TOKENS_PER_MARK:
+        rests.append(f"array_remove({rests[-1]}, {extreme}({rests[-1]}))")
+    return f"hash({', '.join(f'{extreme}({rest})' for rest in rests)})"
+
+
+def _summaries(hashed: DataFrame, share: Fraction) -> DataFrame:
     """Per line with a word: its place, a unique ``id``, and all that the filters need of it.
 
     Two lines' parity bits differ at no more places than they have unshared tokens. Near
     copies probably agree in one of their ``marks``, which are made of extreme token hashes.
     """
-    total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    total_bytes = hashed.agg(F.sum("bytes")).first()[0] or 0
     wanted = min(max(total_bytes / BYTES_PER_COUNTER, MIN_COUNTERS), MAX_COUNTERS)
     counters = 1 << math.ceil(math.log2(wanted))
     p, q = share.as_integer_ratio()
 
-    digest = [F.xxhash64(F.lit(seed), "line").alias(name) for seed, name in enumerate(DIGEST)]
-    hashed = F.transform(_pieces(F.col("line")), lambda word: F.xxhash64(word))
-    hashes = F.array_remove(F.array_distinct(hashed), F.xxhash64(F.lit("")))
-    mark = "hash({0}(hashes), {0}(array_remove(hashes, {0}(hashes))))".format
     level = f"bigint(nvl(levels[h & {counters - 1}], 0Y))"
     rank = f"h -> shiftleft({level}, 32) | shiftrightunsigned(h, 33)"
     length = f"{q - p}L * size(hashes) div {q} + size(hashes) div {TOKENS_PER_EXTRA_MATCH} + 1"
     # The levels are used in one place only, so they are read there and never copied into a row.
     return (
-        texts.select(*DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .where("line != ''")
-        .select(*PLACE, *digest, hashes.alias("hashes"))
-        .withColumn("hashes", _once(F.col("hashes")))
-        .where("size(hashes) > 0")
-        .withColumn("levels", _frequency_levels(texts, counters))
+        hashed.where("size(hashes) > 0")
+        .withColumn("levels", _frequency_levels(hashed, counters))
         .selectExpr(
             *PLACE,
             *DIGEST,
             "size(hashes) AS size",
             f"slice(sort_array(transform(hashes, {rank})), 1, int({length})) AS prefix",
             *(f"{_parity(*word)} AS {name}" for name, word in PARITIES.items()),
-            f"array({mark('array_min')}, ~{mark('array_max')}) AS marks",
+            f"array({_mark('array_min')}, ~{_mark('array_max')}) AS marks",
         )
         .withColumn("id", F.monotonically_increasing_id())
     )
@@ -229,16 +248,26 @@ def _postings(lines: DataFrame) -> DataFrame:
     return lines.select("*", tokens).drop("text_hash", "line_no", *DIGEST, "prefix", "marks")
 
 
-def _in_octaves(lines: DataFrame, share: Fraction) -> DataFrame:
-    """Each line in its own ``octave`` of sizes, and in the lower ones that may hold a match.
+def _indexed(partner_size: str, share: Fraction) -> Column:
+    """Whether a match with a line of at least ``partner_size`` tokens may need this posting."""
+    p, q = share.as_integer_ratio()
+    reachable = f"size - position + size div {TOKENS_PER_EXTRA_MATCH}"
+    return F.expr(f"{p + q}L * ({reachable}) >= {p}L * (size + greatest(size, {partner_size}))")
+
+
+def _postings_by_octave(lines: DataFrame, share: Fraction) -> DataFrame:
+    """Each line's postings in its own ``octave`` of sizes, and in higher ones that may match it.
 
-    With the octave in the join's key, lines of very different lengths never meet.
+    With the octave in the join's key, lines of very different lengths never meet. A pair meets
+    in the octave of its larger line, as the smaller one needs far fewer tokens there.
     """
     p, q = share.as_integer_ratio()
-    least = f"({p}L * size + {q - 1}) div {q}"
+    most = f"least(try_divide({q}L * size, {p}), {2**30})"
     # The half keeps the logarithm of a power of two from being rounded down.
-    octaves = f"sequence(int(log2({least} + 0.5D)), int(log2(size + 0.5D)))"
-    return lines.selectExpr("*", f"explode({octaves}) AS octave")
+    octaves = f"sequence(int(log2(size + 0.5D)), int(log2({most} + 0.5D)))"
+    postings = _postings(lines.selectExpr("*", f"explode({octaves}) AS octave"))
+    least = "shiftleft(1L, octave)"
+    return postings.where(F.expr(f"size >= {least}") | _indexed(least, share))
 
 
 def _flagged(lines: DataFrame, settled: DataFrame) -> DataFrame:
@@ -263,17 +292,17 @@ def _hub_pairs(members: DataFrame, neighbours: DataFrame, share: Fraction) -> Da
 
 def _candidates(sparse: DataFrame, crowded: DataFrame, share: Fraction) -> DataFrame:
     """All pairs that pass the filters on enough tokens, crowded or not."""
-    p, q = share.as_integer_ratio()
-    indexed = F.expr(f"position <= {q - p}L * size div {q + p} + size div {TOKENS_PER_EXTRA_MATCH}")
-
-    # The index is picked out after the shuffle, so that both sides of the join read the same files.
+    # Both sides of the join are picked out after the shuffle, so that they read the same files.
     dealt = sparse.selectExpr("*", "shiftleft(token, 5) | octave AS key").repartition("key")
-    own = _once(indexed & F.expr("shiftright(size, int(key & 31)) = 1"))
-    in_sparse = _matches(dealt, dealt.withColumn("indexed", own).where("indexed"), share)
+    least = "shiftleft(1L, int(key & 31))"
+    sides = F.expr(f"size >= {least}"), _indexed(least, share)
+    probes, index = (dealt.withColumn("picked", _once(side)).where("picked") for side in sides)
+    in_sparse = _matches(probes, index, share)
 
     # A crowd's settled lines are indexed under the token's complement, which only open lines probe.
     keys = F.expr("explode(if(settled, array(token), array(token, ~token))) AS key")
-    index = crowded.where(indexed).selectExpr("*", "if(settled, ~token, token) AS key")
+    key = F.expr("if(settled, ~token, token) AS key")
+    index = crowded.where(_indexed("size", share)).select("*", key)
     in_crowds = _matches(crowded.select("*", keys), index, share)
 
     pairs = in_sparse.union(in_crowds).groupBy("a", "b", "later", "distance")
@@ -319,17 +348,14 @@ def _matched_lines(pairs: DataFrame, contents: DataFrame, share: Fraction) -> Da
 def _contents(pairs: DataFrame, lines: DataFrame, texts: DataFrame) -> DataFrame:
     """The ``id``, ``turn``, ``line`` and ``size`` of the lines that are in a pair."""
     involved = pairs.selectExpr("a AS id").union(pairs.select("b")).distinct()
-    wanted = lookup_join(lines.select("id", *PLACE), involved, ["id"], "left_semi")
+    wanted = lookup_join(lines.select("id", "size", *PLACE), involved, ["id"], "left_semi")
+    entry = "struct(l.id, l.size, l.line_no, all[l.line_no] AS line)"
     return stage(
-        lookup_join(texts, _by_document(wanted, F.struct("id", "line_no")), DOCUMENT)
+        lookup_join(texts, _by_document(wanted, F.struct("id", "size", "line_no")), DOCUMENT)
         .select(*DOCUMENT, "lines", _once(F.split("text", "\n")).alias("all"))
-        .selectExpr(
-            *DOCUMENT,
-            "inline(transform(lines, l -> struct(l.id, l.line_no, all[l.line_no] AS line)))",
-        )
-        .select("id", F.struct(*PLACE, "id").alias("turn"), "line")
+        .selectExpr(*DOCUMENT, f"inline(transform(lines, l -> {entry}))")
+        .select("id", F.struct(*PLACE, "id").alias("turn"), "line", F.col("size").cast("long"))
         .distinct()
-        .withColumn("size", _distinct_words("line"))
     )
 
 
@@ -339,7 +365,7 @@ def _later_if_similar(pairs: DataFrame, contents: DataFrame, share: Fraction) ->
         own = contents.toDF(side, f"turn_{side}", f"line_{side}", f"size_{side}")
         pairs = pairs.join(own, side)
     p, q = share.as_integer_ratio()
-    both = pairs.select("*", F.concat_ws(" ", "line_a", "line_b").alias("line"))
+    both = pairs.select("*", _once(F.concat_ws(" ", "line_a", "line_b")).alias("line"))
     similar = (p + q) * _distinct_words("line") <= q * (F.col("size_a") + F.col("size_b"))
     later = F.greatest("turn_a", "turn_b").alias("later")
     return both.where(similar).select(later).select("later.*").distinct()
