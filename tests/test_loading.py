@@ -10,9 +10,10 @@ from pyspark.sql.types import StructType
 from tests import made_up_tables
 from tests.crashes import Stop
 from tests.made_up_tables import INF, NAN
-from tests.support import assert_rows, connect
+from tests.support import assert_rows, connect, plan_of
+from wellatlas.frames import materialize
 from wellatlas.jobs import loads
-from wellatlas.jobs.refresh import refresh_published_tables
+from wellatlas.jobs.refresh import REVISIONS, refresh_published_tables
 from wellatlas.operators.validation import Rule
 from wellatlas.plans import targets
 from wellatlas.sinks import jdbc_store
@@ -164,6 +165,54 @@ def test_a_refresh_builds_on_earlier_ones_and_changes_nothing_when_repeated(spar
     assert_rows(published.read(targets.LEGISLATION.table), [("AAA", 2019, 1), ("AAA", 2020, 0)])
 
 
+@pytest.mark.usefixtures("tight_limits")
+def test_a_refresh_merges_only_what_its_tables_are_made_from(spark, sample_dir, monkeypatch):
+    plans = []
+
+    def record_plan(df):
+        plans.append(plan_of(df, "formatted"))
+        return materialize(df)
+
+    monkeypatch.setattr("wellatlas.jobs.refresh.materialize", record_plan)
+    refresh_published_tables(spark, sample_dir)
+    steps = "\n\n".join(plans).split("\n\n")
+    scans = [step for step in steps if "indicator_rows.parquet" in step]
+    assert scans
+    for scan in scans:
+        assert "In(codigo, [MH_3,MH_6,MH_7,MH_9,WHOSIS_000015])" in scan
+        assert "value_type#" not in scan and "source#" not in scan
+
+
+@pytest.mark.usefixtures("either_path")
+def test_a_refresh_copes_with_nulls_copies_and_unpublished_codes(spark, tmp_path):
+    def response(code, *answers):
+        records = [
+            {"SpatialDim": country, "TimeDim": 2020, "Value": value, "FactValueNumeric": 1}
+            for country, value in answers
+        ]
+        return {"codigo": code, "status": 200, "body": json.dumps({"value": records})}
+
+    # These countries and figures are made up for the test.
+    life = "WHOSIS_000015"
+    figures = [("AAA", "15"), ("AAA", "15"), ("BBB", "16"), ("WORLD", "17"), (None, "18"), ("", "")]
+    stored = [{"codigo": life, "country": c, "year": 2020, "value": v} for c, v in figures]
+    download = [
+        response(life, ("AAA", "20"), ("BBB", None), (None, "21")),
+        response("MH_16", ("WORLD", "3")),
+    ]
+    tables = {"indicator_rows": stored, "api_responses": download}
+    data_dir = made_up_tables.write(tmp_path / "in", tables)
+    changes = refresh_published_tables(spark, data_dir, str(tmp_path))
+    assert_rows(
+        changes.select("country", "life_expectancy_at_60", "rows_before", "rows_after"),
+        [("AAA", 15.0, 2, 0), ("AAA", 20.0, 0, 1), ("BBB", 16.0, 1, 0)],
+    )
+    applied = ParquetStore(spark, f"{tmp_path}/published/warehouse").read(REVISIONS)
+    assert_rows(applied.groupBy("codigo").count(), [(life, 3), ("MH_16", 1)])
+    refused = spark.read.parquet(f"{tmp_path}/published/quarantine/{targets.LIFE_EXPECTANCY.table}")
+    assert_rows(refused.select("country", "reject_reason"), [("WORLD", "country_too_long")] * 2)
+
+
 def test_a_failing_commit_rolls_back_and_leaves_no_staging_table(database, results, tmp_path):
     database.execute("ALTER TABLE wellatlas_loads ADD CHECK (load_id != 'first')")
     database.execute("CREATE TABLE staff (iso VARCHAR(3), figure DOUBLE CHECK (figure < 2))")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wellatlas import schemas
 from wellatlas.frames import materialize
 from wellatlas.jobs.loads import Load, Results, computed
-from wellatlas.operators.cleaning import union_all
+from wellatlas.operators.cleaning import filter_codes, union_all
 from wellatlas.operators.history import upsert
 from wellatlas.operators.joins import lookup_join
 from wellatlas.plans import indicators, targets
@@ -21,11 +21,15 @@ from wellatlas.sinks.loading import Target, quarantine_path, split_for_target
 from wellatlas.sinks.parquet_store import ParquetStore, ParquetTransaction
 from wellatlas.sources.tables import read_country_regions, read_indicators, read_responses
 from wellatlas.storage import output_folder
-from wellatlas.vocabulary import OBSERVATION
+from wellatlas.vocabulary import LEGISLATION, LIFE_EXPECTANCY, OBSERVATION, STAFFING_CODES
 
 FIRST_LOAD = "country_years"
 REVISIONS = "applied_revisions"
 
+# The three tables are made from these indicators and columns, so no others need to be merged.
+USED_CODES = (*STAFFING_CODES, LEGISLATION, LIFE_EXPECTANCY)
+USED_COLUMNS = ("codigo", *COUNTRY_YEAR, "value")
+
 
 def refresh_published_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -49,8 +53,10 @@ def refresh_published_tables(
     def within(df: DataFrame, how: str = "left_semi") -> DataFrame:
         return lookup_join(df, touched, COUNTRY_YEAR, how)
 
-    revisions = upsert(within(store.read(REVISIONS)), download, OBSERVATION).drop("outcome")
-    current = materialize(upsert(within(stored), revisions, OBSERVATION))
+    earlier = within(_used_rows(store.read(REVISIONS)))
+    revisions = upsert(earlier, _used_rows(download), OBSERVATION).drop("outcome")
+    merged = upsert(within(_used_rows(stored)), revisions, OBSERVATION)
+    current = materialize(merged.select(*USED_COLUMNS))
     refresh_id = uuid.uuid4().hex
 
     def apply(change: ParquetTransaction, target: Target, result: DataFrame) -> DataFrame:
@@ -71,6 +77,10 @@ def refresh_published_tables(
     return changes.select(*changes.drop(*counts).columns, *counts)
 
 
+def _used_rows(rows: DataFrame) -> DataFrame:
+    return filter_codes(rows, "codigo", USED_CODES)
+
+
 def _results(rows: DataFrame, lookup: DataFrame) -> Results:
     return [
         (targets.WORKFORCE, indicators.workforce_by_country_year(rows)),
