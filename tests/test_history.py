@@ -1,5 +1,6 @@
 """Merges and value histories."""
 
+import re
 from datetime import timedelta
 from itertools import groupby
 from random import Random
@@ -9,10 +10,11 @@ from pyspark.sql import functions as F
 
 from tests.crashes import Stop, stop_at_commit
 from tests.made_up_tables import NEW_YEAR
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, plan_of, rows_of
 from wellatlas.jobs.downloads import upsert_indicators
 from wellatlas.jobs.intake import merge_survey_export
 from wellatlas.operators.history import successive_rows, upsert, value_versions
+from wellatlas.operators.skew import find_hot_keys
 from wellatlas.sinks.parquet_store import ParquetStore
 from wellatlas.sources.tables import read_indicators
 
@@ -54,6 +56,40 @@ def test_upsert_replaces_all_copies_and_keeps_the_others(table):
     assert_rows(upsert(stored, incoming, ["k"]), expected)
 
 
+@pytest.mark.usefixtures("tight_limits")
+def test_a_large_upsert_shuffles_its_rows_once_and_without_their_hash(spark):
+    stored, incoming = (spark.range(n).selectExpr("string(id) AS k", "id AS v") for n in (99, 9))
+    plan = plan_of(upsert(stored, incoming, ["k"]), "formatted")
+    [shuffled] = re.findall(r"\) Exchange\nInput .*", plan)
+    assert "_hash" not in shuffled
+
+
+@pytest.mark.usefixtures("tight_limits")
+def test_a_large_upsert_counts_only_keys_that_may_be_hot(table, monkeypatch):
+    counted = []
+
+    def record_keys(df, keys):
+        counted.extend(row.k for row in df.collect())
+        return find_hot_keys(df, keys)
+
+    monkeypatch.setattr("wellatlas.operators.history.find_hot_keys", record_keys)
+    keys = ["hot"] * 21 + [None] * 21 + [str(number) for number in range(500)]
+    upsert(table("k string", *zip(keys)), table("k string", ("hot",)), ["k"])
+    assert counted.count("hot") == counted.count(None) == 21 and len(counted) < 50
+
+
+@pytest.mark.usefixtures("tight_limits")
+@pytest.mark.parametrize("copies", [2, 30])
+def test_a_large_upsert_tells_apart_keys_with_the_same_hash(table, copies):
+    # Spark's hashes skip nulls, so the first two keys collide.
+    schema = "a string, b string, v int"
+    rows = [("x", None, 1), (None, "x", 2), (None, None, 3), ("", "", None)]
+    incoming = table(schema, ("x", None, None), (None, None, 5), ("", None, 6))
+    expected = [("x", None, None, "updated"), (None, None, 5, "updated"), ("", None, 6, "inserted")]
+    expected += [(None, "x", 2, "kept"), ("", "", None, "kept")] * copies
+    assert_rows(upsert(table(schema, *rows * copies), incoming, ["a", "b"]), expected)
+
+
 def test_stopped_merge_leaves_the_old_table_and_can_be_repeated(spark, odd_dir, tmp_path):
     with stop_at_commit(2), pytest.raises(Stop):
         upsert_indicators(spark, odd_dir, str(tmp_path))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wellatlas.frames import column, materialize, measure, quoted
 from wellatlas.operators.joins import join_on_keys, lookup_join
-from wellatlas.operators.skew import find_hot_keys, key_hash
+from wellatlas.operators.skew import find_hot_keys, key_hash, possibly_hot_rows
 from wellatlas.session import broadcast_limit, task_row_limit
 
 SLICE_SECONDS = 60
@@ -24,7 +24,7 @@ def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataF
     if size_bytes <= broadcast_limit(stored.sparkSession):
         new_keys = F.broadcast(incoming.select(*keys))
         return _upsert_by_join(stored, incoming, keys, new_keys, join_on_keys)
-    hot = find_hot_keys(stored, keys)
+    hot = find_hot_keys(possibly_hot_rows(stored, keys), keys)
     if hot is None:
         return _upsert_by_shuffle(stored, incoming, keys)
     (hot_stored, stored), (hot_incoming, incoming) = hot.split(stored), hot.split(incoming)
@@ -51,7 +51,8 @@ def _upsert_by_join(
 
 def _upsert_by_shuffle(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     old, new = stored.withColumn("_new", F.lit(False)), incoming.withColumn("_new", F.lit(True))
-    both = old.unionByName(new)
+    # Hashes do not compress, so the rows are shuffled first and hashed where they land.
+    both = old.unionByName(new).repartition(*keys)
     # Leading with the hash lets the sort settle nearly every comparison on one number.
     new_first = Window.partitionBy("_hash", *keys).orderBy(F.desc("_new"))
     is_new = F.col("_new")

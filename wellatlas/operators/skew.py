@@ -11,6 +11,9 @@ from wellatlas.session import broadcast_limit, task_row_limit
 
 TASKS = "_hot_tasks"
 
+# Evenly spread keys crowd no bucket until a table has this many tasks' worth of rows.
+KEY_BUCKETS = 2**15
+
 
 def key_hash(df: DataFrame, keys: Sequence[str]) -> Column:
     """A 64-bit hash of the keys, taken in the types of ``df`` so that it suits other tables too.
@@ -38,6 +41,18 @@ class HotKeys(NamedTuple):
         return marked.where(is_hot).drop(TASKS), marked.where(~is_hot).drop(TASKS)
 
 
+def possibly_hot_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows of the hot keys, and of the few other keys that share a hash bucket with one.
+
+    Where most keys are unique, this spares :func:`find_hot_keys` a shuffled count for each. A task
+    sends at most ``KEY_BUCKETS`` counts, and at most as many bucket numbers are broadcast.
+    """
+    bucket = F.pmod(key_hash(df, keys), F.lit(KEY_BUCKETS))
+    sizes = df.groupBy(bucket.alias("_bucket")).count()
+    crowded = sizes.where(F.col("count") > task_row_limit(df.sparkSession)).select("_bucket")
+    return df.join(F.broadcast(crowded), bucket == F.col("_bucket"), "left_semi")
+
+
 def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """The keys with more rows than a task should take, or None if there are none.
 
