@@ -90,6 +90,15 @@ def test_a_large_upsert_tells_apart_keys_with_the_same_hash(table, copies):
     assert_rows(upsert(table(schema, *rows * copies), incoming, ["a", "b"]), expected)
 
 
+@pytest.mark.usefixtures("tight_limits")
+def test_a_large_upsert_into_an_empty_table_shuffles_nothing(table):
+    stored = table("k string, v bigint", ("a", 1)).where("v < 0").checkpoint()
+    merged = upsert(stored, table("v int, k string", (1, None), (None, ""), (3, "a")), ["k"])
+    assert "Exchange" not in plan_of(merged)
+    assert merged.dtypes == [*stored.dtypes, ("outcome", "string")]
+    assert_rows(merged, [(None, 1, "inserted"), ("", None, "inserted"), ("a", 3, "inserted")])
+
+
 def test_stopped_merge_leaves_the_old_table_and_can_be_repeated(spark, odd_dir, tmp_path):
     with stop_at_commit(2), pytest.raises(Stop):
         upsert_indicators(spark, odd_dir, str(tmp_path))

@@ -24,6 +24,8 @@ def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataF
     if size_bytes <= broadcast_limit(stored.sparkSession):
         new_keys = F.broadcast(incoming.select(*keys))
         return _upsert_by_join(stored, incoming, keys, new_keys, join_on_keys)
+    if stored.isEmpty():
+        return stored.unionByName(incoming).withColumn("outcome", F.lit("inserted"))
     hot = find_hot_keys(possibly_hot_rows(stored, keys), keys)
     if hot is None:
         return _upsert_by_shuffle(stored, incoming, keys)
