@@ -9,9 +9,9 @@ from tests.support import assert_rows, plan_of, rows_of
 from wellatlas import storage
 from wellatlas.jobs import audits, downloads, indicators, intake, tables, wellbeing
 from wellatlas.plans.downloads import indicator_records
-from wellatlas.session import BROADCAST_BYTES
+from wellatlas.session import BROADCAST_BYTES, shuffle_partitions, sized_for, task_row_limit
 from wellatlas.sources.envelopes import parse_responses
-from wellatlas.sources.tables import read_responses
+from wellatlas.sources.tables import read_indicators, read_responses
 
 
 def test_code_filter_and_columns_reach_the_scan(spark, sample_dir):
@@ -55,6 +55,25 @@ def test_stored_rows_are_scanned_once_and_combined_before_any_shuffle(spark, sam
     assert feeding and all("partial_" in step for step in feeding) and "ExistingRDD" not in plan
 
 
+@pytest.mark.usefixtures("tight_limits")
+def test_conflicts_get_more_tasks_as_the_table_grows(spark, sample_dir, larger_dir):
+    for data_dir in (sample_dir, larger_dir):
+        plan = plan_of(audits.indicator_conflicts(spark, data_dir))
+        tasks = min(map(int, re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plan)))
+        assert read_indicators(spark, data_dir).count() / tasks <= task_row_limit(spark)
+
+
+@pytest.mark.usefixtures("tight_limits")
+def test_a_sized_session_cuts_scans_finer_and_keeps_the_callers_settings(spark, tmp_path):
+    path, settings = str(tmp_path / "rows"), spark.conf.getAll
+    spark.range(400, numPartitions=20).write.parquet(path)
+    sized = sized_for(spark, 400)
+    assert spark.read.parquet(path).rdd.getNumPartitions() < 20
+    assert sized.read.parquet(path).rdd.getNumPartitions() == shuffle_partitions(sized) == 20
+    assert task_row_limit(sized) == task_row_limit(spark) and spark.conf.getAll == settings
+    assert sized_for(spark, 0) is sized_for(spark, 80) is spark
+
+
 def test_top_rows_are_cut_before_the_shuffle(spark, sample_dir):
     plan = plan_of(wellbeing.lowest_wellness_industries(spark, sample_dir))
     assert re.search(r"WindowGroupLimit .* Partial", plan)

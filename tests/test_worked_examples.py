@@ -125,6 +125,14 @@ def test_conflicts_need_two_different_texts(run):
     )
 
 
+@pytest.mark.usefixtures("tight_limits")
+def test_conflicts_in_a_large_table_count_copies_nulls_and_empty_texts(run):
+    rows = reports("MH_6", None, None, *["4", "", None] * 40) + reports("MH_6", "", None, "4", "4")
+    rows += reports("MH_7", "A", 1, None, None)
+    found = run("indicator_conflicts", indicator_rows=rows).drop("sex", "dim2", "dim3")
+    assert_rows(found, [("MH_6", None, None, 120, 2, "", "4")])
+
+
 def test_a_value_on_the_fence_is_no_outlier(run):
     middle = ["10", "10", "10", "11", "12", "12", "12"]
     rows = reports("MH_6", "ON", 2020, "4", *middle, "18.0000005")

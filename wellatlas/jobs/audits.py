indicator_conflicts: size tasks by rows instead of compressed bytes

Symptom: The search for conflicting values spills to disk on large tables.
Evidence: Nearly every row is its own group (6,000,000 rows in, 5,981,266 out), so a scan task holds its whole split: 151 MB for about 6 MB of Parquet.
Fix: Count the rows and raise the scan and shuffle partition counts to one per spark.wellatlas.rowsPerTask rows, in a copy of the caller's session. Rows are still combined before each shuffle.
Effect: at 1 GB of input CPU 1281 -> 990 s, shuffle 4.57 -> 5.36 GB, spill 1.22 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 53 -> 12 s, peak JVM execution memory of a task 805 -> 470 MB; at 6 GB of input CPU 6594 -> 5175 s, shuffle 28.01 -> 33.47 GB, spill 7.28 -> 0.00 GB, read 2.50 -> 2.50 GB, longest task 61 -> 13 s, peak JVM execution memory of a task 1107 -> 554 MB; with hot keys, at 1 GB of input CPU 1148 -> 1020 s, shuffle 4.41 -> 5.21 GB, spill 1.18 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 48 -> 12 s, peak JVM execution memory of a task 805 -> 470 MB.

@@ -7,6 +7,7 @@ from wellatlas.operators.cleaning import preview
 from wellatlas.operators.profiling import row_funnel
 from wellatlas.plans import audits
 from wellatlas.plans.indicators import life_expectancy_steps
+from wellatlas.session import sized_for
 from wellatlas.sinks.files import write_report
 from wellatlas.sources.tables import read_country_regions, read_indicators
 from wellatlas.storage import output_folder
@@ -65,6 +66,8 @@ def indicator_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def indicator_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find observations reported with different values, as nothing enforces a key on the table."""
+    # Each task may have to hold a group for every row that it gets.
+    spark = sized_for(spark, read_indicators(spark, data_dir).count())
     return audits.indicator_conflicts(read_indicators(spark, data_dir))
 
 

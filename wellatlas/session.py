@@ -1,5 +1,6 @@
 """The Spark session, the library's own settings, and running independent actions side by side."""
 
+import math
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -11,6 +12,8 @@ T = TypeVar("T")
 
 BROADCAST_BYTES = "spark.wellatlas.broadcastBytes"
 ROWS_PER_TASK = "spark.wellatlas.rowsPerTask"
+SCAN_PARTITIONS = "spark.sql.files.minPartitionNum"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 CONCURRENT_ACTIONS = 8
 
@@ -45,7 +48,25 @@ def task_row_limit(spark: SparkSession) -> int:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+def sized_for(spark: SparkSession, rows: int) -> SparkSession:
+    """A session that scans and shuffles so many rows in tasks of about :func:`task_row_limit`.
+
+    Spark cuts scans by compressed bytes, which say little about the rows that a task must hold.
+    Partition counts are only ever raised, and in a copy of the settings, so ``spark`` is unchanged.
+    """
+    tasks = math.ceil(rows / task_row_limit(spark))
+    scans = int(spark.conf.get(SCAN_PARTITIONS, None) or spark.sparkContext.defaultParallelism)
+    counts = {SCAN_PARTITIONS: scans, SHUFFLE_PARTITIONS: shuffle_partitions(spark)}
+    raised = {name: str(tasks) for name, count in counts.items() if count < tasks}
+    if not raised:
+        return spark
+    sized = spark.newSession()
+    for name, value in (spark.conf.getAll | raised).items() - sized.conf.getAll.items():
+        sized.conf.set(name, value)
+    return sized
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
